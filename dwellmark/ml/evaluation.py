@@ -29,7 +29,8 @@ def errors(model: PriceModel, test: DataFrame, by: Sequence[str] = ()) -> DataFr
             baseline_rmse=f"sqrt(avg(pow(price - {literal(model.mean_price)}, 2)))",
             bias="avg(error)",
             mae="avg(abs(error))",
-            rmse="sqrt(avg(error * error))",
+            # With equal errors, the last bit could otherwise put this below the mean absolute error.
+            rmse="greatest(sqrt(avg(error * error)), avg(abs(error)))",
         )
     )
 

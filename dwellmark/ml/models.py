@@ -21,7 +21,7 @@ FOREST, TREE = "random_forest", "decision_tree"
 # Split points tried per numeric feature. It is raised when a feature has more categories.
 MIN_BINS = 53
 # Every task builds and ships a histogram for every open node, so few large tasks beat many small.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 12_000, 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 2_000_000
 
 
 class Candidate(NamedTuple):
@@ -77,21 +77,11 @@ class TrainingSet:
     @classmethod
     def of(cls, train: DataFrame) -> "TrainingSet":
         """Prepare complete feature rows. Their ``fold`` is kept if they have one."""
-        spark = train.sparkSession
-        columns = [name for name in (*FEATURES, LABEL, "fold") if name in train.columns]
-        identity = f"xxhash64({', '.join(columns)})"
-        sizes = train.selectExpr("count(*)", f"approx_count_distinct({identity})", f"avg({LABEL})")
-        (n_rows, n_examples, mean_price), indexer = run_together(
-            spark, sizes.first, lambda: fit_indexer(train)
+        (examples, n_rows, mean_price), indexer = run_together(
+            train.sparkSession, lambda: _weighted_examples(train), lambda: fit_indexer(train)
         )
-        if not n_rows:
-            raise ValueError("there are no complete feature rows to fit on")
-        busy = min(n_examples // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-        tasks = max(busy, math.ceil(n_examples / _MAX_ROWS_PER_TASK), 1)
-        weighted = train.groupBy(*columns).agg(*named(weight="double(count(*))", place=identity))
-        ordered = weighted.repartition(tasks, "place").sortWithinPartitions("place", *columns)
         bins = max(MIN_BINS, *(len(values) + 1 for values in indexer.labelsArray))
-        return cls(checkpoint(ordered.drop("place")), indexer, bins, n_rows, mean_price)
+        return cls(examples, indexer, bins, n_rows, mean_price)
 
     def fit(self, candidate: Candidate, features: Sequence[str] = FEATURES) -> PriceModel:
         """Fit a candidate on all rows."""
@@ -112,3 +102,18 @@ class TrainingSet:
         if candidate.model == FOREST:
             return RandomForestRegressor(numTrees=candidate.num_trees, **settings).fit(vectors)
         return DecisionTreeRegressor(**settings).fit(vectors)
+
+
+def _weighted_examples(train: DataFrame) -> tuple[DataFrame, int, float]:
+    """The stored examples, the number of rows that they stand for, and the mean price."""
+    columns = [name for name in (*FEATURES, LABEL, "fold") if name in train.columns]
+    identity = f"xxhash64({', '.join(columns)})"
+    sizes = train.selectExpr("count(*)", f"approx_count_distinct({identity})", f"avg({LABEL})")
+    n_rows, n_examples, mean_price = sizes.first()
+    if not n_rows:
+        raise ValueError("there are no complete feature rows to fit on")
+    busy = min(n_examples // _MIN_ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(busy, math.ceil(n_examples / _MAX_ROWS_PER_TASK), 1)
+    weighted = train.groupBy(*columns).agg(*named(weight="double(count(*))", place=identity))
+    ordered = weighted.repartition(tasks, "place").sortWithinPartitions("place", *columns)
+    return checkpoint(ordered.drop("place")), n_rows, mean_price

@@ -1,10 +1,15 @@
 """Choosing model settings by cross-validation."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml import Transformer
+from pyspark.sql import DataFrame
+
 from dwellmark.functions.sql import literal, named
 from dwellmark.ml.dataset import FOLDS, LABEL
 from dwellmark.ml.encoding import encoder
@@ -33,7 +38,9 @@ def cross_validate(training: TrainingSet, grid: Sequence[Candidate] = GRID) -> l
     """Score every candidate on every fold.
 
     Spark's ``CrossValidator`` reports only means and works through the folds one after another.
-    Here all fits share one encoded copy of the data and run side by side, the longest first.
+    Here all fits share one encoded copy of the data and run side by side, the longest first. A
+    forest's trees are grown independently, so its first ten trees are a forest of ten: candidates
+    that differ only in size need one fit per fold between them.
     """
     encoded = encoder(training.indexer).transform(training.examples)
     vectors = checkpoint(encoded.select("features", LABEL, "weight", "fold"))
@@ -42,17 +49,22 @@ def cross_validate(training: TrainingSet, grid: Sequence[Candidate] = GRID) -> l
     if len(folds) < FOLDS:
         raise ValueError(f"too few training listings to fill {FOLDS} folds")
 
-    def score(candidate: Candidate, fold: int) -> FoldScore:
+    def score(alike: list[Candidate], fold: int) -> list[FoldScore]:
         fit_rows = training.n_rows - folds[fold].n
         mean = sum(row.total for row in folds.values() if row.fold != fold) / fit_rows
-        regressor = training.fit_vectors(candidate, vectors.where(f"fold != {fold}"))
-        held = regressor.transform(vectors.where(f"fold = {fold}"))
-        baseline, rmse = held.selectExpr(_rmse(literal(mean)), _rmse("prediction")).first()
-        return FoldScore(candidate, fold, fit_rows, folds[fold].n, baseline, rmse)
+        regressor = training.fit_vectors(max(alike), vectors.where(f"fold != {fold}"))
+        held, predictions = _predictions(regressor, vectors.where(f"fold = {fold}"), alike)
+        baseline, *errors = held.selectExpr(*map(_rmse, [literal(mean), *predictions])).first()
+        return [
+            FoldScore(candidate, fold, fit_rows, folds[fold].n, baseline, error)
+            for candidate, error in zip(alike, errors, strict=True)
+        ]
 
-    longest_first = sorted(grid, key=lambda c: (c.max_depth, c.num_trees), reverse=True)
-    fits = (partial(score, candidate, fold) for candidate in longest_first for fold in folds)
-    return sorted(run_together(vectors.sparkSession, *fits))
+    sharing_a_fit = defaultdict(list)
+    for candidate in sorted(grid, key=lambda c: (c.max_depth, c.num_trees), reverse=True):
+        sharing_a_fit[candidate.model, candidate.max_depth].append(candidate)
+    fits = (partial(score, alike, fold) for alike in sharing_a_fit.values() for fold in folds)
+    return sorted(chain.from_iterable(run_together(vectors.sparkSession, *fits)))
 
 
 def mean_errors(scores: Sequence[FoldScore]) -> dict[Candidate, float]:
@@ -69,5 +81,14 @@ def best_per_family(means: dict[Candidate, float]) -> list[Candidate]:
     return list(best.values())
 
 
+def _predictions(regressor: Transformer, held: DataFrame, alike: list[Candidate]) -> tuple[DataFrame, list[str]]:
+    """Score rows with the largest candidate's fit, and give each candidate's prediction as SQL."""
+    scored, smaller = regressor.transform(held), [c for c in alike if c != max(alike)]
+    means = {c: f"({' + '.join(f'tree_{n}' for n in range(c.num_trees))}) / {c.num_trees}" for c in smaller}
+    for number, tree in enumerate(regressor.trees[: max(smaller).num_trees] if smaller else []):
+        scored = tree.setPredictionCol(f"tree_{number}").transform(scored)
+    return scored, [means.get(candidate, "prediction") for candidate in alike]
+
+
 def _rmse(prediction: str) -> str:
     return f"sqrt(sum(weight * pow({prediction} - {LABEL}, 2)) / sum(weight))"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from dwellmark.functions.missing import value_or_null
 from dwellmark.functions.sql import named, quote
+from dwellmark.storage.workspace import checkpoint
 
 # A column is too sparse to keep when strictly more than this share of its values is missing.
 SPARSE_SHARE = Fraction(80, 100)
@@ -65,19 +66,12 @@ def is_sparse(missing_rows: str, n_rows: str) -> str:
 
 
 def sparse_columns(rows: DataFrame, protected: Collection[str] = ()) -> list[str]:
-    """The columns that are too often null among the distinct rows, in name order.
-
-    One job covers all columns, and it shuffles only a fingerprint and null flags.
-    """
+    """The columns that are too often null, in name order. One job covers them all."""
     names = sorted(set(rows.columns) - set(protected))
     if not names:
         return []
-    flags = rows.selectExpr(
-        f"{fingerprint(rows)} AS _row", *(f"isnull({quote(n)}) AS {quote(n)}" for n in names)
-    )
-    tests = [is_sparse(f"count_if({quote(name)})", "count(*)") for name in names]
-    verdicts = flags.distinct().selectExpr(*tests).first()
-    return [name for name, sparse in zip(names, verdicts, strict=True) if sparse]
+    tests = [is_sparse(f"count_if(isnull({quote(name)}))", "count(*)") for name in names]
+    return [name for name, sparse in zip(names, rows.selectExpr(*tests).first(), strict=True) if sparse]
 
 
 def dedup_by_key(rows: DataFrame, key: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -97,7 +91,7 @@ def clean_table(
     rows: DataFrame, key: str = "_id", protected: Collection[str] = (), count_as: str | None = None
 ) -> Cleaned:
     """Remove repeated rows, then sparse columns, then repeated keys if the table has the key."""
-    normalized = normalize_missing(rows)
-    dropped = sparse_columns(normalized, [key, *protected])
-    kept = normalized.distinct().drop(*dropped)
+    distinct = checkpoint(normalize_missing(rows).distinct())
+    dropped = sparse_columns(distinct, [key, *protected])
+    kept = distinct.drop(*dropped)
     return Cleaned(dedup_by_key(kept, [key], count_as) if key in rows.columns else kept, dropped)

@@ -34,8 +34,12 @@ def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         *named(n_rows="count(*)", correlation=f"if({varies}, {pearson}, NULL)")
     )
     listed = f"array({', '.join(map(literal, names))})"
-    return moments.selectExpr(
-        f"{listed}[i] AS column_a", f"{listed}[j] AS column_b", "n_rows", "correlation"
+    every_pair = rows.sparkSession.sql(f"SELECT inline(array({slots}))")
+    return every_pair.join(F.broadcast(moments), ["i", "j"], "left").selectExpr(
+        f"{listed}[i] AS column_a",
+        f"{listed}[j] AS column_b",
+        "coalesce(n_rows, 0) AS n_rows",
+        "correlation",
     )
 
 

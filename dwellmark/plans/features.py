@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from dwellmark.functions.casts import encode, parse_truncated
 from dwellmark.functions.sql import assign, is_among, literal, named
+from dwellmark.operators.cleaning import drop_missing_rows
 from dwellmark.operators.imputation import truncated_mean
 from dwellmark.operators.joins import as_lookup
 from dwellmark.operators.reshape import cast_to_int, select_existing
 from dwellmark.parallel import run_together
-from dwellmark.plans.formatted_zone import finished_run
+from dwellmark.plans.formatted_zone import require_finished
 from dwellmark.storage.tables import Table, Zone
 
 FEATURE_INPUTS = ("listings", "income", "incidents")
@@ -111,7 +112,7 @@ def feature_rows(listings: DataFrame, figures: DataFrame, floor_fill: int | None
     Listings without a known lift, status or area disappear. An unknown spelling of lift or status
     only gives a null.
     """
-    described = listings.where("has_lift IS NOT NULL AND status IS NOT NULL")
+    described = drop_missing_rows(listings, ["has_lift", "status"])
     encoded = assign(
         described.join(figures, AREA_KEY),
         floor=f"coalesce({parse_truncated('floor')}, {literal(floor_fill)})",
@@ -128,9 +129,11 @@ def feature_table(exploitation: Zone) -> Table:
     return exploitation.table("price_features", partition_by="year")
 
 
-def build_feature_table(formatted: Zone, exploitation: Zone, scope: Scope = CITY) -> None:
+def build_feature_table(
+    formatted: Zone, exploitation: Zone, scope: Scope = CITY, run_id: str | None = None
+) -> None:
     """Build the feature table from a finished formatted zone, replacing the one before."""
-    run_id = finished_run(formatted, FEATURE_INPUTS)
+    require_finished(formatted, FEATURE_INPUTS)
     stored, income, incidents = (formatted.table(name).read() for name in FEATURE_INPUTS)
     listings = select_existing(scope.select(stored), OWN_COLUMNS)
     figures, floor_fill = run_together(

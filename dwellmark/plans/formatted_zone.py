@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import is_among, literal, named
-from dwellmark.operators.cleaning import sparse_columns
 from dwellmark.operators.reshape import union_by_name
 from dwellmark.parallel import run_together
 from dwellmark.plans import formatting
@@ -49,12 +48,11 @@ def build_formatted_zone(
     run_together(zone.spark, *(partial(_build, landing, zone, name, run_id) for name in tables))
 
 
-def finished_run(zone: Zone, tables: Sequence[str]) -> str:
-    """The run that wrote all these tables. Raises ``TableNotReady`` if there is no such run."""
+def require_finished(zone: Zone, tables: Sequence[str] = FORMATTED_TABLES) -> None:
+    """Raise ``TableNotReady`` unless one and the same run has written all these tables."""
     runs = {name: zone.table(name).marks().get("run_id") for name in tables}
     if None in runs.values() or len(set(runs.values())) > 1:
         raise TableNotReady(f"the formatted zone {zone.root} is unfinished; its runs are {runs}")
-    return runs[tables[0]]
 
 
 def zone_summary(zone: Zone) -> DataFrame:
@@ -96,14 +94,14 @@ def _take(landing: Landing, zone: Zone, name: str) -> DataFrame:
 
 def _listings(landing: Landing, zone: Zone) -> _Formatted:
     listings = _take(landing, zone, "listings")
-    dropped, locate, rows_read, _ = run_together(
+    (cleaned, dropped), locate, rows_read, _ = run_together(
         zone.spark,
-        lambda: sparse_columns(formatting.clean_listings(listings), formatting.LISTING_COLUMNS),
+        lambda: formatting.clean_listings(listings),
         lambda: formatting.neighborhood_locator(_take(landing, zone, "boundaries")),
         listings.count,
         lambda: _keep_undated(listings, zone),
     )
-    formatted = formatting.format_listings(listings, locate).drop(*dropped)
+    formatted = formatting.with_official_neighborhood(cleaned, locate)
     return _Formatted(formatted, rows_read, dropped, partition_by="year")
 
 

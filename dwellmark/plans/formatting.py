@@ -75,11 +75,10 @@ def undated_folders(listings: DataFrame) -> DataFrame:
     return undated_listings(listings).groupBy("folder", "reason").agg(*named(n_rows="count(*)"))
 
 
-def clean_listings(listings: DataFrame) -> DataFrame:
-    """The dated rows, flat, with their ``year`` and with real nulls. Repeats are still in."""
+def flat_listings(listings: DataFrame) -> DataFrame:
+    """The dated rows with their ``year``, the structs replaced by their fields."""
     with_year = assign(dated_listings(listings), year="year(snapshot_date)")
-    fields = select_columns(with_year, drop=["landed_at", "snapshot_date"])
-    return normalize_missing(flatten_structs(fields))
+    return flatten_structs(select_columns(with_year, drop=["landed_at", "snapshot_date"]))
 
 
 def neighborhood_locator(boundaries: DataFrame) -> Locator:
@@ -92,17 +91,18 @@ def with_official_neighborhood(listings: DataFrame, locate: Locator) -> DataFram
     return assign(locate(listings), neighborhood="shape_name").drop(*SHAPE_COLUMNS)
 
 
-def format_listings(
-    listings: DataFrame, locate: Locator, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """The distinct cleaned rows, each labelled with its official neighbourhood.
+def clean_listings(listings: DataFrame) -> Cleaned:
+    """The distinct flat rows with real nulls, without the columns that are too sparse."""
+    return clean_table(flat_listings(listings), protected=LISTING_COLUMNS)
 
-    Rows are compared in all columns. Naming the ``columns`` that are needed gives the same rows,
-    but keeps the others, such as the long descriptions, out of the shuffle.
+
+def format_listings(listings: DataFrame, locate: Locator, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Some columns of the cleaned rows, labelled with their official neighbourhood, as one lazy plan.
+
+    Rows are still compared in all columns, but those that are not asked for, such as the long
+    descriptions, stay out of the shuffle.
     """
-    cleaned = clean_listings(listings)
-    if columns is None:
-        return with_official_neighborhood(cleaned.distinct(), locate)
+    cleaned = normalize_missing(flat_listings(listings))
     carried = dict.fromkeys(["property_code", "folder", "longitude", "latitude", *columns])
     labelled = with_official_neighborhood(distinct_then_select(cleaned, list(carried)), locate)
     return select_columns(labelled, keep=columns)

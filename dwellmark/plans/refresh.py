@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import assign, is_among, literal
-from dwellmark.operators.cleaning import fingerprint
+from dwellmark.operators.cleaning import fingerprint, normalize_missing
 from dwellmark.operators.reshape import select_existing
 from dwellmark.parallel import run_together
 from dwellmark.plans import features, formatting
@@ -23,7 +23,7 @@ ROW_IDENTITY = ["property_code", "folder", "fingerprint"]
 
 def identified_listings(listings: DataFrame) -> DataFrame:
     """Cleaned listings with a ``fingerprint`` of all their columns. Repeats are still in."""
-    cleaned = formatting.clean_listings(listings)
+    cleaned = normalize_missing(formatting.flat_listings(listings))
     return assign(cleaned, fingerprint=fingerprint(cleaned))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.missing import text_or_null
 from dwellmark.functions.sql import assign, named
 from dwellmark.parallel import run_together
-from dwellmark.plans.formatting import clean_incidents, format_income, yearly_income
+from dwellmark.plans.formatting import clean_incidents, format_income, incidents_without_year, yearly_income
 from dwellmark.sources.deliveries import loaded_records
 from dwellmark.sources.incident_csv import parse_incident_files
 from dwellmark.sources.income_json import parse_income_files
@@ -33,6 +33,7 @@ def start_incident_counts(zone: Zone, incidents: DataFrame) -> None:
         zone.spark,
         lambda: counts.overwrite(in_even_files(counts, _counts_per_delivery(lines))),
         lambda: rejects.overwrite(in_even_files(rejects, _keyless(lines))),
+        lambda: zone.table("incidents_rejects").overwrite(incidents_without_year(incidents)),
     )
 
 

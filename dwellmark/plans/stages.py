@@ -19,7 +19,7 @@ from dwellmark.plans.features import CITY, Scope, build_feature_table, feature_t
 from dwellmark.plans.formatted_zone import FORMATTED_TABLES, build_formatted_zone, new_run_id
 from dwellmark.plans.training import is_recorded, run_table, train_price_model
 from dwellmark.sources.landing import Landing
-from dwellmark.storage.tables import TableNotReady, Zone
+from dwellmark.storage.tables import Zone
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class Run:
     grid: Sequence[Candidate] = GRID
 
     def execute(self, stages: Sequence[str] = STAGES) -> None:
-        """Run those of the named stages that are not finished. Each needs the one before it."""
+        """Run those of the named stages that are not finished. A stage refuses unfinished input."""
         for stage in sorted(stages, key=STAGES.index):
             if self.is_finished(stage):
                 log.info("run %s: stage %s is already finished", self.run_id, stage)
@@ -102,13 +102,10 @@ class Run:
         return record.select(*counts, "*")
 
     def _execute(self, stage: str) -> None:
-        position = STAGES.index(stage)
-        if position and not self.is_finished(STAGES[position - 1]):
-            raise TableNotReady(f"run {self.run_id} has not finished stage {STAGES[position - 1]}")
         lake = self.lake
         if stage == "format":
             build_formatted_zone(self.landing, lake.formatted, self.run_id)
         elif stage == "features":
-            build_feature_table(lake.formatted, lake.exploitation, self.scope)
+            build_feature_table(lake.formatted, lake.exploitation, self.scope, self.run_id)
         else:
             train_price_model(lake.exploitation, ModelVersions(lake.models), self.run_id, self.grid)

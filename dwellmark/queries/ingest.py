@@ -12,13 +12,13 @@ from dwellmark.storage.workspace import scratch_zone
 
 def incident_csv_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all sound incident CSV files as one typed table, whatever their headers."""
-    files = Landing(spark, landing_dir).read_for_parsing("incident_files")
+    files = Landing(spark, landing_dir).read_spread("incident_files")
     return deliveries.ingest_incident_files(files, scratch_zone(spark))
 
 
 def incident_csv_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every faulty incident CSV line with its position and reason, for the sender to repair."""
-    files = Landing(spark, landing_dir).read_for_parsing("incident_files")
+    files = Landing(spark, landing_dir).read_spread("incident_files")
     rejects = scratch_zone(spark).table("incident_lines_rejects")
     rejects.overwrite(faulty_lines(files))
     return rejects.read()
@@ -26,21 +26,21 @@ def incident_csv_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def income_json_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The sound income JSON files as a row per neighbourhood and year."""
-    files = Landing(spark, landing_dir).read_for_parsing("income_files")
+    files = Landing(spark, landing_dir).read_spread("income_files")
     return deliveries.ingest_income_files(files, scratch_zone(spark))
 
 
 def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Whether each delivered file was loaded, skipped or ignored, and the rows that it gave."""
     landing, log = Landing(spark, landing_dir), scratch_zone(spark).table("load_log")
-    files = map(landing.read_for_parsing, ["incident_files", "income_files"])
+    files = map(landing.read_spread, ["incident_files", "income_files"])
     log.overwrite(deliveries.load_log(*files))
     return log.read().drop("problem")
 
 
 def zone_documents_read(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The listing documents as a typed table, despite absent fields and drifting types."""
-    documents = Landing(spark, landing_dir).read_for_parsing("listing_documents")
+    documents = Landing(spark, landing_dir).read_spread("listing_documents")
     scratch_zone(spark).table("documents_rejects").overwrite(unreadable_documents(documents))
     return typed_documents(documents)
 
@@ -48,7 +48,7 @@ def zone_documents_read(spark: SparkSession, landing_dir: str) -> DataFrame:
 def zone_documents_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Store the listings as JSON documents and read them back, each beside its text."""
     zone = scratch_zone(spark)
-    listings = Landing(spark, landing_dir).read("listings")
+    listings = Landing(spark, landing_dir).read_spread("listings")
     collections.export_collection(listings.drop("landed_at"), zone, "listings")
     return collections.read_collection_with_text(zone, "listings").selectExpr(
         "row.property_code",
@@ -67,7 +67,7 @@ def zone_documents_export(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def clean_schemaless_collection(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean the listing documents without knowing their fields, and report on each field."""
-    documents = Landing(spark, landing_dir).read_for_parsing("listing_documents")
+    documents = Landing(spark, landing_dir).read_spread("listing_documents")
     return collections.clean_collection(documents, scratch_zone(spark), "documents")
 
 

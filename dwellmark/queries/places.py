@@ -28,7 +28,7 @@ def nearest_census_section(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     sections = boundaries.polygon_layer(landing.read("boundaries"), boundaries.CENSUS_SECTION)
     locate = polygon_locator(sections)
-    return locate(landing.read("listings")).selectExpr(
+    return locate(landing.read_spread("listings")).selectExpr(
         "property_code",
         "folder",
         "shape_id AS unit_id",

@@ -34,7 +34,7 @@ def incident_revisions_merge(spark: SparkSession, landing_dir: str) -> DataFrame
     """The monthly incident counts after all later deliveries, the newest one winning."""
     zone, landing = scratch_zone(spark), Landing(spark, landing_dir)
     revisions.start_incident_counts(zone, landing.read("incidents"))
-    revisions.merge_incident_files(zone, landing.read_for_parsing("incident_files"))
+    revisions.merge_incident_files(zone, landing.read_spread("incident_files"))
     return revisions.read_incident_counts(zone)
 
 
@@ -42,7 +42,7 @@ def income_revisions_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One income figure per neighbourhood and year after all later deliveries."""
     zone, landing = scratch_zone(spark), Landing(spark, landing_dir)
     revisions.start_income_figures(zone, landing.read("income"))
-    revisions.merge_income_files(zone, landing.read_for_parsing("income_files"))
+    revisions.merge_income_files(zone, landing.read_spread("income_files"))
     return revisions.read_income_figures(zone)
 
 

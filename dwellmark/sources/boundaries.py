@@ -44,16 +44,15 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
         ),
     )
     features = described.selectExpr("epsg", "has_ids", "posexplode(features) AS (place, feature)")
-    in_degrees = f"""transform(
-        {geojson_polygons("feature.geometry")},
-        rings -> transform(rings, ring -> {to_degrees("ring", "epsg")}))"""
+    polygons = geojson_polygons("feature.geometry")
+    in_degrees = f"transform({polygons}, rings -> transform(rings, ring -> {to_degrees('ring', 'epsg')}))"
     converted = f"to_json(struct('MultiPolygon' AS type, {in_degrees} AS coordinates))"
     return features.select(
         *named(
             unit_id="if(has_ids, try_cast(feature.id AS bigint), place + 1)",
             tipus_ua="feature.properties.TIPUS_UA",
             nom="feature.properties.NOM",
-            geometry=f"if(epsg = {LONGITUDE_LATITUDE}, feature.geometry, {converted})",
+            geometry=f"if(epsg = {LONGITUDE_LATITUDE} OR {polygons} IS NULL, feature.geometry, {converted})",
         )
     )
 

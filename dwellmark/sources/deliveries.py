@@ -7,7 +7,10 @@ skipped as a whole in the task that reads it, without a shuffle.
 """
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.functions.sql import literal, named
@@ -27,9 +30,18 @@ class BrokenInput(ValueError):
     """Part of a source cannot be read, and skipping is off."""
 
 
+def listed_paths(binary_files: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a ``binaryFile`` scan, which itself passes over empty ones."""
+    paths = pa.array(map(unquote, binary_files.inputFiles()), pa.string())
+    spelled_alike = pc.replace_substring(paths, ":///", ":/", max_replacements=1)
+    return binary_files.sparkSession.createDataFrame(pa.table({"path": spelled_alike}))
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder as a files table."""
-    return as_text_files(spark.read.load(path, "binaryFile"))
+    filled = spark.read.load(path, "binaryFile")
+    empty = listed_paths(filled).join(filled, "path", "left_anti")
+    return as_text_files(filled.unionByName(empty, allowMissingColumns=True))
 
 
 def as_text_files(binary_files: DataFrame) -> DataFrame:

@@ -33,13 +33,20 @@ class Landing:
 
     A source is ``<name>.parquet`` if that exists, else the delivered files at ``<name>``,
     ``<name>.json`` or ``<name>.geojson``. ``locations`` names sources that lie elsewhere. With
-    ``skip_broken`` off, a delivered file that cannot be read is an error.
+    ``skip_broken`` off, a delivered file that cannot be read is an error. Listing columns beyond the
+    declared ones are read only if ``extra_listing_columns`` adds them, as in "url string".
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     skip_broken: bool = True
+    extra_listing_columns: str = ""
+
+    def schema(self, name: str) -> str:
+        """A source's declared schema."""
+        extra = self.extra_listing_columns if name == "listings" else ""
+        return f"{SCHEMAS[name]}, {extra}" if extra else SCHEMAS[name]
 
     def location(self, name: str) -> str:
         """Where a source lies."""
@@ -58,8 +65,8 @@ class Landing:
         """A source's rows with its declared schema, and any delivered files that were skipped."""
         path = self.location(name)
         if path.endswith(_TABLE):
-            return Source(self.spark.read.schema(SCHEMAS[name]).parquet(path))
-        source = _read_delivered(self.spark, name, path)
+            return Source(self.spark.read.schema(self.schema(name)).parquet(path))
+        source = _read_delivered(self.spark, name, path, self.schema(name))
         if source.skipped is not None and not self.skip_broken:
             refuse_skipped(source.skipped)
         return source
@@ -68,10 +75,10 @@ class Landing:
         """A source's rows with its declared schema."""
         return self.load(name).rows
 
-    def read_for_parsing(self, name: str) -> DataFrame:
+    def read_spread(self, name: str) -> DataFrame:
         """``read``, spread over all cores if the source is too small to occupy them by itself.
 
-        Compressed text is costly to parse for its size, so Spark would give it too few tasks.
+        Spark sizes tasks by compressed bytes, which gives too few for costly work such as parsing.
         """
         cores = self.spark.sparkContext.defaultParallelism
         small = files.size_in_bytes(self.spark, self.location(name)) < cores * _FULL_TASK_BYTES
@@ -85,7 +92,7 @@ class Landing:
         if not self.is_table(name):
             return
         found = dict(self.spark.read.parquet(self.location(name)).dtypes)
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema(name))}
         wrong = [
             f"{column} is {found.get(column, 'absent')}, not {sql_type}"
             for column, sql_type in declared.items()
@@ -95,10 +102,10 @@ class Landing:
             raise BrokenInput(f"{name} does not match its schema: {'; '.join(wrong)}")
 
 
-def _read_delivered(spark: SparkSession, name: str, path: str) -> Source:
+def _read_delivered(spark: SparkSession, name: str, path: str, schema: str) -> Source:
     match name:
         case "listings":
-            return read_snapshots(spark, path, SCHEMAS[name])
+            return read_snapshots(spark, path, schema)
         case "incidents":
             lines, skipped = _records(parse_incident_files(read_text_files(spark, path)))
             return Source(assign(lines, nk_any="string(nk_any)"), skipped)
@@ -109,7 +116,7 @@ def _read_delivered(spark: SparkSession, name: str, path: str) -> Source:
         case "boundaries":
             return Source(read_feature_collection(spark, path))
         case _:
-            return Source(spark.read.json(path, SCHEMAS[name], multiLine=True, mode="FAILFAST"))
+            return Source(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
 
 
 def _records(parsed: DataFrame) -> Source:

@@ -26,7 +26,7 @@ from dwellmark.functions.casts import parse_truncated, to_text
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import literal, named, quote
 from dwellmark.operators.reshape import union_by_name
-from dwellmark.sources.deliveries import Source
+from dwellmark.sources.deliveries import Source, listed_paths
 from dwellmark.storage.files import escape_glob, qualified
 from dwellmark.storage.workspace import checkpoint
 
@@ -41,7 +41,7 @@ def read_snapshots(spark: SparkSession, root: str, schema: str) -> Source:
     time. Folders without a date and files without a readable footer are skipped.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{root}/*")
-    return read_snapshot_files(listed.select("path"), root, schema)
+    return read_snapshot_files(listed_paths(listed), root, schema)
 
 
 def read_snapshot_files(paths: DataFrame, root: str, schema: str) -> Source:

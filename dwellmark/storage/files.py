@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -77,21 +78,15 @@ class Journal:
     def read(self, number: int) -> dict:
         """The note with this number."""
         system, location = hadoop_path(self.spark, self._path(number))
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def add(self, number: int, note: dict) -> None:
         """Publish a note by renaming a finished draft. Fails if the number is taken."""
         system, target = hadoop_path(self.spark, self._path(number))
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
         if system.exists(target) or not system.rename(draft, target):
             raise FileExistsError(f"another writer has already published {self._path(number)}")
 

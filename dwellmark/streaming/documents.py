@@ -33,4 +33,4 @@ def follow_enriched_documents(feed: Feed) -> StreamingQuery:
             lambda: append_once(rejects, unreadable_documents(batch), batch_id),
         )
 
-    return feed.start(ENRICHED_DOCUMENTS, feed.read("listing_documents"), handle)
+    return feed.follow(ENRICHED_DOCUMENTS, "listing_documents", handle)

@@ -1,14 +1,14 @@
 """Following a landed source, and writing each of its batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from dwellmark.sources.deliveries import BINARY_FILE_SCHEMA, as_text_files
+from dwellmark.sources.deliveries import BINARY_FILE_SCHEMA, as_text_files, refuse_skipped
 from dwellmark.sources.landing import Landing
-from dwellmark.sources.schemas import SCHEMAS
+from dwellmark.sources.snapshots import read_snapshot_files
 from dwellmark.storage import files
 from dwellmark.storage.tables import Table, Zone
 
@@ -28,21 +28,37 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def follow(self, name: str, source: str, handle: BatchHandler, columns: Sequence[str] = ("*",)) -> StreamingQuery:
+        """Pass each batch of a source's rows to ``handle``; see ``start``.
+
+        ``columns`` are chosen here because a choice inside the handler would not reach the scan.
+        """
+        if source != "listings" or self.landing.is_table(source):
+            return self.start(name, self.read(source).selectExpr(*columns), handle)
+
+        # A file stream has one fixed layout and dated folders do not, so only their paths are streamed.
+        root, report = self.landing.location(source), self.zone.table(f"{name}_skipped_files")
+
+        def handle_files(paths: DataFrame, batch_id: int) -> None:
+            rows, skipped = read_snapshot_files(paths, root, self.landing.schema(source))
+            if not self.landing.skip_broken:
+                refuse_skipped(skipped)
+            append_once(report, skipped, batch_id)
+            handle(rows.selectExpr(*columns), batch_id)
+
+        listed = self._reader().load(f"{root}/*", "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter="*.parquet")
+        return self.start(name, listed.select("path"), handle_files)
+
     def read(self, source: str) -> DataFrame:
-        """A source as a stream with its declared schema. It grows by gaining files."""
-        spark, path = self.landing.spark, self.landing.location(source)
-        reader = spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark ignores a new file that is dated a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        """A landed table, or a folder of delivered text files, as a stream with its declared schema."""
+        path = self.landing.location(source)
         if self.landing.is_table(source):
             # A stream cannot start from a single file, but it can from a pattern that matches one.
-            pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
-            return reader.schema(SCHEMAS[source]).parquet(pattern)
+            pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.landing.spark, path) else path
+            return self._reader().schema(self.landing.schema(source)).parquet(pattern)
         if source in ("incident_files", "income_files"):
-            return as_text_files(reader.load(path, "binaryFile", BINARY_FILE_SCHEMA))
-        raise ValueError(f"{source} can only be streamed from a Parquet table")
+            return as_text_files(self._reader().load(path, "binaryFile", BINARY_FILE_SCHEMA))
+        raise ValueError(f"this stream needs {source} as a Parquet table")
 
     def start(
         self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -54,6 +70,11 @@ class Feed:
             return writer.trigger(processingTime=self.interval).start()
         return writer.trigger(availableNow=True).start()
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark ignores a new file that is dated a week before the newest one.
+        reader = self.landing.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless they were appended before a failure."""

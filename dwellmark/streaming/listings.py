@@ -1,5 +1,7 @@
 """Streams over the landed listing snapshots. Each keeps the table of its own name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +41,7 @@ def follow_formatted_listings(feed: Feed) -> StreamingQuery:
             lambda: append_once(rejects, formatting.undated_listings(batch), batch_id),
         )
 
-    return feed.start(FORMATTED_LISTINGS, feed.read("listings"), handle)
+    return feed.follow(FORMATTED_LISTINGS, "listings", handle)
 
 
 def follow_scored_listings(
@@ -69,7 +71,7 @@ def follow_scored_listings(
         scored = model.score(features.feature_rows(fresh.drop(*position), figures, floor_fill))
         append_once(table, assign(scored, model_version=str(version)), batch_id)
 
-    return feed.start(SCORED_LISTINGS, feed.read("listings"), handle)
+    return feed.follow(SCORED_LISTINGS, "listings", handle)
 
 
 def follow_monthly_prices(feed: Feed, overdue_after_days: int = OVERDUE_AFTER_DAYS) -> StreamingQuery:
@@ -107,22 +109,16 @@ def follow_monthly_prices(feed: Feed, overdue_after_days: int = OVERDUE_AFTER_DA
 
 def follow_price_cuts(feed: Feed) -> StreamingQuery:
     """Keep the list of listings that are now offered below their highest price."""
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        update_from_sightings(feed.zone, PRICE_CUTS, batch, sightings.price_cuts)
-
-    return feed.start(PRICE_CUTS, _prices(feed), handle)
+    return _follow_sightings(feed, PRICE_CUTS, sightings.price_cuts)
 
 
 def follow_market_spells(feed: Feed) -> StreamingQuery:
     """Keep each listing's spells on the market. A late row may extend one or unite two."""
+    return _follow_sightings(feed, MARKET_SPELLS, sightings.market_spells)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        update_from_sightings(feed.zone, MARKET_SPELLS, batch, sightings.market_spells)
-
-    return feed.start(MARKET_SPELLS, _prices(feed), handle)
 
+def _follow_sightings(feed: Feed, name: str, derive: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        update_from_sightings(feed.zone, name, batch, derive)
 
-def _prices(feed: Feed) -> DataFrame:
-    """Columns are chosen on the stream, as pruning inside a batch does not reach the scan."""
-    return feed.read("listings").select("property_code", "folder", "price")
+    return feed.follow(name, "listings", handle, columns=["property_code", "folder", "price"])
