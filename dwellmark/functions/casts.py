@@ -6,14 +6,14 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 
 from dwellmark.functions.sql import literal
 
-_INTEGER = literal(r"\A *([+-]?[0-9]+) *\z")
-_INTEGER_WITH_FRACTION = literal(r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z")
-_NUMBER = literal(r"\A(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z")
+_INTEGER = literal(r"\A *[+-]?[0-9]+ *\z")
+_INTEGER_WITH_FRACTION = literal(r"\A *[+-]?[0-9]+(\.[0-9]*)? *\z")
+_NUMBER = literal(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
 
 
 def parse_integer(text: str, sql_type: str = "int") -> str:
     """Digits with an optional sign and surrounding spaces, if they fit the type."""
-    return f"try_cast(regexp_extract({text}, {_INTEGER}, 1) AS {sql_type})"
+    return f"if({text} RLIKE {_INTEGER}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def parse_truncated(text: str, sql_type: str = "int") -> str:
@@ -21,12 +21,13 @@ def parse_truncated(text: str, sql_type: str = "int") -> str:
 
     Casting through double would be shorter, but would read floor codes such as '2F' as numbers.
     """
-    return f"try_cast(regexp_extract({text}, {_INTEGER_WITH_FRACTION}, 1) AS {sql_type})"
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
+    return f"if({text} RLIKE {_INTEGER_WITH_FRACTION}, {whole_part}, NULL)"
 
 
 def parse_number(text: str) -> str:
     """A double from a decimal number with an optional exponent."""
-    return f"try_cast(regexp_extract({text}, {_NUMBER}, 1) AS double)"
+    return f"if({text} RLIKE {_NUMBER}, try_cast({text} AS double), NULL)"
 
 
 def to_int(value: str, data_type: DataType) -> str:

@@ -7,7 +7,7 @@ _DATE_PREFIX = literal(r"\A(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}")
 
 def snapshot_date(folder: str) -> str:
     """The date that a folder name starts with, as YYYY_MM_DD; null if it has no valid one."""
-    return f"try_cast(replace(regexp_extract({folder}, {_DATE_PREFIX}, 0), '_', '-') AS date)"
+    return f"if({folder} RLIKE {_DATE_PREFIX}, try_cast(replace(left({folder}, 10), '_', '-') AS date), NULL)"
 
 
 def month_number(year: str, month: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from dwellmark.functions.sql import named, quote
+from dwellmark.functions.sql import assign, named, quote
 from dwellmark.ml.dataset import FEATURES, LABEL, SEED
 from dwellmark.ml.encoding import encoder, fit_indexer
 from dwellmark.parallel import run_together
@@ -92,6 +92,10 @@ class TrainingSet:
 
     def fit_vectors(self, candidate: Candidate, vectors: DataFrame) -> Transformer:
         """Fit just the regressor, on some or all of the encoded examples."""
+        # Spark refuses to fit fewer examples than a feature has categories, so those are divided up.
+        if (found := len(vectors.select("weight").take(self.bins))) < self.bins:
+            parts = math.ceil(self.bins / found)
+            vectors = assign(vectors, weight=f"explode(array_repeat(weight / {parts}, {parts}))")
         settings = {
             "labelCol": LABEL,
             "weightCol": "weight",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmark.functions.sql import quote
 from dwellmark.storage.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -16,7 +17,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     checkpoint and not straight from an aggregate, adaptive execution can split a hot join key.
     """
     stored = checkpoint(rows)
-    row_bytes = f"{8 * (len(rows.columns) + 1)} + octet_length(cast(struct(*) AS string))"
+    variable = [name for name, sql_type in rows.dtypes if sql_type in ("string", "binary") or "<" in sql_type]
+    lengths = (f"coalesce(octet_length(string({quote(name)})), 0)" for name in variable)
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return broadcast_if_within(stored, size)
 

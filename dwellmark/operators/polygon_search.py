@@ -34,7 +34,7 @@ def search_nearest(points: DataFrame, layer: DataFrame) -> DataFrame:
     boxes = _bundle_boxes(shapes, top)
 
     last_at_top = max(count - 1, 0) >> (top * _BUNDLE_BITS)
-    frontier = points.selectExpr("x", "y", f"explode(sequence(0L, {last_at_top})) AS entry")
+    frontier = points.selectExpr("x", "y", "double('inf') AS reach", f"explode(sequence(0L, {last_at_top})) AS entry")
     for level in range(top, -1, -1):
         entry = "bundle" if level == top else f"shiftright(bundle, {_BUNDLE_BITS})"
         members = assign(boxes.where(f"level = {level}"), entry=entry)
@@ -88,14 +88,12 @@ def _contenders(pairs: DataFrame) -> DataFrame:
     bounds = pairs.select(
         "x",
         "y",
-        *named(
-            entry="bundle",
-            at_least=_length(gap_x, gap_y),
-            at_most=_length("x - vertex_x", "y - vertex_y"),
-        ),
+        "reach",
+        *named(entry="bundle", at_least=_length(gap_x, gap_y), at_most=_length("x - vertex_x", "y - vertex_y")),
     )
-    reach = f"min(at_most) {_PER_POINT} * {literal(1 + TIE)} + {literal(2 * TIE)}"
-    return assign(bounds, reach=reach).where("at_least <= reach").selectExpr("x", "y", "entry")
+    closer = f"least(reach, min(at_most) {_PER_POINT} * {literal(1 + TIE)} + {literal(2 * TIE)})"
+    tightened = assign(bounds.where("at_least <= reach"), reach=closer)
+    return tightened.where("at_least <= reach").selectExpr("x", "y", "reach", "entry")
 
 
 def _winners(candidates: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import assign, literal, named
-from dwellmark.ml.dataset import FEATURES, Sides, hash_bucket
+from dwellmark.ml.dataset import FEATURES, Sides, hash_bucket, sides_of
 from dwellmark.ml.encoding import slot_names
 from dwellmark.ml.evaluation import errors
 from dwellmark.ml.models import DEEP_TREE, LARGE_FOREST, Candidate, TrainingSet
 from dwellmark.ml.tuning import best_per_family, cross_validate, mean_errors
 from dwellmark.operators.cleaning import drop_missing_rows
 from dwellmark.operators.joins import as_lookup
-from dwellmark.operators.ordering import top_per_group
+from dwellmark.operators.ordering import Rank, order_statistics, top_per_group
 from dwellmark.operators.reshape import union_by_name
 from dwellmark.parallel import run_together
 from dwellmark.reports import report_table
@@ -119,6 +119,42 @@ def backtest_report(features: DataFrame, year: int) -> DataFrame:
     return union_by_name(run_together(features.sparkSession, *fits))
 
 
+def split_leakage(split: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per year, the test rows whose home also has training rows under another code.
+
+    A model has in effect seen those homes, so they flatter its test error. ``homes`` comes from
+    ``homes.home_ids``.
+    """
+    per_listing = split.groupBy("property_code", "year", "side").agg(*named(n="count(*)"))
+    train, test = sides_of(checkpoint(per_listing.join(homes, "property_code")))
+    known = as_lookup(train.selectExpr("home_id", "true AS leaked").distinct())
+    counts = test.join(known, "home_id", "left").groupBy("year").agg(
+        *named(
+            test_rows="sum(n)",
+            test_listings="count(*)",
+            leaked_rows="sum(if(leaked, n, 0))",
+            leaked_listings="count(leaked)",
+        )
+    )
+    return assign(counts, leaked_share="leaked_rows / test_rows")
+
+
+def prediction_intervals(sides: Sides, percent: int = 90, candidate: Candidate = LARGE_FOREST) -> DataFrame:
+    """Score the test rows and add a range ``low`` to ``high`` that holds about ``percent`` of prices.
+
+    This is split conformal prediction: one fold is kept from the fit, and the quantile of its
+    relative errors sets the width, so that dearer homes get wider ranges.
+    """
+    model = TrainingSet.of(sides.train.where("fold != 0")).fit(candidate)
+    calibration = model.score(sides.train.where("fold = 0"))
+    misses = checkpoint(calibration.selectExpr("fold", "abs(price - prediction) / greatest(prediction, 1) AS miss"))
+    rank = Rank(percent / 100, f"(n * {percent} + 99) DIV 100")
+    width = order_statistics(misses, ["fold"], "miss", {"width": rank}).selectExpr("max(width)").first()[0]
+    margin = f"{literal(width)} * greatest(prediction, 1)"
+    ranged = assign(model.score(sides.test), low=f"prediction - {margin}", high=f"prediction + {margin}")
+    return assign(ranged, covered="price BETWEEN low AND high")
+
+
 def cross_fitted_values(
     features: DataFrame, homes: DataFrame, folds: int = 3, candidate: Candidate = LARGE_FOREST
 ) -> DataFrame:

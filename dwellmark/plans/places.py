@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.missing import are_finite, text_or_null
 from dwellmark.functions.names import plain_name, unquoted
 from dwellmark.functions.sql import assign, literal, named
+from dwellmark.operators.cleaning import normalize_missing
 from dwellmark.operators.joins import as_lookup
 from dwellmark.operators.nearest_polygon import SHAPE_COLUMNS, Locator
 from dwellmark.operators.polygon_distance import TIE
@@ -135,3 +136,28 @@ def incident_totals_by_place(incidents: DataFrame, income_neighborhoods: DataFra
             recovered="coalesce(sum(calls) FILTER (WHERE nom_barri != official_name), 0)",
         )
     )
+
+
+def position_verdicts(listings: DataFrame, locate: Locator, near_degrees: float = 0.005) -> DataFrame:
+    """Count landed rows by municipality and by how far their position can be trusted.
+
+    Every finite position gets a neighbourhood, however far off it is. The ``verdict`` is 'missing',
+    'inside' a unit, 'zero' for the placeholder (0, 0), 'swapped' if exchanging the coordinates puts
+    it inside, and otherwise 'near' or 'far'.
+    """
+    positions = normalize_missing(listings, ["municipality"]).groupBy(
+        "municipality", "property_code", "longitude", "latitude"
+    )
+    as_given = assign(locate(positions.agg(*named(n="count(*)"))), gap="shape_distance").drop(*SHAPE_COLUMNS)
+    outside = f"gap > {literal(TIE)}"
+    exchanged = assign(as_given, longitude=f"if({outside}, latitude, NULL)", latitude=f"if({outside}, longitude, NULL)")
+    verdict = f"""CASE
+        WHEN gap IS NULL THEN 'missing'
+        WHEN NOT {outside} THEN 'inside'
+        WHEN longitude = 0 AND latitude = 0 THEN 'zero'
+        WHEN shape_distance <= {literal(TIE)} THEN 'swapped'
+        WHEN gap <= {literal(near_degrees)} THEN 'near'
+        ELSE 'far'
+    END"""
+    judged = locate(exchanged).groupBy("municipality", *named(verdict=verdict))
+    return judged.agg(*named(n_rows="sum(n)", listings="count(DISTINCT property_code)"))

@@ -13,7 +13,7 @@ from dwellmark.ml.dataset import Sides, sides_of, with_split
 from dwellmark.ml.models import SMALL_FOREST, TrainingSet
 from dwellmark.ml.registry import ModelVersions
 from dwellmark.parallel import run_together
-from dwellmark.plans import features, formatting, model_studies
+from dwellmark.plans import features, formatting
 from dwellmark.plans.homes import home_ids
 from dwellmark.sources.landing import Landing
 from dwellmark.storage.workspace import checkpoint
@@ -77,9 +77,9 @@ def save_small_forest(table: Features, models: ModelVersions) -> int:
     return models.save(model, {"floor_fill": table.floor_fill})
 
 
-def cross_fitted_values(landing: Landing) -> DataFrame:
-    """Each home as last advertised, valued by a model that was fitted on other homes."""
+def features_and_homes(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The rows of the feature table, and the home that each listing code belongs to."""
     table, homes = run_together(
         landing.spark, lambda: price_features(landing), lambda: home_ids(landing.read("listings"))
     )
-    return model_studies.cross_fitted_values(table.rows, homes)
+    return table.rows, homes

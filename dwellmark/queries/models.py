@@ -33,6 +33,12 @@ def train_test_split(spark: SparkSession, landing_dir: str) -> DataFrame:
     return split.selectExpr(*_ROW, "price", "side", "fold")
 
 
+def split_leakage_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many test rows describe a home that the training rows hold under another code."""
+    features, homes = landed.features_and_homes(Landing(spark, landing_dir))
+    return model_studies.split_leakage(with_split(features), homes)
+
+
 def category_index(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The values of the categorical features, numbered by their frequency in the training rows."""
     split = with_split(landed.price_features(Landing(spark, landing_dir)).rows)
@@ -66,6 +72,12 @@ def random_forest_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
     return scored.selectExpr(*_ROW, "price", "prediction", "price - prediction AS residual")
 
 
+def price_prediction_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A forest's prediction for every held-out row, with a range that holds nine prices in ten."""
+    ranged = model_studies.prediction_intervals(landed.sides(Landing(spark, landing_dir)))
+    return ranged.selectExpr(*_ROW, "price", "prediction", "low", "high", "covered")
+
+
 def cross_validation_grid(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The validation error of every forest and tree setting on each of five folds."""
     return model_studies.grid_report(landed.sides(Landing(spark, landing_dir)).train)
@@ -96,8 +108,8 @@ def area_feature_ablation(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def underpriced_listings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per neighbourhood, the ten homes priced furthest below a model that never saw them."""
-    landing = Landing(spark, landing_dir)
-    return model_studies.bargains(landed.cross_fitted_values(landing))
+    features, homes = landed.features_and_homes(Landing(spark, landing_dir))
+    return model_studies.bargains(model_studies.cross_fitted_values(features, homes))
 
 
 def score_saved_model(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def nearest_census_section(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def listing_position_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per municipality, how many positions are inside the city, outside it, swapped or missing."""
+    landing = Landing(spark, landing_dir)
+    return places.position_verdicts(landing.read("listings"), neighborhood_locator(landing.read("boundaries")))
+
+
 def reproject_parcels(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every vertex of every usable parcel in longitude and latitude."""
     plots = Landing(spark, landing_dir).read("parcels")
@@ -49,7 +55,7 @@ def nearest_parcel(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     listings = landing.read("listings").where(are_finite("longitude", "latitude"))
     positions = listings.select("property_code", "longitude", "latitude").distinct()
-    return locate_by_joins(positions, parcels.parcel_layer(landing.read("parcels"))).selectExpr(
+    return locate_by_joins(positions, parcels.parcel_layer(landing.read_spread("parcels"))).selectExpr(
         *positions.columns,
         "shape_id AS parcel_id",
         "shape_distance = 0 AS inside",

@@ -104,7 +104,8 @@ def _fields(line: str) -> str:
     """A line's fields without their quotes."""
     written = f"regexp_extract_all(concat(',', {line}), {_COMMA_AND_FIELD}, 1)"
     inner = """replace(substr(f, 2, length(f) - 2), '""', '"')"""
-    return f"""transform({written}, f -> if(f LIKE '"%"', {inner}, f))"""
+    unquoted = f"""transform({written}, f -> if(f LIKE '"%"', {inner}, f))"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
 def _slot(header: str, column: CsvColumn) -> str:

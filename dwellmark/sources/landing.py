@@ -25,6 +25,8 @@ from dwellmark.storage import files
 _TABLE = ".parquet"
 _ENDINGS = (_TABLE, "", ".json", ".geojson")
 _FULL_TASK_BYTES = 32 * 2**20
+# Stored types that Spark's Parquet reader converts to a declared one by itself.
+_ALSO_READABLE = {"bigint": "int", "double": "float", "timestamp_ntz": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class Landing:
         wrong = [
             f"{column} is {found.get(column, 'absent')}, not {sql_type}"
             for column, sql_type in declared.items()
-            if found.get(column) != sql_type
+            if found.get(column) not in (sql_type, _ALSO_READABLE.get(sql_type, sql_type))
         ]
         if wrong:
             raise BrokenInput(f"{name} does not match its schema: {'; '.join(wrong)}")

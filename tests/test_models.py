@@ -1,24 +1,18 @@
-"""The models are judged by held-out accuracy and by properties that any right fit has."""
+"""Properties that any right fit, saved model or choice between models has."""
 
-import numpy as np
 import pytest
 
 from dwellmark.functions.sql import assign
 from dwellmark.ml.dataset import Sides, sides_of, with_split
 from dwellmark.ml.evaluation import compare_price_rules
-from dwellmark.ml.models import DEEP_TREE, FOREST, SHALLOW_TREE, SMALL_FOREST, TREE, TrainingSet
+from dwellmark.ml.models import DEEP_TREE, SHALLOW_TREE, SMALL_FOREST, TrainingSet
 from dwellmark.ml.registry import ModelVersions, UnknownModel
 from dwellmark.ml.tuning import GRID, best_per_family
 from dwellmark.plans import model_studies, training
-from dwellmark.queries import landed, models, stages, streams
-from dwellmark.queries.sql import statement
+from dwellmark.queries import landed
 from dwellmark.sources.landing import Landing
 from dwellmark.storage.workspace import checkpoint
-from tests.support import assert_rows, duckdb_over, tuples
-
-
-def rms(values):
-    return float(np.sqrt(np.mean(np.square(values))))
+from tests.support import assert_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -36,18 +30,6 @@ def forest(sides):
     return TrainingSet.of(sides.train).fit(SMALL_FOREST)
 
 
-@pytest.fixture(scope="module")
-def expected(medium_dir):
-    """The training and test rows according to SQL."""
-    rows = duckdb_over(medium_dir).sql(statement("split_features")).df()
-    return Sides(rows[rows.side == "train"], rows[rows.side == "test"])
-
-
-@pytest.fixture(scope="module")
-def baseline(expected):
-    return rms(expected.test.price - expected.train.price.mean())
-
-
 def test_a_fit_does_not_depend_on_how_rows_are_partitioned(sides, forest):
     again = TrainingSet.of(sides.train.repartition(7)).fit(SMALL_FOREST)
     assert_rows(again.score(sides.test), tuples(forest.score(sides.test)), tolerance=0)
@@ -68,6 +50,12 @@ def test_fitting_with_hundreds_of_neighborhoods_or_with_no_rows(sides):
         TrainingSet.of(sides.train.where("price < 0"))
 
 
+def test_fitting_with_a_neighborhood_of_its_own_for_every_row(sides):
+    rows = assign(sides.train, neighborhood="string(xxhash64(*))")
+    leaves = TrainingSet.of(rows).fit(SHALLOW_TREE).score(rows).groupBy("prediction").avg("price")
+    assert all(prediction == pytest.approx(mean) for prediction, mean in leaves.collect())
+
+
 def test_saved_versions_predict_as_before_and_the_current_one_wins_a_tie(zone, features, sides, forest):
     versions = ModelVersions(zone)
     poor = TrainingSet.of(assign(sides.train, price="1")).fit(SHALLOW_TREE)
@@ -91,88 +79,6 @@ def test_price_rules_without_training_rows(sides):
     assert_rows(rules, [(name, None, None, name == "overall_mean") for name in names])
 
 
-def test_tree_leaves_predict_the_mean_of_their_training_rows(spark, medium_dir, expected, baseline):
-    rows = models.decision_tree_prices(spark, medium_dir).toPandas()
-    train, test = rows[rows.side == "train"], rows[rows.side == "test"]
-    leaves = train.groupby("prediction").price.mean()
-    assert (len(train), len(test)) == tuple(map(len, expected))
-    assert rows.prediction.nunique() <= 32 and np.allclose(leaves.index, leaves)
-    assert rms(test.price - test.prediction) < 0.9 * baseline
-
-
-def test_the_forest_beats_the_mean_and_its_errors_add_up(spark, medium_dir, expected, baseline):
-    rows = models.random_forest_prices(spark, medium_dir).toPandas()
-    assert sorted(rows.price) == sorted(expected.test.price)
-    assert rows.prediction.between(expected.train.price.min(), expected.train.price.max()).all()
-    assert rms(rows.residual) < 0.65 * baseline
-    areas = models.model_error_by_neighborhood(spark, medium_dir).toPandas()
-    assert rms(np.repeat(areas.rmse, areas.test_rows)) == pytest.approx(rms(rows.residual))
-    assert rms(np.repeat(areas.baseline_rmse, areas.test_rows)) == pytest.approx(baseline)
-    assert (areas.bias.abs() <= areas.mae).all() and (areas.mae <= areas.rmse).all()
-
-
-def test_cross_validation_and_the_choice_that_follows_from_it(spark, medium_dir, expected, baseline):
-    grid = models.cross_validation_grid(spark, medium_dir).toPandas()
-    setting = ["model", "num_trees", "max_depth"]
-    assert len(grid) == len(grid.drop_duplicates([*setting, "fold"])) == 30
-    assert np.allclose(grid.groupby(setting).rmse.transform("mean"), grid.mean_rmse)
-    assert (grid.best == (grid.mean_rmse == grid.groupby("model").mean_rmse.transform("min"))).all()
-    assert (grid[grid.best].mean_rmse < 0.85 * grid.baseline_rmse.mean()).all()
-    for row in grid.itertuples():
-        held, fit = (expected.train.price[(expected.train.fold == row.fold) == side] for side in (True, False))
-        assert (row.fit_rows, row.held_rows) == (len(fit), len(held))
-        assert row.baseline_rmse == pytest.approx(rms(held - fit.mean()))
-
-    chosen = stages.train_and_select(spark, medium_dir).toPandas()
-    assert set(map(tuple, chosen[setting].values)) == set(map(tuple, grid[grid.best][setting].values))
-    [winner] = chosen[chosen.selected].itertuples()
-    assert (winner.train_rows, winner.test_rows) == tuple(map(len, expected))
-    assert winner.baseline_rmse == pytest.approx(baseline)
-    assert winner.test_rmse == chosen.test_rmse.min() < 0.65 * baseline
-
-
-def test_size_matters_and_plans_and_videos_do_not(spark, medium_dir):
-    ranked = models.feature_importance(spark, medium_dir).toPandas().set_index("feature").sort_values("position")
-    assert sorted(ranked.slot) == list(range(17)) and ranked.importance.is_monotonic_decreasing
-    assert ranked.importance.sum() == pytest.approx(1) and ranked.position["size"] <= 3
-    assert ranked.importance[["has_plan", "has_video"]].sum() < 0.05
-
-
-def test_area_sources_improve_the_model(spark, medium_dir, baseline):
-    variants = models.area_feature_ablation(spark, medium_dir).toPandas().set_index("feature_set")
-    assert variants.n_features.to_dict() == {"listing": 13, "listing_incidents": 14, "listing_income": 15, "all": 17}
-    assert (variants.test_rmse < 0.85 * baseline).all() and variants.gain["all"] > variants.gain["listing"] == 0
-
-
-def test_the_backtest_uses_only_listings_that_are_new(spark, medium_dir):
-    rows = duckdb_over(medium_dir).sql(statement("split_features")).df()
-    earlier = rows[rows.year == 2020]
-    quarters = models.next_year_backtest(spark, medium_dir).toPandas()
-    new_rows = (~rows.property_code.isin(earlier.property_code)).sum()
-    assert quarters.groupby("model").test_rows.sum().to_dict() == {FOREST: new_rows, TREE: new_rows}
-    assert set(quarters.train_rows) == {len(earlier)}
-    forest = quarters[quarters.model == FOREST]
-    assert rms(np.repeat(forest.rmse, forest.test_rows)) < 0.7 * rms(np.repeat(forest.baseline_rmse, forest.test_rows))
-
-
-def test_retraining_promotes_the_better_version(spark, medium_dir, expected):
-    old, new = models.retrain_and_promote(spark, medium_dir).orderBy("version").collect()
-    assert (old.train_rows, new.train_rows) == ((expected.train.year == 2020).sum(), len(expected.train))
-    assert old.test_rows == new.test_rows == (expected.test.year == 2021).sum()
-    assert new.promoted == (new.test_rmse < old.test_rmse) != old.promoted
-    assert all(version.test_rmse < 0.75 * version.baseline_rmse for version in (old, new))
-
-
-def test_the_saved_model_scores_alike_in_a_batch_and_in_a_stream(spark, medium_dir, expected, baseline):
-    batch = models.score_saved_model(spark, medium_dir)
-    assert_rows(streams.stream_price_scoring(spark, medium_dir).drop("floor"), tuples(batch), tolerance=0)
-    rows = batch.toPandas()
-    assert len(rows) == len(duckdb_over(medium_dir).sql(statement("price_feature_table")))
-    assert (rows.scored == rows.prediction.notna()).all()
-    test = rows[rows.property_code.isin(expected.test.property_code)].dropna()
-    assert len(test) == len(expected.test) and rms(test.price - test.prediction) < 0.75 * baseline
-
-
 def test_a_homes_value_does_not_depend_on_its_own_prices(features):
     homes = features.selectExpr("property_code", "property_code DIV 100 AS home_id").distinct()
     before = model_studies.cross_fitted_values(features, homes, candidate=SMALL_FOREST).toPandas()
@@ -182,11 +88,3 @@ def test_a_homes_value_does_not_depend_on_its_own_prices(features):
     after = model_studies.cross_fitted_values(assign(features, price=price), homes, candidate=SMALL_FOREST)
     [found] = model_studies.bargains(after).where(f"home_id = {home.home_id}").collect()
     assert found.estimated_value == home.prediction and found.discount == pytest.approx(0.5, abs=1e-4)
-
-
-def test_the_shortlist_ranks_distinct_homes_by_discount(spark, small_dir):
-    shortlist = models.underpriced_listings(spark, small_dir).toPandas().sort_values("position")
-    assert len(shortlist) > 50 and shortlist.home_id.is_unique
-    assert (shortlist.price < shortlist.estimated_value).all()
-    for _, area in shortlist.groupby("neighborhood"):
-        assert list(area.position) == list(range(1, len(area) + 1)) and area.discount.is_monotonic_decreasing

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dwellmark.cli import QUERIES
@@ -7,9 +9,21 @@ from dwellmark.queries.sql import statement, statements
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """The selected comparisons, started together because a small query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, rough_dir), statement(name), rough_dir)
+
+    names = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", statements())
-def test_query_on_damaged_and_skewed_tables(spark, rough_dir, name):
-    assert_matches_sql(QUERIES[name](spark, rough_dir), statement(name), rough_dir)
+def test_query_on_damaged_and_skewed_tables(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

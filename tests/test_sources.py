@@ -16,7 +16,7 @@ from dwellmark.sources.deliveries import BrokenInput
 from dwellmark.sources.documents import typed_documents, unreadable_documents
 from dwellmark.sources.incident_csv import faulty_lines
 from dwellmark.sources.landing import Landing
-from tests.support import assert_rows, physical_plan, source, table, tuples
+from tests.support import assert_rows, source, table, tuples
 
 CSV_BODIES = [
     '﻿\r\n"Nom barri",Canal,NK Any,Número d\'incidents GUB\r\n"a, ""b""",x, 2015 ,+3\r\n\r\n"",,2016,many\r\n',

@@ -86,7 +86,7 @@ def test_a_run_that_fails_at_the_very_end_saves_and_records_once(spark, small_di
     run.execute()
     run.execute()
     summary, models = run.summary().first(), ModelVersions(lake.models)
-    names = ("formatted_listings", "formatted_income", "formatted_incidents", "formatted_lookups", "price_feature_table")
+    names = [*(f"formatted_{name}" for name in FORMATTED_TABLES), "price_feature_table"]
     assert list(summary[:5]) == [len(duckdb_over(small_dir).sql(statement(name))) for name in names]
     assert summary.best_model == ("random_forest" if summary.rf_rmse < summary.dt_rmse else "decision_tree")
     assert (summary.recorded_runs, models.latest(), models.current()) == (1, 1, 1)
