@@ -45,7 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dwellmark").setLevel(logging.INFO)
-    arguments.handler(SparkSession.builder.appName("dwellmark").getOrCreate(), arguments)
+    builder = SparkSession.builder.appName("dwellmark")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    arguments.handler(spark, arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -81,6 +83,10 @@ def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(Zone(spark, arguments.lake).table(arguments.table).read(), arguments)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Zone(spark, arguments.lake).table(arguments.table).compact()
+
+
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
@@ -155,5 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     show = command("show", _show, "show or export a stored table", lake, output)
     show.add_argument("table", help="its path in the lake, e.g. formatted/listings")
+    compact = command("compact", _compact, "merge the small files of a table that is not being written", lake)
+    compact.add_argument("table", help="its path in the lake, e.g. live/listings")
     commands.add_parser("queries", help="list the ready-made queries")
     return parser

@@ -19,6 +19,8 @@ Order = Sequence[Column | str]
 SLICE = "_slice"
 _SKETCH_ACCURACY = 10_000
 _BRACKET_MARGIN = 4 / _SKETCH_ACCURACY
+# Up to this group size a bracket holds about a million values at most, which one task sorts easily.
+MAX_GROUP_FOR_WINDOW = 10**9
 
 
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -92,31 +94,20 @@ def order_statistics(
     bracket and sorts the distinct ones inside it, about a thousandth of a large group. Group
     columns and values must not be null.
     """
-    shares = [
-        min(max(rank.share + side * _BRACKET_MARGIN, 0.0), 1.0)
-        for rank in ranks.values()
-        for side in (-1, 1)
-    ]
-    listed = ", ".join(map(literal, shares))
-    sketches = rows.groupBy(*group).agg(
-        *named(n="count(*)", _ends=f"percentile_approx({value}, array({listed}), {_SKETCH_ACCURACY})")
-    )
-    targets = ", ".join(
-        f"struct({slot} AS _slot, bigint({rank.position}) AS _position, "
-        f"_ends[{2 * slot}] AS _low, _ends[{2 * slot + 1}] AS _high)"
-        for slot, rank in enumerate(ranks.values())
-    )
-    brackets = as_lookup(sketches.selectExpr(*group, "n", f"inline(array({targets}))"))
+    brackets = as_lookup(_brackets(rows, group, value, list(ranks.values())))
+    # The values below a bracket become one null, which sorts first.
     counts = (
         rows.join(brackets, list(group))
         .where(f"{value} <= _high")
         .groupBy(*group, "n", "_slot", "_position", *named(_value=f"if({value} >= _low, {value}, NULL)"))
         .agg(*named(_rows="count(*)"))
     )
-    ascending = Window.partitionBy(*group, "_slot").orderBy(F.asc_nulls_first("_value"))
-    found = counts.withColumn("_reached", F.sum("_rows").over(ascending)).where(
-        "_position BETWEEN _reached - _rows + 1 AND _reached"
-    )
+    bracket = [*group, "_slot"]
+    if brackets.where(f"n > {MAX_GROUP_FOR_WINDOW}").isEmpty():
+        counted = counts.withColumn("_reached", F.sum("_rows").over(Window.partitionBy(*bracket).orderBy("_value")))
+    else:
+        counted = running_totals(counts, bracket, ["_value"], {"_reached": "_rows"})
+    found = counted.where("_position BETWEEN _reached - _rows + 1 AND _reached")
     missed = "raise_error('the quantile sketch missed its error bound')"
     picks = {
         name: f"coalesce(max(_value) FILTER (WHERE _slot = {slot}), {missed})"
@@ -136,3 +127,16 @@ def quartiles(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, its size ``n`` and the values ``q1`` and ``q3`` at n/4 and 3n/4, rounded up."""
     ranks = {"q1": Rank(0.25, "(n + 3) DIV 4"), "q3": Rank(0.75, "(3 * n + 3) DIV 4")}
     return order_statistics(rows, group, value, ranks)
+
+
+def _brackets(rows: DataFrame, group: Sequence[str], value: str, ranks: list[Rank]) -> DataFrame:
+    """Per group and rank, the wanted ``_position`` and values ``_low`` and ``_high`` around it."""
+    shares = [min(max(rank.share + side * _BRACKET_MARGIN, 0.0), 1.0) for rank in ranks for side in (-1, 1)]
+    sketch = f"percentile_approx({value}, array({', '.join(map(literal, shares))}), {_SKETCH_ACCURACY})"
+    targets = ", ".join(
+        f"struct({slot} AS _slot, bigint({rank.position}) AS _position, "
+        f"_ends[{2 * slot}] AS _low, _ends[{2 * slot + 1}] AS _high)"
+        for slot, rank in enumerate(ranks)
+    )
+    sketches = rows.groupBy(*group).agg(*named(n="count(*)", _ends=sketch))
+    return sketches.selectExpr(*group, "n", f"inline(array({targets}))")

@@ -72,6 +72,11 @@ class Scope:
         """The formatted listings within the scope."""
         return listings.where(f"{self.in_years} AND {self.in_municipality}")
 
+    def select_landed(self, listings: DataFrame) -> DataFrame:
+        """The landed rows that formatting would put within the scope. This filter reaches the scan."""
+        in_years = " OR ".join(f"startswith(folder, '{year:04d}')" for year in self.years) or "false"
+        return listings.where(f"({in_years}) AND {self.in_municipality}")
+
 
 CITY = Scope()
 

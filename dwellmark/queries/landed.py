@@ -51,8 +51,9 @@ def price_features(landing: Landing) -> Features:
     """The feature table."""
 
     def in_scope() -> tuple[DataFrame, int | None]:
-        formatted = listings(landing, [*features.OWN_COLUMNS, "municipality"])
-        rows = checkpoint(features.CITY.select(formatted).drop("municipality"))
+        locate = formatting.neighborhood_locator(landing.read("boundaries"))
+        selected = features.CITY.select_landed(landing.read("listings"))
+        rows = checkpoint(formatting.format_listings(selected, locate, features.OWN_COLUMNS))
         return rows, features.mean_floor(rows)
 
     (rows, floor_fill), figures = run_together(

@@ -78,13 +78,17 @@ class Landing:
         return self.load(name).rows
 
     def read_spread(self, name: str) -> DataFrame:
-        """``read``, spread over all cores if the source is too small to occupy them by itself.
+        """``read`` followed by ``spread``."""
+        return self.spread(name, self.read(name))
+
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal a source's rows out to all cores if it is too small to occupy them by itself.
 
         Spark sizes tasks by compressed bytes, which gives too few for costly work such as parsing.
         """
         cores = self.spark.sparkContext.defaultParallelism
         small = files.size_in_bytes(self.spark, self.location(name)) < cores * _FULL_TASK_BYTES
-        return self.read(name).repartition(cores) if small else self.read(name)
+        return rows.repartition(cores) if small else rows
 
     def check(self, name: str) -> None:
         """Raise ``BrokenInput`` if a landed table lacks a declared column or has another type.

@@ -32,6 +32,7 @@ from dwellmark.storage.workspace import checkpoint
 
 UNDATED = "undated_folder"
 UNREADABLE = "unreadable_file"
+PARQUET_FILE_SEARCH = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: str) -> Source:
@@ -40,7 +41,7 @@ def read_snapshots(spark: SparkSession, root: str, schema: str) -> Source:
     The columns ``folder`` and ``landed_at`` come from each file's folder name and modification
     time. Folders without a date and files without a readable footer are skipped.
     """
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{root}/*")
+    listed = spark.read.load(root, "binaryFile", **PARQUET_FILE_SEARCH)
     return read_snapshot_files(listed_paths(listed), root, schema)
 
 

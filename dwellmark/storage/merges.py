@@ -9,6 +9,7 @@ from dwellmark.storage.tables import Marks, Table
 from dwellmark.storage.workspace import checkpoint
 
 MAX_PARTITIONS = 10_000
+_TASKS_PER_PARTITION = 16
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> list[int]:
@@ -20,8 +21,12 @@ def touched_partitions(table: Table, rows: DataFrame) -> list[int]:
 
 
 def in_even_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Group rows by partition before a write, splitting large partitions, to avoid tiny files."""
-    return rows.hint("rebalance", table.partition_by)
+    """Regroup rows before a write, so that not every task writes a tiny file to every partition.
+
+    A partition is shared by several tasks, and adaptive execution adds more if it is large.
+    """
+    salted = assign(rows, _salt=f"pmod(hash(*), {_TASKS_PER_PARTITION})")
+    return salted.hint("rebalance", table.partition_by, "_salt").drop("_salt")
 
 
 def merge_rows(

@@ -10,7 +10,7 @@ A table has one writer at a time. Nothing is ever deleted; see ``Table.unused_fo
 
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,12 @@ class Table:
         complaint = literal(f"a row lies outside the replaced partitions of {self.path}")
         self._update(rows.where(f"assert_true({belongs}, {complaint}) IS NULL"), partitions, marks)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind. Rows and marks stay as they are."""
+        state = self._state(self.version())
+        laid_out = replace(self, partition_by=state["partition_by"], file_format=state["format"])
+        laid_out.overwrite(self.read(), state["marks"])
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for the storage's retention policy to expire."""
         used = {folder.split("/")[0] for folder in self._state(self.version())["folders"]}

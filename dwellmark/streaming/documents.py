@@ -25,7 +25,8 @@ def follow_enriched_documents(feed: Feed) -> StreamingQuery:
     rejects = feed.zone.table(f"{ENRICHED_DOCUMENTS}_rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        joined = typed_documents(batch, keep=["_id"]).join(profiles, AREA_KEY, "left")
+        typed = typed_documents(landing.spread("listing_documents", batch), keep=["_id"])
+        joined = typed.join(profiles, AREA_KEY, "left")
         enriched = joined.selectExpr("_id", "property_code", *AREA_KEY, "price", *AREA_COLUMNS)
         run_together(
             landing.spark,

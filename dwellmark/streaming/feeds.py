@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from dwellmark.sources.deliveries import BINARY_FILE_SCHEMA, as_text_files, refuse_skipped
 from dwellmark.sources.landing import Landing
-from dwellmark.sources.snapshots import read_snapshot_files
+from dwellmark.sources.snapshots import PARQUET_FILE_SEARCH, read_snapshot_files
 from dwellmark.storage import files
 from dwellmark.storage.tables import Table, Zone
 
@@ -46,7 +46,7 @@ class Feed:
             append_once(report, skipped, batch_id)
             handle(rows.selectExpr(*columns), batch_id)
 
-        listed = self._reader().load(f"{root}/*", "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter="*.parquet")
+        listed = self._reader().load(root, "binaryFile", BINARY_FILE_SCHEMA, **PARQUET_FILE_SEARCH)
         return self.start(name, listed.select("path"), handle_files)
 
     def read(self, source: str) -> DataFrame:

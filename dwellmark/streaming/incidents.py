@@ -44,7 +44,7 @@ def follow_incident_totals(feed: Feed) -> StreamingQuery:
             )
             merge_rows(totals, amounts, _summed, {"batch_id": batch_id})
 
-    files = feed.read("incident_files").repartition(feed.zone.spark.sparkContext.defaultParallelism)
+    files = feed.landing.spread("incident_files", feed.read("incident_files"))
     return feed.start(INCIDENT_TOTALS, parse_incident_files(files), handle)
 
 

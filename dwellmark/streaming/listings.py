@@ -65,7 +65,7 @@ def follow_scored_listings(
     position = ("longitude", "latitude")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_scope = scope.select(identified_listings(batch))
+        in_scope = identified_listings(scope.select_landed(batch))
         narrow = in_scope.selectExpr(*features.OWN_COLUMNS, *position, "fingerprint")
         fresh = formatting.with_official_neighborhood(not_yet_stored(narrow, table), locate)
         scored = model.score(features.feature_rows(fresh.drop(*position), figures, floor_fill))

@@ -42,7 +42,9 @@ def test_medians_are_exact(samples, sample_rows):
     assert tuples(ordering.medians(sample_rows, ["g"], "v")) == sorted(expected)
 
 
-def test_quartiles_are_exact(samples, sample_rows):
+@pytest.mark.parametrize("window_limit", [ordering.MAX_GROUP_FOR_WINDOW, 0])
+def test_quartiles_are_exact(samples, sample_rows, monkeypatch, window_limit):
+    monkeypatch.setattr(ordering, "MAX_GROUP_FOR_WINDOW", window_limit)
     expected = [
         (name, len(values), *(np.sort(values)[math.ceil(len(values) * q) - 1] for q in (0.25, 0.75)))
         for name, values in samples.items()

@@ -1,12 +1,13 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dwellmark.cli import QUERIES
 from dwellmark.queries.sql import statement, statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +15,9 @@ def comparisons(request, spark, rough_dir):
     """The selected comparisons, started together because a small query leaves most cores idle."""
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, rough_dir), statement(name), rough_dir)
+        result = QUERIES[name](spark, rough_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_matches_sql(result, statement(name), rough_dir)
 
     names = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:

@@ -59,6 +59,15 @@ def test_an_empty_table_keeps_its_schema(spark, zone, partition_by):
     assert (stored.read().dtypes, stored.read().count()) == (empty.dtypes, 0)
 
 
+def test_compacting_keeps_rows_marks_and_layout(spark, zone):
+    stored = zone.table("t", partition_by="year")
+    for batch in range(3):
+        stored.append(table(spark, YEARLY, [(2020, "a"), (2021, "b")]), {"batch_id": batch})
+    zone.table("t").compact()
+    assert_rows(stored.read([2021]), [(2021, "b")] * 3)
+    assert (stored.marks(), len(stored.unused_folders())) == ({"batch_id": 2}, 3)
+
+
 def test_replacing_keys_updates_removes_and_matches_null(spark, zone):
     stored, schema = zone.table("t", partition_by="year"), "year int, k string, v int"
     stored.overwrite(table(spark, schema, [(1, None, 0), (1, "gone", 0), (1, "kept", 0)]))
