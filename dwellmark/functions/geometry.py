@@ -68,3 +68,12 @@ def hilbert_index(x: str, y: str) -> str:
             ELSE struct(s.y AS x, s.x AS y, s.place * 4 AS place)
         END,
         s -> s.place)"""
+
+
+def z_order_index(x: str, y: str) -> str:
+    """Like ``hilbert_index`` and far cheaper, but the curve jumps between the aligned squares.
+
+    Reading a coordinate's binary digits in base 4 spaces them out, ready to be interleaved.
+    """
+    spaced_x, spaced_y = (f"bigint(conv(bin({value} & {2**GRID_BITS - 1}), 4, 10))" for value in (x, y))
+    return f"({spaced_x} * 2 + {spaced_y})"

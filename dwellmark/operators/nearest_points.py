@@ -1,7 +1,7 @@
 """Exact k nearest neighbours within groups, without comparing all pairs in a radius.
 
 A fixed grid pairs a point with everything near it, which is quadratic as a city fills up. Here each
-point first learns how far it has to look, from the points beside it on a Hilbert curve, and then
+point first learns how far it has to look, from the points beside it on a Z-order curve, and then
 probes at most nine cells of a grid of that size. A point looks far only if its surroundings are
 nearly empty, so a crowded cell is probed by few points and the pairs stay close to linear.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dwellmark.functions.geometry import hilbert_index
+from dwellmark.functions.geometry import z_order_index
 from dwellmark.functions.sql import assign, named
 from dwellmark.operators.joins import as_lookup
 from dwellmark.operators.ordering import SLICE, range_slices, top_per_group
@@ -40,7 +40,7 @@ def nearest_points(points: DataFrame, group: Sequence[str], count: int, radius:
 
 def _with_reach(points: DataFrame, group: Sequence[str], count: int, radius: int) -> DataFrame:
     """Add ``reach``, a squared distance within which all of a point's neighbours lie."""
-    placed = points.selectExpr(*group, "id", "x", "y", f"{hilbert_index('x', 'y')} AS place")
+    placed = points.selectExpr(*group, "id", "x", "y", f"{z_order_index('x', 'y')} AS place")
     beside = f"""collect_list(struct(x, y)) OVER (
         PARTITION BY {", ".join([SLICE, *group])} ORDER BY place, id
         ROWS BETWEEN {count} PRECEDING AND {count} FOLLOWING)"""

@@ -1,0 +1,60 @@
+"""Telling which Parquet files share a schema, and which are damaged, by reading footers in tasks."""
+
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote as percent_encode
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from dwellmark.storage.files import escape_glob
+
+# A file ends in its metadata, the metadata's length as four bytes with the lowest first, and "PAR1".
+_TRAILER_BYTES = 8
+
+
+def file_layouts(paths: DataFrame) -> DataFrame:
+    """For each ``path`` its ``layout``: a digest of the file's schema, or null if the footer is damaged."""
+
+    def layout(footer: bytes | None) -> str | None:
+        try:
+            schema = pq.read_schema(pa.BufferReader(footer or b""))
+        except (pa.ArrowInvalid, OSError):
+            return None
+        return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
+
+    def open_file(path: str) -> pa.NativeFile:
+        uri = percent_encode(path.replace("s3a://", "s3://", 1), safe="/:@")
+        system, location = pyarrow.fs.FileSystem.from_uri(uri)
+        return system.open_input_file(location)
+
+    def fetch_footer(path: str) -> bytes | None:
+        """An outage fails the task, so that it is retried and not mistaken for damage."""
+        with open_file(path) as file:
+            size = file.size()
+            length = int.from_bytes(file.read_at(4, max(size - _TRAILER_BYTES, 0)), "little") + _TRAILER_BYTES
+            return file.read_at(length, size - length) if length <= size else None
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            footers = (row["footer"] if "footer" in row else fetch_footer(row["path"]) for row in batch.to_pylist())
+            yield pa.record_batch({"path": batch["path"], "layout": pa.array(map(layout, footers), pa.string())})
+
+    try:
+        for sample in paths.take(1):
+            open_file(sample.path).close()
+    except (pa.ArrowException, OSError):
+        paths = _with_footers_from_spark(paths)
+    return paths.mapInArrow(layouts, "path string, layout string")
+
+
+def _with_footers_from_spark(paths: DataFrame) -> DataFrame:
+    """For storage that only Spark has access to. Slower, as Spark can read a file only as a whole."""
+    patterns = [escape_glob(row.path) for row in paths.collect()]
+    length_bytes = ", ".join(f"substr(content, -{place}, 1)" for place in range(5, _TRAILER_BYTES + 1))
+    length = f"try_cast(conv(hex(concat({length_bytes})), 16, 10) AS bigint) + {_TRAILER_BYTES}"
+    files = paths.sparkSession.read.load(patterns, "binaryFile")
+    footers = files.selectExpr("path", f"substr(content, -int(if({length} <= length, {length}, 1))) AS footer")
+    return paths.join(footers.hint("merge"), "path", "left")

@@ -5,28 +5,15 @@ first read every file's footer, and each distinct layout then gets one ordinary
 cast to the declared schema. Column pruning and filter pushdown still apply to those scans.
 """
 
-import hashlib
-from collections.abc import Iterator
-from urllib.parse import quote as percent_encode
-
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DataType, IntegralType, MapType, StringType, StructField, StructType
 
 from dwellmark.functions.casts import parse_truncated, to_text
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import literal, named, quote
 from dwellmark.operators.reshape import union_by_name
 from dwellmark.sources.deliveries import Source, listed_paths
+from dwellmark.sources.parquet_footers import file_layouts
 from dwellmark.storage.files import escape_glob, qualified
 from dwellmark.storage.workspace import checkpoint
 
@@ -49,16 +36,13 @@ def read_snapshot_files(paths: DataFrame, root: str, schema: str) -> Source:
     """Like ``read_snapshots``, for the files in a table of paths."""
     spark = paths.sparkSession
     declared = StructType.fromDDL(schema)
-    below_root = f"substr(path, {len(qualified(spark, root)) + 2})"
-    files = (
-        paths.selectExpr("path", f"{below_root} AS entry")
-        .where("size(split(entry, '/')) = 2")
-        .selectExpr("*", "split_part(entry, '/', 1) AS folder")
-    )
-    dated = f"{snapshot_date('folder')} IS NOT NULL"
-    layouts = checkpoint(_with_layouts(files.where(dated).select("path", "entry")))
-    undated = files.where(f"NOT {dated}").selectExpr("folder AS entry", f"'{UNDATED}' AS reason")
-    unreadable = layouts.where("layout IS NULL").selectExpr("entry", f"'{UNREADABLE}' AS reason")
+    entry = f"substr(path, {len(qualified(spark, root)) + 2})"
+    folder = f"split_part({entry}, '/', 1)"
+    files = paths.where(f"size(split({entry}, '/')) = 2")
+    dated = f"{snapshot_date(folder)} IS NOT NULL"
+    layouts = checkpoint(file_layouts(files.where(dated)))
+    undated = files.where(f"NOT {dated}").select(*named(entry=folder, reason=literal(UNDATED)))
+    unreadable = layouts.where("layout IS NULL").select(*named(entry=entry, reason=literal(UNREADABLE)))
 
     # Only file names come back, which Spark needs for planning any scan.
     groups: dict[str, list[str]] = {}
@@ -87,34 +71,6 @@ def conform(value: str, found: DataType, declared: DataType) -> str:
     return f"try_cast({value} AS {declared.simpleString()})"
 
 
-def _with_layouts(files: DataFrame) -> DataFrame:
-    """Add ``layout``: a digest of the file's schema, or null if its footer is damaged.
-
-    A file that cannot be opened fails the task instead, so that an outage is retried and not
-    mistaken for damage.
-    """
-
-    def layout(path: str) -> str | None:
-        uri = percent_encode(path.replace("s3a://", "s3://", 1), safe="/:@")
-        system, location = pyarrow.fs.FileSystem.from_uri(uri)
-        with system.open_input_file(location) as file:
-            size = file.size()
-            footer_size = int.from_bytes(file.read_at(4, max(size - 8, 0)), "little") + 8
-            footer = file.read_at(footer_size, size - footer_size) if footer_size <= size else b""
-        try:
-            schema = pq.read_schema(pa.BufferReader(footer))
-        except (pa.ArrowInvalid, OSError):
-            return None
-        return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
-
-    def add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = pa.array(map(layout, batch["path"].to_pylist()), pa.string())
-            yield batch.append_column("layout", layouts)
-
-    return files.mapInArrow(add_layouts, "path string, entry string, layout string")
-
-
 def _scan(spark: SparkSession, paths: list[str], declared: StructType) -> DataFrame:
     """Read files that share a layout and conform them to the declared schema."""
     found = spark.read.parquet(paths[0]).schema

@@ -7,10 +7,10 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from dwellmark.functions import casts, missing
 from dwellmark.functions.dates import snapshot_date
-from dwellmark.functions.geometry import hilbert_index, polygon_area
+from dwellmark.functions.geometry import hilbert_index, polygon_area, z_order_index
 from dwellmark.functions.names import plain_name
 from dwellmark.functions.projection import to_degrees
-from dwellmark.functions.sql import is_among, literal, quote
+from dwellmark.functions.sql import is_among, literal, named, quote
 from tests.support import table
 
 NAN, INF = math.nan, math.inf
@@ -124,3 +124,11 @@ def test_hilbert_curve_visits_each_cell_once_in_single_steps(spark):
     path = sorted(cells.selectExpr(hilbert_index("x", "y"), "x", "y").collect())
     assert [place for place, _, _ in path] == list(range(256))
     assert set(np.abs(np.diff(np.array(path)[:, 1:], axis=0)).sum(axis=1)) == {1}
+
+
+@pytest.mark.parametrize("curve", [hilbert_index, z_order_index])
+def test_an_aligned_square_is_one_stretch_of_the_curve(spark, curve):
+    cells = spark.range(256).selectExpr("id % 16 - 8 AS x", "id DIV 16 - 8 AS y")
+    squares = cells.selectExpr("x >> 2 AS a", "y >> 2 AS b", f"{curve('x', 'y')} AS place").groupBy("a", "b")
+    stretches = squares.agg(*named(length="max(place) - min(place) + 1", cells="count(DISTINCT place)"))
+    assert stretches.select("length", "cells").distinct().collect() == [(16, 16)]

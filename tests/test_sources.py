@@ -156,8 +156,9 @@ def test_a_collection_is_replaced_unless_appending_is_asked_for(spark, zone):
     assert {'{"n":"Infinity","text":"","s":{}}', "{}"} < {row.doc for row in zone.table("c").read_lines().collect()}
 
 
-@pytest.fixture
-def snapshot_folders(tmp_path):
+@pytest.fixture(params=["plain", "mounted"])
+def snapshot_folders(request, spark, tmp_path):
+    """A landing folder, either as it is or mounted in a file system that only Spark can open."""
     texts = pa.array([[("title", "t")]], pa.map_(pa.string(), pa.string()))
     layouts = {
         "2019_12_07 old+[1]%/a.parquet": {"propertyCode": ["1"], "price": ["10.5"], "hasLift": [True], "new": [1]},
@@ -175,7 +176,10 @@ def snapshot_folders(tmp_path):
     (dated / "notes.txt").write_text("finished")
     (dated / "cut.parquet").write_bytes((dated / "a.parquet").read_bytes()[:-30])
     (dated / "empty.parquet").touch()
-    return str(tmp_path)
+    if request.param == "plain":
+        return str(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.snapshots.link./landing", tmp_path.as_uri())
+    return "viewfs://snapshots/landing"
 
 
 def test_snapshot_files_are_conformed_to_the_declared_schema(spark, snapshot_folders):
