@@ -83,11 +83,15 @@ def best_per_family(means: dict[Candidate, float]) -> list[Candidate]:
 
 def _predictions(regressor: Transformer, held: DataFrame, alike: list[Candidate]) -> tuple[DataFrame, list[str]]:
     """Score rows with the largest candidate's fit, and give each candidate's prediction as SQL."""
-    scored, smaller = regressor.transform(held), [c for c in alike if c != max(alike)]
-    means = {c: f"({' + '.join(f'tree_{n}' for n in range(c.num_trees))}) / {c.num_trees}" for c in smaller}
-    for number, tree in enumerate(regressor.trees[: max(smaller).num_trees] if smaller else []):
-        scored = tree.setPredictionCol(f"tree_{number}").transform(scored)
-    return scored, [means.get(candidate, "prediction") for candidate in alike]
+    *smaller, largest = sorted(alike)
+    scored, predictions = regressor.transform(held), {largest: "prediction"}
+    if smaller:
+        for number, tree in enumerate(regressor.trees[: smaller[-1].num_trees]):
+            scored = tree.setPredictionCol(f"tree_{number}").transform(scored)
+    for candidate in smaller:
+        total = " + ".join(f"tree_{number}" for number in range(candidate.num_trees))
+        predictions[candidate] = f"({total}) / {candidate.num_trees}"
+    return scored, [predictions[candidate] for candidate in alike]
 
 
 def _rmse(prediction: str) -> str:

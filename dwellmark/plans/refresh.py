@@ -49,38 +49,45 @@ def refresh_feature_table(
 ) -> None:
     """Take in the listings that landed since the last refresh; the first one builds the tables.
 
-    The result equals a full rebuild. Each table records its own progress together with its rows,
-    so an interrupted refresh is completed by the next one.
+    The result equals a full rebuild. Income, incidents and neighbourhood labels are redone only when
+    their sources have changed. Each table records its own progress together with its rows, so an
+    interrupted refresh is completed by the next one.
     """
-    absent = [name for name in ("income", "incidents") if not formatted.table(name).exists()]
+    area = ["income", "incidents"]
     run_together(
         landing.spark,
         lambda: _take_in_listings(landing, formatted.table("listings", "year"), landed_before),
-        lambda: build_formatted_zone(landing, formatted, tables=absent),
+        lambda: build_formatted_zone(landing, formatted, run_id=landing.signature(*area), tables=area),
     )
     _catch_up_features(formatted, features.feature_table(exploitation), scope)
 
 
 def _take_in_listings(landing: Landing, table: Table, landed_before: datetime | None) -> None:
+    before = table.marks()
+    if table.exists() and "landed_through" not in before:
+        raise ValueError(f"{table.path} comes from a full build; refresh needs a zone of its own")
     landed = landing.read("listings")
     if landed_before:
         landed = landed.where(f"landed_at < {literal(landed_before)}")
     # Rows may still have been arriving at the remembered instant, so that instant is read again.
-    if remembered := table.marks().get("landed_through"):
+    if remembered := before.get("landed_through"):
         landed = landed.where(f"landed_at >= {literal(datetime.fromisoformat(remembered))}")
-    elif table.exists() and "landed_through" not in table.marks():
-        raise ValueError(f"{table.path} comes from a full build; refresh needs a zone of its own")
 
-    newest, fresh, locate = run_together(
+    newest, boundaries, fresh, locate = run_together(
         landing.spark,
         lambda: landed.selectExpr("string(max(landed_at))").first()[0] or remembered,
+        lambda: landing.signature("boundaries"),
         lambda: not_yet_stored(identified_listings(landed), table),
         lambda: formatting.neighborhood_locator(landing.read("boundaries")),
     )
-    if table.exists() and newest == remembered and fresh.isEmpty():
+    after = {"landed_through": newest, "boundaries": boundaries}
+    if before == after and fresh.isEmpty():
         return
-    labelled = formatting.with_official_neighborhood(fresh, locate)
-    table.append(assign(labelled, load_no=str(table.version() + 1)), {"landed_through": newest})
+    load = assign(fresh, load_no=str(table.version() + 1))
+    if table.exists() and before["boundaries"] != boundaries:
+        table.overwrite(formatting.with_official_neighborhood(table.read().unionByName(load), locate), after)
+    else:
+        table.append(formatting.with_official_neighborhood(load, locate), after)
 
 
 def _catch_up_features(formatted: Zone, table: Table, scope: Scope) -> None:
@@ -95,13 +102,16 @@ def _catch_up_features(formatted: Zone, table: Table, scope: Scope) -> None:
     basis = {
         "floor_fill": floor_fill,
         "scope": repr(scope),
+        "boundaries": stored.marks()["boundaries"],
         "area_versions": [income.version(), incidents.version()],
     }
     before, after = table.marks(), {**basis, "load_no": stored.version()}
     if before == after:
         return
-    write = table.overwrite
-    if basis.items() <= before.items():
-        write, listings = table.append, listings.where(f"load_no > {before['load_no']}")
-    own = select_existing(listings, features.OWN_COLUMNS)
-    write(features.feature_rows(own, figures, floor_fill), after)
+    extends = basis.items() <= before.items()
+    pending = listings.where(f"load_no > {before['load_no']}") if extends else listings
+    rows = features.feature_rows(select_existing(pending, features.OWN_COLUMNS), figures, floor_fill)
+    if extends:
+        table.append(rows, after)
+    else:
+        table.overwrite(rows, after)

@@ -79,15 +79,15 @@ def read_income_figures(zone: Zone) -> DataFrame:
     return _table(zone, "income_figures").read().drop("year_bucket")
 
 
-def _table(zone: Zone, name: str) -> Table:
-    return zone.table(name, partition_by="year_bucket")
-
-
 def with_year_bucket(rows: DataFrame, year: str) -> DataFrame:
     """Divide by the year's last two digits, so that mistyped years cannot multiply the partitions."""
     return assign(rows, year_bucket=f"int(pmod({year}, 100))")
 
 
+def _table(zone: Zone, name: str) -> Table:
+    return zone.table(name, partition_by="year_bucket")
+
+
 def _keyless(lines: DataFrame) -> DataFrame:
     return assign(lines.where(f"NOT ({_HAS_INCIDENT_KEY})"), reason="'incomplete_key'")
 
@@ -100,6 +100,7 @@ def _counts_per_delivery(lines: DataFrame) -> DataFrame:
 
 
 def _newest_count(counts: DataFrame) -> DataFrame:
+    """The original export has a null landing time, which loses to any file."""
     winners = counts.groupBy(*INCIDENT_KEY, "year_bucket").agg(
         *named(
             winner="max(struct(landed_at, file_id, numero_incidents_gub))",

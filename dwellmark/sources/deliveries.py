@@ -17,6 +17,8 @@ from dwellmark.functions.sql import literal, named
 
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The path of the file that a row comes from. Spark gives it percent-encoded.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
 class Source(NamedTuple):
@@ -37,11 +39,12 @@ def listed_paths(binary_files: DataFrame) -> DataFrame:
     return binary_files.sparkSession.createDataFrame(pa.table({"path": spelled_alike}))
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder as a files table."""
+def read_text_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The files in a folder, or those up to a size, as a files table."""
     filled = spark.read.load(path, "binaryFile")
     empty = listed_paths(filled).join(filled, "path", "left_anti")
-    return as_text_files(filled.unionByName(empty, allowMissingColumns=True))
+    wanted = filled if max_bytes is None else filled.where(f"length <= {max_bytes}")
+    return as_text_files(wanted.unionByName(empty, allowMissingColumns=True))
 
 
 def as_text_files(binary_files: DataFrame) -> DataFrame:

@@ -1,0 +1,59 @@
+"""A folder of incident CSV files of any size, read as one table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dwellmark.functions.sql import assign, named
+from dwellmark.operators.joins import as_lookup
+from dwellmark.sources.deliveries import (
+    FILE_PATH,
+    Source,
+    as_text_files,
+    loaded_records,
+    read_text_files,
+    skipped_files,
+)
+from dwellmark.sources.incident_csv import EXTENSION, parse_incident_files
+from dwellmark.storage.files import escape_glob
+from dwellmark.storage.workspace import checkpoint
+
+MAX_WHOLE_FILE_BYTES = 16 * 2**20
+LINES_PER_PIECE = 1_000
+
+
+def read_incident_folder(spark: SparkSession, path: str) -> Source:
+    """The lines of the folder's sound files, with the columns of the incidents source.
+
+    A small file is parsed whole by the task that reads it. A large one is cut into pieces for many
+    tasks, and is still skipped whole if any piece is broken.
+    """
+    parsed = parse_incident_files(read_text_files(spark, path, MAX_WHOLE_FILE_BYTES))
+    lines, skipped = loaded_records(parsed), skipped_files(parsed)
+    listed = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{EXTENSION}")
+    if large := listed.where(f"length > {MAX_WHOLE_FILE_BYTES}").select("path").collect():
+        pieces = checkpoint(parse_incident_files(_pieces(spark, [escape_glob(file.path) for file in large])))
+        broken = skipped_files(pieces).groupBy("file_id", "entry").agg(*named(reason="min(reason)"))
+        lines = lines.union(loaded_records(pieces).join(as_lookup(broken), "file_id", "left_anti"))
+        skipped = skipped.union(broken)
+    return Source(assign(lines.drop("file_id", "landed_at"), nk_any="string(nk_any)"), skipped)
+
+
+def _pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files as a files table with many rows each: the header followed by some of the lines."""
+    text = spark.read.text(paths, lineSep="\n").where(r"value NOT IN ('', '\r')")
+    numbered = text.select(
+        *named(
+            path=FILE_PATH,
+            block="_metadata.file_block_start",
+            number="monotonically_increasing_id()",
+            line=r"concat(value, '\n')",
+        )
+    )
+    lines = checkpoint(numbered)
+    headers = as_lookup(lines.groupBy("path").agg(*named(header="min(struct(block, number, line))")))
+    data = "collect_list(line) FILTER (WHERE number != header.number)"
+    pieces = (
+        lines.join(headers, "path")
+        .groupBy("path", "header", *named(piece=f"number DIV {LINES_PER_PIECE}"))
+        .agg(*named(content=f"concat(header.line, array_join({data}, ''))", modificationTime="NULL"))
+    )
+    return as_text_files(pieces)

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dwellmark.functions.sql import assign
 from dwellmark.sources.boundaries import read_feature_collection
 from dwellmark.sources.deliveries import (
     BrokenInput,
@@ -16,7 +15,7 @@ from dwellmark.sources.deliveries import (
     refuse_skipped,
     skipped_files,
 )
-from dwellmark.sources.incident_csv import parse_incident_files
+from dwellmark.sources.incident_folder import read_incident_folder
 from dwellmark.sources.income_json import parse_income_files
 from dwellmark.sources.schemas import SCHEMAS
 from dwellmark.sources.snapshots import read_snapshots
@@ -90,6 +89,11 @@ class Landing:
         small = files.size_in_bytes(self.spark, self.location(name)) < cores * _FULL_TASK_BYTES
         return rows.repartition(cores) if small else rows
 
+    def signature(self, *names: str) -> str:
+        """A short text that changes whenever a file of these sources is added, removed or rewritten."""
+        listed = self.spark.read.load(list(map(self.location, names)), "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
     def check(self, name: str) -> None:
         """Raise ``BrokenInput`` if a landed table lacks a declared column or has another type.
 
@@ -113,17 +117,13 @@ def _read_delivered(spark: SparkSession, name: str, path: str, schema: str) -> S
         case "listings":
             return read_snapshots(spark, path, schema)
         case "incidents":
-            lines, skipped = _records(parse_incident_files(read_text_files(spark, path)))
-            return Source(assign(lines, nk_any="string(nk_any)"), skipped)
+            return read_incident_folder(spark, path)
         case "income":
-            return _records(parse_income_files(read_text_files(spark, path)))
+            parsed = parse_income_files(read_text_files(spark, path))
+            return Source(loaded_records(parsed).drop("file_id", "landed_at"), skipped_files(parsed))
         case "incident_files" | "income_files":
             return Source(read_text_files(spark, path))
         case "boundaries":
             return Source(read_feature_collection(spark, path))
         case _:
             return Source(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
-
-
-def _records(parsed: DataFrame) -> Source:
-    return Source(loaded_records(parsed).drop("file_id", "landed_at"), skipped_files(parsed))

@@ -12,7 +12,7 @@ from dwellmark.functions.casts import parse_truncated, to_text
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import literal, named, quote
 from dwellmark.operators.reshape import union_by_name
-from dwellmark.sources.deliveries import Source, listed_paths
+from dwellmark.sources.deliveries import FILE_PATH, Source, listed_paths
 from dwellmark.sources.parquet_footers import file_layouts
 from dwellmark.storage.files import escape_glob, qualified
 from dwellmark.storage.workspace import checkpoint
@@ -75,7 +75,7 @@ def _scan(spark: SparkSession, paths: list[str], declared: StructType) -> DataFr
     """Read files that share a layout and conform them to the declared schema."""
     found = spark.read.parquet(paths[0]).schema
     from_path = {
-        "folder": "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))",
+        "folder": f"split_part({FILE_PATH}, '/', -2)",
         "landed_at": "cast(_metadata.file_modification_time AS timestamp_ntz)",
     }
     columns = {f.name: from_path.get(f.name) or _member(None, found, f) for f in declared}

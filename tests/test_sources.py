@@ -73,6 +73,23 @@ def test_faulty_csv_lines_keep_their_place(spark):
     assert_rows(faulty_lines(files(spark, ".csv", CSV_BODIES)), expected)
 
 
+@pytest.mark.parametrize("max_whole_bytes", [0, 50, 10**6])
+def test_a_folder_reads_alike_whether_or_not_files_are_cut_into_pieces(spark, tmp_path, monkeypatch, max_whole_bytes):
+    monkeypatch.setattr("dwellmark.sources.incident_folder.MAX_WHOLE_FILE_BYTES", max_whole_bytes)
+    monkeypatch.setattr("dwellmark.sources.incident_folder.LINES_PER_PIECE", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    long = "Mes_any,NK_Any\n" + "".join(f"{month},2020\n" for month in range(300))
+    bodies = [*filter(None, CSV_BODIES), long, long + "Mes_any,NK_Any"]
+    (tmp_path / "incidents").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "incidents" / f"é +[{number}].csv").write_bytes(body.encode())
+    rows, skipped = Landing(session, str(tmp_path)).load("incidents")
+    expected = [('a, "b"', "2015", None), (None, "2016", None), *[(" None ", "2020", None)] * 2]
+    assert_rows(rows.select("nom_barri", "nk_any", "mes_any"), expected + [(None, "2020", m) for m in range(300)])
+    assert_rows(skipped.select("entry"), [(f"é +[{number}].csv",) for number in (2, 3, 6)])
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, zone):
     text = 'a,"' * 50_000
     body = 'NK_Any,Nom_barri\n2020,"' + text.replace('"', '""') + '"'

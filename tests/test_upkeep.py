@@ -12,7 +12,7 @@ from dwellmark.queries.sql import statement
 from dwellmark.queries.upkeep import feature_table_refresh
 from dwellmark.sources.landing import Landing
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, listing, source
-from tests.town import home, land_town
+from tests.town import calls, home, land_town, square
 
 LATE = datetime(2022, 6, 1)
 
@@ -107,6 +107,20 @@ def test_a_refresh_appends_until_the_mean_floor_moves(spark, zone, tmp_path, fai
     assert (zone.table("listings").version(), features.version()) == (3, 3)
 
 
+def test_a_refresh_notices_new_incidents_and_redrawn_boundaries(spark, zone, tmp_path):
+    landing = Landing(spark, land_town(tmp_path, [home(1)]))
+
+    def refreshed_areas():
+        refresh_feature_table(landing, zone, zone)
+        return feature_table(zone).read().select("neighborhood", "nof_incidents")
+
+    assert_rows(refreshed_areas(), [("west", 10)])
+    land(tmp_path, "incidents", [calls("west", "2020", 3, 7)])
+    assert_rows(refreshed_areas(), [("west", 17)])
+    land(tmp_path, "boundaries", [square(0, "east", 0)])
+    assert_rows(refreshed_areas(), [("east", None)] * 2)
+
+
 def test_a_refresh_refuses_a_table_that_cannot_recognise_repeats(spark, zone, tmp_path):
     landing = Landing(spark, land_town(tmp_path, [home(1)]))
     build_formatted_zone(landing, zone, tables=["listings"])

@@ -14,20 +14,24 @@ def home(code: int, day: str = "2020_03_14", **columns) -> dict:
     return listing(code, day, **usual | columns)
 
 
+def square(unit_id: int, name: str, x: int) -> dict:
+    """A neighbourhood one degree wide, starting at longitude ``x``."""
+    ring = [[x, 0], [x + 1, 0], [x + 1, 1], [x, 1], [x, 0]]
+    geometry = json.dumps({"type": "Polygon", "coordinates": [ring]})
+    return {"unit_id": unit_id, "tipus_ua": "BARRI", "nom": name, "geometry": geometry}
+
+
+def calls(name: str, year: str, month: int, count: int | None) -> dict:
+    """A monthly incident line."""
+    return {"nom_barri": name, "nk_any": year, "mes_any": month, "numero_incidents_gub": count}
+
+
 def land_town(folder: Path, listings: list[dict]) -> str:
     """Land these listings with boundaries, income, incidents and lookups.
 
     The west has figures for 2020 and 2021. The east has two income rows and no counts in 2020.
     """
 
-    def square(unit_id: int, name: str, x: int) -> dict:
-        ring = [[x, 0], [x + 1, 0], [x + 1, 1], [x, 1], [x, 0]]
-        geometry = json.dumps({"type": "Polygon", "coordinates": [ring]})
-        return {"unit_id": unit_id, "tipus_ua": "BARRI", "nom": name, "geometry": geometry}
-
-    def calls(name: str, year: str, month: int, count: int | None) -> dict:
-        return {"nom_barri": name, "nk_any": year, "mes_any": month, "numero_incidents_gub": count}
-
     def income(name: str, *figures: tuple) -> dict:
         return {"neigh_name": name, "info": [{"year": y, "pop": p, "rfd": r} for y, p, r in figures]}
 
