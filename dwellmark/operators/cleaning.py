@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.missing import value_or_null
-from dwellmark.functions.sql import named, quote
+from dwellmark.functions.sql import named, once, quote
 from dwellmark.storage.workspace import checkpoint
 
 # A column is too sparse to keep when strictly more than this share of its values is missing.
@@ -40,24 +40,30 @@ def drop_missing_rows(rows: DataFrame, columns: Sequence[str] | None = None) ->
     return rows.where(" AND ".join(f"isnotnull({quote(c)})" for c in columns or rows.columns))
 
 
-def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> str:
-    """A 128-bit hash that stands in for wide columns wherever only their equality matters.
+def digest_long_texts(rows: DataFrame, keep: Collection[str]) -> DataFrame:
+    """Replace long texts by their SHA-256 in all columns but ``keep``, for when only equality matters.
 
-    Spark's hash skips nulls, so each value comes with a null flag and nested values go in as JSON.
+    This bounds what a row costs in a shuffle. A text that stays is shorter than any digest, so the
+    two cannot be confused.
     """
-    types = dict(rows.dtypes)
-    parts = []
-    for name in rows.columns if columns is None else columns:
-        value = f"to_json({quote(name)})" if "<" in types[name] else quote(name)
-        parts += [f"isnull({quote(name)})", value]
-    high, low = (", ".join([seed, *parts]) for seed in ("1", "2"))
-    return f"struct(xxhash64({high}) AS high, xxhash64({low}) AS low)"
+    texts = [quote(name) for name, sql_type in rows.dtypes if sql_type == "string" and name not in keep]
+    return rows.selectExpr(
+        *(
+            f"if(octet_length({name}) < 64, {name}, sha2({name}, 256)) AS {name}" if name in texts else name
+            for name in map(quote, rows.columns)
+        )
+    )
 
 
 def distinct_then_select(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``rows.distinct().select(columns)``, shuffling only a fingerprint of the other columns."""
-    others = fingerprint(rows, [name for name in rows.columns if name not in columns])
-    return rows.selectExpr(*map(quote, columns), f"{others} AS _others").distinct().drop("_others")
+    """``rows.distinct().select(columns)``, without shuffling the long texts of the other columns."""
+    return digest_long_texts(rows, keep=columns).distinct().selectExpr(*map(quote, columns))
+
+
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, a SHA-256 of all columns, by which the row can be recognised later."""
+    digest = "unhex(sha2(to_json(struct(*), map('ignoreNullFields', 'true')), 256))"
+    return rows.selectExpr("*", f"{once(digest)} AS fingerprint")
 
 
 def is_sparse(missing_rows: str, n_rows: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.sql import assign, literal, named, quote
-from dwellmark.operators.cleaning import fingerprint, is_sparse, normalize_missing
+from dwellmark.operators.cleaning import digest_long_texts, is_sparse, normalize_missing
 from dwellmark.operators.ordering import numbered
 from dwellmark.operators.reshape import flatten_structs, melt
 
@@ -42,10 +42,8 @@ def value_counts(
 
 def duplicate_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts rows, distinct rows, distinct keys and keys whose rows disagree."""
-    keys = list(map(quote, key))
-    content = fingerprint(rows, [name for name in rows.columns if name not in key])
-    versions = rows.groupBy(*keys, *named(_content=content)).agg(*named(_copies="count(*)"))
-    per_key = versions.groupBy(*keys).agg(*named(_rows="sum(_copies)", _versions="count(*)"))
+    versions = digest_long_texts(rows, keep=key).groupBy(*map(quote, rows.columns)).agg(*named(_copies="count(*)"))
+    per_key = versions.groupBy(*map(quote, key)).agg(*named(_rows="sum(_copies)", _versions="count(*)"))
     return per_key.select(
         *named(
             n_rows="coalesce(sum(_rows), 0)",

@@ -99,8 +99,8 @@ def clean_listings(listings: DataFrame) -> Cleaned:
 def format_listings(listings: DataFrame, locate: Locator, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """Some columns of the cleaned rows, labelled with their official neighbourhood, as one lazy plan.
 
-    Rows are still compared in all columns, but those that are not asked for, such as the long
-    descriptions, stay out of the shuffle.
+    Rows are still compared in all columns, but long texts that are not asked for, such as the
+    descriptions, are shuffled only as digests.
     """
     cleaned = normalize_missing(flat_listings(listings))
     carried = dict.fromkeys(["property_code", "folder", "longitude", "latitude", *columns])

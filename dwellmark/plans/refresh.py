@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import assign, is_among, literal
-from dwellmark.operators.cleaning import fingerprint, normalize_missing
+from dwellmark.operators.cleaning import normalize_missing, with_fingerprint
 from dwellmark.operators.reshape import select_existing
 from dwellmark.parallel import run_together
 from dwellmark.plans import features, formatting
@@ -18,26 +18,20 @@ from dwellmark.plans.formatted_zone import build_formatted_zone
 from dwellmark.sources.landing import Landing
 from dwellmark.storage.tables import Table, Zone
 
-ROW_IDENTITY = ["property_code", "folder", "fingerprint"]
 
+def new_listings(landed: DataFrame, table: Table) -> DataFrame:
+    """The distinct cleaned rows, with their ``fingerprint``, that a table divided by year lacks.
 
-def identified_listings(listings: DataFrame) -> DataFrame:
-    """Cleaned listings with a ``fingerprint`` of all their columns. Repeats are still in."""
-    cleaned = normalize_missing(formatting.flat_listings(listings))
-    return assign(cleaned, fingerprint=fingerprint(cleaned))
-
-
-def not_yet_stored(identified: DataFrame, table: Table) -> DataFrame:
-    """The distinct rows that a table divided by year does not hold yet.
-
-    A repeat has the folder of its original, so only the same snapshots' keys are compared.
+    A repeat has the folder of its original, so only the same snapshots' fingerprints are compared.
     """
+    cleaned = normalize_missing(formatting.flat_listings(landed))
+    distinct = with_fingerprint(cleaned.distinct())
     if not table.exists():
-        return identified.distinct()
+        return distinct
     day = "left(folder, 10)"
-    days = identified.selectExpr(f"collect_set({day})").first()[0]
+    days = cleaned.selectExpr(f"collect_set({day})").first()[0]
     stored = table.read({int(text[:4]) for text in days}).where(is_among(day, days))
-    return identified.distinct().join(stored.select(*ROW_IDENTITY), ROW_IDENTITY, "left_anti")
+    return distinct.join(stored.select("fingerprint"), "fingerprint", "left_anti")
 
 
 def refresh_feature_table(
@@ -77,7 +71,7 @@ def _take_in_listings(landing: Landing, table: Table, landed_before: datetime |
         landing.spark,
         lambda: landed.selectExpr("string(max(landed_at))").first()[0] or remembered,
         lambda: landing.signature("boundaries"),
-        lambda: not_yet_stored(identified_listings(landed), table),
+        lambda: new_listings(landed, table),
         lambda: formatting.neighborhood_locator(landing.read("boundaries")),
     )
     after = {"landed_through": newest, "boundaries": boundaries}

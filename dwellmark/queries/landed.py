@@ -1,7 +1,6 @@
 """The formatted and feature rows computed straight from a landing zone, for one-off queries.
 
-They equal the stored tables of the first two stages, but only the needed columns are shuffled and
-no zone is written.
+They equal the stored tables of the first two stages, but no zone is written.
 """
 
 from collections.abc import Sequence

@@ -12,7 +12,7 @@ from dwellmark.parallel import run_together
 from dwellmark.plans import features, formatting, sightings
 from dwellmark.plans.features import CITY, Scope
 from dwellmark.plans.listing_state import update_from_sightings
-from dwellmark.plans.refresh import identified_listings, not_yet_stored
+from dwellmark.plans.refresh import new_listings
 from dwellmark.storage.merges import replace_keys, touched_partitions
 from dwellmark.storage.workspace import checkpoint
 from dwellmark.streaming.feeds import Feed, append_once
@@ -33,8 +33,7 @@ def follow_formatted_listings(feed: Feed) -> StreamingQuery:
     rejects = feed.zone.table("listings_rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = not_yet_stored(identified_listings(batch), table)
-        labelled = formatting.with_official_neighborhood(fresh, locate)
+        labelled = formatting.with_official_neighborhood(new_listings(batch, table), locate)
         run_together(
             feed.zone.spark,
             lambda: append_once(table, labelled, batch_id),
@@ -62,13 +61,11 @@ def follow_scored_listings(
     )
     floor_fill = models.notes(version)["floor_fill"]
     table = feed.zone.table(SCORED_LISTINGS, partition_by="year")
-    position = ("longitude", "latitude")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_scope = identified_listings(scope.select_landed(batch))
-        narrow = in_scope.selectExpr(*features.OWN_COLUMNS, *position, "fingerprint")
-        fresh = formatting.with_official_neighborhood(not_yet_stored(narrow, table), locate)
-        scored = model.score(features.feature_rows(fresh.drop(*position), figures, floor_fill))
+        labelled = formatting.with_official_neighborhood(new_listings(scope.select_landed(batch), table), locate)
+        own = labelled.selectExpr(*features.OWN_COLUMNS, "fingerprint")
+        scored = model.score(features.feature_rows(own, figures, floor_fill))
         append_once(table, assign(scored, model_version=str(version)), batch_id)
 
     return feed.follow(SCORED_LISTINGS, "listings", handle)

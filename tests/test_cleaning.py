@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import pytest
@@ -33,7 +34,8 @@ def test_the_survivor_of_a_key_is_one_whole_row_whatever_the_order(spark):
         assert_rows(cleaning.dedup_by_key(keyed, ["_id"], "n"), [("k", 2, None, 3), (None, 5, "a", 2)])
 
 
-def test_fingerprints_tell_apart_where_a_null_stands(spark):
+def test_digests_tell_apart_every_two_different_rows(spark):
+    long = "text " * 5000
     rows = [
         (1, "a", None, None),
         (1, None, "a", None),
@@ -43,9 +45,14 @@ def test_fingerprints_tell_apart_where_a_null_stands(spark):
         (1, None, None, {"x": None, "y": None}),
         (1, None, None, {"x": 1, "y": None}),
         (1, None, None, {"x": None, "y": 1}),
+        (1, long, None, None),
+        (1, long + ".", None, None),
+        (1, hashlib.sha256(long.encode()).hexdigest(), None, None),
     ]
     wide = table(spark, "k int, a string, b string, s struct<x: int, y: int>", rows * 2)
     assert_rows(cleaning.distinct_then_select(wide, ["k"]), [(1,)] * len(rows))
+    assert_rows(cleaning.distinct_then_select(wide, ["a"]), [(row[1],) for row in rows])
+    assert cleaning.with_fingerprint(wide).select("fingerprint").distinct().count() == len(rows)
 
 
 def test_dropping_rows_with_nulls(spark):
