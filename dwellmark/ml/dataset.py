@@ -27,6 +27,7 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("exterior", "neighborhood", "property_type", "status")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
+# The seed of every random choice, the share of listings to fit on, and the cross-validation folds.
 SEED = 42
 TRAIN_PERCENT = 70
 FOLDS = 5

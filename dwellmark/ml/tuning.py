@@ -17,6 +17,7 @@ from dwellmark.ml.models import FOREST, TREE, Candidate, TrainingSet
 from dwellmark.parallel import run_together
 from dwellmark.storage.workspace import checkpoint
 
+# The settings that are tried: forests of 10 or 20 trees, and depths of 5 or 10 in both families.
 GRID = (
     *(Candidate(FOREST, trees, depth) for trees in (10, 20) for depth in (5, 10)),
     *(Candidate(TREE, 1, depth) for depth in (5, 10)),

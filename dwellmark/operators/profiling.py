@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.sql import assign, literal, named, quote
+from dwellmark.functions.sql import assign, literal, named, once, quote
 from dwellmark.operators.cleaning import digest_long_texts, is_sparse, normalize_missing
 from dwellmark.operators.ordering import numbered
 from dwellmark.operators.reshape import flatten_structs, melt
@@ -58,11 +58,12 @@ def duplicate_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``filled_rows`` and an estimate of its ``distinct_values``."""
     # Hashing first lets the sketch take any type, and the empty text, which it would ignore.
-    hashed = "if(isnull({0}), NULL, xxhash64({0}))"
+    values = normalize_missing(flatten_structs(rows))
+    hashes = ", ".join(f"if(isnull({name}), NULL, xxhash64({name})) AS {name}" for name in map(quote, values.columns))
     return _per_column(
-        normalize_missing(flatten_structs(rows)),
+        values.selectExpr(f"{once(f'struct({hashes})')} AS hashes").select("hashes.*"),
         filled_rows="count({0})",
-        distinct_values=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))",
+        distinct_values=f"hll_sketch_estimate(hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))",
     ).drop("n_rows")
 
 
@@ -86,7 +87,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
 
 def _per_column(rows: DataFrame, group: Sequence[str] = (), **measures: str) -> DataFrame:
-    """Aggregate all other columns side by side, then turn the results into a row per column."""
+    """Aggregate all other columns side by side, then turn the results into a row per column.
+
+    In a measure, ``{0}`` stands for the column.
+    """
     entries = []
     for name in rows.columns:
         if name not in group:

@@ -80,7 +80,6 @@ def _build(landing: Landing, zone: Zone, name: str, run_id: str) -> None:
     rows, rows_read, dropped, partition_by = _FORMATTERS[name](landing, zone)
     marks = {"run_id": run_id, "rows_read": rows_read, "dropped_columns": list(dropped)}
     zone.table(name, partition_by).overwrite(rows, marks)
-    log.info("formatted table %s is written from %d rows", name, rows_read)
 
 
 def _take(landing: Landing, zone: Zone, name: str) -> DataFrame:

@@ -189,6 +189,8 @@ def bargains(values: DataFrame, count: int = 10, max_discount: float = 0.6) -> D
         "property_code",
         "home_id",
         "folder",
+        "property_type",
+        "size",
         "price",
         *named(estimated_value="prediction", discount="1 - try_divide(price, prediction)"),
     )

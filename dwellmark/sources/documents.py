@@ -21,6 +21,7 @@ class DocumentField(NamedTuple):
     sql_type: str
 
 
+# The columns of a listing document and the portal's names for them.
 LISTING_FIELDS = {
     "property_code": DocumentField("propertyCode", "bigint"),
     "folder": DocumentField("name", "string"),
@@ -51,8 +52,10 @@ def typed_documents(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The readable documents as a typed table. A value that does not fit makes its column null."""
-    columns = {name: _typed_value(field) for name, field in fields.items()}
-    return _members(documents).select(*keep, *named(**columns))
+    slots = ", ".join(f"int(array_position(keys, {literal(field.key)})) - 1" for field in fields.values())
+    located = _members(documents).selectExpr("*", f"{once(f'array({slots})')} AS slots")
+    columns = {name: _typed_value(f"slots[{n}]", field.sql_type) for n, (name, field) in enumerate(fields.items())}
+    return located.select(*keep, *named(**columns))
 
 
 def document_contents(documents: DataFrame) -> DataFrame:
@@ -88,9 +91,8 @@ def _text(index: str) -> str:
     return f"if({verbatim}, {written}, {text_or_null(decoded, MISSING_IN_DOCUMENTS)})"
 
 
-def _typed_value(field: DocumentField) -> str:
-    index = f"int(array_position(keys, {literal(field.key)})) - 1"
-    match field.sql_type:
+def _typed_value(index: str, sql_type: str) -> str:
+    match sql_type:
         case "string":
             return _text(index)
         case "boolean":
@@ -98,4 +100,4 @@ def _typed_value(field: DocumentField) -> str:
         case "double":
             return parse_number(f"get(decoded, {index})")
         case _:
-            return parse_integer(f"get(decoded, {index})", field.sql_type)
+            return parse_integer(f"get(decoded, {index})", sql_type)

@@ -8,6 +8,7 @@ the last batch taken in, so that data and progress are saved together.
 A table has one writer at a time. Nothing is ever deleted; see ``Table.unused_folders``.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from dwellmark.functions.sql import is_among, literal, quote
 from dwellmark.storage.files import Journal, list_names
 
+log = logging.getLogger(__name__)
+
 Marks = Mapping[str, Any]
 
 
@@ -133,6 +136,7 @@ class Table:
             "marks": dict(marks),
         }
         self._journal.add(version + 1, state)
+        log.info("stored version %d of %s %s", version + 1, self.path, state["marks"] or "")
 
 
 @dataclass(frozen=True)

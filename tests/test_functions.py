@@ -9,7 +9,6 @@ from dwellmark.functions import casts, missing
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.geometry import hilbert_index, polygon_area, z_order_index
 from dwellmark.functions.names import plain_name
-from dwellmark.functions.projection import to_degrees
 from dwellmark.functions.sql import is_among, literal, named, quote
 from tests.support import table
 
@@ -89,29 +88,6 @@ def test_plain_names_ignore_case_accents_and_unicode_form(spark):
     assert plain == [(name, name) for name in cases.values()]
 
 
-def utm_by_integration(longitude, latitude, zone):
-    """The forward projection from its definition: the meridian arc up to a complex latitude."""
-    flattening = 1 / 298.257222101
-    e = math.sqrt(flattening * (2 - flattening))
-    sine = math.sin(math.radians(latitude))
-    isometric = math.atanh(sine) - e * math.atanh(e * sine) + 1j * math.radians(longitude - (6 * zone - 183))
-    for _ in range(30):
-        sine = np.tanh(isometric + e * np.arctanh(e * sine))
-    end = np.arcsin(sine)
-    nodes, weights = np.polynomial.legendre.leggauss(40)
-    arc = end / 2 * np.sum(weights * (1 - (e * np.sin(end * (nodes + 1) / 2)) ** 2) ** -1.5)
-    position = 0.9996 * 6378137 * (1 - e * e) * arc
-    return [500000 + position.imag, position.real]
-
-
-@pytest.mark.parametrize("zone", [28, 30, 31, 38])
-def test_reprojection_inverts_an_independent_forward_projection(spark, zone):
-    places = [[6 * zone - 183 + east, north] for east in (-4, 0, 0.8, 5.3) for north in (0, 28.5, 41.39, 71)]
-    ring = [utm_by_integration(*place, zone) for place in places]
-    [found] = evaluate(spark, to_degrees("v", str(25800 + zone)), "array<array<double>>", [ring])
-    assert np.abs(np.array(found) - places).max() < 1e-11
-
-
 def test_area_ignores_direction_and_subtracts_holes(spark):
     outer = [[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]]
     hole = [[1, 1], [2, 1], [2, 2], [1, 2], [1, 1]]

@@ -12,6 +12,7 @@ from dwellmark.queries.sql import statement
 from tests.support import assert_rows, duckdb_over, tuples
 
 MODEL_QUERIES = (
+    "landing_to_model_run",
     "decision_tree_prices",
     "random_forest_prices",
     "model_error_by_neighborhood",
@@ -92,6 +93,15 @@ def test_cross_validation_and_the_choice_that_follows_from_it(result, expected,
     assert winner.test_rmse == chosen.test_rmse.min() < 0.65 * baseline
 
 
+def test_the_whole_run_records_the_same_models_as_training_alone(result):
+    run = result("landing_to_model_run").first()
+    tree, forest = result("train_and_select").orderBy("model").collect()
+    assert (run.rf_num_trees, run.rf_max_depth) == (forest.num_trees, forest.max_depth)
+    assert (run.dt_max_depth, run.recorded_runs) == (tree.max_depth, 1)
+    assert (run.rf_rmse, run.dt_rmse) == pytest.approx((forest.test_rmse, tree.test_rmse))
+    assert run.best_model == (FOREST if forest.selected else TREE)
+
+
 def test_size_matters_and_plans_and_videos_do_not(result):
     ranked = result("feature_importance").toPandas().set_index("feature").sort_values("position")
     assert sorted(ranked.slot) == list(range(17)) and ranked.importance.is_monotonic_decreasing

@@ -2,6 +2,7 @@ import csv
 import json
 import logging
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -152,3 +153,24 @@ def test_queries_can_be_listed_and_exported(spark, small_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(cli.QUERIES)
     cli.main(["query", "district_hierarchy", "--landing", small_dir, "--output", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), statement("district_hierarchy"), small_dir)
+
+
+def test_extra_listing_columns_reach_the_formatted_table(spark, tmp_path, lake):
+    snapshot = tmp_path / "portal" / "2020_03_14"
+    snapshot.mkdir(parents=True)
+    pq.write_table(pa.table({"propertyCode": [1, 1], "priceByArea": ["10", "11"]}), snapshot / "part.parquet")
+    places = ["--landing", land_town(tmp_path, []), "--lake", str(tmp_path / "lake")]
+    portal = ["--source", f"listings={snapshot.parent}", "--extra-listing-columns", "price_by_area int"]
+    cli.main(["run", "--stage", "format", *places, *portal])
+    assert_rows(lake.formatted.table("listings").read().select("property_code", "price_by_area"), [(1, 10), (1, 11)])
+
+
+def test_refreshing_streaming_and_showing_through_the_command_line(spark, tmp_path, lake, capsys):
+    landing = ["--landing", land_town(tmp_path, [home(123), home(456, "2021_01_02")])]
+    in_lake = ["--lake", str(tmp_path / "lake")]
+    cli.main(["refresh", "--years", "2021", *landing, *in_lake])
+    assert_rows(feature_table(lake.exploitation).read().select("property_code"), [(456,)])
+    cli.main(["stream", "listings", *landing, *in_lake])
+    for command in ("compact", "show"):
+        cli.main([command, "live/listings", *in_lake])
+    assert "123|2020_03_14_listings" in capsys.readouterr().out

@@ -102,3 +102,18 @@ def test_a_late_snapshot_folder_with_another_layout_unites_two_spells(spark, zon
     assert_rows(spells(), [(1, first, first, 1, 100.0), (1, last, last, 1, 100.0)])
     deliver(between, {"propertyCode": ["1"], "price": ["90"]})
     assert_rows(spells(), [(1, first, last, 3, 90.0)])
+
+
+def test_a_running_stream_takes_in_csv_files_and_goes_on_after_a_broken_one(spark, zone, tmp_path):
+    folder, header = tmp_path / "incident_files", "NK_Any,Nom_barri,Numero_incidents_GUB\n"
+    folder.mkdir()
+    stream = incidents.follow_incident_totals(Feed(Landing(spark, str(tmp_path)), zone, interval="100 milliseconds"))
+    # The second file is broken on purpose.
+    for number, lines in enumerate(["2020,,3\n2020,a,", "2020,a,1\nn/d,a,1", "2020,,3\n2020,,4"]):
+        (tmp_path / "upload").write_text(header + lines)
+        (tmp_path / "upload").rename(folder / f"{number}.csv")
+        stream.processAllAvailable()
+    stream.stop()
+    totals = zone.table(incidents.INCIDENT_TOTALS).read().drop("year_bucket")
+    assert_rows(totals, [(None, 2020, 2, 7), ("a", 2020, 1, None)])
+    assert_rows(zone.table("incident_files_skipped").read().select("entry", "reason"), [("1.csv", "year")])
