@@ -14,6 +14,7 @@ from dwellmark.plans.refresh import refresh_feature_table
 from dwellmark.plans.stages import STAGES, Lake, Run
 from dwellmark.plans.training import score_features
 from dwellmark.queries import ingest, market, models, places, quality, stages, streams, upkeep
+from dwellmark.session import session_builder
 from dwellmark.sources.landing import Landing
 from dwellmark.sources.schemas import SCHEMAS
 from dwellmark.storage.tables import Zone
@@ -37,7 +38,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Spark takes its settings from ``spark-submit`` or ``spark-defaults.conf``."""
+    """Run one command."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
         for name, query in QUERIES.items():
@@ -45,9 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dwellmark").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("dwellmark")
-    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
-    arguments.handler(spark, arguments)
+    arguments.handler(session_builder().getOrCreate(), arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:

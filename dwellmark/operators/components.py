@@ -3,7 +3,7 @@
 The steps are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They
 need a number of passes that is polylogarithmic in the longest chain and never add edges. Between
 passes each task also collapses the edges that it happens to hold, which settles most small
-components at once.
+components at once, and settled components take no part in later passes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.sql import named
 from dwellmark.operators.cleaning import drop_missing_rows
 from dwellmark.operators.joins import as_lookup
+from dwellmark.operators.reshape import union_by_name
 from dwellmark.storage.workspace import checkpoint
 
 # Bounds a task's memory: about two million edges at Spark's default Arrow batch size.
@@ -39,10 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest node of a component has no row of its own.
     """
     downward = edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    edges = _collapse_in_tasks(downward)
-    while not _are_stars(edges):
-        edges = _collapse_in_tasks(_small_star(_large_star(edges)))
-    return edges
+    edges, settled = _collapse_in_tasks(downward), []
+    while not (joints := _joints(edges)).isEmpty():
+        touching = _ends(edges).join(joints, "member", "left_semi")
+        open_roots = as_lookup(touching.select("root").distinct())
+        settled.append(edges.join(open_roots, "root", "left_anti"))
+        edges = _collapse_in_tasks(_small_star(_large_star(edges.join(open_roots, "root", "left_semi"))))
+    return union_by_name([edges, *settled])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -60,11 +64,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """True once no node has two roots or is itself a root while having one."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    uses = ends.groupBy("node").agg(*named(unsettled="bool_or(has_root) AND count(*) > 1"))
-    return uses.where("unsettled").isEmpty()
+def _ends(edges: DataFrame) -> DataFrame:
+    """Both ends of every edge, as members of the star around its root."""
+    return edges.selectExpr("root", "stack(2, node, true, root, false) AS (member, has_root)")
+
+
+def _joints(edges: DataFrame) -> DataFrame:
+    """The nodes with two roots, or with a root while being one. A star without any is a component."""
+    uses = _ends(edges).groupBy("member").agg(*named(is_joint="bool_or(has_root) AND count(*) > 1"))
+    return as_lookup(uses.where("is_joint").select("member"))
 
 
 def _collapse_in_tasks(edges: DataFrame) -> DataFrame:

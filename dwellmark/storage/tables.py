@@ -101,7 +101,10 @@ class Table:
         return self._journal.read(version)
 
     def _scan(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
+        reader = self.spark.read.format(file_format).schema(schema)
+        if any("/" in folder for folder in folders):
+            # Lets Spark take the partition column from the folder names across several writes.
+            reader = reader.option("basePath", self.path)
         rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.selectExpr(*map(quote, schema.names))
 

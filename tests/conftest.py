@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
+from dwellmark.session import session_builder
 from dwellmark.sources.schemas import SCHEMAS
 from dwellmark.storage.files import Journal
 from dwellmark.storage.tables import Zone
@@ -27,13 +27,12 @@ _HOT_COLUMNS = {
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -21,6 +21,14 @@ def test_long_chains_and_hubs_spread_over_partitions(spark, no_broadcasts):
     assert_rows(found, [(n, min(part)) for part in (chain, star, ring) for n in part if n != min(part)])
 
 
+def test_many_components_that_settle_in_different_passes(spark, no_broadcasts):
+    random = np.random.default_rng(6)
+    parts = [part.tolist() for part in np.split(random.permutation(4000), np.unique(random.integers(1, 4000, 900)))]
+    edges = [(node, part[random.integers(place)]) for part in parts for place, node in enumerate(part) if place]
+    found = connected_components(table(spark, "node bigint, root bigint", edges))
+    assert_rows(found, [(node, min(part)) for part in parts for node in part if node != min(part)])
+
+
 def test_a_shared_key_gives_a_star_and_not_all_pairs(spark):
     rows = table(spark, "code bigint, k string", [(i, "hot") for i in range(500)] + [(900, None), (901, None)])
     assert_rows(links_by_key(rows, "code", ["k"]), [(i, 0) for i in range(1, 500)])

@@ -112,6 +112,8 @@ def test_a_running_stream_takes_in_csv_files_and_goes_on_after_a_broken_one(spar
     for number, lines in enumerate(["2020,,3\n2020,a,", "2020,a,1\nn/d,a,1", "2020,,3\n2020,,4"]):
         (tmp_path / "upload").write_text(header + lines)
         (tmp_path / "upload").rename(folder / f"{number}.csv")
+        # The first wait can be ended by a batch that listed the folder just before the file arrived.
+        stream.processAllAvailable()
         stream.processAllAvailable()
     stream.stop()
     totals = zone.table(incidents.INCIDENT_TOTALS).read().drop("year_bucket")
