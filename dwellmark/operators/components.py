@@ -49,6 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return union_by_name([edges, *settled])
 
 
+def lowest_connected(count: int, ends: np.ndarray) -> np.ndarray:
+    """Within one task, for the nodes ``0..count - 1`` and two rows of edge ends, each node's root."""
+    parent = np.arange(count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    return parent
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy(*named(via="node")).agg(*named(lowest="min(root)"))
@@ -82,13 +93,7 @@ def _collapse_in_tasks(edges: DataFrame) -> DataFrame:
         while chunk := list(islice(batches, BATCHES_PER_COLLAPSE)):
             both_ends = np.concatenate(pa.Table.from_batches(chunk).columns)
             nodes, ends = np.unique(both_ends, return_inverse=True)
-            parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-                while (parent[parent] != parent).any():
-                    parent = parent[parent]
-                ends = parent[ends]
-            roots = nodes[parent]
+            roots = nodes[lowest_connected(len(nodes), ends.reshape(2, -1))]
             yield pa.record_batch({"node": nodes[roots < nodes], "root": roots[roots < nodes]})
 
     return checkpoint(edges.distinct().mapInArrow(collapse, "node bigint, root bigint"))

@@ -1,18 +1,13 @@
 """Distances from a batch of points to a small set of polygons, computed inside a Spark task."""
 
-import sys
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
 # Distances that differ by no more than this are a tie.
 TIE = 1e-12
 _PAIRS_AT_ONCE = 2**15
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Outline(NamedTuple):
     """A polygon's edges as four rows ``x1, y1, x2, y2``, and its bounding box."""

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -12,7 +14,10 @@ _SETUP = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then gets a temporary folder that goes with the process.
+    """
     context = spark.sparkContext
     with _SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="dwellmark-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -31,6 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: far smaller, and later reads skip the columns they do not need."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused location in the shared folder."""
     return f"{shared_folder(spark)}/dwellmark-{uuid.uuid4().hex}"
