@@ -68,6 +68,10 @@ class CompiledTokenizer:
         steps = parts.normalizer, parts.pre_tokenizer, parts.decoder
         return cls(automaton, labels, symbols, added_tokens, *steps, can_cut(config))
 
+    def encoder(self) -> PieceEncoder:
+        """A function like ``encode`` that remembers the words that it has seen."""
+        return PieceEncoder(self.encode, self.cuttable)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. The spelling of an added token, such as an end mark, gives that token."""
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
@@ -121,7 +125,7 @@ def encode_texts(docs: DataFrame, tokenizer: CompiledTokenizer, text: str = "tex
     A null or empty text has no ids. Time is linear in a text's length, even if it is one word.
     Repeated rows stay, and an empty table stays empty.
     """
-    encoder = PieceEncoder(tokenizer.encode, tokenizer.cuttable)
+    encoder = tokenizer.encoder()
 
     def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         packed = encoder(texts)

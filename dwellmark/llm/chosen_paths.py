@@ -49,6 +49,8 @@ class PathSearch:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
+        if self._shared_slot_odds()[0] > (1 - self.recall) / 2:
+            raise ValueError(f"{SLOTS} slots cannot reach this recall at so low a threshold")
 
     @property
     def least_shared_slots(self) -> int:
@@ -66,8 +68,6 @@ class PathSearch:
             lost = child_lost**sure * (1 - extra + extra * child_lost)
         lost[: self.least_shared_slots] = 1
         odds, runs = self._shared_slot_odds(), 1
-        if odds[0] > (1 - self.recall) / 2:
-            raise ValueError(f"{SLOTS} slots cannot reach this recall at so low a threshold")
         while odds @ lost**runs > 1 - self.recall:
             runs += 1
         return runs

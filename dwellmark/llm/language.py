@@ -120,7 +120,7 @@ def letters_only(texts: pa.Array) -> pa.Array:
 def _identify(parsers: dict[str, PhraseParser], texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if not parsers:
         return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-    owners, steps = _stretches(letters_only(texts))
+    owners, steps = stretches(letters_only(texts))
     longest = max(parser.length for parser in parsers.values())
     costs = np.array(
         [
@@ -134,7 +134,7 @@ def _identify(parsers: dict[str, PhraseParser], texts: pa.Array) -> tuple[pa.Arr
     return pa.array([*parsers, UNDETERMINED]).take(winners), scores * lettered
 
 
-def _stretches(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+def stretches(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """The text that each stretch belongs to, longest stretch first, and their bytes step by step."""
     data, bounds = unpack(texts)
     owners, places = spread(-(-np.diff(bounds) // STRETCH_BYTES))

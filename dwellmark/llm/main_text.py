@@ -7,6 +7,7 @@ Marked furniture and lists of links count as having no text.
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Each line's characters, or 0 for furniture and menu entries."""
+    """Each line's characters, or 0 for furniture and menu entries. An article's own header keeps its headings."""
     chars = np.array([len(line.text) for line in lines], np.int64)
     chars_before = bounds_of(chars)
     leads = np.zeros(len(lines) + 1, np.int64)
@@ -77,10 +78,15 @@ def _content_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
         """Some sites put everything in one form, or in a layout that is named after its sidebar."""
         first, end = element.first_line, element.end_line
         holds_most = 2 * (chars_before[end] - chars_before[first]) > chars_before[-1]
-        return element.tag != "header" and leads_before[end] > leads_before[first] and holds_most
+        return leads_before[end] > leads_before[first] and holds_most
 
-    furniture = _covered(len(lines), [e for e in elements if e.furniture and not wraps_the_page(e)])
-    return chars * ~(furniture | np.array([_is_menu_entry(line) for line in lines], bool))
+    def within(wanted: Callable[[Element], bool]) -> np.ndarray:
+        return _covered(len(lines), list(filter(wanted, elements)))
+
+    is_title = within(lambda e: e.tag == "article") & within(lambda e: e.tag in HEADINGS)
+    in_header = within(lambda e: e.tag == "header") & ~is_title
+    in_furniture = within(lambda e: e.furniture and e.tag != "header" and not wraps_the_page(e))
+    return chars * ~(in_header | in_furniture | np.array([_is_menu_entry(line) for line in lines], bool))
 
 
 def _is_menu_entry(line: Line) -> bool:
@@ -110,12 +116,12 @@ def _chosen_regions(lines: list[Line], elements: list[Element], votes: np.ndarra
 
 
 def _regions(elements: list[Element]) -> dict[Element, Element]:
-    """For each element, the outermost article around it, or else the closest container of several lines."""
+    """For each element, the outermost article around it, or else the closest section or container of several lines."""
     region_of = {}
     for element in elements:
         around = region_of.get(element.parent)
         holds_several = element.tag in CONTAINERS and element.end_line - element.first_line > 1
-        if around is None or around.tag != "article" and (element.tag == "article" or holds_several):
+        if around is None or around.tag != "article" and (element.tag in ("article", "section") or holds_several):
             around = element
         elif around.parent is None and element.tag in CONTAINERS:
             around = element

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.sql import assign, named, quote
+from dwellmark.functions.sql import assign, literal, named, quote
 from dwellmark.llm.batches import add_columns, chunks
 from dwellmark.llm.hilbert import Curve
 from dwellmark.llm.sampling import bounded_sample
 from dwellmark.operators.ordering import running_totals, top_per_group
+from dwellmark.operators.reshape import union_by_name
 from dwellmark.storage.workspace import staged
 
 # A task compares at most so many rows with so many queries at a time.
@@ -74,8 +75,10 @@ def nearest_neighbours(
     sample = bounded_sample(rows, "id", search.sample_rows).toArrow().to_struct_array().combine_chunks()
     random = np.random.default_rng(search.seed)
     curves = [Curve.fit(_matrix(sample.field("vector")), search.axes, random) for _ in range(search.curves)]
-    ranked = _rank(rows, queries, curves)
-    window = search.window or _measure_window(rows, ranked, sample[: search.probes], count, search.recall)
+    probes = sample[: search.probes]
+    probing = rows.where(F.col("id").isin(probes.field("id").to_pylist()))
+    ranked = _rank({"row": rows, "query": queries, "probe": probing}, curves)
+    window = search.window or _measure_window(rows, ranked, probes, count, search.recall)
     window = max(window, count + 1)
     found = _search_windows(rows, queries, ranked, count, window)
     return assign(_best(found, count), window=f"{window}L")
@@ -102,8 +105,8 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return staged(rows.groupBy("id").agg(*named(vector="min(vector)")))
 
 
-def _rank(rows: DataFrame, queries: DataFrame, curves: list[Curve]) -> DataFrame:
-    """Per curve, the number of rows (``place``) and of queries (``number``) up to each row and query.
+def _rank(tables: dict[str, DataFrame], curves: list[Curve]) -> DataFrame:
+    """Per curve, the number of rows (``place``) and of queries (``number``) up to each vector of each ``role``.
 
     Ids break ties, so equal vectors spread over ranges. A query stands before the rows with its
     key, next to the smallest of their ids. Only keys and ids are sorted; the vectors stay behind.
@@ -114,29 +117,31 @@ def _rank(rows: DataFrame, queries: DataFrame, curves: list[Curve]) -> DataFrame
         found = np.column_stack([curve.keys(matrix) for curve in curves])
         return [pa.FixedSizeListArray.from_arrays(found.ravel(), len(curves))]
 
-    both = assign(rows, is_row="true").unionByName(assign(queries, is_row="false"))
-    keyed = staged(add_columns(both, F.col("vector"), keys, "keys array<bigint>").drop("vector"))
-    entries = keyed.selectExpr("id", "is_row", "posexplode(keys) AS (curve, key)")
-    return running_totals(entries, ["curve"], ["key", "is_row", "id"], {"place": "int(is_row)", "number": "int(NOT is_row)"})
+    everything = union_by_name(assign(table, role=literal(role)) for role, table in tables.items())
+    keyed = staged(add_columns(everything, F.col("vector"), keys, "keys array<bigint>").drop("vector"))
+    entries = keyed.selectExpr("id", "role", "posexplode(keys) AS (curve, key)")
+    counters = {"place": "int(role = 'row')", "number": "int(role = 'query')"}
+    return running_totals(entries, ["curve"], ["key", "role", "id"], counters)
 
 
 def _measure_window(rows: DataFrame, ranked: DataFrame, probes: pa.StructArray, count: int, recall: float) -> int:
     """The narrowest window in which the probes find that share of their true neighbours."""
     pairs = rows.sparkSession.createDataFrame(exact_neighbours(rows, probes, count).toArrow())
-    ends = F.broadcast(pairs.selectExpr("query_id", "vec_id", "explode(array(query_id, vec_id)) AS id"))
-    placed = ranked.where("is_row").join(ends, "id")
-    gaps = placed.groupBy("query_id", "vec_id", "curve").agg(*named(gap="max(place) - min(place)"))
-    needed = gaps.groupBy("query_id", "vec_id").agg(*named(gap="min(gap)"))
-    return needed.selectExpr(f"coalesce(ceil(percentile(gap, {recall})), 0) + 1").first()[0]
+    asked = ranked.where("role = 'probe'").selectExpr("id AS query_id", "curve", "place AS origin")
+    # At most probes * count * curves rows.
+    wanted = F.broadcast(asked.join(pairs, "query_id").withColumnRenamed("vec_id", "id"))
+    placed = ranked.where("role = 'row'").join(wanted, ["id", "curve"])
+    needed = placed.groupBy("query_id", "id").agg(*named(gap="min(greatest(place - origin, origin - place + 1))"))
+    return needed.selectExpr(f"coalesce(ceil(percentile(gap, {recall})), 0)").first()[0]
 
 
 def _search_windows(rows: DataFrame, queries: DataFrame, ranked: DataFrame, count: int, window: int) -> DataFrame:
     """Each query's closest rows in every range of every curve that its window overlaps."""
     entry = "collect_list(struct(id, vector, place))"
-    stored = ranked.where("is_row").join(rows, "id")
+    stored = ranked.where("role = 'row'").join(rows, "id")
     ranges = stored.groupBy("curve", *named(range=f"(place - 1) DIV {RANGE_ROWS}")).agg(*named(rows=entry))
     overlapped = f"sequence(greatest(place - {window}, 0) DIV {RANGE_ROWS}, (place + {window} - 1) DIV {RANGE_ROWS})"
-    asking = assign(ranked.where("NOT is_row").join(queries, "id"), range=f"explode({overlapped})")
+    asking = assign(ranked.where("role = 'query'").join(queries, "id"), range=f"explode({overlapped})")
     blocks = asking.groupBy("curve", "range", *named(block=f"number DIV {BLOCK_QUERIES}")).agg(*named(queries=entry))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,15 +22,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int, text: str
     No special tokens are added and nothing is truncated or padded. A null or empty text has the end
     id alone. The file is read where the job is started; executors do not need it.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    config = json.loads(definition)
-    if can_cut(config) and config["pre_tokenizer"]["type"] == "ByteLevel" and _spells_all_bytes(config["model"]):
-        encoder = PieceEncoder(partial(_encode_in_runs, tokenizer, _byte_lengths(config)), cut=True)
-    else:
-        encoder = PieceEncoder(partial(_encode_each, tokenizer), can_cut(config))
+    encoder = library_encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, bounds = unpack(encoder(texts), ID_TYPE)
@@ -39,6 +31,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int, text: str
     return add_columns(docs, text_or_empty(text), encode, "ids binary")
 
 
+def library_encoder(definition: str) -> PieceEncoder:
+    """A function from texts to packed ids, for the content of any tokenizer file."""
+    tokenizer, config = Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if can_cut(config) and config["pre_tokenizer"]["type"] == "ByteLevel" and _spells_all_bytes(config["model"]):
+        return PieceEncoder(partial(_encode_in_runs, tokenizer, _byte_lengths(config)), cut=True)
+    return PieceEncoder(partial(_encode_each, tokenizer), can_cut(config))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     """One text for each call, which keeps the library on the task's own core."""
     found = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings(texts)]

@@ -26,7 +26,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split at Unicode white space."""
-    return index_parts(pc.utf8_split_whitespace(texts))
+    # Arrow looks past a text that ends in white space, and then splits by whatever follows in memory.
+    return index_parts(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts)))
 
 
 def index_parts(parts: pa.Array) -> Words:
