@@ -6,6 +6,8 @@ import numpy as np
 
 # Distances that differ by no more than this are a tie.
 TIE = 1e-12
+# A point is on a border if its distance is within this share of its coordinates: all that doubles can tell.
+ON_BORDER = 2.0**-51
 _PAIRS_AT_ONCE = 2**15
 
 
@@ -27,7 +29,7 @@ def outline(rings: list[list[list[float]]]) -> Outline:
 def nearest_outline(
     outlines: list[Outline], x: np.ndarray, y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each finite point, the index of the first nearest outline and the least distance."""
+    """For each finite point, the index of the first nearest outline and the distance to it."""
     distinct, original = np.unique(x + 1j * y, return_inverse=True)
     x, y = distinct.real.copy(), distinct.imag.copy()
     with np.errstate(all="ignore"):
@@ -57,14 +59,15 @@ def _search(
             distance = _distance(edges, x[points, None], y[points, None])
             least[points] = np.minimum(least[points], distance)
             measured.append((index, points, distance))
-    winner = np.zeros(len(x), dtype=np.int64)
+    winner, own = np.zeros(len(x), dtype=np.int64), least.copy()
     for index, points, distance in reversed(measured):
-        winner[points[distance <= least[points] + TIE]] = index
-    return winner, least
+        tied = distance <= least[points] + TIE
+        winner[points[tied]], own[points[tied]] = index, distance[tied]
+    return winner, own
 
 
 def _distance(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Zero where a ray crosses an odd number of edges, else the distance to the nearest edge."""
+    """Zero where a ray crosses an odd number of edges or on an edge, else the distance to the nearest edge."""
     x1, y1, x2, y2 = edges
     dx, dy, px, py = x2 - x1, y2 - y1, x - x1, y - y1
     crossings = ((y1 > y) != (y2 > y)) & (px < py * (dx / dy))
@@ -73,7 +76,7 @@ def _distance(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     along = np.nan_to_num((px * dx + py * dy) / (dx * dx + dy * dy)).clip(0, 1)
     distance = np.zeros(len(x))
     distance[outside] = _length(px - along * dx, py - along * dy).min(axis=1)
-    return distance
+    return np.where(distance <= ON_BORDER * np.maximum(abs(x), abs(y))[:, 0], 0, distance)
 
 
 def _length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:

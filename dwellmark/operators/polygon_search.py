@@ -13,7 +13,7 @@ from dwellmark.functions.geometry import GRID_BITS, bounding_box, hilbert_index,
 from dwellmark.functions.sql import assign, literal, named
 from dwellmark.operators.joins import broadcast_if_within
 from dwellmark.operators.ordering import numbered
-from dwellmark.operators.polygon_distance import TIE
+from dwellmark.operators.polygon_distance import ON_BORDER, TIE
 from dwellmark.storage.workspace import checkpoint
 
 _BUNDLE_BITS = 4
@@ -104,17 +104,18 @@ def _winners(candidates: DataFrame) -> DataFrame:
     along = "least(greatest(try_divide(px * dx + py * dy, dx * dx + dy * dy), 0), 1)"
     crossings = "count_if((y1 > y) != (y2 > y) AND px < py * try_divide(dx, dy))"
     to_border = f"min({_length('px - along * dx', 'py - along * dy')})"
+    on_border = f"{to_border} <= {literal(ON_BORDER)} * greatest(abs(x), abs(y))"
     distances = (
         assign(offsets, along=along)
         .groupBy(*pair)
-        .agg(*named(distance=f"if({crossings} % 2 = 1, 0D, {to_border})"))
+        .agg(*named(distance=f"if({crossings} % 2 = 1 OR {on_border}, 0D, {to_border})"))
     )
     return (
-        assign(distances, shape_distance=f"min(distance) {_PER_POINT}")
-        .where(f"distance <= shape_distance + {literal(TIE)}")
-        .groupBy("x", "y", "shape_distance")
-        .agg(*named(shape="min(struct(shape_id, shape_name))"))
-        .selectExpr("x", "y", "shape.*", "shape_distance")
+        assign(distances, least=f"min(distance) {_PER_POINT}")
+        .where(f"distance <= least + {literal(TIE)}")
+        .groupBy("x", "y")
+        .agg(*named(shape="min(struct(shape_id, shape_name, distance AS shape_distance))"))
+        .selectExpr("x", "y", "shape.*")
     )
 
 
