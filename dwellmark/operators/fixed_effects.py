@@ -1,16 +1,26 @@
 """Least-squares period effects in a panel with very many units and few periods."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import named
+from dwellmark.operators.components import lowest_connected
 from dwellmark.storage.workspace import checkpoint
 
-MAX_PERIODS = 4_000
 _PATTERNS_AT_ONCE = 1_000
+_TOLERANCE = 1e-14
+
+
+class _Overlap(NamedTuple):
+    """The cells of a sparse symmetric matrix over the periods."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    amounts: np.ndarray
 
 
 def period_effects(observations: DataFrame) -> DataFrame:
@@ -31,62 +41,63 @@ def period_effects(observations: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(*named(units="count(*)", repeat_units="count_if(repeats)", excess="sum(value - mean)"))
         .orderBy("period")
-        .take(MAX_PERIODS + 1)
+        .collect()
     )
-    if len(totals) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} periods; use longer ones")
-
     periods = np.array([row.period for row in totals], dtype=np.int64)
     overlap = _overlap(units, periods)
-    equations = np.diag([row.repeat_units for row in totals]) - overlap
-    excess = np.array([row.excess for row in totals])
-    unknown = _connected_to_first(overlap)[1:]
-    solution = np.linalg.solve(equations[np.ix_(unknown, unknown)], excess[unknown])
-    effects = {0: 0.0, **dict(zip(unknown.tolist(), solution.tolist(), strict=True))}
+    repeats, excess = (np.array([row[name] for row in totals], float) for name in ("repeat_units", "excess"))
+    connected = lowest_connected(len(periods), np.array([overlap.rows, overlap.columns])) == 0
+    # Scaling gives all equations the same weight. A scale of 0 fixes an effect at 0.
+    scale = (connected & (np.arange(len(periods)) > 0)) / np.sqrt(np.maximum(repeats, 1))
+
+    def equations(scaled: np.ndarray) -> np.ndarray:
+        trial = scale * scaled
+        shared = np.bincount(overlap.rows, overlap.amounts * trial[overlap.columns], len(trial))
+        return scale * (repeats * trial - shared)
+
+    effects = scale * _conjugate_gradients(equations, scale * excess)
     return observations.sparkSession.createDataFrame(
         pa.table(
             {
                 "period": pa.array(periods),
                 "units": pa.array([row.units for row in totals], pa.int64()),
                 "repeat_units": pa.array([row.repeat_units for row in totals], pa.int64()),
-                "effect": pa.array(map(effects.get, range(len(totals))), pa.float64()),
+                "effect": pa.array(effects, mask=~connected),
             }
         )
     )
 
 
-def _overlap(units: DataFrame, periods: np.ndarray) -> np.ndarray:
-    """For each two periods, the sum over the units seen in both of 1 / (periods seen)."""
-    size = len(periods)
+def _overlap(units: DataFrame, periods: np.ndarray) -> _Overlap:
+    """For each two periods that share a unit, the sum over those units of 1 / (periods seen)."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
         for batch in batches:
             for start in range(0, len(batch), _PATTERNS_AT_ONCE):
                 pattern, weight = batch.slice(start, _PATTERNS_AT_ONCE).columns
-                owner = np.repeat(np.arange(len(pattern)), pattern.value_lengths())
-                present = np.zeros((len(pattern), size))
-                present[owner, np.searchsorted(periods, pattern.flatten())] = 1
-                total += present.T @ (present * weight.to_numpy()[:, None])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "amount": total.flat[cells]})
+                seen, slots = np.unique(pattern.flatten(), return_inverse=True)
+                present = np.zeros((len(pattern), len(seen)))
+                present[np.repeat(np.arange(len(pattern)), pattern.value_lengths()), slots] = 1
+                total = present.T @ (present * weight.to_numpy()[:, None])
+                one, other = np.searchsorted(periods, seen)[np.array(np.nonzero(total))]
+                yield pa.record_batch({"one": one, "other": other, "amount": total[total != 0]})
 
     patterns = (
         units.where("size(seen) > 1")
         .groupBy(*named(pattern="seen.period"))
         .agg(*named(weight="sum(1 / size(seen))"))
     )
-    partials = patterns.mapInArrow(partial_sums, "cell bigint, amount double")
-    sums = partials.groupBy("cell").agg(*named(amount="sum(amount)")).toArrow()
-    overlap = np.zeros((size, size))
-    overlap.flat[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
-    return overlap
-
-
-def _connected_to_first(overlap: np.ndarray) -> np.ndarray:
-    reached = np.arange(len(overlap)) == 0
-    frontier = reached
-    while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    return np.flatnonzero(reached)
+    partials = patterns.mapInArrow(partial_sums, "one bigint, other bigint, amount double")
+    sums = partials.groupBy("one", "other").agg(*named(amount="sum(amount)")).toArrow()
+    return _Overlap(*(column.to_numpy() for column in sums.columns))
+
+
+def _conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system from products alone, so that memory follows its filled cells."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (left := residual @ residual) > _TOLERANCE**2 * (target @ target):
+        image = apply(direction)
+        step = left / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + (residual @ residual) / left * direction
+    return solution

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from dwellmark.operators.components import connected_components, links_by_key
+from dwellmark.operators.fixed_effects import period_effects
 from dwellmark.plans.homes import home_groups
 from dwellmark.plans.market import repeat_listing_index
 from dwellmark.queries.market import repeat_listing_price_index
@@ -70,3 +71,9 @@ def test_price_index_equals_a_regression_with_a_dummy_per_listing(spark, small_d
     index = 100 * np.exp(effects - effects[0])
     expected = zip(np.unique(months), by_month.sum(axis=0), by_month[repeats].sum(axis=0), index, strict=True)
     assert_rows(repeat_listing_price_index(spark, small_dir), expected)
+
+
+def test_a_chain_of_thousands_of_periods(spark):
+    seen = spark.range(5000).selectExpr("id AS unit", "explode(array(id, id + 1)) AS period")
+    effects = period_effects(seen.selectExpr("*", "unit % 7 + period / 1000 AS value"))
+    assert_rows(effects.select("period", "effect"), [(period, period / 1000) for period in range(5001)], tolerance=1e-8)
