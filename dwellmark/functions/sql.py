@@ -1,12 +1,13 @@
 """Building blocks for writing Spark SQL expressions safely."""
 
+import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Scalar = str | int | float | datetime | None
+Scalar = str | int | float | date | None
 
 # The dollar sign is escaped because Spark substitutes ${variables} before it parses.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -25,8 +26,10 @@ def literal(value: Scalar) -> str:
         return "'" + value.translate(_STRING_ESCAPES) + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):
-        return f"{value!r}D"
+        return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)
 
 

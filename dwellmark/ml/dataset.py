@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import assign
 from dwellmark.operators.cleaning import drop_missing_rows
+from dwellmark.storage.workspace import checkpoint
 
 LABEL = "price"
 # The model inputs in vector order: first the numbers, then the unordered categories.
@@ -32,6 +33,8 @@ SEED = 42
 TRAIN_PERCENT = 70
 FOLDS = 5
 
+BY_LISTING, BY_ROW = SPLIT_RULES = ("listing", "row")
+
 
 class Sides(NamedTuple):
     """The rows to fit on and the rows to test on."""
@@ -45,13 +48,20 @@ def hash_bucket(key: str, seed: int = SEED) -> str:
     return f"int(bigint(conv(left(md5(concat('{seed}:', {key})), 8), 16, 10)) % 100)"
 
 
-def with_split(features: DataFrame, seed: int = SEED) -> DataFrame:
+def with_split(features: DataFrame, seed: int = SEED, rule: str = BY_LISTING) -> DataFrame:
     """The complete rows with their ``side``, 'train' or 'test', and on training rows their ``fold``.
 
-    Hashing the listing's code keeps all its snapshots together, so no model is tested on a listing
-    that it has seen. Unlike ``randomSplit`` it does not depend on how the rows are partitioned.
+    By listing, a hash of the code keeps all its snapshots together, so no model is tested on a listing
+    that it has seen, however the rows are partitioned. By row, every row draws on its own as in
+    ``randomSplit``. Those draws depend on the partitioning, so they are stored before anyone reads them.
     """
-    bucketed = assign(drop_missing_rows(features), bucket=hash_bucket("property_code", seed))
+    if rule not in SPLIT_RULES:
+        raise ValueError(f"the split rule must be one of {SPLIT_RULES}")
+    complete = drop_missing_rows(features)
+    if rule == BY_ROW:
+        bucketed = checkpoint(assign(complete, bucket=f"int(rand({seed}) * 100)"))
+    else:
+        bucketed = assign(complete, bucket=hash_bucket("property_code", seed))
     return assign(
         bucketed,
         side=f"if(bucket < {TRAIN_PERCENT}, 'train', 'test')",

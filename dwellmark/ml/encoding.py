@@ -13,9 +13,6 @@ from dwellmark.ml.dataset import CATEGORICAL_FEATURES, FEATURES
 from dwellmark.operators.ordering import numbered
 from dwellmark.operators.reshape import melt
 
-# A model carries its categories to every task, and a tree keeps a histogram bin for each.
-MAX_CATEGORIES = 100_000
-
 
 def slot_names(features: Sequence[str] = FEATURES) -> list[str]:
     """The names of a vector's slots."""
@@ -35,9 +32,6 @@ def fit_indexer(train: DataFrame) -> StringIndexerModel:
 
     A value that the training rows lack gets the index after the last one.
     """
-    estimates = " + ".join(f"approx_count_distinct({name})" for name in CATEGORICAL_FEATURES)
-    if train.selectExpr(estimates).first()[0] > MAX_CATEGORIES:
-        raise ValueError(f"the categorical features have more than {MAX_CATEGORIES} values")
     indexer = StringIndexer(
         inputCols=CATEGORICAL_FEATURES,
         outputCols=slot_names(CATEGORICAL_FEATURES),

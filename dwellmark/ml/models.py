@@ -14,6 +14,7 @@ from dwellmark.functions.sql import assign, named, quote
 from dwellmark.ml.dataset import FEATURES, LABEL, SEED
 from dwellmark.ml.encoding import encoder, fit_indexer
 from dwellmark.parallel import run_together
+from dwellmark.reports import report_table
 from dwellmark.storage.workspace import checkpoint
 
 FOREST, TREE = "random_forest", "decision_tree"
@@ -21,7 +22,10 @@ FOREST, TREE = "random_forest", "decision_tree"
 # Split points tried per numeric feature. It is raised when a feature has more categories.
 MIN_BINS = 53
 # Every task builds and ships a histogram for every open node, so few large tasks beat many small.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 2_000_000
+# Spark seeds a forest's bootstrap per task, so their number follows from the data and never from the cluster.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK, _FEW_TASKS = 5_000, 2_000_000, 8
+# The fold of the weightless examples, which is never held out.
+PADDING_FOLD = -1
 
 
 class Candidate(NamedTuple):
@@ -64,7 +68,8 @@ class TrainingSet:
     """Training rows prepared once for any number of fits.
 
     Rows with equal features, price and fold become one example with a ``weight``. A listing looks
-    the same in most of its snapshots, so this shrinks every pass over the data several times over.
+    the same in most of its snapshots, so this shrinks every pass over the data several times over,
+    and a forest's bootstrap draws such repeats together, as the one observation that they are.
     Examples are stored in an order that depends only on their values, which makes fits repeatable.
     """
 
@@ -81,7 +86,10 @@ class TrainingSet:
             train.sparkSession, lambda: _weighted_examples(train), lambda: fit_indexer(train)
         )
         bins = max(MIN_BINS, *(len(values) + 1 for values in indexer.labelsArray))
-        return cls(examples, indexer, bins, n_rows, mean_price)
+        # Spark refuses to fit fewer examples than a feature has categories. Weightless ones change no sum.
+        first = report_table(train.sparkSession, [examples.first().asDict()], examples.schema.toDDL())
+        padding = assign(first, fold=str(PADDING_FOLD), weight=f"explode(array_repeat(0D, {bins}))")
+        return cls(examples.union(padding.select(examples.columns)), indexer, bins, n_rows, mean_price)
 
     def fit(self, candidate: Candidate, features: Sequence[str] = FEATURES) -> PriceModel:
         """Fit a candidate on all rows."""
@@ -92,15 +100,12 @@ class TrainingSet:
 
     def fit_vectors(self, candidate: Candidate, vectors: DataFrame) -> Transformer:
         """Fit just the regressor, on some or all of the encoded examples."""
-        # Spark refuses to fit fewer examples than a feature has categories, so those are divided up.
-        if (found := len(vectors.select("weight").take(self.bins))) < self.bins:
-            parts = math.ceil(self.bins / found)
-            vectors = assign(vectors, weight=f"explode(array_repeat(weight / {parts}, {parts}))")
         settings = {
             "labelCol": LABEL,
             "weightCol": "weight",
             "maxDepth": candidate.max_depth,
             "maxBins": self.bins,
+            "minWeightFractionPerNode": 0.1 / self.n_rows,
             "seed": SEED,
         }
         if candidate.model == FOREST:
@@ -116,7 +121,7 @@ def _weighted_examples(train: DataFrame) -> tuple[DataFrame, int, float]:
     n_rows, n_examples, mean_price = sizes.first()
     if not n_rows:
         raise ValueError("there are no complete feature rows to fit on")
-    busy = min(n_examples // _MIN_ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
+    busy = min(n_examples // _MIN_ROWS_PER_TASK, _FEW_TASKS)
     tasks = max(busy, math.ceil(n_examples / _MAX_ROWS_PER_TASK), 1)
     weighted = train.groupBy(*columns).agg(*named(weight="double(count(*))", place=identity))
     ordered = weighted.repartition(tasks, "place").sortWithinPartitions("place", *columns)

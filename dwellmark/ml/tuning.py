@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.sql import literal, named
 from dwellmark.ml.dataset import FOLDS, LABEL
 from dwellmark.ml.encoding import encoder
-from dwellmark.ml.models import FOREST, TREE, Candidate, TrainingSet
+from dwellmark.ml.models import FOREST, PADDING_FOLD, TREE, Candidate, TrainingSet
 from dwellmark.parallel import run_together
 from dwellmark.storage.workspace import checkpoint
 
@@ -44,9 +44,16 @@ def cross_validate(training: TrainingSet, grid: Sequence[Candidate] = GRID) -> l
     that differ only in size need one fit per fold between them.
     """
     encoded = encoder(training.indexer).transform(training.examples)
-    vectors = checkpoint(encoded.select("features", LABEL, "weight", "fold"))
+    vectors = checkpoint(encoded.select("features", LABEL, "weight", "fold")).persist()
+    try:
+        return _score_folds(training, vectors, grid)
+    finally:
+        vectors.unpersist()
+
+
+def _score_folds(training: TrainingSet, vectors: DataFrame, grid: Sequence[Candidate]) -> list[FoldScore]:
     sums = vectors.groupBy("fold").agg(*named(n="bigint(sum(weight))", total=f"sum(weight * {LABEL})"))
-    folds = {row.fold: row for row in sums.collect()}
+    folds = {row.fold: row for row in sums.collect() if row.fold != PADDING_FOLD}
     if len(folds) < FOLDS:
         raise ValueError(f"too few training listings to fill {FOLDS} folds")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import assign, literal, named
-from dwellmark.ml.dataset import FEATURES, Sides, hash_bucket, sides_of
+from dwellmark.ml.dataset import FEATURES, SPLIT_RULES, Sides, hash_bucket, sides_of, with_split
 from dwellmark.ml.encoding import slot_names
 from dwellmark.ml.evaluation import errors
 from dwellmark.ml.models import DEEP_TREE, LARGE_FOREST, Candidate, TrainingSet
@@ -139,17 +139,48 @@ def split_leakage(split: DataFrame, homes: DataFrame) -> DataFrame:
     return assign(counts, leaked_share="leaked_rows / test_rows")
 
 
+def split_rule_report(features: DataFrame, candidate: Candidate = LARGE_FOREST) -> DataFrame:
+    """Per split rule, the test error and how many test rows belong to a listing that was trained on."""
+
+    def tested(rule: str) -> dict:
+        split = with_split(features, rule=rule)
+        train, test = sides_of(split)
+        model = TrainingSet.of(train).fit(candidate)
+        result = errors(model, test).first()
+        listings = split.groupBy("property_code").agg(*named(n="count(*)", tested="count_if(side = 'test')"))
+        n_rows, seen_rows = listings.selectExpr("sum(n)", "sum(if(tested < n, tested, 0))").first()
+        counts = {"n_rows": n_rows, "train_rows": model.train_rows, "seen_rows": seen_rows}
+        return {**result.asDict(), **counts, "split_rule": rule, "test_rmse": result.rmse}
+
+    spark = features.sparkSession
+    schema = """
+        split_rule string, n_rows bigint, train_rows bigint, test_rows bigint, seen_rows bigint,
+        test_rmse double, baseline_rmse double"""
+    return report_table(spark, run_together(spark, *(partial(tested, rule) for rule in SPLIT_RULES)), schema)
+
+
+def conformal_width(misses: DataFrame, percent: int) -> float:
+    """The ``miss`` that a new one stays within in ``percent`` of cases; infinite if there are too few to tell.
+
+    The new one is counted among them as infinite, which gives the rank that split conformal prediction needs.
+    """
+    unknown = misses.sparkSession.sql("SELECT double('inf') AS miss")
+    pooled = checkpoint(assign(misses.select("miss").union(unknown), pool="0"))
+    rank = Rank(percent / 100, f"(n * {percent} + 99) DIV 100")
+    return order_statistics(pooled, ["pool"], "miss", {"width": rank}).first().width
+
+
 def prediction_intervals(sides: Sides, percent: int = 90, candidate: Candidate = LARGE_FOREST) -> DataFrame:
     """Score the test rows and add a range ``low`` to ``high`` that holds about ``percent`` of prices.
 
     This is split conformal prediction: one fold is kept from the fit, and the quantile of its
-    relative errors sets the width, so that dearer homes get wider ranges.
+    relative errors sets the width, so that dearer homes get wider ranges. A listing's snapshots are
+    not independent, so each listing gives one row, chosen by a hash.
     """
     model = TrainingSet.of(sides.train.where("fold != 0")).fit(candidate)
     calibration = model.score(sides.train.where("fold = 0"))
-    misses = checkpoint(calibration.selectExpr("fold", "abs(price - prediction) / greatest(prediction, 1) AS miss"))
-    rank = Rank(percent / 100, f"(n * {percent} + 99) DIV 100")
-    width = order_statistics(misses, ["fold"], "miss", {"width": rank}).selectExpr("max(width)").first()[0]
+    miss = "min(struct(xxhash64(property_code, folder), abs(price - prediction) / greatest(prediction, 1) AS m)).m"
+    width = conformal_width(calibration.groupBy("property_code").agg(*named(miss=miss)), percent)
     margin = f"{literal(width)} * greatest(prediction, 1)"
     ranged = assign(model.score(sides.test), low=f"prediction - {margin}", high=f"prediction + {margin}")
     return assign(ranged, covered="price BETWEEN low AND high")
@@ -158,7 +189,7 @@ def prediction_intervals(sides: Sides, percent: int = 90, candidate: Candidate =
 def cross_fitted_values(
     features: DataFrame, homes: DataFrame, folds: int = 3, candidate: Candidate = LARGE_FOREST
 ) -> DataFrame:
-    """Each home's latest complete row, with a ``prediction`` from a model fitted on other homes.
+    """Each listing's latest complete row, with a ``prediction`` from a model fitted on other homes.
 
     ``homes`` comes from ``homes.home_ids``. Folding by home keeps a model from having seen the same
     dwelling under an earlier code, in which case it would merely repeat the asking price.
@@ -167,7 +198,7 @@ def cross_fitted_values(
     rows = checkpoint(assign(complete, part=f"{hash_bucket('home_id')} % {folds}"))
     fields = ", ".join(name for name in rows.columns if name != "home_id")
     newest = f"max(struct(left(folder, 10) AS day, -bigint(price) AS cheapness, {fields}))"
-    latest = rows.groupBy("home_id", "part").agg(*named(row=newest))
+    latest = rows.groupBy("property_code", "home_id", "part").agg(*named(row=newest))
 
     def valued(part: int) -> DataFrame:
         model = TrainingSet.of(rows.where(f"part != {part}")).fit(candidate)
@@ -178,11 +209,11 @@ def cross_fitted_values(
     return union_by_name(run_together(features.sparkSession, *parts))
 
 
-def bargains(values: DataFrame, count: int = 10, max_discount: float = 0.6) -> DataFrame:
-    """Per neighbourhood, the homes of ``cross_fitted_values`` priced furthest below their value.
+def bargains(values: DataFrame, count: int = 10, suspect_above: float = 0.6) -> DataFrame:
+    """Per neighbourhood, the listings of ``cross_fitted_values`` priced furthest below their value.
 
-    ``discount`` is a share of the value. One beyond ``max_discount`` is taken for a rent or a typing
-    slip, which would otherwise fill the list.
+    ``discount`` is a share of the value. One beyond ``suspect_above`` is often a rent or a typing
+    slip. Such listings are marked ``suspect`` and get a list of their own, so neither kind crowds out the other.
     """
     compared = values.select(
         "neighborhood",
@@ -194,7 +225,6 @@ def bargains(values: DataFrame, count: int = 10, max_discount: float = 0.6) -> D
         "price",
         *named(estimated_value="prediction", discount="1 - try_divide(price, prediction)"),
     )
-    plausible = compared.where(f"price > 0 AND discount > 0 AND discount <= {literal(max_discount)}")
-    order = [F.desc("discount"), "property_code"]
-    ranked = top_per_group(plausible, ["neighborhood"], order, count)
-    return ranked.selectExpr("neighborhood", "position", "* EXCEPT (neighborhood, position)")
+    cheap = assign(compared.where("discount > 0"), suspect=f"discount > {literal(suspect_above)}")
+    ranked = top_per_group(cheap, ["neighborhood", "suspect"], [F.desc("discount"), "property_code"], count)
+    return ranked.selectExpr("neighborhood", "suspect", "position", "* EXCEPT (neighborhood, suspect, position)")

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.functions.sql import literal, named
+from dwellmark.ml.dataset import BY_LISTING
 from dwellmark.ml.models import FOREST, TREE, Candidate
 from dwellmark.ml.registry import ModelVersions
 from dwellmark.ml.tuning import GRID
@@ -49,6 +50,7 @@ class Run:
     run_id: str = field(default_factory=new_run_id)
     scope: Scope = CITY
     grid: Sequence[Candidate] = GRID
+    split_rule: str = BY_LISTING
 
     def execute(self, stages: Sequence[str] = STAGES) -> None:
         """Run those of the named stages that are not finished. A stage refuses unfinished input."""
@@ -108,4 +110,4 @@ class Run:
         elif stage == "features":
             build_feature_table(lake.formatted, lake.exploitation, self.scope, self.run_id)
         else:
-            train_price_model(lake.exploitation, ModelVersions(lake.models), self.run_id, self.grid)
+            train_price_model(lake.exploitation, ModelVersions(lake.models), self.run_id, self.grid, self.split_rule)

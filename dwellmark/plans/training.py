@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import assign, literal
-from dwellmark.ml.dataset import sides_of, with_split
+from dwellmark.ml.dataset import BY_LISTING, sides_of, with_split
 from dwellmark.ml.evaluation import errors
 from dwellmark.ml.models import TREE, Candidate, PriceModel, TrainingSet
 from dwellmark.ml.registry import ModelVersions
@@ -43,6 +43,7 @@ def train_price_model(
     models: ModelVersions,
     run_id: str | None = None,
     grid: Sequence[Candidate] = GRID,
+    split_rule: str = BY_LISTING,
 ) -> None:
     """Tune each family on the stored feature table, save the better one and record the run.
 
@@ -52,7 +53,7 @@ def train_price_model(
     run_id = run_id or new_run_id()
     table = feature_table(exploitation)
     features = table.read()
-    train, test = sides_of(with_split(features))
+    train, test = sides_of(with_split(features, rule=split_rule))
     training = TrainingSet.of(train)
     means = mean_errors(cross_validate(training, grid))
 

@@ -39,6 +39,11 @@ def split_leakage_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return model_studies.split_leakage(with_split(features), homes)
 
 
+def row_split_optimism(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much a random split by row flatters the forest's test error, against the split by listing."""
+    return model_studies.split_rule_report(checkpoint(landed.price_features(Landing(spark, landing_dir)).rows))
+
+
 def category_index(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The values of the categorical features, numbered by their frequency in the training rows."""
     split = with_split(landed.price_features(Landing(spark, landing_dir)).rows)
@@ -107,7 +112,7 @@ def area_feature_ablation(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def underpriced_listings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per neighbourhood, the ten homes priced furthest below a model that never saw them."""
+    """Per neighbourhood, the listings priced furthest below a model that never saw them, suspect ones apart."""
     features, homes = landed.features_and_homes(Landing(spark, landing_dir))
     return model_studies.bargains(model_studies.cross_fitted_values(features, homes))
 

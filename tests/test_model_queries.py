@@ -26,6 +26,7 @@ MODEL_QUERIES = (
     "stream_price_scoring",
     "underpriced_listings",
     "price_prediction_intervals",
+    "row_split_optimism",
 )
 
 
@@ -144,14 +145,24 @@ def test_the_saved_model_scores_alike_in_a_batch_and_in_a_stream(result, medium_
     assert len(test) == len(expected.test) and rms(test.price - test.prediction) < 0.75 * baseline
 
 
-def test_the_shortlist_ranks_distinct_homes_by_discount(result):
+def test_the_shortlist_ranks_distinct_listings_by_discount(result):
     shortlist = result("underpriced_listings").toPandas().sort_values("position")
-    assert len(shortlist) > 50 and shortlist.home_id.is_unique
+    assert len(shortlist) > 50 and shortlist.property_code.is_unique and shortlist.suspect.any()
     assert (shortlist.price < shortlist.estimated_value).all()
-    for _, area in shortlist.groupby("neighborhood"):
+    for _, area in shortlist.groupby(["neighborhood", "suspect"]):
         assert list(area.position) == list(range(1, len(area) + 1)) and area.discount.is_monotonic_decreasing
 
 
+def test_a_split_by_row_tests_on_listings_that_were_trained_on(result, expected, baseline):
+    by_listing, by_row = result("row_split_optimism").orderBy("split_rule").collect()
+    n_rows = sum(map(len, expected))
+    assert by_listing[1:5] == (n_rows, *map(len, expected), 0) and by_listing.baseline_rmse == pytest.approx(baseline)
+    assert by_row.n_rows == by_row.train_rows + by_row.test_rows == n_rows
+    assert by_row.train_rows == pytest.approx(0.7 * n_rows, abs=2.5 * n_rows**0.5)
+    assert by_row.seen_rows > 0.7 * by_row.test_rows
+    assert all(rule.test_rmse < 0.65 * rule.baseline_rmse for rule in (by_listing, by_row))
+
+
 def test_prediction_intervals_hold_about_nine_held_out_prices_in_ten(result, expected):
     rows = result("price_prediction_intervals").toPandas()
     assert len(rows) == len(expected.test) and rows.prediction.between(rows.low, rows.high).all()

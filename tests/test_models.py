@@ -1,9 +1,11 @@
 """Properties that any right fit, saved model or choice between models has."""
 
+import math
+
 import pytest
 
 from dwellmark.functions.sql import assign
-from dwellmark.ml.dataset import Sides, sides_of, with_split
+from dwellmark.ml.dataset import BY_ROW, Sides, sides_of, with_split
 from dwellmark.ml.evaluation import compare_price_rules
 from dwellmark.ml.models import DEEP_TREE, SHALLOW_TREE, SMALL_FOREST, TrainingSet
 from dwellmark.ml.registry import ModelVersions, UnknownModel
@@ -35,6 +37,26 @@ def test_a_fit_does_not_depend_on_how_rows_are_partitioned(sides, forest):
     assert_rows(again.score(sides.test), tuples(forest.score(sides.test)), tolerance=0)
 
 
+def test_a_large_fit_does_not_depend_on_the_number_of_cores(spark, sides, monkeypatch):
+    train, predictions = assign(sides.train, distance="explode(sequence(distance, distance + 150))"), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        prepared = TrainingSet.of(train)
+        predictions.append(tuples(prepared.fit(SMALL_FOREST).score(sides.test)))
+    assert prepared.examples.count() > 20_000 and predictions[0] == predictions[1]
+
+
+def test_a_split_by_row_parts_repeats_and_puts_each_row_on_one_side(features):
+    repeats = assign(features.dropna().limit(1), copy="explode(sequence(1, 2000))").drop("copy")
+    train, test = (side.count() for side in sides_of(with_split(repeats, rule=BY_ROW)))
+    assert train + test == 2000 and train == pytest.approx(1400, abs=100)
+
+
+def test_the_conformal_width_counts_the_new_row(spark):
+    widths = [model_studies.conformal_width(spark.range(1, n + 1).selectExpr("double(id) AS miss"), 90) for n in (8, 10)]
+    assert widths == [math.inf, 10]
+
+
 def test_unseen_categories_are_scored_and_incomplete_rows_are_not(sides, forest):
     strange = assign(sides.test, neighborhood="'unheard of'", status="9", price="int(NULL)")
     assert_rows(forest.score(strange).selectExpr("min(scored)", "count_if(isnull(prediction))"), [(True, 0)])
@@ -79,12 +101,17 @@ def test_price_rules_without_training_rows(sides):
     assert_rows(rules, [(name, None, None, name == "overall_mean") for name in names])
 
 
-def test_a_homes_value_does_not_depend_on_its_own_prices(features):
+def test_planted_discounts_are_found_and_do_not_move_the_value(features):
     homes = features.selectExpr("property_code", "property_code DIV 100 AS home_id").distinct()
     before = model_studies.cross_fitted_values(features, homes, candidate=SMALL_FOREST).toPandas()
-    assert before.home_id.is_unique
-    home = before.sort_values("home_id").iloc[0]
-    price = f"if(property_code DIV 100 = {home.home_id}, {int(home.prediction / 2)}, price)"
+    assert len(before) == features.dropna().select("property_code").distinct().count()
+    cheap = before.sort_values("property_code").iloc[0]
+    price = f"if(property_code = {cheap.property_code}, {int(cheap.prediction * 0.3)}, price)"
     after = model_studies.cross_fitted_values(assign(features, price=price), homes, candidate=SMALL_FOREST)
-    [found] = model_studies.bargains(after).where(f"home_id = {home.home_id}").collect()
-    assert found.estimated_value == home.prediction and found.discount == pytest.approx(0.5, abs=1e-4)
+    [found] = model_studies.bargains(after).where(f"property_code = {cheap.property_code}").collect()
+    assert (found.estimated_value, found.suspect) == (cheap.prediction, True)
+    assert found.discount == pytest.approx(0.7, abs=1e-4)
+
+    values = after.toPandas().eval("discount = 1 - price / prediction").query("discount > 0").sort_values("discount")
+    best = values.groupby(["neighborhood", values.discount > 0.6]).tail(2)
+    assert_rows(model_studies.bargains(after, 2).select("property_code"), zip(best.property_code.tolist()))
