@@ -7,16 +7,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmark.ml.dataset import BY_LISTING, SPLIT_RULES
 from dwellmark.ml.registry import SALE_PRICE, ModelVersions
 from dwellmark.plans.features import CITY, Scope, feature_table
 from dwellmark.plans.formatted_zone import new_run_id
 from dwellmark.plans.refresh import refresh_feature_table
+from dwellmark.plans.restatement import restate_feature_table
 from dwellmark.plans.stages import STAGES, Lake, Run
 from dwellmark.plans.training import score_features
 from dwellmark.queries import ingest, market, models, places, quality, stages, streams, upkeep
 from dwellmark.session import session_builder
 from dwellmark.sources.landing import Landing
 from dwellmark.sources.schemas import SCHEMAS
+from dwellmark.storage.merges import current_rows, fold_updates
 from dwellmark.storage.tables import Zone
 from dwellmark.streaming import documents, incidents, listings
 from dwellmark.streaming.feeds import Feed
@@ -51,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, run_id = Lake.at(spark, arguments.lake), arguments.run_id or new_run_id()
-    Run(_landing(spark, arguments), lake, run_id, _scope(arguments)).execute(arguments.stage or STAGES)
+    run = Run(_landing(spark, arguments), lake, run_id, _scope(arguments), split_rule=arguments.split)
+    run.execute(arguments.stage or STAGES)
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -59,6 +63,11 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     refresh_feature_table(landing, lake.formatted, lake.exploitation, _scope(arguments))
 
 
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    landing, lake = _landing(spark, arguments), Lake.at(spark, arguments.lake)
+    restate_feature_table(landing, lake.formatted, lake.exploitation, _scope(arguments))
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     zone = Lake.at(spark, arguments.lake).exploitation
     score_features(feature_table(zone).read(), *_model(spark, arguments), zone)
@@ -79,11 +88,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(Zone(spark, arguments.lake).table(arguments.table).read(), arguments)
+    _deliver(current_rows(Zone(spark, arguments.lake).table(arguments.table)), arguments)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Zone(spark, arguments.lake).table(arguments.table).compact()
+    fold_updates(Zone(spark, arguments.lake).table(arguments.table))
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in Zone(spark, arguments.lake).table(arguments.table).unused_folders():
+        print(folder)
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -100,6 +114,7 @@ def _landing(spark: SparkSession, arguments: argparse.Namespace) -> Landing:
         locations=dict(arguments.source),
         skip_broken=not arguments.strict,
         extra_listing_columns=arguments.extra_listing_columns,
+        keep_undeclared=arguments.keep_undeclared,
     )
 
 
@@ -132,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     sources.add_argument("--strict", action="store_true", help="fail on a broken file, not skip it")
     sources.add_argument("--extra-listing-columns", default="", help="more columns to keep, e.g. 'url string'")
+    sources.add_argument("--keep-undeclared", action="store_true", help="keep all columns of the snapshot folders")
     lake.add_argument("--lake", required=True, help="folder for the stored tables and models")
     scope.add_argument("--years", type=int, nargs="+", default=CITY.years, help="years of the feature table")
     scope.add_argument("--municipality", default=CITY.municipality, help="its municipality")
@@ -150,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "format, build features and train", landing, sources, lake, scope)
     run.add_argument("--stage", action="append", choices=STAGES, help="only this stage; may be repeated")
     run.add_argument("--run-id", help="name of the run; give it again to resume the run")
+    run.add_argument("--split", choices=SPLIT_RULES, default=BY_LISTING, help="what is held out for testing")
+    command("restate", _restate, "apply later income and incident files to the features", landing, sources, lake, scope)
     command("refresh", _refresh, "take in newly landed listings", landing, sources, lake, scope)
     command("score", _score, "score the feature table with a saved model", lake, model)
     stream = command("stream", _stream, "keep a table current", landing, sources, lake, scope, model)
@@ -162,5 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", help="its path in the lake, e.g. formatted/listings")
     compact = command("compact", _compact, "merge the small files of a table that is not being written", lake)
     compact.add_argument("table", help="its path in the lake, e.g. live/listings")
+    unused = command("unused", _unused, "list the superseded folders of a table, which may be expired", lake)
+    unused.add_argument("table", help="its path in the lake")
     commands.add_parser("queries", help="list the ready-made queries")
     return parser

@@ -1,58 +1,69 @@
-"""Stricter readings of JSON than Spark's functions give by default."""
+"""Exact readings of JSON, with the standard library's decoder inside Arrow functions.
 
-from dwellmark.functions.sql import literal
+Spark's own JSON functions cannot give them: they ignore what follows a value, rewrite 3.50 as 3.5,
+and the variant parser refuses repeated keys and values above 128 MB.
+"""
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_VARIANT_KINDS = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+import json
+import re
+from typing import Any
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAX_VERBATIM_DEPTH = 8
+_WHITE_SPACE = " \t\r\n"
+_PUNCTUATION = re.compile(r"[ \t\r\n]*[{:,}][ \t\r\n]*")
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def _nested_pattern(depth: int) -> str:
-    deeper = f"|{_nested_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[{{\[](?:{_STRING}|[^"{{}}\[\]]++{deeper})*+[}}\]]'
+class Number(str):
+    """A JSON number as it was written."""
 
 
-_MEMBER = literal(
-    rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|[-+.\w]++|{_nested_pattern(_MAX_VERBATIM_DEPTH)})"
-)
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _followed_by_marker(text: str) -> str:
-    """Spark's parsers ignore whatever follows a value; they reach this marker only if nothing does."""
-    return f"""concat('{{"value":', {text}, ',"complete":true}}')"""
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder that keeps numbers as written. Of a repeated key, the last value counts."""
+    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse_constant)
 
 
-def parse_whole(text: str, schema: str) -> str:
-    """The text read with a schema; null unless it is exactly one JSON value.
+def parse_whole(decoder: json.JSONDecoder, text: str | None, kind: type) -> Any:
+    """The value, if the text is exactly one JSON value and that is a ``dict`` or ``list`` as asked; else None."""
+    try:
+        value = decoder.decode(text or "")
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, kind) else None
 
-    A part that does not fit the schema becomes null without affecting its siblings.
-    """
-    envelope = literal(f"struct<value: {schema}, complete: boolean>")
-    parsed = f"try_variant_get(try_parse_json({_followed_by_marker(text)}), '$', {envelope})"
-    return _value_if_complete(parsed)
 
+def written_members(decoder: json.JSONDecoder, text: str) -> dict[str, str]:
+    """The values of a valid object exactly as written, by their keys."""
+    members, text = {}, text.strip(_WHITE_SPACE)
+    place = _PUNCTUATION.match(text).end()
+    while place < len(text) - 1:
+        key, place = decoder.raw_decode(text, place)
+        start = _PUNCTUATION.match(text, place).end()
+        _, end = decoder.raw_decode(text, start)
+        members[key], place = text[start:end], _PUNCTUATION.match(text, end).end()
+    return members
 
-def object_members(text: str) -> str:
-    """A map from an object's keys to its values as text; null unless the text is exactly one object."""
-    envelope = "'value map<string, string>, complete boolean'"
-    return _value_if_complete(f"from_json({_followed_by_marker(text)}, {envelope}, {_STRICT})")
 
+def storable(text: str) -> str:
+    """The text with U+FFFD for half a surrogate pair, which JSON can spell and UTF-8 cannot."""
+    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
 
-def written_values(text: str) -> str:
-    """A valid object's values in order, exactly as written; Spark would turn 3.50 into 3.5.
 
-    The array ends early at a value that is nested more than eight levels deep.
-    """
-    return f"regexp_extract_all({text}, {_MEMBER}, 1)"
+def as_text(value: Any) -> str | None:
+    """A decoded string; None for a value of another JSON type."""
+    return storable(value) if type(value) is str else None
 
 
-def strictly_typed(variant: str, sql_type: str) -> str:
-    """A variant as 'string', 'bigint' or 'double'; null if it has another JSON type."""
-    fits = f"schema_of_variant({variant}) RLIKE '{_VARIANT_KINDS[sql_type]}'"
-    return f"if({fits}, try_cast({variant} AS {sql_type}), NULL)"
+def as_integer(value: Any) -> int | None:
+    """A decoded number that is written without fraction or exponent and fits 64 bits; else None."""
+    if type(value) is Number and len(value) <= 20 and value.lstrip("-").isdigit():
+        return int(value) if -(2**63) <= int(value) < 2**63 else None
+    return None
 
 
-def _value_if_complete(envelope: str) -> str:
-    return f"get(filter(array({envelope}), envelope -> envelope.complete), 0).value"
+def as_double(value: Any) -> float | None:
+    """A decoded number; None for a value of another JSON type."""
+    return float(value) if type(value) is Number else None

@@ -1,14 +1,14 @@
 """Cleaning that works on any table: missing values, repeated rows, sparse columns, repeated keys."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from dwellmark.functions.missing import value_or_null
 from dwellmark.functions.sql import named, once, quote
-from dwellmark.storage.workspace import checkpoint
+from dwellmark.storage.workspace import staged
 
 # A column is too sparse to keep when strictly more than this share of its values is missing.
 SPARSE_SHARE = Fraction(80, 100)
@@ -21,6 +21,14 @@ class Cleaned(NamedTuple):
     dropped_columns: list[str]
 
 
+class Counted(NamedTuple):
+    """Stored rows, their number, and how many values each column holds."""
+
+    rows: DataFrame
+    n_rows: int
+    filled: dict[str, int]
+
+
 def normalize_missing(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Turn every spelling of a missing value into null, in these or all top-level columns."""
     values = []
@@ -71,13 +79,18 @@ def is_sparse(missing_rows: str, n_rows: str) -> str:
     return f"{missing_rows} * {SPARSE_SHARE.denominator} > {n_rows} * {SPARSE_SHARE.numerator}"
 
 
-def sparse_columns(rows: DataFrame, protected: Collection[str] = ()) -> list[str]:
-    """The columns that are too often null, in name order. One job covers them all."""
-    names = sorted(set(rows.columns) - set(protected))
-    if not names:
-        return []
-    tests = [is_sparse(f"count_if(isnull({quote(name)}))", "count(*)") for name in names]
-    return [name for name, sparse in zip(names, rows.selectExpr(*tests).first(), strict=True) if sparse]
+def sparse_columns(n_rows: int, filled: Mapping[str, int], protected: Collection[str] = ()) -> list[str]:
+    """The columns that hold too few values for so many rows, in name order."""
+    return sorted(name for name in filled.keys() - protected if n_rows - filled[name] > SPARSE_SHARE * n_rows)
+
+
+def stage_and_count(rows: DataFrame) -> Counted:
+    """Store rows as Parquet and count them on the way. Spark counts a retried writing task only once."""
+    counts = {f"filled_{slot}": f"count({quote(name)})" for slot, name in enumerate(rows.columns)}
+    observed = Observation()
+    stored = staged(rows.observe(observed, *named(n_rows="count(*)", **counts)))
+    n_rows, *filled = map(observed.get.get, ["n_rows", *counts])
+    return Counted(stored, n_rows, dict(zip(rows.columns, filled, strict=True)))
 
 
 def dedup_by_key(rows: DataFrame, key: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -97,7 +110,7 @@ def clean_table(
     rows: DataFrame, key: str = "_id", protected: Collection[str] = (), count_as: str | None = None
 ) -> Cleaned:
     """Remove repeated rows, then sparse columns, then repeated keys if the table has the key."""
-    distinct = checkpoint(normalize_missing(rows).distinct())
-    dropped = sparse_columns(distinct, [key, *protected])
+    distinct, n_rows, filled = stage_and_count(normalize_missing(rows).distinct())
+    dropped = sparse_columns(n_rows, filled, [key, *protected])
     kept = distinct.drop(*dropped)
     return Cleaned(dedup_by_key(kept, [key], count_as) if key in rows.columns else kept, dropped)

@@ -2,50 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from dwellmark.functions.sql import literal, named
 from dwellmark.plans.formatting import yearly_income
-from dwellmark.sources.deliveries import loaded_records, refuse_skipped, skipped_files
+from dwellmark.sources.deliveries import Delivery, TextLines, refuse_skipped
 from dwellmark.sources.incident_csv import parse_incident_files
 from dwellmark.sources.income_json import parse_income_files
+from dwellmark.storage.merges import add_new_rows
 from dwellmark.storage.tables import Table, Zone
-from dwellmark.storage.workspace import checkpoint
 
 
-def ingest_incident_files(files: DataFrame, zone: Zone, skip_broken: bool = True) -> DataFrame:
+def ingest_incident_files(text: TextLines, zone: Zone, skip_broken: bool = True) -> DataFrame:
     """The typed lines of the sound CSV files. Broken files are listed in the zone, or an error."""
-    report = zone.table("incidents_skipped_files")
-    return _ingest(parse_incident_files(files), report, skip_broken)
+    return _ingest(parse_incident_files(text), zone.table("incidents_skipped_files"), skip_broken)
 
 
 def ingest_income_files(files: DataFrame, zone: Zone, skip_broken: bool = True) -> DataFrame:
     """The yearly figures of the sound JSON files. Broken files are listed in the zone, or an error."""
-    report = zone.table("income_skipped_files")
-    return yearly_income(_ingest(parse_income_files(files), report, skip_broken))
+    return yearly_income(_ingest(parse_income_files(files), zone.table("income_skipped_files"), skip_broken))
 
 
-def load_log(incident_files: DataFrame, income_files: DataFrame) -> DataFrame:
+def load_log(incident_text: TextLines, income_files: DataFrame) -> DataFrame:
     """Per delivered file, whether it was loaded, skipped or ignored, and the rows that it gave."""
+    incidents = parse_incident_files(incident_text).files.selectExpr("'incidents' AS source", "*")
+    return incidents.union(parse_income_files(income_files).files.selectExpr("'income'", "*"))
 
-    def entries(source: str, parsed: DataFrame, n_rows: str, header_style: str) -> DataFrame:
-        return parsed.select(
-            *named(source=literal(source)),
-            "file_id",
-            "file_name",
-            "outcome",
-            *named(n_rows=f"if(outcome = 'loaded', bigint({n_rows}), 0)", header_style=header_style),
-            "problem",
-        )
-
-    years = "aggregate(records, 0L, (total, r) -> total + greatest(size(r.info), 0))"
-    incidents = entries(
-        "incidents", parse_incident_files(incident_files), "size(records)", "header_style"
-    )
-    return incidents.union(entries("income", parse_income_files(income_files), years, "NULL"))
-
-
-def _ingest(parsed: DataFrame, report: Table, skip_broken: bool) -> DataFrame:
-    parsed = checkpoint(parsed)
+
+def _ingest(delivery: Delivery, report: Table, skip_broken: bool) -> DataFrame:
     if not skip_broken:
-        refuse_skipped(skipped_files(parsed))
-    report.overwrite(skipped_files(parsed))
-    return loaded_records(parsed).drop("landed_at")
+        refuse_skipped(delivery.skipped)
+    add_new_rows(report, delivery.skipped)
+    return delivery.records

@@ -13,13 +13,20 @@ from dwellmark.operators.reshape import union_by_name
 from dwellmark.parallel import run_together
 from dwellmark.plans import formatting
 from dwellmark.sources.landing import Landing
-from dwellmark.sources.schemas import PLACE_LOOKUPS
 from dwellmark.storage.tables import TableNotReady, Zone
+from dwellmark.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 FORMATTED_TABLES = ("listings", "income", "incidents", "lookups")
 _MAX_LISTED_FOLDERS = 1_000
+# For each table, the place, the year and an amount by which a load can be reconciled with its sources.
+_CONTROL_TOTALS = {
+    "listings": ("neighborhood", "year", "rooms"),
+    "income": ("neigh_name", "year", "pop"),
+    "incidents": ("nom_barri", "nk_any", "numero_incidents_gub"),
+    "lookups": ("_id", "NULL", "source_rows"),
+}
 
 
 class _Formatted(NamedTuple):
@@ -73,6 +80,17 @@ def zone_summary(zone: Zone) -> DataFrame:
     return union_by_name(map(summary, FORMATTED_TABLES))
 
 
+def totals_by_place(zone: Zone) -> DataFrame:
+    """Per formatted table, place and year, the stored rows and the sum of one of their amounts."""
+
+    def totals(name: str) -> DataFrame:
+        place, year, amount = _CONTROL_TOTALS[name]
+        keys = named(table_name=literal(name), place=place, year=f"bigint({year})")
+        return zone.table(name).read().groupBy(*keys).agg(*named(n_rows="count(*)", total=f"sum({amount})"))
+
+    return union_by_name(map(totals, FORMATTED_TABLES))
+
+
 def _build(landing: Landing, zone: Zone, name: str, run_id: str) -> None:
     if zone.table(name).marks().get("run_id") == run_id:
         log.info("formatted table %s is already finished", name)
@@ -83,35 +101,41 @@ def _build(landing: Landing, zone: Zone, name: str, run_id: str) -> None:
 
 
 def _take(landing: Landing, zone: Zone, name: str) -> DataFrame:
-    """Check a source's schema, store the list of its skipped files, and return its rows."""
+    """Check a source's schema, store the reports on its files, and return its rows."""
     landing.check(name)
-    rows, skipped = landing.load(name)
+    rows, skipped, columns = landing.load(name)
     if skipped is not None:
         zone.table(f"{name}_skipped_files").overwrite(skipped)
+    if columns is not None:
+        zone.table(f"{name}_undeclared_columns").overwrite(columns.where("NOT declared").drop("declared"))
     return rows
 
 
 def _listings(landing: Landing, zone: Zone) -> _Formatted:
     listings = _take(landing, zone, "listings")
-    (cleaned, dropped), locate, rows_read, _ = run_together(
+    (cleaned, dropped), locate, rows_read = run_together(
         zone.spark,
         lambda: formatting.clean_listings(listings),
         lambda: formatting.neighborhood_locator(_take(landing, zone, "boundaries")),
-        listings.count,
-        lambda: _keep_undated(listings, zone),
+        lambda: _account_for_folders(listings, zone),
     )
     formatted = formatting.with_official_neighborhood(cleaned, locate)
     return _Formatted(formatted, rows_read, dropped, partition_by="year")
 
 
-def _keep_undated(listings: DataFrame, zone: Zone) -> None:
-    """Find the undated folders from one column; their names then prune the scan for whole rows."""
-    folders = zone.table("listings_skipped_folders")
-    folders.overwrite(formatting.undated_folders(listings))
-    names = [row.folder for row in folders.read().take(_MAX_LISTED_FOLDERS + 1)]
+def _account_for_folders(listings: DataFrame, zone: Zone) -> int:
+    """Store the undated folders and their rows, and return the number of all rows.
+
+    One scan of one column gives the count and the names, which then prune the scan for whole rows.
+    """
+    sizes = checkpoint(listings.groupBy("folder").agg(*named(n_rows="count(*)")))
+    undated = formatting.undated_listings(sizes).select("folder", "reason", "n_rows")
+    zone.table("listings_skipped_folders").overwrite(undated)
+    names = [row.folder for row in undated.take(_MAX_LISTED_FOLDERS + 1)]
     if len(names) <= _MAX_LISTED_FOLDERS:
         listings = listings.where(is_among("folder", names))
     zone.table("listings_rejects").overwrite(formatting.undated_listings(listings))
+    return sizes.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
 
 
 def _income(landing: Landing, zone: Zone) -> _Formatted:
@@ -126,7 +150,7 @@ def _incidents(landing: Landing, zone: Zone) -> _Formatted:
 
 
 def _lookups(landing: Landing, zone: Zone) -> _Formatted:
-    lookups = [_take(landing, zone, name) for name in PLACE_LOOKUPS]
+    lookups = [_take(landing, zone, name) for name in landing.lookup_sources()]
     rows, dropped = formatting.format_lookups(lookups)
     return _Formatted(rows, union_by_name(lookups).count(), dropped)
 

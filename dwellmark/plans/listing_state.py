@@ -9,25 +9,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from dwellmark.functions.sql import assign, literal, named
+from dwellmark.functions.sql import literal, named
 from dwellmark.operators.cleaning import normalize_missing
 from dwellmark.parallel import run_together
 from dwellmark.plans.formatting import dated_listings, undated_folders
 from dwellmark.plans.sightings import lowest_per_date, price_periods, sightings_of
-from dwellmark.storage.merges import in_even_files, merge_rows, replace_keys, touched_partitions
-from dwellmark.storage.tables import Table, Zone
+from dwellmark.storage.merges import current_rows, merge_rows, replace_keys, rows_of_keys, start_keyed_table
+from dwellmark.storage.tables import Zone
 from dwellmark.storage.workspace import checkpoint
 
 CURRENT_LISTINGS = "current_listings"
 PRICE_HISTORY = "price_history"
 
-# Codes are issued in order, so a batch touches the few partitions that hold the recent blocks.
-_CODE_BLOCK = "int(pmod(shiftright(property_code, 22), 64))"
+# Codes are issued in order, so files sorted by them let a batch skip the listings of long ago.
+_KEY = ["property_code"]
 
 
 def read_listing_table(zone: Zone, name: str) -> DataFrame:
-    """One of this module's tables, without the column that divides it."""
-    return _table(zone, name).read().drop("code_block")
+    """The current rows of one of this module's tables."""
+    return current_rows(zone.table(name))
 
 
 def merge_current_state(zone: Zone, listings: DataFrame, marks: dict | None = None) -> None:
@@ -37,9 +37,9 @@ def merge_current_state(zone: Zone, listings: DataFrame, marks: dict | None = No
         "landed_at",
         "price",
         "status",
-        *named(code_block=_CODE_BLOCK, first_seen="snapshot_date", last_seen="snapshot_date"),
+        *named(first_seen="snapshot_date", last_seen="snapshot_date"),
     )
-    merge_rows(_table(zone, CURRENT_LISTINGS), states, _latest_state, marks)
+    merge_rows(zone.table(CURRENT_LISTINGS), _KEY, states, _latest_state, marks)
 
 
 def catch_up_current_state(zone: Zone, listings: DataFrame) -> None:
@@ -50,7 +50,7 @@ def catch_up_current_state(zone: Zone, listings: DataFrame) -> None:
         years.collect,
         lambda: zone.table("listings_skipped_folders").overwrite(undated_folders(listings)),
     )
-    table = _table(zone, CURRENT_LISTINGS)
+    table = zone.table(CURRENT_LISTINGS)
     for year, n_rows in sorted(batches):
         mark = f"rows_landed_in_{year}"
         if table.marks().get(mark) != n_rows:
@@ -68,26 +68,18 @@ def update_from_sightings(
 
     A late row can change any part of a listing's past, so the derived rows alone would not do.
     """
-    sightings, table = _table(zone, f"{name}_sightings"), _table(zone, name)
-    batch = assign(sightings_of(listings), code_block=_CODE_BLOCK)
+    sightings, table = zone.table(f"{name}_sightings"), zone.table(name)
 
     def derived(logged: DataFrame) -> DataFrame:
-        by_listing = logged.repartition("property_code")
-        return assign(derive(lowest_per_date(by_listing)), code_block=_CODE_BLOCK)
+        return derive(lowest_per_date(logged.repartition(*_KEY)))
 
+    before = sightings.version()
+    sightings.append(sightings_of(listings).sortWithinPartitions(*_KEY))
     if not table.exists():
-        sightings.append(in_even_files(sightings, batch))
-        table.overwrite(in_even_files(table, derived(sightings.read())))
+        start_keyed_table(table, _KEY, derived(sightings.read()))
         return
-    batch = checkpoint(batch)
-    blocks, _ = run_together(
-        zone.spark,
-        lambda: touched_partitions(table, batch),
-        lambda: sightings.append(in_even_files(sightings, batch)),
-    )
-    codes = batch.select("property_code").distinct()
-    affected = sightings.read(blocks).join(codes, "property_code", "left_semi")
-    replace_keys(table, codes, derived(affected), blocks)
+    codes = checkpoint(sightings.read_stored(after_version=before).select(*_KEY).distinct())
+    replace_keys(table, codes, derived(rows_of_keys(sightings.read(), codes)))
 
 
 def update_price_history(zone: Zone, listings: DataFrame) -> None:
@@ -95,17 +87,13 @@ def update_price_history(zone: Zone, listings: DataFrame) -> None:
     update_from_sightings(zone, PRICE_HISTORY, listings, price_periods)
 
 
-def _table(zone: Zone, name: str) -> Table:
-    return zone.table(name, partition_by="code_block")
-
-
 def _latest_state(states: DataFrame) -> DataFrame:
     """The latest snapshot wins, then the latest delivery, the lowest price and the least status."""
     precedence = """struct(
         DATE '1970-01-01' - last_seen, TIMESTAMP_NTZ '1970-01-01' - landed_at,
         isnull(price), price, isnull(status), status, last_seen, landed_at)"""
-    winners = states.groupBy("property_code", "code_block").agg(
+    winners = states.groupBy("property_code").agg(
         *named(first_seen="min(first_seen)", winner=f"min({precedence})")
     )
     fields = (f"winner.{name}" for name in ("last_seen", "landed_at", "price", "status"))
-    return winners.selectExpr("property_code", "code_block", "first_seen", *fields)
+    return winners.selectExpr("property_code", "first_seen", *fields)

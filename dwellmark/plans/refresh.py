@@ -1,39 +1,53 @@
 """Keeping the formatted listings and the feature table current without rebuilding them.
 
-A table that grows this way keeps all its columns, because one that is sparse today need not be
-tomorrow. It also stores each row's fingerprint, by which a later delivery of the row is recognised.
+A table that grows this way hides its sparse columns from readers but keeps their values, because one
+that is sparse today need not be tomorrow. It also stores each row's date and fingerprint, by which a
+later delivery of the row is recognised.
 """
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from dwellmark.functions.sql import assign, is_among, literal
-from dwellmark.operators.cleaning import normalize_missing, with_fingerprint
-from dwellmark.operators.reshape import select_existing
+from dwellmark.functions.casts import parse_truncated
+from dwellmark.functions.dates import snapshot_date
+from dwellmark.functions.sql import assign, is_among, literal, named
+from dwellmark.operators.cleaning import normalize_missing, sparse_columns, stage_and_count, with_fingerprint
+from dwellmark.operators.reshape import select_existing, union_by_name
 from dwellmark.parallel import run_together
 from dwellmark.plans import features, formatting
 from dwellmark.plans.features import CITY, Scope
 from dwellmark.plans.formatted_zone import build_formatted_zone
 from dwellmark.sources.landing import Landing
-from dwellmark.storage.tables import Table, Zone
+from dwellmark.sources.snapshots import UNREADABLE
+from dwellmark.storage.merges import add_new_rows
+from dwellmark.storage.tables import HIDDEN_COLUMNS, Table, Zone
+from dwellmark.storage.workspace import checkpoint
+
+_FILE_IDENTITY = ["path", "length", "modificationTime"]
+_BOOKKEEPING = ["fingerprint", "snapshot_date", "load_no"]
 
 
 def new_listings(landed: DataFrame, table: Table) -> DataFrame:
-    """The distinct cleaned rows, with their ``fingerprint``, that a table divided by year lacks.
+    """The distinct cleaned rows that a table divided by year lacks, with ``fingerprint`` and ``snapshot_date``.
 
-    A repeat has the folder of its original, so only the same snapshots' fingerprints are compared.
+    A repeat has the date of its original, so the scan of the table is limited to the landed dates.
     """
-    cleaned = normalize_missing(formatting.flat_listings(landed))
-    distinct = with_fingerprint(cleaned.distinct())
+    cleaned, day = normalize_missing(formatting.flat_listings(landed)), snapshot_date("folder")
+    distinct = assign(with_fingerprint(cleaned.distinct()), snapshot_date=day)
     if not table.exists():
         return distinct
-    day = "left(folder, 10)"
     days = cleaned.selectExpr(f"collect_set({day})").first()[0]
-    stored = table.read({int(text[:4]) for text in days}).where(is_among(day, days))
+    stored = table.read_stored({date.year for date in days}).where(is_among("snapshot_date", days))
     return distinct.join(stored.select("fingerprint"), "fingerprint", "left_anti")
 
 
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Order each file to be written, so that Parquet's statistics let ``new_listings`` skip other dates."""
+    return rows.sortWithinPartitions("year", "snapshot_date")
+
+
 def refresh_feature_table(
     landing: Landing,
     formatted: Zone,
@@ -43,69 +57,88 @@ def refresh_feature_table(
 ) -> None:
     """Take in the listings that landed since the last refresh; the first one builds the tables.
 
-    The result equals a full rebuild. Income, incidents and neighbourhood labels are redone only when
-    their sources have changed. Each table records its own progress together with its rows, so an
-    interrupted refresh is completed by the next one.
+    The result equals a full rebuild. The files taken in are remembered, so one that turns up with an
+    old date is found too. Income, incidents and neighbourhood labels are redone only when their
+    sources have changed. An interrupted refresh is completed by the next one.
     """
     area = ["income", "incidents"]
     run_together(
         landing.spark,
-        lambda: _take_in_listings(landing, formatted.table("listings", "year"), landed_before),
+        lambda: _take_in_listings(landing, formatted, landed_before or datetime.max),
         lambda: build_formatted_zone(landing, formatted, run_id=landing.signature(*area), tables=area),
     )
     _catch_up_features(formatted, features.feature_table(exploitation), scope)
 
 
-def _take_in_listings(landing: Landing, table: Table, landed_before: datetime | None) -> None:
-    before = table.marks()
-    if table.exists() and "landed_through" not in before:
+def _take_in_listings(landing: Landing, zone: Zone, landed_before: datetime) -> None:
+    """Store the new rows and then log their files. After a stop in between, the rows are known as repeats."""
+    table, log = zone.table("listings", "year"), zone.table("listings_files")
+    if table.exists() and HIDDEN_COLUMNS not in table.marks():
         raise ValueError(f"{table.path} comes from a full build; refresh needs a zone of its own")
-    landed = landing.read("listings")
-    if landed_before:
-        landed = landed.where(f"landed_at < {literal(landed_before)}")
-    # Rows may still have been arriving at the remembered instant, so that instant is read again.
-    if remembered := before.get("landed_through"):
-        landed = landed.where(f"landed_at >= {literal(datetime.fromisoformat(remembered))}")
-
-    newest, boundaries, fresh, locate = run_together(
+    pending = checkpoint(_pending_files(landing, log, landed_before))
+    parts, taken = [], pending
+    for (start,) in pending.select("taken_before").distinct().collect() or [(datetime.min,)]:
+        rows, skipped, _ = landing.load_listing_files(pending.where(f"taken_before = {literal(start)}"))
+        parts.append(rows.where(f"landed_at >= {literal(start)} AND landed_at < {literal(landed_before)}"))
+        if skipped is not None:
+            add_new_rows(zone.table("listings_skipped_files"), skipped)
+            # A file that could not be read is tried again next time.
+            unread = skipped.where(f"reason = {literal(UNREADABLE)}")
+            taken = assign(taken, entry="substring_index(path, '/', -2)").join(unread, "entry", "left_anti")
+    _store_listings(landing, table, union_by_name(parts))
+    if not pending.isEmpty():
+        log.append(taken.select(*_FILE_IDENTITY, *named(taken_before=literal(landed_before))))
+
+
+def _pending_files(landing: Landing, log: Table, landed_before: datetime) -> DataFrame:
+    """The files that may hold new rows, and the landing time up to which theirs were ``taken_before``."""
+    files, never = landing.listing_files(), literal(datetime.min)
+    if not log.exists():
+        return assign(files, taken_before=never)
+    progress = log.read().groupBy(*_FILE_IDENTITY).agg(*named(taken_before="max(taken_before)"))
+    known = assign(files.join(progress, _FILE_IDENTITY, "left"), taken_before=f"coalesce(taken_before, {never})")
+    return known.where(f"taken_before < {literal(landed_before)}")
+
+
+def _store_listings(landing: Landing, table: Table, landed: DataFrame) -> None:
+    before = table.marks()
+    boundaries, fresh, locate = run_together(
         landing.spark,
-        lambda: landed.selectExpr("string(max(landed_at))").first()[0] or remembered,
         lambda: landing.signature("boundaries"),
-        lambda: new_listings(landed, table),
+        lambda: stage_and_count(new_listings(landed, table)),
         lambda: formatting.neighborhood_locator(landing.read("boundaries")),
     )
-    after = {"landed_through": newest, "boundaries": boundaries}
-    if before == after and fresh.isEmpty():
+    if before.get("boundaries") == boundaries and not fresh.n_rows:
         return
-    load = assign(fresh, load_no=str(table.version() + 1))
+    n_rows = before.get("n_rows", 0) + fresh.n_rows
+    filled = {name: before.get("filled", {}).get(name, 0) + count for name, count in fresh.filled.items()}
+    hidden = sparse_columns(n_rows, filled, formatting.LISTING_COLUMNS) + _BOOKKEEPING
+    after = {"boundaries": boundaries, "n_rows": n_rows, "filled": filled, HIDDEN_COLUMNS: hidden}
+    rows, write = assign(fresh.rows, load_no=str(table.version() + 1)), table.append
     if table.exists() and before["boundaries"] != boundaries:
-        table.overwrite(formatting.with_official_neighborhood(table.read().unionByName(load), locate), after)
-    else:
-        table.append(formatting.with_official_neighborhood(load, locate), after)
+        rows, write = table.read_stored().unionByName(rows), table.overwrite
+    write(in_date_order(formatting.with_official_neighborhood(rows, locate)), after)
 
 
 def _catch_up_features(formatted: Zone, table: Table, scope: Scope) -> None:
     """Append the new loads, or rewrite the table if something that all rows depend on has changed."""
     stored, income, incidents = (formatted.table(name) for name in features.FEATURE_INPUTS)
-    listings = scope.select(stored.read())
-    figures, floor_fill = run_together(
-        formatted.spark,
-        lambda: features.area_figures(income.read(), incidents.read(), scope),
-        lambda: features.mean_floor(listings),
-    )
+    before = table.marks() if table.marks().get("scope") == repr(scope) else {}
+    load_no, (floor_sum, floors) = before.get("load_no", 0), before.get("floor_totals", (0, 0))
+    new = scope.select(stored.read_stored(after_version=load_no)).where(f"load_no > {load_no}")
+    floor = parse_truncated("floor")
+    added_sum, added_floors = new.selectExpr(f"coalesce(sum({floor}), 0)", f"count({floor})").first()
+    floor_sum, floors = floor_sum + added_sum, floors + added_floors
     basis = {
-        "floor_fill": floor_fill,
+        "floor_fill": int(Fraction(floor_sum, floors)) if floors else None,
         "scope": repr(scope),
         "boundaries": stored.marks()["boundaries"],
         "area_versions": [income.version(), incidents.version()],
     }
-    before, after = table.marks(), {**basis, "load_no": stored.version()}
+    after = {**basis, "load_no": stored.version(), "floor_totals": [floor_sum, floors]}
     if before == after:
         return
     extends = basis.items() <= before.items()
-    pending = listings.where(f"load_no > {before['load_no']}") if extends else listings
-    rows = features.feature_rows(select_existing(pending, features.OWN_COLUMNS), figures, floor_fill)
-    if extends:
-        table.append(rows, after)
-    else:
-        table.overwrite(rows, after)
+    listings, write = (new, table.append) if extends else (scope.select(stored.read()), table.overwrite)
+    figures = features.area_figures(income.read(), incidents.read(), scope)
+    write(features.feature_rows(select_existing(listings, features.OWN_COLUMNS), figures, basis["floor_fill"]), after)

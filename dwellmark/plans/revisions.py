@@ -9,122 +9,120 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.missing import text_or_null
 from dwellmark.functions.sql import assign, named
 from dwellmark.parallel import run_together
-from dwellmark.plans.formatting import clean_incidents, format_income, incidents_without_year, yearly_income
-from dwellmark.sources.deliveries import loaded_records
-from dwellmark.sources.incident_csv import parse_incident_files
-from dwellmark.sources.income_json import parse_income_files
-from dwellmark.storage.merges import in_even_files, merge_rows, touched_partitions
-from dwellmark.storage.tables import Table, Zone
+from dwellmark.plans.deliveries import ingest_incident_files, ingest_income_files
+from dwellmark.plans.formatting import clean_incidents, format_income, incidents_without_year
+from dwellmark.sources.deliveries import TextLines
+from dwellmark.storage.merges import (
+    add_new_rows,
+    current_rows,
+    merge_rows,
+    replace_keys,
+    rows_of_keys,
+    start_keyed_table,
+)
+from dwellmark.storage.tables import Zone
 from dwellmark.storage.workspace import checkpoint
 
 INCIDENT_KEY = ("codi_incident", "codi_barri", "nk_any", "mes_any")
+INCOME_KEY = ("neigh_name", "year")
 
 _HAS_INCIDENT_KEY = " AND ".join(
     f"isnotnull({part})" for part in (text_or_null("codi_incident"), *INCIDENT_KEY[1:])
 )
+_HAS_INCOME_KEY = f"isnotnull({text_or_null('neigh_name')}) AND isnotnull(year)"
+_VERSION_KEY = (*INCOME_KEY, "pop", "rfd")
 _NO_DELIVERY = {"file_id": "bigint(NULL)", "landed_at": "cast(NULL AS timestamp_ntz)"}
 
 
 def start_incident_counts(zone: Zone, incidents: DataFrame) -> None:
     """Store the monthly counts of the original export, and set aside lines without a full key."""
-    lines = checkpoint(with_year_bucket(assign(clean_incidents(incidents), **_NO_DELIVERY), "nk_any"))
-    counts, rejects = _table(zone, "incident_counts"), _table(zone, "incident_counts_rejects")
+    lines = checkpoint(assign(clean_incidents(incidents), **_NO_DELIVERY))
     run_together(
         zone.spark,
-        lambda: counts.overwrite(in_even_files(counts, _counts_per_delivery(lines))),
-        lambda: rejects.overwrite(in_even_files(rejects, _keyless(lines))),
+        lambda: zone.table("incident_counts_rejects").overwrite(_keyless(lines, _HAS_INCIDENT_KEY)),
         lambda: zone.table("incidents_rejects").overwrite(incidents_without_year(incidents)),
     )
+    start_keyed_table(zone.table("incident_counts"), INCIDENT_KEY, _counts_per_delivery(lines))
 
 
-def merge_incident_files(zone: Zone, files: DataFrame) -> None:
+def merge_incident_files(zone: Zone, text: TextLines, skip_broken: bool = True) -> None:
     """Replace or insert the counts that delivered CSV files restate."""
-    lines = checkpoint(with_year_bucket(loaded_records(parse_incident_files(files)).distinct(), "nk_any"))
-    merge_rows(_table(zone, "incident_counts_rejects"), _keyless(lines), lambda rows: rows.distinct())
-    merge_rows(_table(zone, "incident_counts"), _counts_per_delivery(lines), _newest_count)
+    lines = checkpoint(ingest_incident_files(text, zone, skip_broken).distinct())
+    add_new_rows(zone.table("incident_counts_rejects"), _keyless(lines, _HAS_INCIDENT_KEY))
+    merge_rows(zone.table("incident_counts"), INCIDENT_KEY, _counts_per_delivery(lines), _newest_count)
 
 
 def read_incident_counts(zone: Zone) -> DataFrame:
     """The current counts, each with its file and whether that 'updated' or 'inserted' it."""
     action = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_export THEN 'updated' ELSE 'inserted' END"
-    stored = _table(zone, "incident_counts").read()
+    stored = current_rows(zone.table("incident_counts"))
     return stored.selectExpr(*INCIDENT_KEY, "numero_incidents_gub", "file_id", f"{action} AS action")
 
 
+def read_revised_incidents(zone: Zone) -> DataFrame:
+    """The current counts by year and ``nom_barri``, with the export's lines that no delivery can revise."""
+    keyed = current_rows(zone.table("incident_counts")).selectExpr("nk_any", "inline(by_name)")
+    return keyed.union(zone.table("incident_counts_rejects").read().where("file_id IS NULL").select(keyed.columns))
+
+
 def start_income_figures(zone: Zone, income: DataFrame) -> None:
-    """Store one row per neighbourhood and year from the original records."""
-    versions, figures = _table(zone, "income_versions"), _table(zone, "income_figures")
-    candidates = _income_candidates(assign(format_income(income), **_NO_DELIVERY))
-    versions.overwrite(in_even_files(versions, _newest_per_version(candidates)))
-    figures.overwrite(in_even_files(figures, _winning_version(versions.read())))
+    """Store one row per neighbourhood and year from the original records, and set aside those without."""
+    figures, versions = assign(format_income(income), **_NO_DELIVERY), zone.table("income_versions")
+    zone.table("income_rejects").overwrite(_keyless(figures, _HAS_INCOME_KEY))
+    start_keyed_table(versions, _VERSION_KEY, _newest_per_version(figures.where(_HAS_INCOME_KEY)))
+    start_keyed_table(zone.table("income_figures"), INCOME_KEY, _winning_version(current_rows(versions)))
 
 
-def merge_income_files(zone: Zone, files: DataFrame) -> None:
+def merge_income_files(zone: Zone, files: DataFrame, skip_broken: bool = True) -> None:
     """Replace or insert the figures that delivered JSON files restate.
 
-    All versions of a figure are kept in a table of their own, from which the winners of the touched
-    years are chosen again.
+    All versions of a figure are kept in a table of their own, from which the winners of the
+    delivered keys are chosen again.
     """
-    versions, figures = _table(zone, "income_versions"), _table(zone, "income_figures")
-    delivered = _income_candidates(yearly_income(loaded_records(parse_income_files(files))))
-    candidates = checkpoint(_newest_per_version(delivered))
-    years = touched_partitions(versions, candidates)
-    merged = _newest_per_version(versions.read(years).unionByName(candidates))
-    versions.replace_partitions(in_even_files(versions, merged), years)
-    figures.replace_partitions(in_even_files(figures, _winning_version(versions.read(years))), years)
+    delivered = ingest_income_files(files, zone, skip_broken).select(*_VERSION_KEY, *_NO_DELIVERY)
+    add_new_rows(zone.table("income_rejects"), _keyless(delivered, _HAS_INCOME_KEY))
+    versions, candidates = zone.table("income_versions"), delivered.where(_HAS_INCOME_KEY)
+    merge_rows(versions, _VERSION_KEY, candidates, _newest_per_version)
+    keys = checkpoint(candidates.select(*INCOME_KEY).distinct())
+    replace_keys(zone.table("income_figures"), keys, _winning_version(rows_of_keys(current_rows(versions), keys)))
 
 
 def read_income_figures(zone: Zone) -> DataFrame:
     """The current figures, each with its file and the number of versions seen."""
-    return _table(zone, "income_figures").read().drop("year_bucket")
-
-
-def with_year_bucket(rows: DataFrame, year: str) -> DataFrame:
-    """Divide by the year's last two digits, so that mistyped years cannot multiply the partitions."""
-    return assign(rows, year_bucket=f"int(pmod({year}, 100))")
-
+    return current_rows(zone.table("income_figures"))
 
-def _table(zone: Zone, name: str) -> Table:
-    return zone.table(name, partition_by="year_bucket")
 
-
-def _keyless(lines: DataFrame) -> DataFrame:
-    return assign(lines.where(f"NOT ({_HAS_INCIDENT_KEY})"), reason="'incomplete_key'")
+def _keyless(rows: DataFrame, has_key: str) -> DataFrame:
+    return assign(rows.where(f"NOT ({has_key})"), reason="'incomplete_key'")
 
 
 def _counts_per_delivery(lines: DataFrame) -> DataFrame:
-    keyed = lines.where(_HAS_INCIDENT_KEY)
-    return keyed.groupBy(*INCIDENT_KEY, "year_bucket", "landed_at", "file_id").agg(
-        *named(numero_incidents_gub="sum(numero_incidents_gub)", in_export="file_id IS NULL")
-    )
+    """Each key's count in each delivery, and ``by_name`` its parts under each spelling of the neighbourhood."""
+    delivery, total = [*INCIDENT_KEY, "landed_at", "file_id"], named(numero_incidents_gub="sum(numero_incidents_gub)")
+    names = lines.where(_HAS_INCIDENT_KEY).groupBy(*delivery, "nom_barri").agg(*total)
+    parts = named(by_name="collect_list(struct(nom_barri, numero_incidents_gub))", in_export="file_id IS NULL")
+    return names.groupBy(*delivery).agg(*parts, *total)
 
 
 def _newest_count(counts: DataFrame) -> DataFrame:
     """The original export has a null landing time, which loses to any file."""
-    winners = counts.groupBy(*INCIDENT_KEY, "year_bucket").agg(
+    winners = counts.groupBy(*INCIDENT_KEY).agg(
         *named(
-            winner="max(struct(landed_at, file_id, numero_incidents_gub))",
+            winner="max(struct(landed_at, file_id, numero_incidents_gub, by_name))",
             in_export="bool_or(in_export)",
         )
     )
     return winners.selectExpr("* EXCEPT (winner)", "winner.*")
 
 
-def _income_candidates(figures: DataFrame) -> DataFrame:
-    keyed = figures.where(f"isnotnull({text_or_null('neigh_name')}) AND isnotnull(year)")
-    return with_year_bucket(keyed, "year")
-
-
 def _newest_per_version(candidates: DataFrame) -> DataFrame:
-    versions = candidates.groupBy("neigh_name", "year", "year_bucket", "pop", "rfd")
+    versions = candidates.groupBy(*_VERSION_KEY)
     newest = versions.agg(*named(delivery="max(struct(landed_at, file_id))"))
     return newest.selectExpr("* EXCEPT (delivery)", "delivery.*")
 
 
 def _winning_version(versions: DataFrame) -> DataFrame:
-    winners = versions.groupBy("neigh_name", "year", "year_bucket").agg(
+    winners = versions.groupBy(*INCOME_KEY).agg(
         *named(winner="max(struct(landed_at, file_id, rfd, pop))", versions="count(*)")
     )
-    return winners.selectExpr(
-        "neigh_name", "year", "winner.pop", "winner.rfd", "winner.file_id", "versions", "year_bucket"
-    )
+    return winners.selectExpr(*INCOME_KEY, "winner.pop", "winner.rfd", "winner.file_id", "versions")

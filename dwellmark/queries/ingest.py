@@ -12,29 +12,28 @@ from dwellmark.storage.workspace import scratch_zone
 
 def incident_csv_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all sound incident CSV files as one typed table, whatever their headers."""
-    files = Landing(spark, landing_dir).read_spread("incident_files")
-    return deliveries.ingest_incident_files(files, scratch_zone(spark))
+    text = Landing(spark, landing_dir).read_lines("incident_files")
+    return deliveries.ingest_incident_files(text, scratch_zone(spark)).drop("landed_at")
 
 
 def incident_csv_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every faulty incident CSV line with its position and reason, for the sender to repair."""
-    files = Landing(spark, landing_dir).read_spread("incident_files")
+    text = Landing(spark, landing_dir).read_lines("incident_files")
     rejects = scratch_zone(spark).table("incident_lines_rejects")
-    rejects.overwrite(faulty_lines(files))
+    rejects.overwrite(faulty_lines(text))
     return rejects.read()
 
 
 def income_json_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The sound income JSON files as a row per neighbourhood and year."""
     files = Landing(spark, landing_dir).read_spread("income_files")
-    return deliveries.ingest_income_files(files, scratch_zone(spark))
+    return deliveries.ingest_income_files(files, scratch_zone(spark)).drop("landed_at")
 
 
 def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Whether each delivered file was loaded, skipped or ignored, and the rows that it gave."""
     landing, log = Landing(spark, landing_dir), scratch_zone(spark).table("load_log")
-    files = map(landing.read_spread, ["incident_files", "income_files"])
-    log.overwrite(deliveries.load_log(*files))
+    log.overwrite(deliveries.load_log(landing.read_lines("incident_files"), landing.read_spread("income_files")))
     return log.read().drop("problem")
 
 

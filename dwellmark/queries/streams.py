@@ -6,6 +6,7 @@ from dwellmark.ml.registry import ModelVersions
 from dwellmark.plans.listing_state import read_listing_table
 from dwellmark.queries import landed
 from dwellmark.sources.landing import Landing
+from dwellmark.storage.merges import current_rows
 from dwellmark.storage.workspace import scratch_zone
 from dwellmark.streaming import documents, incidents, listings
 from dwellmark.streaming.feeds import Feed
@@ -24,7 +25,7 @@ def stream_incident_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Yearly incident totals per neighbourhood, kept current as CSV files arrive."""
     feed = _feed(spark, landing_dir)
     incidents.follow_incident_totals(feed).awaitTermination()
-    return feed.zone.table(incidents.INCIDENT_TOTALS).read().drop("year_bucket")
+    return current_rows(feed.zone.table(incidents.INCIDENT_TOTALS))
 
 
 def stream_document_enrichment(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_monthly_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly price figures per property type, with overdue rows counted apart."""
     feed = _feed(spark, landing_dir)
     listings.follow_monthly_prices(feed).awaitTermination()
-    return feed.zone.table(listings.MONTHLY_PRICES).read().drop("year")
+    return current_rows(feed.zone.table(listings.MONTHLY_PRICES)).drop("total_price", "total_size")
 
 
 def stream_price_cuts(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.functions.sql import assign, literal, named
-from dwellmark.plans import backfill, listing_state, revisions
-from dwellmark.plans.features import AREA_KEY, feature_table
+from dwellmark.plans import backfill, listing_state, restatement, revisions
+from dwellmark.plans.features import AREA_KEY, FEATURE_INPUTS, build_feature_table, feature_table
+from dwellmark.plans.formatted_zone import build_formatted_zone
 from dwellmark.plans.refresh import refresh_feature_table
 from dwellmark.plans.stages import Lake
 from dwellmark.sources.landing import Landing
@@ -34,7 +35,7 @@ def incident_revisions_merge(spark: SparkSession, landing_dir: str) -> DataFrame
     """The monthly incident counts after all later deliveries, the newest one winning."""
     zone, landing = scratch_zone(spark), Landing(spark, landing_dir)
     revisions.start_incident_counts(zone, landing.read("incidents"))
-    revisions.merge_incident_files(zone, landing.read_spread("incident_files"))
+    revisions.merge_incident_files(zone, landing.read_lines("incident_files"))
     return revisions.read_incident_counts(zone)
 
 
@@ -78,6 +79,16 @@ def feature_table_refresh(
     )
 
 
+def feature_table_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store the feature table, carry the later deliveries through to it, and compare the two per area."""
+    landing, lake = Landing(spark, landing_dir), Lake.at(spark, scratch_folder(spark))
+    build_formatted_zone(landing, lake.formatted, tables=FEATURE_INPUTS)
+    build_feature_table(lake.formatted, lake.exploitation)
+    before = feature_table(lake.exploitation).read()
+    restatement.restate_feature_table(landing, lake.formatted, lake.exploitation)
+    return restatement.area_changes(before, feature_table(lake.exploitation).read())
+
+
 def _before_and_after(listings: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     early = f"landed_at < {literal(moment)}"
     return listings.where(early), listings.where(f"NOT {early}")

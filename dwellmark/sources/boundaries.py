@@ -15,6 +15,9 @@ from dwellmark.functions.sql import assign, literal, named, once
 NEIGHBORHOOD = "BARRI"
 CENSUS_SECTION = "SEC_CENS"
 
+# Converted degrees are rounded to about a millimetre, so that a vertex meets a position given in degrees.
+DEGREE_DECIMALS = 8
+
 _COLLECTION_SCHEMA = """
     crs struct<properties: struct<name: string>>,
     features array<struct<
@@ -45,7 +48,8 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     )
     features = described.selectExpr("epsg", "has_ids", "posexplode(features) AS (place, feature)")
     polygons = geojson_polygons("feature.geometry")
-    in_degrees = f"transform({polygons}, rings -> transform(rings, ring -> {to_degrees('ring', 'epsg')}))"
+    ring = f"transform({to_degrees('ring', 'epsg')}, position -> transform(position, x -> round(x, {DEGREE_DECIMALS})))"
+    in_degrees = f"transform({polygons}, rings -> transform(rings, ring -> {ring}))"
     converted = f"to_json(struct('MultiPolygon' AS type, {in_degrees} AS coordinates))"
     return features.select(
         *named(

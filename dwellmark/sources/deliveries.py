@@ -1,62 +1,105 @@
 """What the readers of delivered text files have in common.
 
 A *files* table has a row per file: ``file_id``, ``file_name``, ``landed_at`` and the text in
-``body``. A parser turns it into a *parsed* table, still a row per file, that has ``problem`` (why
-the file is skipped, else null), ``outcome`` and an array of ``records``. A file is thus accepted or
-skipped as a whole in the task that reads it, without a shuffle.
+``body``. ``TextLines`` holds the same a line at a time, so that a file may have any size. A parser
+turns either into a ``Delivery``.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from dwellmark.functions.sql import literal, named
+from dwellmark.functions.sql import assign, literal, named
+from dwellmark.operators.joins import as_lookup
+from dwellmark.storage.files import FILE_PATH, list_files
+from dwellmark.storage.workspace import staged
 
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# The path of the file that a row comes from. Spark gives it percent-encoded.
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
+_LEADING_BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
+_FILE_NAME = "split_part(path, '/', -1)"
+_FILE_IDENTITY = {
+    "file_id": f"xxhash64({_FILE_NAME})",
+    "file_name": _FILE_NAME,
+    "landed_at": "cast(modificationTime AS timestamp_ntz)",
+}
 
 
 class Source(NamedTuple):
-    """The rows of a source and, if it came as files, the skipped ones: ``entry`` and ``reason``."""
+    """The rows of a source and, if it came as files, reports on them.
+
+    ``skipped`` has an ``entry`` and a ``reason`` for what gave no rows. ``columns`` tells which
+    ``folder`` holds which ``column_name`` and whether that is ``declared``.
+    """
 
     rows: DataFrame
     skipped: DataFrame | None = None
+    columns: DataFrame | None = None
+
+
+class TextLines(NamedTuple):
+    """Every file with its ``first_line``, and by ``file_id`` each ``line`` and ``line_no``. Empty lines are left out."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
+class Delivery(NamedTuple):
+    """The ``records`` of the loaded files with their ``file_id`` and ``landed_at``, and ``judged_files``."""
+
+    records: DataFrame
+    files: DataFrame
+
+    @property
+    def skipped(self) -> DataFrame:
+        """A row per skipped file, with the reason."""
+        return self.files.where("outcome = 'skipped'").selectExpr("file_id", "file_name AS entry", "problem AS reason")
 
 
 class BrokenInput(ValueError):
     """Part of a source cannot be read, and skipping is off."""
 
 
-def listed_paths(binary_files: DataFrame) -> DataFrame:
-    """The ``path`` of every file behind a ``binaryFile`` scan, which itself passes over empty ones."""
-    paths = pa.array(map(unquote, binary_files.inputFiles()), pa.string())
-    spelled_alike = pc.replace_substring(paths, ":///", ":/", max_replacements=1)
-    return binary_files.sparkSession.createDataFrame(pa.table({"path": spelled_alike}))
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files in a folder as a files table. A body that is empty or not UTF-8 is null."""
+    empty = list_files(spark, [path]).where("length = 0")
+    everything = spark.read.load(path, "binaryFile").unionByName(empty, allowMissingColumns=True)
+    return everything.select(*named(**_FILE_IDENTITY, body="try_validate_utf8(string(content))"))
 
 
-def read_text_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """The files in a folder, or those up to a size, as a files table."""
-    filled = spark.read.load(path, "binaryFile")
-    empty = listed_paths(filled).join(filled, "path", "left_anti")
-    wanted = filled if max_bytes is None else filled.where(f"length <= {max_bytes}")
-    return as_text_files(wanted.unionByName(empty, allowMissingColumns=True))
+def split_bodies(files: DataFrame) -> TextLines:
+    """The lines of a files table."""
+    lines = rf"split(regexp_replace(body, {_LEADING_BYTE_ORDER_MARK}, ''), r'\r?\n')"
+    numbered = f"transform({lines}, (line, i) -> struct(bigint(i + 1) AS line_no, line AS line))"
+    filled = f"filter({numbered}, l -> l.line != '')"
+    return TextLines(
+        files.selectExpr(*FILE_COLUMNS, f"get({filled}, 0) AS first_line"),
+        files.selectExpr("file_id", f"inline({filled})"),
+    )
+
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> TextLines:
+    """The lines of these files or folders. Spark cuts a large file into blocks for many tasks.
 
-def as_text_files(binary_files: DataFrame) -> DataFrame:
-    """A files table from Spark's ``binaryFile`` source. A body that is not UTF-8 is null."""
-    return binary_files.select(
+    A line's number is its place in its block plus the lengths of the file's earlier blocks.
+    """
+    located = named(path=FILE_PATH, block="_metadata.file_block_start", serial="monotonically_increasing_id()")
+    text = staged(spark.read.text(list(paths), lineSep="\n").select("value", *located))
+    blocks = text.groupBy("path", "block").agg(*named(length="count(*)", last="max(serial)"))
+    through = F.sum("length").over(Window.partitionBy("path").orderBy("block"))
+    shifts = as_lookup(blocks.select("path", "block", (through - F.col("last")).alias("shift")))
+    numbered = text.join(shifts, ["path", "block"]).select(
         *named(
-            file_id="xxhash64(split_part(path, '/', -1))",
-            file_name="split_part(path, '/', -1)",
-            landed_at="cast(modificationTime AS timestamp_ntz)",
-            body="try_validate_utf8(string(content))",
+            file_id=_FILE_IDENTITY["file_id"],
+            line_no="serial + shift",
+            line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )
     )
+    lines = numbered.where("line != ''")
+    firsts = lines.groupBy("file_id").agg(*named(first_line="min(struct(line_no, line))"))
+    return TextLines(list_files(spark, paths).select(*named(**_FILE_IDENTITY)).join(firsts, "file_id", "left"), lines)
 
 
 def has_extension(extension: str) -> str:
@@ -64,28 +107,21 @@ def has_extension(extension: str) -> str:
     return f"endswith(file_name, {literal(extension)})"
 
 
-def outcome(extension: str) -> str:
-    """'ignored' for a file of another kind, 'skipped' for one with a problem, else 'loaded'."""
-    return f"""CASE
-        WHEN NOT {has_extension(extension)} THEN 'ignored'
-        WHEN problem IS NOT NULL THEN 'skipped'
-        ELSE 'loaded'
-    END"""
+def judged_files(files: DataFrame, extension: str) -> DataFrame:
+    """Each file's ``outcome`` and ``problem``, and for a loaded one its ``n_rows`` and ``header_style``.
 
-
-def loaded_records(parsed: DataFrame) -> DataFrame:
-    """A row per record of the loaded files, with the file's id and landing time."""
-    return parsed.selectExpr(
-        "file_id", "landed_at", "inline(if(outcome = 'loaded', records, NULL))"
+    The outcome is 'ignored' for a file of another kind, 'skipped' for one with a problem, else 'loaded'.
+    """
+    outcome = f"if({has_extension(extension)}, if(problem IS NULL, 'loaded', 'skipped'), 'ignored')"
+    return assign(files, outcome=outcome).select(
+        "file_id",
+        "file_name",
+        "outcome",
+        *named(n_rows="if(outcome = 'loaded', n_rows, 0)", header_style="if(outcome = 'loaded', header_style, NULL)"),
+        "problem",
     )
 
 
-def skipped_files(parsed: DataFrame) -> DataFrame:
-    """A row per skipped file, with the reason."""
-    skipped = parsed.where("outcome = 'skipped'")
-    return skipped.selectExpr("file_id", "file_name AS entry", "problem AS reason")
-
-
 def refuse_skipped(skipped: DataFrame) -> None:
     """Raise ``BrokenInput`` if anything had to be skipped."""
     if first := skipped.first():

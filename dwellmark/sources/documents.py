@@ -1,14 +1,17 @@
 """Schemaless collections: a storage key ``_id`` and one JSON object in ``doc``."""
 
 from collections.abc import Mapping, Sequence
+from json import JSONDecoder
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwellmark.functions.casts import parse_integer, parse_number
-from dwellmark.functions.json_values import object_members, written_values
+from dwellmark.functions.json_values import parse_whole, storable, strict_decoder, written_members
 from dwellmark.functions.missing import MISSING_TEXTS, text_or_null
-from dwellmark.functions.sql import literal, named, once
+from dwellmark.functions.sql import literal, named
 
 # JSON has no NaN, so exporters write it as a text.
 MISSING_IN_DOCUMENTS = (*MISSING_TEXTS, "NaN")
@@ -42,7 +45,7 @@ LISTING_FIELDS = {
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """The documents that are not a complete JSON object, with the reason."""
-    broken = documents.where(f"{object_members('doc')} IS NULL")
+    broken = _parsed(documents, keys=()).where("texts IS NULL")
     return broken.selectExpr("_id", "doc", "if(doc IS NULL, 'empty', 'not_a_json_object') AS reason")
 
 
@@ -52,52 +55,62 @@ def typed_documents(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The readable documents as a typed table. A value that does not fit makes its column null."""
-    slots = ", ".join(f"int(array_position(keys, {literal(field.key)})) - 1" for field in fields.values())
-    located = _members(documents).selectExpr("*", f"{once(f'array({slots})')} AS slots")
-    columns = {name: _typed_value(f"slots[{n}]", field.sql_type) for n, (name, field) in enumerate(fields.items())}
-    return located.select(*keep, *named(**columns))
+    readable = _parsed(documents, keys=[field.key for field in fields.values()]).where("texts IS NOT NULL")
+    return readable.select(*keep, *named(**{name: _typed_value(field) for name, field in fields.items()}))
 
 
 def document_contents(documents: DataFrame) -> DataFrame:
     """Per readable document its ``_id``, all its ``keys`` and its ``content``.
 
-    The content lists the non-missing ``(key, text)`` pairs in key order, so two documents with the
+    The content lists the non-missing ``(key, value)`` pairs in key order, so two documents with the
     same meaning have equal content.
     """
-    pairs = f"transform(keys, (key, i) -> struct(key AS key, {_text('i')} AS text))"
-    counts = "pair.text IS NOT NULL AND array_position(keys, pair.key) = i + 1"
-    content = f"sort_array(filter({pairs}, (pair, i) -> {counts}))"
-    return _members(documents).select("_id", *named(keys="array_distinct(keys)", content=content))
+    filled = f"filter(map_entries(texts), pair -> {text_or_null('pair.value', MISSING_IN_DOCUMENTS)} IS NOT NULL)"
+    readable = _parsed(documents).where("texts IS NOT NULL")
+    return readable.select("_id", *named(keys="map_keys(texts)", content=f"sort_array({filled})"))
 
 
-def _members(documents: DataFrame) -> DataFrame:
-    """Keep the readable documents and add the aligned arrays ``keys``, ``decoded`` and ``written``.
+def _parsed(documents: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Add the ``texts`` of these or all keys, null for an unreadable document, and the keys that are ``flags``.
 
-    They run backward, so that a search finds the last value of a repeated key.
+    A string's text is decoded. Any other value's is as it was written, but JSON null has none.
     """
-    parsed = documents.selectExpr("*", f"{once(object_members('doc'))} AS members")
-    written = f"zip_with(map_keys(members), {written_values('doc')}, (key, value) -> value)"
-    arrays = f"""struct(
-        reverse(map_keys(members)) AS keys,
-        reverse(map_values(members)) AS decoded,
-        reverse({written}) AS written)"""
-    return parsed.where("members IS NOT NULL").selectExpr("*", f"inline(array({arrays}))")
 
-
-def _text(index: str) -> str:
-    """A string's decoded text, or any other value as it was written; null if it is missing."""
-    decoded, written = f"get(decoded, {index})", f"get(written, {index})"
-    verbatim = f"""{decoded} IS NOT NULL AND NOT startswith({written}, '"')"""
-    return f"if({verbatim}, {written}, {text_or_null(decoded, MISSING_IN_DOCUMENTS)})"
-
-
-def _typed_value(index: str, sql_type: str) -> str:
-    match sql_type:
+    @F.arrow_udf("texts map<string, string>, flags array<string>")
+    def json_members(docs: pa.Array) -> pa.Array:
+        decoder = strict_decoder()
+        fields = {"texts": pa.map_(pa.string(), pa.string()), "flags": pa.list_(pa.string())}
+        return pa.array([_members(decoder, doc, keys) for doc in docs.to_pylist()], pa.struct(fields))
+
+    # Behind a generator, a later filter on the result cannot make Spark call the function twice.
+    return documents.select("*", F.inline(F.array(json_members(F.make_valid_utf8("doc")))))
+
+
+def _members(decoder: JSONDecoder, doc: str | None, keys: Sequence[str] | None) -> tuple[dict | None, list[str]]:
+    values = parse_whole(decoder, doc, dict)
+    if values is None:
+        return None, []
+    texts, flags, written = {}, [], None
+    for key in values if keys is None else keys:
+        value = values.get(key)
+        if isinstance(value, bool):
+            flags.append(storable(key))
+            value = "true" if value else "false"
+        elif isinstance(value, (dict, list)):
+            written = written or written_members(decoder, doc)
+            value = written[key]
+        texts[storable(key)] = value and storable(value)
+    return texts, flags
+
+
+def _typed_value(field: DocumentField) -> str:
+    text = f"texts[{literal(field.key)}]"
+    match field.sql_type:
         case "string":
-            return _text(index)
+            return text_or_null(text, MISSING_IN_DOCUMENTS)
         case "boolean":
-            return f"CASE get(written, {index}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+            return f"if(array_contains(flags, {literal(field.key)}), {text} = 'true', NULL)"
         case "double":
-            return parse_number(f"get(decoded, {index})")
+            return parse_number(text)
         case _:
-            return parse_integer(f"get(decoded, {index})", sql_type)
+            return parse_integer(text, field.sql_type)

@@ -1,7 +1,7 @@
 """Incident CSV files, whose headers and column order change from file to file.
 
 Spark's CSV reader maps all files of a scan by position, and would silently swap reordered columns.
-Here each file's fields are matched to its own header.
+Here every line is a row of its own, and its fields are matched to the header of its file.
 """
 
 from typing import NamedTuple
@@ -9,8 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.casts import parse_integer
-from dwellmark.functions.sql import assign, literal, once
-from dwellmark.sources.deliveries import FILE_COLUMNS, has_extension, outcome
+from dwellmark.functions.sql import assign, literal, named, once
+from dwellmark.operators.joins import as_lookup
+from dwellmark.sources.deliveries import FILE_COLUMNS, Delivery, Source, TextLines, has_extension, judged_files
+from dwellmark.storage.workspace import staged
 
 EXTENSION = ".csv"
 
@@ -37,67 +39,75 @@ CSV_COLUMNS = {
     "numero_incidents_gub": CsvColumn("bigint", "Número d'incidents GUB", "Numero_incidents_GUB"),
 }
 
-_LEADING_BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
-_LINE_END = literal(r"\r?\n")
+_YEAR, _COUNT = "nk_any", "numero_incidents_gub"
 _COMMA_AND_FIELD = literal(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)')
 
 
-def parse_incident_files(files: DataFrame) -> DataFrame:
-    """Parse a files table; see ``deliveries``. Also gives a loaded file's ``header_style``.
+def parse_incident_files(text: TextLines) -> Delivery:
+    """The typed lines of files that must be sound as a whole, such as revisions.
 
-    A file is skipped if it has no year column, or a line with the wrong number of fields or an
-    unusable year. Any other unusable number only makes that value null.
+    A file is skipped if it has no year column, or a line that is not UTF-8, has the wrong number of
+    fields or an unusable year. Any other unusable number only makes that value null.
     """
-    worst = "get(filter(lines.fault, fault -> fault != 'count'), 0)"
-    judged = assign(_checked_lines(files), problem=f"if(has_year, {worst}, 'header')")
-    return assign(judged, outcome=outcome(EXTENSION)).selectExpr(
-        *FILE_COLUMNS,
-        "problem",
-        "outcome",
-        "if(outcome = 'loaded', header_style, NULL) AS header_style",
-        "lines.record AS records",
-    )
+    files = _headers(text)
+    values = named(**{name: _value(name) for name in CSV_COLUMNS})
+    lines = staged(_checked_lines(text, files).select("file_id", "landed_at", "line_no", "fault", *values))
+    first_fault = "min_by(fault, line_no) FILTER (WHERE fault != 'count')"
+    totals = as_lookup(lines.groupBy("file_id").agg(*named(n_rows="count(*)", fault=first_fault)))
+    judged = assign(files.join(totals, "file_id", "left"), n_rows="nvl(n_rows, 0)", problem="nvl(problem, fault)")
+    sound = lines.join(totals.where("fault IS NOT NULL"), "file_id", "left_anti")
+    return Delivery(sound.drop("line_no", "fault"), judged_files(judged, EXTENSION))
+
+
+def incident_source(text: TextLines) -> Source:
+    """The lines of the city's export with the columns of the incidents source, parsed once.
+
+    No line costs its file. The year stays text, for the cleaning to judge; a line whose fields
+    cannot be told is reported by its file's name and its number.
+    """
+    files = _headers(text)
+    values = named(**{name: _field(name) if name == _YEAR else _value(name) for name in CSV_COLUMNS})
+    entry = "if(fault IN ('encoding', 'field_count'), file_name || ':' || line_no, NULL)"
+    lines = staged(_checked_lines(text, files).select(*named(entry=entry, reason="fault"), *values))
+    headless = files.where(f"{has_extension(EXTENSION)} AND problem IS NOT NULL").select("file_name", "problem")
+    skipped = lines.where("entry IS NOT NULL").select("entry", "reason").union(headless)
+    return Source(lines.where("entry IS NULL").drop("entry", "reason"), skipped)
 
 
-def faulty_lines(files: DataFrame) -> DataFrame:
+def faulty_lines(text: TextLines) -> DataFrame:
     """Every faulty line with its ``line_no`` and ``reason``; line 0 for an unusable header."""
-    header = "array(struct(0 AS line_no, 'header' AS reason, string(NULL) AS line))"
-    faulty = """transform(
-        filter(lines, l -> l.fault IS NOT NULL),
-        l -> struct(l.line_no AS line_no, l.fault AS reason, l.line AS line))"""
-    checked = _checked_lines(files.where(has_extension(EXTENSION)))
-    return checked.selectExpr("file_id", f"inline(if(has_year, {faulty}, {header}))")
-
-
-def _checked_lines(files: DataFrame) -> DataFrame:
-    """Per file, the array ``lines`` of its data lines: number, text, typed record and fault."""
-    text = f"regexp_replace(if({has_extension(EXTENSION)}, body, NULL), {_LEADING_BYTE_ORDER_MARK}, '')"
-    line = f"struct(i + 1 AS line_no, line AS line, {_fields('line')} AS fields)"
-    lines = f"filter(transform(split({text}, {_LINE_END}), (line, i) -> {line}), l -> l.line != '')"
-    split = files.selectExpr(*FILE_COLUMNS, f"{once(lines)} AS lines")
-
-    header = "get(lines, 0).fields"
-    slots = ", ".join(f"{_slot(header, column)} AS {name}" for name, column in CSV_COLUMNS.items())
-    headed = split.selectExpr("*", f"{once(f'struct({slots})')} AS slots")
-
-    year, count = "nk_any", "numero_incidents_gub"
-    record = ", ".join(f"{_value(name)} AS {name}" for name in CSV_COLUMNS)
+    files = _headers(text)
+    faulty = _checked_lines(text, files).where("fault IS NOT NULL")
+    headless = files.where(f"{has_extension(EXTENSION)} AND problem IS NOT NULL")
+    reported = faulty.select("file_id", *named(line_no="int(line_no)", reason="fault", line="make_valid_utf8(line)"))
+    return reported.union(headless.selectExpr("file_id", "0", "problem", "NULL"))
+
+
+def _headers(text: TextLines) -> DataFrame:
+    """Per file, the line of its header, where each column stands in it, and its ``problem`` if it lacks the year."""
+    split = text.files.selectExpr("*", f"{once(_fields('try_validate_utf8(first_line.line)'))} AS names")
+    slots = ", ".join(f"{_slot('names', column)} AS {name}" for name, column in CSV_COLUMNS.items())
+    described = named(
+        header_line="first_line.line_no",
+        width="size(names)",
+        slots=f"struct({slots})",
+        header_style=f"if(array_contains(names, {literal(CSV_COLUMNS[_YEAR].older)}), 'older', 'newer')",
+        problem=f"if({_slot('names', CSV_COLUMNS[_YEAR])} IS NULL, 'header', NULL)",
+    )
+    return as_lookup(split.select(*FILE_COLUMNS, *described))
+
+
+def _checked_lines(text: TextLines, files: DataFrame) -> DataFrame:
+    """The data lines of the CSV files that have a header, with their ``fields`` and their ``fault``."""
+    usable = files.where(f"{has_extension(EXTENSION)} AND problem IS NULL")
+    lines = text.lines.join(usable, "file_id").where("line_no > header_line")
     fault = f"""CASE
-        WHEN size(l.fields) != size({header}) THEN 'field_count'
-        WHEN {_value(year)} IS NULL THEN 'year'
-        WHEN {_value(count)} IS NULL AND {_field(count)} IS NOT NULL THEN 'count'
+        WHEN NOT is_valid_utf8(line) THEN 'encoding'
+        WHEN size(fields) != width THEN 'field_count'
+        WHEN {_value(_YEAR)} IS NULL THEN 'year'
+        WHEN {_value(_COUNT)} IS NULL AND {_field(_COUNT)} IS NOT NULL THEN 'count'
     END"""
-    checked = f"""transform(
-        filter(lines, (l, i) -> i > 0),
-        l -> struct(l.line_no AS line_no, l.line AS line, struct({record}) AS record,
-                    {fault} AS fault))"""
-    older = f"array_contains({header}, {literal(CSV_COLUMNS[year].older)})"
-    return headed.selectExpr(
-        *FILE_COLUMNS,
-        f"slots.{year} IS NOT NULL AS has_year",
-        f"if({older}, 'older', 'newer') AS header_style",
-        f"{once(checked)} AS lines",
-    )
+    return assign(lines.selectExpr("*", f"{once(_fields('line'))} AS fields"), fault=fault)
 
 
 def _fields(line: str) -> str:
@@ -118,7 +128,7 @@ def _slot(header: str, column: CsvColumn) -> str:
 
 
 def _field(name: str) -> str:
-    written = f"get(l.fields, slots.{name})"
+    written = f"get(fields, slots.{name})"
     return f"if({written} = '', NULL, {written})"
 
 

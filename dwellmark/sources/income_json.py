@@ -1,39 +1,68 @@
 """Income JSON files: an array of neighbourhood records, each with a list of yearly figures."""
 
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from dwellmark.functions.json_values import parse_whole, strictly_typed
-from dwellmark.functions.sql import assign, once
-from dwellmark.sources.deliveries import FILE_COLUMNS, has_extension, outcome
+from dwellmark.functions.json_values import as_double, as_integer, as_text, parse_whole, strict_decoder
+from dwellmark.functions.sql import assign
+from dwellmark.sources.deliveries import FILE_COLUMNS, Delivery, has_extension, judged_files
+from dwellmark.sources.schemas import SCHEMAS
+from dwellmark.storage.workspace import checkpoint
 
 EXTENSION = ".json"
 
-# The name's key does end in a space. Values are variants so that their JSON type can be checked.
-FILE_SCHEMA = """array<struct<
-    `neigh_name `: variant, district_id: variant, district_name: variant,
-    info: array<struct<year: variant, pop: variant, RFD: variant>>>>"""
-
 
-def parse_income_files(files: DataFrame) -> DataFrame:
-    """Parse a files table into records with the columns of the income source; see ``deliveries``.
+def parse_income_files(files: DataFrame, require_names: bool = True) -> Delivery:
+    """Parse a files table, once, into records with the declared columns of the income source.
 
-    A file is skipped unless it is a complete array of objects that all have a name. Any other value
-    of the wrong type only becomes null.
+    A file is skipped unless it is a complete array of objects, each with a name if names are
+    required. Any other value of the wrong type only becomes null, and unknown keys are ignored.
     """
-    text = f"if({has_extension(EXTENSION)}, body, NULL)"
-    figures = f"""struct(
-        {strictly_typed("e.year", "bigint")} AS year,
-        {strictly_typed("e.pop", "bigint")} AS pop,
-        {strictly_typed("e.RFD", "double")} AS rfd)"""
-    record = f"""struct(
-        {strictly_typed("r.`neigh_name `", "string")} AS neigh_name,
-        {strictly_typed("r.district_id", "bigint")} AS district_id,
-        {strictly_typed("r.district_name", "string")} AS district_name,
-        transform(r.info, e -> {figures}) AS info)"""
-    records = f"transform({parse_whole(text, FILE_SCHEMA)}, r -> {record})"
-    problem = """CASE
+    declared = ArrayType(StructType.fromDDL(SCHEMAS["income"]))
+    arrow_type = to_arrow_type(declared)
+
+    @F.arrow_udf(declared)
+    def income_records(bodies: pa.Array) -> pa.Array:
+        decoder = strict_decoder()
+        return pa.array((_records(parse_whole(decoder, body.as_py(), list)) for body in bodies), arrow_type)
+
+    body = F.expr(f"if({has_extension(EXTENSION)}, make_valid_utf8(body), NULL)")
+    problem = f"""CASE
         WHEN records IS NULL THEN 'not_a_json_array'
-        WHEN exists(records, r -> r.neigh_name IS NULL) THEN 'record_without_name'
+        WHEN {require_names} AND exists(records, r -> r.neigh_name IS NULL) THEN 'record_without_name'
     END"""
-    judged = assign(files.selectExpr(*FILE_COLUMNS, f"{once(records)} AS records"), problem=problem)
-    return assign(judged, outcome=outcome(EXTENSION))
+    parsed = checkpoint(assign(files.select(*FILE_COLUMNS, income_records(body).alias("records")), problem=problem))
+    years = "aggregate(records, 0L, (total, r) -> total + greatest(size(r.info), 0))"
+    return Delivery(
+        parsed.where("problem IS NULL").selectExpr("file_id", "landed_at", "inline(records)"),
+        judged_files(assign(parsed, n_rows=years, header_style="string(NULL)"), EXTENSION),
+    )
+
+
+def _records(items: list | None) -> list[dict] | None:
+    if items is None or not all(isinstance(item, dict) for item in items):
+        return None
+    return [
+        {
+            # The name's key does end in a space.
+            "neigh_name": as_text(item.get("neigh_name ")),
+            "district_id": as_integer(item.get("district_id")),
+            "district_name": as_text(item.get("district_name")),
+            "info": list(map(_figures, item["info"])) if isinstance(item.get("info"), list) else None,
+        }
+        for item in items
+    ]
+
+
+def _figures(element: Any) -> dict:
+    found = element if isinstance(element, dict) else {}
+    return {
+        "year": as_integer(found.get("year")),
+        "pop": as_integer(found.get("pop")),
+        "rfd": as_double(found.get("RFD")),
+    }

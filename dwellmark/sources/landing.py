@@ -10,15 +10,16 @@ from dwellmark.sources.boundaries import read_feature_collection
 from dwellmark.sources.deliveries import (
     BrokenInput,
     Source,
-    loaded_records,
+    TextLines,
+    read_lines,
     read_text_files,
     refuse_skipped,
-    skipped_files,
+    split_bodies,
 )
-from dwellmark.sources.incident_folder import read_incident_folder
+from dwellmark.sources.incident_csv import incident_source
 from dwellmark.sources.income_json import parse_income_files
-from dwellmark.sources.schemas import SCHEMAS
-from dwellmark.sources.snapshots import read_snapshots
+from dwellmark.sources.schemas import LOOKUP_FOLDER, PLACE_LOOKUPS, SCHEMAS, STACKED_LOOKUP_SCHEMA
+from dwellmark.sources.snapshots import PARQUET_FILE_SEARCH, read_snapshots
 from dwellmark.storage import files
 
 _TABLE = ".parquet"
@@ -35,7 +36,8 @@ class Landing:
     A source is ``<name>.parquet`` if that exists, else the delivered files at ``<name>``,
     ``<name>.json`` or ``<name>.geojson``. ``locations`` names sources that lie elsewhere. With
     ``skip_broken`` off, a delivered file that cannot be read is an error. Listing columns beyond the
-    declared ones are read only if ``extra_listing_columns`` adds them, as in "url string".
+    declared ones are read if ``extra_listing_columns`` adds them, as in "url string". With
+    ``keep_undeclared``, all columns of the snapshot folders are.
     """
 
     spark: SparkSession
@@ -43,9 +45,12 @@ class Landing:
     locations: Mapping[str, str] = field(default_factory=dict)
     skip_broken: bool = True
     extra_listing_columns: str = ""
+    keep_undeclared: bool = False
 
     def schema(self, name: str) -> str:
         """A source's declared schema."""
+        if name == LOOKUP_FOLDER:
+            return STACKED_LOOKUP_SCHEMA
         extra = self.extra_listing_columns if name == "listings" else ""
         return f"{SCHEMAS[name]}, {extra}" if extra else SCHEMAS[name]
 
@@ -62,15 +67,37 @@ class Landing:
         """Whether a source has landed as a Parquet table."""
         return self.location(name).endswith(_TABLE)
 
+    def lookup_sources(self) -> tuple[str, ...]:
+        """The names under which the place lookups have landed: their shared folder, or each its own."""
+        return (LOOKUP_FOLDER,) if files.exists(self.spark, f"{self.root}/{LOOKUP_FOLDER}") else PLACE_LOOKUPS
+
     def load(self, name: str) -> Source:
-        """A source's rows with its declared schema, and any delivered files that were skipped."""
+        """A source's rows with its declared schema, and the reports on any delivered files."""
         path = self.location(name)
         if path.endswith(_TABLE):
             return Source(self.spark.read.schema(self.schema(name)).parquet(path))
-        source = _read_delivered(self.spark, name, path, self.schema(name))
-        if source.skipped is not None and not self.skip_broken:
-            refuse_skipped(source.skipped)
-        return source
+        return self._accepted(self._read_delivered(name, path))
+
+    def listing_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the files that hold the listings."""
+        search = {"recursiveFileLookup": True} if self.is_table("listings") else PARQUET_FILE_SEARCH
+        return files.list_files(self.spark, [self.location("listings")], **search)
+
+    def load_listing_files(self, paths: DataFrame) -> Source:
+        """Like ``load("listings")``, for a batch of those files. The declared columns keep batches alike."""
+        root, schema = self.location("listings"), self.schema("listings")
+        if not self.is_table("listings"):
+            return self._accepted(read_snapshots(self.spark, root, schema, paths))
+        reader = self.spark.read.schema(schema)
+        if not files.is_file(self.spark, root):
+            reader = reader.option("basePath", root)
+        return Source(reader.parquet(*(files.escape_glob(file.path) for file in paths.select("path").collect())))
+
+    def read_lines(self, name: str) -> TextLines:
+        """A source of delivered text files, line by line."""
+        if self.is_table(name):
+            return split_bodies(self.read_spread(name))
+        return read_lines(self.spark, [self.location(name)])
 
     def read(self, name: str) -> DataFrame:
         """A source's rows with its declared schema."""
@@ -111,19 +138,25 @@ class Landing:
         if wrong:
             raise BrokenInput(f"{name} does not match its schema: {'; '.join(wrong)}")
 
+    def _accepted(self, source: Source) -> Source:
+        if source.skipped is not None and not self.skip_broken:
+            refuse_skipped(source.skipped)
+        return source
 
-def _read_delivered(spark: SparkSession, name: str, path: str, schema: str) -> Source:
-    match name:
-        case "listings":
-            return read_snapshots(spark, path, schema)
-        case "incidents":
-            return read_incident_folder(spark, path)
-        case "income":
-            parsed = parse_income_files(read_text_files(spark, path))
-            return Source(loaded_records(parsed).drop("file_id", "landed_at"), skipped_files(parsed))
-        case "incident_files" | "income_files":
-            return Source(read_text_files(spark, path))
-        case "boundaries":
-            return Source(read_feature_collection(spark, path))
-        case _:
-            return Source(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
+    def _read_delivered(self, name: str, path: str) -> Source:
+        spark, schema = self.spark, self.schema(name)
+        match name:
+            case "listings":
+                return read_snapshots(spark, path, schema, keep_undeclared=self.keep_undeclared)
+            case "incidents":
+                return incident_source(read_lines(spark, [path]))
+            case "income":
+                delivery = parse_income_files(read_text_files(spark, path), require_names=False)
+                return Source(delivery.records.drop("file_id", "landed_at"), delivery.skipped)
+            case "incident_files" | "income_files":
+                return Source(read_text_files(spark, path))
+            case "boundaries":
+                return Source(read_feature_collection(spark, path))
+            case _:
+                only = "*.json" if name == LOOKUP_FOLDER else None
+                return Source(spark.read.json(path, schema, multiLine=True, mode="FAILFAST", pathGlobFilter=only))

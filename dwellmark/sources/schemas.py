@@ -34,3 +34,8 @@ SCHEMAS = {
 }
 
 PLACE_LOOKUPS = ("income_neighborhoods", "rent_neighborhoods", "income_districts", "rent_districts")
+# The lookups may also be delivered together, as any JSON files in one folder of this name.
+LOOKUP_FOLDER = "lookups"
+STACKED_LOOKUP_SCHEMA = ", ".join(
+    dict.fromkeys(column.strip() for name in PLACE_LOOKUPS for column in SCHEMAS[name].split(","))
+)

@@ -1,100 +1,135 @@
 """Dated folders of Parquet files whose columns come, go and change type over time.
 
-Spark's schema merging fails when a column is text in one file and a number in another. So tasks
-first read every file's footer, and each distinct layout then gets one ordinary Parquet scan that is
-cast to the declared schema. Column pruning and filter pushdown still apply to those scans.
+Spark's schema merging fails when a column is text in one file and a number in another. So each
+folder's schema is found on its own, and the folders that agree share one ordinary Parquet scan that
+is cast to the declared schema. Column pruning and filter pushdown still apply to those scans.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dwellmark.functions.casts import parse_truncated, to_text
 from dwellmark.functions.dates import snapshot_date
-from dwellmark.functions.sql import literal, named, quote
+from dwellmark.functions.sql import assign, is_among, literal, named, quote
 from dwellmark.operators.reshape import union_by_name
-from dwellmark.sources.deliveries import FILE_PATH, Source, listed_paths
-from dwellmark.sources.parquet_footers import file_layouts
-from dwellmark.storage.files import escape_glob, qualified
+from dwellmark.parallel import run_together
+from dwellmark.reports import report_table
+from dwellmark.sources.deliveries import Source
+from dwellmark.sources.parquet_layouts import (
+    Layout,
+    fewest_scans,
+    find_layouts,
+    member,
+    spellings,
+    tolerant_session,
+    widest,
+)
+from dwellmark.storage.files import FILE_PATH, escape_glob, list_files, qualified
 from dwellmark.storage.workspace import checkpoint
 
 UNDATED = "undated_folder"
 UNREADABLE = "unreadable_file"
 PARQUET_FILE_SEARCH = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
+_FROM_PATH = {
+    "folder": f"split_part({FILE_PATH}, '/', -2)",
+    "landed_at": "cast(_metadata.file_modification_time AS timestamp_ntz)",
+}
+
 
-def read_snapshots(spark: SparkSession, root: str, schema: str) -> Source:
-    """Read the ``*.parquet`` files one folder below ``root`` as one table with the given schema.
+def read_snapshots(
+    spark: SparkSession, root: str, schema: str, paths: DataFrame | None = None, keep_undeclared: bool = False
+) -> Source:
+    """Read the ``*.parquet`` files one folder below ``root``, or those among ``paths``, as one table.
 
     The columns ``folder`` and ``landed_at`` come from each file's folder name and modification
-    time. Folders without a date and files without a readable footer are skipped.
+    time. A file that cannot be decoded to its end is reported and gives no rows. A folder without a
+    date is reported too, but its rows are there for the caller to set aside.
+
+    Columns beyond the schema are always reported. With ``keep_undeclared`` they follow the declared
+    ones, in a type that suits all files.
+    """
+    session, declared, root = tolerant_session(spark), StructType.fromDDL(schema), qualified(spark, root)
+    listed = list_files(spark, [escape_glob(root)], **PARQUET_FILE_SEARCH) if paths is None else paths
+    entries = assign(listed.select("path"), entry=f"substr(path, {len(root) + 2})")
+    files = checkpoint(assign(entries.where("size(split(entry, '/')) = 2"), folder="split_part(entry, '/', 1)"))
+    patterns = _whole_folders(files, root) if paths is None else _single_files(files)
+    found = run_together(spark, *(partial(find_layouts, session, folder) for folder in patterns.values()))
+    layouts = dict(zip(patterns, found, strict=True))
+
+    known = {name.lower() for field in declared for name in spellings(field.name)}
+    everything = widest([layout.schema for layout in chain(*found)])
+    undeclared = [field for field in everything if keep_undeclared and field.name.lower() not in known]
+    scans = fewest_scans(
+        Layout(StructType([f for f in found_schema if keep_undeclared or f.name.lower() in known]), members)
+        for found_schema, members in chain(*found)
+    )
+    reader = session if undeclared else spark
+    damaged = _damaged_files(reader, files, scans)
+    wanted, excluded = StructType([*declared, *undeclared]), [file.path for file in damaged.collect()]
+    rows = [_conformed(reader, scan, wanted, root, excluded) for scan in scans]
+
+    undated = files.where(f"{snapshot_date('folder')} IS NULL").select(*named(entry="folder", reason=literal(UNDATED)))
+    return Source(
+        union_by_name(rows) if rows else spark.createDataFrame([], wanted),
+        undated.distinct().union(damaged.select("entry", *named(reason=literal(UNREADABLE)))),
+        report_table(spark, list(_held_columns(layouts, known)), "folder string, column_name string, declared boolean"),
+    )
+
+
+def _whole_folders(files: DataFrame, root: str) -> dict[str, list[str]]:
+    folders = sorted(row.folder for row in files.select("folder").distinct().collect())
+    return {folder: [f"{escape_glob(f'{root}/{folder}')}/*.parquet"] for folder in folders}
+
+
+def _single_files(files: DataFrame) -> dict[str, list[str]]:
+    """For the files of one batch, which share their folders with earlier ones."""
+    folders = sorted(files.groupBy("folder").agg(*named(paths="sort_array(collect_list(path))")).collect())
+    return {folder: list(map(escape_glob, paths)) for folder, paths in folders}
+
+
+def _damaged_files(session: SparkSession, files: DataFrame, scans: Sequence[Layout]) -> DataFrame:
+    """The files that have no readable footer, or from which fewer rows can be decoded than it promises.
+
+    Spark can only drop the rest of a damaged file without a word. This trial scan is what lets such a
+    file be named and left out whole, and lets the real scan fail on any error.
     """
-    listed = spark.read.load(root, "binaryFile", **PARQUET_FILE_SEARCH)
-    return read_snapshot_files(listed_paths(listed), root, schema)
-
-
-def read_snapshot_files(paths: DataFrame, root: str, schema: str) -> Source:
-    """Like ``read_snapshots``, for the files in a table of paths."""
-    spark = paths.sparkSession
-    declared = StructType.fromDDL(schema)
-    entry = f"substr(path, {len(qualified(spark, root)) + 2})"
-    folder = f"split_part({entry}, '/', 1)"
-    files = paths.where(f"size(split({entry}, '/')) = 2")
-    dated = f"{snapshot_date(folder)} IS NOT NULL"
-    layouts = checkpoint(file_layouts(files.where(dated)))
-    undated = files.where(f"NOT {dated}").select(*named(entry=folder, reason=literal(UNDATED)))
-    unreadable = layouts.where("layout IS NULL").select(*named(entry=entry, reason=literal(UNREADABLE)))
-
-    # Only file names come back, which Spark needs for planning any scan.
-    groups: dict[str, list[str]] = {}
-    for file in layouts.where("layout IS NOT NULL").select("layout", "path").collect():
-        groups.setdefault(file.layout, []).append(escape_glob(file.path))
-    scans = [_scan(spark, group, declared) for group in groups.values()]
-    rows = union_by_name(scans) if scans else spark.createDataFrame([], declared)
-    return Source(rows, undated.distinct().union(unreadable))
-
-
-def conform(value: str, found: DataType, declared: DataType) -> str:
-    """Convert a value to its declared type, or to null where that is impossible."""
-    if found == declared:
-        return value
-    if isinstance(declared, StructType):
-        if not isinstance(found, StructType | MapType):
-            return _null(declared)
-        fields = ", ".join(f"{_member(value, found, f)} AS {quote(f.name)}" for f in declared)
-        return f"if({value} IS NULL, NULL, struct({fields}))"
-    if isinstance(declared, StringType):
-        return to_text(value, found)
-    if "<" in found.simpleString():
-        return _null(declared)
-    if isinstance(found, StringType) and isinstance(declared, IntegralType):
-        return parse_truncated(value, declared.simpleString())
-    return f"try_cast({value} AS {declared.simpleString()})"
-
-
-def _scan(spark: SparkSession, paths: list[str], declared: StructType) -> DataFrame:
-    """Read files that share a layout and conform them to the declared schema."""
-    found = spark.read.parquet(paths[0]).schema
-    from_path = {
-        "folder": f"split_part({FILE_PATH}, '/', -2)",
-        "landed_at": "cast(_metadata.file_modification_time AS timestamp_ntz)",
-    }
-    columns = {f.name: from_path.get(f.name) or _member(None, found, f) for f in declared}
-    return spark.read.schema(found).parquet(*paths).select(*named(**columns))
-
-
-def _member(parent: str | None, found: StructType | MapType, declared: StructField) -> str:
-    """A declared field of a row, struct or map, under its own name or the portal's camel case."""
-    first, *rest = declared.name.split("_")
-    spellings = (declared.name, first + "".join(map(str.capitalize, rest)))
-    if isinstance(found, MapType):
-        options = ", ".join(f"try_element_at({parent}, {literal(name)})" for name in spellings)
-        return conform(f"coalesce({options})", found.valueType, declared.dataType)
-    for name in spellings:
-        if name in found.names:
-            value = f"{parent}.{quote(name)}" if parent else quote(name)
-            return conform(value, found[name].dataType, declared.dataType)
-    return _null(declared.dataType)
-
-
-def _null(data_type: DataType) -> str:
-    return f"cast(NULL AS {data_type.simpleString()})"
+    if not scans:
+        return files
+    counts = []
+    for schema, patterns in scans:
+        rows = session.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*patterns)
+        # Counting alone reads only footers. The test on the hash always holds, but needs every column decoded.
+        values = (f"to_json({quote(f.name)})" if "map<" in f.simpleString() else quote(f.name) for f in schema)
+        decoded = f"count_if(hash({', '.join(['0', *values])}) % 2 < 2)"
+        for change in ("count(*)", f"-{decoded}"):
+            counts.append(rows.groupBy(*named(path=FILE_PATH)).agg(*named(change=change)))
+    balances = union_by_name(counts).groupBy("path").agg(*named(lost="sum(change)"))
+    doubtful = files.join(balances, "path", "left").where("NOT lost <=> 0").collect()
+    # A file that gives no row is sound if it has a footer.
+    read_footer = partial(find_layouts, tolerant_session(session))
+    footers = run_together(session, *(partial(read_footer, [escape_glob(file.path)]) for file in doubtful))
+    damaged = [file.asDict() for file, footer in zip(doubtful, footers, strict=True) if file.lost or not footer]
+    return report_table(files.sparkSession, damaged, "path string, entry string")
+
+
+def _conformed(session: SparkSession, scan: Layout, wanted: StructType, root: str, excluded: list[str]) -> DataFrame:
+    """Conditions on the path alone prune the files before any is opened."""
+    is_one_down = f"size(split(substr({FILE_PATH}, {len(root) + 2}), '/')) = 2"
+    rows = session.read.schema(scan.schema).parquet(*scan.patterns)
+    columns = {field.name: _FROM_PATH.get(field.name) or member(None, scan.schema, field) for field in wanted}
+    return rows.where(f"{is_one_down} AND NOT {is_among(FILE_PATH, excluded)}").select(*named(**columns))
+
+
+def _held_columns(layouts: Mapping[str, Sequence[Layout]], known: set[str]) -> Iterator[dict]:
+    """Each folder's columns. A struct stands for the fields that it has in any folder."""
+    everything = widest([layout.schema for layout in chain(*layouts.values())])
+    types = {field.name.lower(): field for field in everything}
+    for folder, found in layouts.items():
+        for name in {field.name.lower() for layout in found for field in layout.schema}:
+            field = types[name]
+            for column in field.dataType.names if isinstance(field.dataType, StructType) else [field.name]:
+                yield {"folder": folder, "column_name": column, "declared": name in known}

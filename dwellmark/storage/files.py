@@ -3,10 +3,21 @@
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _decoded(uri: str) -> str:
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
+# The path of the file that a row comes from. Spark gives it percent-encoded.
+FILE_PATH = _decoded("_metadata.file_path")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -52,6 +63,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that a reader with these options finds.
+
+    A scan passes over empty files, so those are taken from Spark's own listing, without leaving the
+    JVM. They have no modification time.
+    """
+    scan = spark.read.load(list(paths), "binaryFile", **options).drop("content")
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    spelled_alike = f"regexp_replace({_decoded('value')}, '^([^:]+):///', '$1:/') AS path"
+    return DataFrame(listing.toDF(), spark).selectExpr(spelled_alike).join(scan, "path", "left").fillna({"length": 0})
+
+
 @dataclass(frozen=True)
 class Journal:
     """Numbered JSON notes in a folder. A note appears whole or not at all and never changes."""

@@ -1,55 +1,95 @@
-"""Updates to partitioned tables. Each rewrites only the partitions that it touches, in one step."""
+"""Keyed tables whose updates write only the keys that change.
 
-from collections.abc import Callable
+An update appends the new rows of its keys under a higher revision, with a marker for each key in case
+it has none left. ``current_rows`` keeps every key's highest revision. Once the updates outweigh
+the rest they are folded into it, so all writing stays in proportion to the rows that came in.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dwellmark.functions.sql import assign, quote
+from dwellmark.functions.sql import assign, named, quote
+from dwellmark.operators.joins import as_lookup
 from dwellmark.storage.tables import Marks, Table
 from dwellmark.storage.workspace import checkpoint
 
-MAX_PARTITIONS = 10_000
-_TASKS_PER_PARTITION = 16
+# A fold waits for so many updates, so that a small table is not rewritten by every one.
+LEAST_UPDATES_PER_FOLD = 4
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list[int]:
-    """The partitions of the table that the rows belong in."""
-    found = rows.select(table.partition_by).distinct().take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise ValueError(f"{table.partition_by} has too many values to divide {table.path} by")
-    return sorted(row[0] for row in found)
+def current_rows(table: Table) -> DataFrame:
+    """A table's rows after all updates. Only the updates are aggregated; a table without a key is read as it is."""
+    marks, stored = table.marks(), table.read()
+    if "key" not in marks:
+        return stored
+    if marks["updates"]:
+        keyed = _with_key(stored, marks["key"])
+        latest = as_lookup(keyed.where("_revision > 0").groupBy("_key").agg(*named(_latest="max(_revision)")))
+        stored = keyed.join(latest, "_key", "left").where("_revision = coalesce(_latest, 0) AND NOT _removed")
+    return stored.drop("_key", "_latest", "_revision", "_removed")
 
 
-def in_even_files(table: Table, rows: DataFrame) -> DataFrame:
-    """Regroup rows before a write, so that not every task writes a tiny file to every partition.
+def start_keyed_table(table: Table, key: Sequence[str], rows: DataFrame, marks: Marks | None = None) -> None:
+    """Replace a table by these rows, of which any number may share a key. Null is a key value."""
+    base = assign(rows, _revision="0", _removed="false").sortWithinPartitions(*key)
+    table.overwrite(base, {**(marks or {}), "key": list(key), "updates": 0})
 
-    A partition is shared by several tasks, and adaptive execution adds more if it is large.
-    """
-    salted = assign(rows, _salt=f"pmod(hash(*), {_TASKS_PER_PARTITION})")
-    return salted.hint("rebalance", table.partition_by, "_salt").drop("_salt")
+
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
+    """In one step, make ``rows`` the only rows of the distinct ``keys``. A key that they lack is removed."""
+    if not table.exists():
+        start_keyed_table(table, keys.columns, rows, marks)
+        return
+    revision = table.marks()["updates"] + 1
+    update = assign(rows, _removed="false").unionByName(assign(keys, _removed="true"), allowMissingColumns=True)
+    revised = assign(update, _revision=str(revision)).sortWithinPartitions(*keys.columns)
+    table.append(revised, {**(marks or {}), "updates": revision})
+    if revision % LEAST_UPDATES_PER_FOLD == 0 and table.read().selectExpr("avg(sign(_revision)) > 0.5").first()[0]:
+        fold_updates(table)
 
 
 def merge_rows(
     table: Table,
+    key: Sequence[str],
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
 ) -> None:
     """Merge rows into a table. ``combine`` reduces any mix of stored and new rows to one per key."""
     if not table.exists():
-        table.overwrite(in_even_files(table, combine(changes)), marks)
+        start_keyed_table(table, key, combine(changes), marks)
         return
     reduced = checkpoint(combine(changes))
-    partitions = touched_partitions(table, reduced)
-    merged = combine(table.read(partitions).unionByName(reduced))
-    table.replace_partitions(in_even_files(table, merged), partitions, marks)
-
-
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, partitions: list[int]) -> None:
-    """Remove the stored rows that match ``keys`` in all its columns, nulls too, and add ``rows``."""
-    if table.exists():
-        key = f"struct({', '.join(map(quote, keys.columns))})"
-        stored = assign(table.read(partitions), _key=key)
-        others = stored.join(keys.selectExpr(f"{key} AS _key"), "_key", "left_anti")
-        rows = others.drop("_key").unionByName(rows)
-    table.replace_partitions(in_even_files(table, rows), partitions)
+    keys = reduced.select(*key)
+    replace_keys(table, keys, combine(rows_of_keys(current_rows(table), keys).unionByName(reduced)), marks)
+
+
+def add_new_rows(table: Table, rows: DataFrame) -> None:
+    """Append the distinct rows that a report does not hold yet, so that repeating this changes nothing."""
+    table.append(rows.subtract(table.read().select(rows.columns)) if table.exists() else rows.distinct())
+
+
+def fold_updates(table: Table) -> None:
+    """Rewrite a table without its superseded rows and small files. The old folders become unused."""
+    marks = table.marks()
+    if "key" in marks:
+        start_keyed_table(table, marks["key"], current_rows(table).repartitionByRange(*marks["key"]), marks)
+    else:
+        table.compact()
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys`` in all its columns, nulls too.
+
+    The range of the first column reaches the scan, where files sorted by it let Spark skip the rest.
+    """
+    first = F.col(quote(keys.columns[0]))
+    low, high = keys.select(F.min(first), F.max(first)).first()
+    near = _with_key(rows.where(first.isNull() | first.between(low, high)), keys.columns)
+    return near.join(as_lookup(_with_key(keys, keys.columns).select("_key")), "_key", "left_semi").drop("_key")
+
+
+def _with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return assign(rows, _key=f"struct({', '.join(map(quote, key))})")

@@ -23,6 +23,8 @@ from dwellmark.storage.files import Journal, list_names
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any]
+# The mark that lists stored columns which are for the writing job alone.
+HIDDEN_COLUMNS = "hidden_columns"
 
 
 class TableNotReady(RuntimeError):
@@ -53,10 +55,15 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
+        return self.read_stored(partitions).drop(*self.marks().get(HIDDEN_COLUMNS, ()))
+
+    def read_stored(self, partitions: Collection[int] | None = None, after_version: int = 0) -> DataFrame:
+        """Like ``read``, with the hidden columns, and optionally only what was written after a version."""
         state = self._state(self.version())
-        schema = StructType.fromJson(state["schema"])
+        earlier = set(self._state(after_version)["folders"]) if after_version else ()
         folders = [f for f in state["folders"] if partitions is None or _partition(f) in partitions]
-        return self._scan(folders, state["format"], schema)
+        later = [folder for folder in folders if folder not in earlier]
+        return self._scan(later, state["format"], StructType.fromJson(state["schema"]))
 
     def read_lines(self) -> DataFrame:
         """The documents of a JSON-lines table, unparsed, in the column ``doc``."""
@@ -83,7 +90,7 @@ class Table:
         """Rewrite the many small files that appends leave behind. Rows and marks stay as they are."""
         state = self._state(self.version())
         laid_out = replace(self, partition_by=state["partition_by"], file_format=state["format"])
-        laid_out.overwrite(self.read(), state["marks"])
+        laid_out.overwrite(self.read_stored(), state["marks"])
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for the storage's retention policy to expire."""

@@ -2,5 +2,5 @@
 
 Snapshots arrive up to months late and must never be dropped, so no watermark could ever evict
 state. What grows with the data, such as the rows already seen, is therefore kept in stored tables
-that a batch reads selectively. Spark's state store holds only what stays small.
+that a batch reads selectively.
 """

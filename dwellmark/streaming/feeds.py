@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from dwellmark.sources.deliveries import BINARY_FILE_SCHEMA, as_text_files, refuse_skipped
+from dwellmark.sources.deliveries import TextLines, read_lines, split_bodies
 from dwellmark.sources.landing import Landing
-from dwellmark.sources.snapshots import PARQUET_FILE_SEARCH, read_snapshot_files
+from dwellmark.sources.snapshots import PARQUET_FILE_SEARCH
 from dwellmark.storage import files
+from dwellmark.storage.merges import add_new_rows
 from dwellmark.storage.tables import Table, Zone
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -29,42 +30,58 @@ class Feed:
     interval: str | None = None
 
     def follow(self, name: str, source: str, handle: BatchHandler, columns: Sequence[str] = ("*",)) -> StreamingQuery:
-        """Pass each batch of a source's rows to ``handle``; see ``start``.
+        """Pass each batch of a source's rows to ``handle``. After a failure it gets the same batch and id again.
 
         ``columns`` are chosen here because a choice inside the handler would not reach the scan.
         """
-        if source != "listings" or self.landing.is_table(source):
-            return self.start(name, self.read(source).selectExpr(*columns), handle)
-
-        # A file stream has one fixed layout and dated folders do not, so only their paths are streamed.
-        root, report = self.landing.location(source), self.zone.table(f"{name}_skipped_files")
+        if self.landing.is_table(source):
+            return self._start(name, self._table(source).selectExpr(*columns), handle)
+        if source != "listings":
+            raise ValueError(f"this stream needs {source} as a Parquet table")
 
         def handle_files(paths: DataFrame, batch_id: int) -> None:
-            rows, skipped = read_snapshot_files(paths, root, self.landing.schema(source))
-            if not self.landing.skip_broken:
-                refuse_skipped(skipped)
-            append_once(report, skipped, batch_id)
+            rows, skipped, _ = self.landing.load_listing_files(paths)
+            add_new_rows(self.zone.table(f"{name}_skipped_files"), skipped)
             handle(rows.selectExpr(*columns), batch_id)
 
-        listed = self._reader().load(root, "binaryFile", BINARY_FILE_SCHEMA, **PARQUET_FILE_SEARCH)
-        return self.start(name, listed.select("path"), handle_files)
+        return self._follow_paths(name, source, handle_files, **PARQUET_FILE_SEARCH)
+
+    def follow_lines(self, name: str, source: str, handle: Callable[[TextLines, int], None]) -> StreamingQuery:
+        """Like ``follow``, for delivered text files."""
+        spark = self.landing.spark
+
+        def handle_bodies(batch: DataFrame, batch_id: int) -> None:
+            handle(split_bodies(self.landing.spread(source, batch)), batch_id)
+
+        def handle_files(paths: DataFrame, batch_id: int) -> None:
+            handle(read_lines(spark, [files.escape_glob(file.path) for file in paths.collect()]), batch_id)
 
-    def read(self, source: str) -> DataFrame:
-        """A landed table, or a folder of delivered text files, as a stream with its declared schema."""
-        path = self.landing.location(source)
         if self.landing.is_table(source):
-            # A stream cannot start from a single file, but it can from a pattern that matches one.
-            pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.landing.spark, path) else path
-            return self._reader().schema(self.landing.schema(source)).parquet(pattern)
-        if source in ("incident_files", "income_files"):
-            return as_text_files(self._reader().load(path, "binaryFile", BINARY_FILE_SCHEMA))
-        raise ValueError(f"this stream needs {source} as a Parquet table")
-
-    def start(
-        self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Pass each batch to ``handle``. After a failure it gets the same batch and id again."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+            return self.follow(name, source, handle_bodies)
+        return self._follow_paths(name, source, handle_files)
+
+    def _table(self, source: str) -> DataFrame:
+        path = self.landing.location(source)
+        # A stream cannot start from a single file, but it can from a pattern that matches one.
+        pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.landing.spark, path) else path
+        return self._reader().schema(self.landing.schema(source)).parquet(pattern)
+
+    def _follow_paths(self, name: str, source: str, handle: BatchHandler, **search) -> StreamingQuery:
+        """Stream only the paths of delivered files, since a file stream has one fixed layout and they do not.
+
+        An empty file starts a batch but is not in it, so each batch is given the folder's empty files too.
+        """
+        spark, root = self.landing.spark, self.landing.location(source)
+
+        def with_empty_files(paths: DataFrame, batch_id: int) -> None:
+            empty = files.list_files(spark, [root], **search).where("length = 0")
+            handle(empty.select("path").union(paths), batch_id)
+
+        listed = self._reader().load(root, "binaryFile", files.BINARY_FILE_SCHEMA, **search)
+        return self._start(name, listed.select("path"), with_empty_files)
+
+    def _start(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.zone.root}/_streams/{name}")
         if self.interval:
             return writer.trigger(processingTime=self.interval).start()

@@ -3,63 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dwellmark.functions.dates import month_number
 from dwellmark.functions.sql import assign, named
-from dwellmark.parallel import run_together
-from dwellmark.plans.revisions import with_year_bucket
-from dwellmark.sources.deliveries import loaded_records, skipped_files
+from dwellmark.sources.deliveries import TextLines, refuse_skipped
 from dwellmark.sources.incident_csv import CSV_COLUMNS, parse_incident_files
-from dwellmark.storage.merges import in_even_files, merge_rows, touched_partitions
+from dwellmark.storage.merges import add_new_rows, merge_rows, rows_of_keys
 from dwellmark.storage.tables import Table
 from dwellmark.storage.workspace import checkpoint
-from dwellmark.streaming.feeds import Feed, append_once
+from dwellmark.streaming.feeds import Feed
 
 INCIDENT_TOTALS = "incident_totals"
 
+_TOTALS_KEY = ["nom_barri", "year"]
+
 
 def follow_incident_totals(feed: Feed) -> StreamingQuery:
     """Keep totals per neighbourhood and year, counting each distinct line once across all files.
 
-    A batch first stores the lines that are new, marked with its id, and then adds exactly those to
-    the totals. Either step is skipped if it was done before a failure.
+    A batch adds its new lines to the totals, and then to the lines already seen. If it fails in
+    between, it finds the same new lines again and skips the step that was done.
     """
-    lines = feed.zone.table("incident_lines", partition_by="year_bucket")
-    totals = feed.zone.table(INCIDENT_TOTALS, partition_by="year_bucket")
-    skipped = feed.zone.table("incident_files_skipped")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(batch)
-        run_together(
-            feed.zone.spark,
-            lambda: append_once(skipped, skipped_files(parsed), batch_id),
-            lambda: append_once(lines, _new_lines(parsed, lines, batch_id), batch_id),
-        )
+    lines, totals = feed.zone.table("incident_lines"), feed.zone.table(INCIDENT_TOTALS)
+
+    def handle(batch: TextLines, batch_id: int) -> None:
+        done = {"batch_id": batch_id}
+        if lines.marks() == done:
+            return
+        delivery = parse_incident_files(batch)
+        if not feed.landing.skip_broken:
+            refuse_skipped(delivery.skipped)
+        add_new_rows(feed.zone.table("incident_files_skipped"), delivery.skipped)
+        new = checkpoint(new_lines(delivery.records, lines))
         if totals.marks().get("batch_id") != batch_id:
-            added = lines.read().where(f"batch_id = {batch_id}")
-            amounts = added.selectExpr(
-                "line.nom_barri",
-                "line.nk_any AS year",
-                "year_bucket",
-                "1L AS n_lines",
-                "line.numero_incidents_gub AS nof_incidents",
-            )
-            merge_rows(totals, amounts, _summed, {"batch_id": batch_id})
+            amounts = new.select("nom_barri", *named(year="nk_any", n_lines="1L", nof_incidents="numero_incidents_gub"))
+            merge_rows(totals, _TOTALS_KEY, amounts, _summed, done)
+        lines.append(new.sortWithinPartitions("month"), done)
 
-    files = feed.landing.spread("incident_files", feed.read("incident_files"))
-    return feed.start(INCIDENT_TOTALS, parse_incident_files(files), handle)
+    return feed.follow_lines(INCIDENT_TOTALS, "incident_files", handle)
 
 
-def _new_lines(parsed: DataFrame, stored: Table, batch_id: int) -> DataFrame:
-    """Lines are compared as structs, in which a null equals a null."""
-    delivered = loaded_records(parsed).selectExpr(f"struct({', '.join(CSV_COLUMNS)}) AS line")
-    delivered = with_year_bucket(delivered, "line.nk_any")
-    new = delivered.distinct()
-    if stored.exists():
-        known = stored.read(touched_partitions(stored, delivered))
-        new = new.join(known, ["line", "year_bucket"], "left_anti")
-    return in_even_files(stored, assign(new, batch_id=f"{batch_id}L"))
+def new_lines(records: DataFrame, stored: Table) -> DataFrame:
+    """The distinct lines that the table lacks, with their ``month``, by which its scan is limited."""
+    dated = assign(records, month=month_number("nk_any", "coalesce(mes_any, 0)"))
+    lines = dated.select("month", *CSV_COLUMNS)
+    return lines.subtract(rows_of_keys(stored.read(), lines)) if stored.exists() else lines.distinct()
 
 
 def _summed(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("nom_barri", "year", "year_bucket").agg(
-        *named(n_lines="sum(n_lines)", nof_incidents="sum(nof_incidents)")
-    )
+    return amounts.groupBy(*_TOTALS_KEY).agg(*named(n_lines="sum(n_lines)", nof_incidents="sum(nof_incidents)"))

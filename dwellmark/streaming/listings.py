@@ -12,9 +12,8 @@ from dwellmark.parallel import run_together
 from dwellmark.plans import features, formatting, sightings
 from dwellmark.plans.features import CITY, Scope
 from dwellmark.plans.listing_state import update_from_sightings
-from dwellmark.plans.refresh import new_listings
-from dwellmark.storage.merges import replace_keys, touched_partitions
-from dwellmark.storage.workspace import checkpoint
+from dwellmark.plans.refresh import in_date_order, new_listings
+from dwellmark.storage.merges import merge_rows
 from dwellmark.streaming.feeds import Feed, append_once
 
 FORMATTED_LISTINGS = "listings"
@@ -25,6 +24,8 @@ MARKET_SPELLS = "market_spells"
 
 OVERDUE_AFTER_DAYS = 14
 
+_MONTH_KEY = ["month_start", "property_type"]
+
 
 def follow_formatted_listings(feed: Feed) -> StreamingQuery:
     """Format each batch and append the rows that the table lacks; set undated rows aside."""
@@ -36,7 +37,7 @@ def follow_formatted_listings(feed: Feed) -> StreamingQuery:
         labelled = formatting.with_official_neighborhood(new_listings(batch, table), locate)
         run_together(
             feed.zone.spark,
-            lambda: append_once(table, labelled, batch_id),
+            lambda: append_once(table, in_date_order(labelled), batch_id),
             lambda: append_once(rejects, formatting.undated_listings(batch), batch_id),
         )
 
@@ -64,9 +65,9 @@ def follow_scored_listings(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = formatting.with_official_neighborhood(new_listings(scope.select_landed(batch), table), locate)
-        own = labelled.selectExpr(*features.OWN_COLUMNS, "fingerprint")
+        own = labelled.selectExpr(*features.OWN_COLUMNS, "fingerprint", "snapshot_date")
         scored = model.score(features.feature_rows(own, figures, floor_fill))
-        append_once(table, assign(scored, model_version=str(version)), batch_id)
+        append_once(table, in_date_order(assign(scored, model_version=str(version))), batch_id)
 
     return feed.follow(SCORED_LISTINGS, "listings", handle)
 
@@ -75,33 +76,27 @@ def follow_monthly_prices(feed: Feed, overdue_after_days: int = OVERDUE_AFTER_DA
     """Keep price figures per month and property type, counting overdue rows apart.
 
     A row is overdue by its own landing time, not by a watermark, so the figures do not depend on
-    the order of arrival. Spark keeps the running aggregates and hands over the changed ones.
+    the order of arrival.
     """
-    priced = formatting.dated_listings(feed.read("listings").where(are_positive_finite("price", "size")))
+    table = feed.zone.table(MONTHLY_PRICES)
     timely = f"datediff(date(landed_at), snapshot_date) <= {overdue_after_days}"
-    keyed = assign(
-        priced,
-        month_start="trunc(snapshot_date, 'month')",
-        property_type=text_or_null("property_type"),
-        timely=timely,
-    )
-    months = keyed.groupBy("month_start", "property_type").agg(
-        *named(
-            n_rows="count_if(timely)",
-            overdue_rows="count_if(NOT timely)",
-            min_price="min(price) FILTER (WHERE timely)",
-            max_price="max(price) FILTER (WHERE timely)",
-            price_per_m2="sum(price) FILTER (WHERE timely) / sum(size) FILTER (WHERE timely)",
-        )
-    )
-    table = feed.zone.table(MONTHLY_PRICES, partition_by="year")
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        changed = checkpoint(assign(batch, year="year(month_start)"))
-        keys = changed.select("month_start", "property_type")
-        replace_keys(table, keys, changed, touched_partitions(table, changed))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.marks().get("batch_id") == batch_id:
+            return
+        amounts = named(
+            month_start="trunc(snapshot_date, 'month')",
+            property_type=text_or_null("property_type"),
+            n_rows=f"bigint({timely})",
+            overdue_rows=f"bigint(NOT {timely})",
+            total_size=f"if({timely}, size, NULL)",
+            **dict.fromkeys(["min_price", "max_price", "total_price"], f"if({timely}, price, NULL)"),
+        )
+        priced = formatting.dated_listings(batch.where(are_positive_finite("price", "size")))
+        merge_rows(table, _MONTH_KEY, priced.select(*amounts), _monthly_figures, {"batch_id": batch_id})
 
-    return feed.start(MONTHLY_PRICES, months, handle, output_mode="update")
+    columns = ["folder", "landed_at", "property_type", "price", "size"]
+    return feed.follow(MONTHLY_PRICES, "listings", handle, columns)
 
 
 def follow_price_cuts(feed: Feed) -> StreamingQuery:
@@ -114,6 +109,12 @@ def follow_market_spells(feed: Feed) -> StreamingQuery:
     return _follow_sightings(feed, MARKET_SPELLS, sightings.market_spells)
 
 
+def _monthly_figures(amounts: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("n_rows", "overdue_rows", "total_price", "total_size")}
+    months = amounts.groupBy(*_MONTH_KEY).agg(*named(**sums, min_price="min(min_price)", max_price="max(max_price)"))
+    return assign(months, price_per_m2="total_price / total_size")
+
+
 def _follow_sightings(feed: Feed, name: str, derive: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
     def handle(batch: DataFrame, _batch_id: int) -> None:
         update_from_sightings(feed.zone, name, batch, derive)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from dwellmark.operators.joins import as_lookup
 from dwellmark.operators.ordering import top_per_group
 from dwellmark.plans.features import CITY
+from dwellmark.plans.refresh import new_listings
 from dwellmark.plans.sketches import price_percentiles
-from dwellmark.sources.deliveries import loaded_records, skipped_files
 from dwellmark.sources.documents import typed_documents
 from dwellmark.sources.incident_csv import parse_incident_files
 from dwellmark.sources.income_json import parse_income_files
 from dwellmark.sources.landing import Landing
+from dwellmark.storage.merges import rows_of_keys
+from dwellmark.storage.tables import Zone
 from tests.support import physical_plan
 
 
@@ -38,10 +40,21 @@ def test_filters_and_column_choices_reach_the_scan(landing):
 
 def test_text_is_parsed_once_however_the_result_is_filtered(landing):
     documents = typed_documents(landing.read("listing_documents")).where("price > 0 AND year = 2020")
-    assert physical_plan(documents).count("from_json(") == 1
-    for view in (loaded_records, skipped_files):
-        assert physical_plan(view(parse_incident_files(landing.read("incident_files")))).count("regexp_replace(") == 1
-        assert physical_plan(view(parse_income_files(landing.read("income_files")))).count("parseJson") == 1
+    assert physical_plan(documents).count("ArrowEvalPython") == 1
+    incidents = parse_incident_files(landing.read_lines("incident_files"))
+    for delivery in (incidents, parse_income_files(landing.read("income_files"))):
+        for view in (delivery.records, delivery.skipped):
+            assert not re.search("body|Python|split", physical_plan(view))
+
+
+def test_a_batch_limits_its_scans_of_what_is_stored(session, landing, tmp_path):
+    stored, listings = Zone(session, str(tmp_path)).table("listings", "year"), landing.read("listings")
+    stored.append(new_listings(listings, stored))
+    folder = listings.where("folder LIKE '2020_03%'").first().folder
+    plan = physical_plan(new_listings(listings.where(f"folder = '{folder}'"), stored))
+    assert f"EqualTo(snapshot_date,{folder[:10].replace('_', '-')})" in plan and "year=2021" not in plan
+    plan = physical_plan(rows_of_keys(stored.read(), session.range(5, 9).toDF("property_code")))
+    assert "GreaterThanOrEqual(property_code,5),LessThanOrEqual(property_code,8)" in plan
 
 
 def test_a_top_list_is_cut_before_the_shuffle(session):

@@ -12,9 +12,10 @@ from pyspark.errors import PySparkException
 from dwellmark.plans import collections, deliveries
 from dwellmark.queries.ingest import zone_documents_export
 from dwellmark.sources import boundaries
-from dwellmark.sources.deliveries import BrokenInput
+from dwellmark.sources.deliveries import BrokenInput, split_bodies
 from dwellmark.sources.documents import typed_documents, unreadable_documents
-from dwellmark.sources.incident_csv import faulty_lines
+from dwellmark.sources.incident_csv import faulty_lines, parse_incident_files
+from dwellmark.sources.income_json import parse_income_files
 from dwellmark.sources.landing import Landing
 from tests.support import assert_rows, source, table, tuples
 
@@ -49,7 +50,8 @@ def files(spark, extension, bodies):
         {"file_id": i, "file_name": name, "landed_at": datetime(2023, 1, 1), "body": body}
         for i, (name, body) in enumerate(zip(names, [*bodies, bodies[0]], strict=True))
     ]
-    return source(spark, "incident_files", rows)
+    delivered = source(spark, "incident_files", rows)
+    return split_bodies(delivered) if extension == ".csv" else delivered
 
 
 def documents(spark, *docs):
@@ -73,21 +75,33 @@ def test_faulty_csv_lines_keep_their_place(spark):
     assert_rows(faulty_lines(files(spark, ".csv", CSV_BODIES)), expected)
 
 
-@pytest.mark.parametrize("max_whole_bytes", [0, 50, 10**6])
-def test_a_folder_reads_alike_whether_or_not_files_are_cut_into_pieces(spark, tmp_path, monkeypatch, max_whole_bytes):
-    monkeypatch.setattr("dwellmark.sources.incident_folder.MAX_WHOLE_FILE_BYTES", max_whole_bytes)
-    monkeypatch.setattr("dwellmark.sources.incident_folder.LINES_PER_PIECE", 7)
+@pytest.fixture(params=["500", "128m"])
+def csv_folder(request, spark, tmp_path):
+    """The bodies and two long files in a folder that Spark reads in many blocks or in one."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
     long = "Mes_any,NK_Any\n" + "".join(f"{month},2020\n" for month in range(300))
-    bodies = [*filter(None, CSV_BODIES), long, long + "Mes_any,NK_Any"]
-    (tmp_path / "incidents").mkdir()
+    bodies = [*(body or "\n" * 2000 for body in CSV_BODIES), long, long + "\n" * 900 + "cut"]
     for number, body in enumerate(bodies):
-        (tmp_path / "incidents" / f"é +[{number}].csv").write_bytes(body.encode())
-    rows, skipped = Landing(session, str(tmp_path)).load("incidents")
-    expected = [('a, "b"', "2015", None), (None, "2016", None), *[(" None ", "2020", None)] * 2]
-    assert_rows(rows.select("nom_barri", "nk_any", "mes_any"), expected + [(None, "2020", m) for m in range(300)])
-    assert_rows(skipped.select("entry"), [(f"é +[{number}].csv",) for number in (2, 3, 6)])
+        (tmp_path / f"é +[{number}].csv").write_bytes(body.encode())
+    return Landing(session, "", dict.fromkeys(["incidents", "incident_files"], str(tmp_path))), bodies
+
+
+def test_a_folder_of_deliveries_reads_like_their_bodies(spark, csv_folder):
+    landing, bodies = csv_folder
+    text, whole = landing.read_lines("incident_files"), files(spark, ".csv", bodies)
+    assert_rows(faulty_lines(text).drop("file_id"), tuples(faulty_lines(whole).drop("file_id")))
+    found, expected = parse_incident_files(text), parse_incident_files(whole)
+    assert_rows(found.records.drop("file_id", "landed_at"), tuples(expected.records.drop("file_id", "landed_at")))
+    assert_rows(found.skipped.select("entry"), [(f"é +[{number}].csv",) for number in (2, 3, 4, 5, 8)])
+
+
+def test_no_line_of_the_export_costs_its_file(csv_folder):
+    rows, skipped, _ = csv_folder[0].load("incidents")
+    named = [('a, "b"', " 2015 "), (None, "2016"), *[(" None ", "2020")] * 2, ("fine", "2020"), ("x", "2020.0"), ("x", None)]
+    assert_rows(rows.select("nom_barri", "nk_any"), named + [(None, "2020")] * 600)
+    lines = [(f"é +[{number}].csv:{line}", "field_count") for number, line in ((2, 4), (2, 7), (8, 1202))]
+    assert_rows(skipped, lines + [(f"é +[{number}].csv", "header") for number in (3, 4, 5)])
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, zone):
@@ -99,10 +113,23 @@ def test_a_very_long_quoted_field_is_read_whole(spark, zone):
 def test_income_values_of_the_wrong_type_become_null(spark, zone):
     figures = deliveries.ingest_income_files(files(spark, ".json", JSON_BODIES), zone)
     record = (0, "Gràcia", None, None)
-    assert_rows(figures, [(*record, 2020, 10, 100.0), *[(*record, None, None, None)] * 3])
+    assert_rows(figures.drop("landed_at"), [(*record, 2020, 10, 100.0), *[(*record, None, None, None)] * 3])
     assert_rows(zone.table("income_skipped_files").read().select("file_id"), [(i,) for i in range(2, 10)])
 
 
+def test_income_files_may_repeat_keys_but_not_go_on_after_their_array(spark):
+    bodies = ['[{"_id": 1, "_id": 2, "neigh_name ": "a", "neigh_name ": "b \\ud800"}]', '[{"neigh_name ": "a"}],"x":1']
+    delivery = parse_income_files(files(spark, ".json", bodies))
+    assert_rows(delivery.records.select("neigh_name"), [("b �",)])
+    assert_rows(delivery.skipped, [(1, "1.json", "not_a_json_array")])
+
+
+def test_no_income_file_is_skipped_for_its_size(spark):
+    body = f"""'[{{"neigh_name ": "a", "notes": "' || repeat(string(id), {140 * 2**20}) || '"}}]' AS body"""
+    huge = spark.range(1).selectExpr("id AS file_id", "'huge.json' AS file_name", "NULL AS landed_at", body)
+    assert_rows(parse_income_files(huge).records.select("neigh_name"), [("a",)])
+
+
 def test_the_load_log_accounts_for_every_file(spark):
     log = deliveries.load_log(files(spark, ".csv", CSV_BODIES), files(spark, ".json", JSON_BODIES))
     skipped, ignored = ("skipped", 0, None), ("ignored", 0, None)
@@ -136,8 +163,15 @@ def test_document_values_are_typed_leniently_and_kept_as_written(spark):
     )
 
 
+def test_fields_after_a_deeply_nested_value_are_read_exactly(spark):
+    deep = "[" * 50 + '{"a": 1.0}' + "]" * 50
+    docs = documents(spark, f'{{"distance": {deep}, "exterior": true, "floor": 3.50}}')
+    assert_rows(typed_documents(docs).select("distance", "exterior", "floor"), [(deep, True, "3.50")])
+
+
 def test_only_complete_objects_are_documents(spark):
     broken = [None, "", "null", "3", '[{"a": 1}]', '{"a": 1', '{"a": {"b": 1}', '{"a": 1} x', '{"a": 1}}', "{'a': 1}"]
+    broken += ['{"propertyCode":10},"price":5', '{"a": NaN}']
     assert typed_documents(documents(spark, *broken)).count() == 0
     assert_rows(unreadable_documents(documents(spark, "{}", *broken)).select("doc"), [(doc,) for doc in broken])
 
@@ -177,8 +211,9 @@ def test_a_collection_is_replaced_unless_appending_is_asked_for(spark, zone):
 def snapshot_folders(request, spark, tmp_path):
     """A landing folder, either as it is or mounted in a file system that only Spark can open."""
     texts = pa.array([[("title", "t")]], pa.map_(pa.string(), pa.string()))
+    nanos = pa.array([1], pa.timestamp("ns"))
     layouts = {
-        "2019_12_07 old+[1]%/a.parquet": {"propertyCode": ["1"], "price": ["10.5"], "hasLift": [True], "new": [1]},
+        "2019_12_07 old+[1]%/a.parquet": {"propertyCode": ["1"], "price": ["10.5"], "hasLift": [True], "new": nanos},
         "2020_01_04_x/a.parquet": {"property_code": [2], "rooms": [3.0], "detailedType": [{"subTypology": "s"}]},
         "2020_01_04_x/b.parquet": {"price": ["on request"], "property_code": [3], "suggestedTexts": texts},
         "2020_01_04_x/deeper/a.parquet": {"property_code": [4]},
@@ -193,6 +228,13 @@ def snapshot_folders(request, spark, tmp_path):
     (dated / "notes.txt").write_text("finished")
     (dated / "cut.parquet").write_bytes((dated / "a.parquet").read_bytes()[:-30])
     (dated / "empty.parquet").touch()
+    # A sound footer and first row group, but a damaged page in the second.
+    pq.write_table(pa.table({"property_code": range(20_000)}), dated / "pages.parquet", row_group_size=10_000)
+    damaged_page = pq.read_metadata(dated / "pages.parquet").row_group(1).column(0).data_page_offset
+    with open(dated / "pages.parquet", "r+b") as file:
+        file.seek(damaged_page)
+        file.write(b"\xff" * 64)
+    pq.write_table(pa.table({"property_code": pa.array([], pa.int64())}), dated / "no rows.parquet")
     if request.param == "plain":
         return str(tmp_path)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.snapshots.link./landing", tmp_path.as_uri())
@@ -200,7 +242,7 @@ def snapshot_folders(request, spark, tmp_path):
 
 
 def test_snapshot_files_are_conformed_to_the_declared_schema(spark, snapshot_folders):
-    rows, skipped = Landing(spark, snapshot_folders).load("listings")
+    rows, skipped, columns = Landing(spark, snapshot_folders).load("listings")
     assert rows.dtypes == source(spark, "listings", []).dtypes
     nested = ("detailed_type.sub_typology", "suggested_texts.title")
     assert_rows(
@@ -209,10 +251,12 @@ def test_snapshot_files_are_conformed_to_the_declared_schema(spark, snapshot_fol
             (1, "2019_12_07 old+[1]%", 10.5, None, "True", None, None),
             (2, "2020_01_04_x", None, 3, None, "s", None),
             (3, "2020_01_04_x", None, None, None, None, "t"),
+            (6, "2021_02_30_x", None, None, None, None, None),
         ],
     )
-    damaged = [(f"2020_01_04_x/{name}.parquet", "unreadable_file") for name in ("cut", "empty")]
+    damaged = [(f"2020_01_04_x/{name}.parquet", "unreadable_file") for name in ("cut", "empty", "pages")]
     assert_rows(skipped, [("2021_02_30_x", "undated_folder"), *damaged])
+    assert_rows(columns.where("NOT declared"), [("2019_12_07 old+[1]%", "new", False)])
     with pytest.raises(BrokenInput):
         Landing(spark, snapshot_folders, skip_broken=False).load("listings")
 

@@ -116,7 +116,6 @@ def deliver_as_files(tables, folder):
     records = [
         {**row, "neigh_name ": row["neigh_name"], "info": [e and {**e, "RFD": e["rfd"]} for e in row["info"] or []]}
         for row in rows("income")
-        if row["neigh_name"]
     ]
     write_json("income/all.json", records)
     features = [
@@ -130,7 +129,7 @@ def deliver_as_files(tables, folder):
     write_json("boundaries.geojson", {"type": "FeatureCollection", "features": features[::-1]})
     (folder / "incidents").mkdir()
     (folder / "incidents" / "empty file.csv").touch()
-    lines = duckdb_over(tables).sql(statement("distinct_incidents")).to_arrow_table().to_pylist()
+    lines = rows("incidents")
     for style, part in (("older", lines[::2]), ("newer", lines[1::2])):
         with open(folder / "incidents" / f"{style} é.csv", "w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, sorted(CSV_COLUMNS, reverse=style == "older"))
@@ -144,6 +143,11 @@ def test_delivered_files_give_the_same_tables_through_the_command_line(spark, sm
     assert_matches_sql(feature_table(lake.exploitation).read(), statement("price_feature_table"), small_dir)
     lookups = lake.formatted.table("lookups").read().select(*LOOKUP_COLUMNS)
     assert_matches_sql(lookups, statement("formatted_lookups"), small_dir)
+    for name in ("income", "incidents"):
+        assert_matches_sql(lake.formatted.table(name).read(), statement(f"formatted_{name}"), small_dir)
+    assert_matches_sql(zone_summary(lake.formatted), statement("formatted_zone_build"), small_dir)
+    for name, reason in (("incidents", "unusable_year"), ("listings", "undated_folder")):
+        assert_rows(lake.formatted.table(f"{name}_rejects").read().select("reason").distinct(), [(reason,)])
     skipped = lake.formatted.table("incidents_skipped_files").read()
     assert_rows(skipped.select("entry", "reason"), [("empty file.csv", "header")])
 
@@ -165,6 +169,18 @@ def test_extra_listing_columns_reach_the_formatted_table(spark, tmp_path, lake):
     assert_rows(lake.formatted.table("listings").read().select("property_code", "price_by_area"), [(1, 10), (1, 11)])
 
 
+def test_undeclared_columns_are_reported_and_kept_on_request(spark, tmp_path, lake):
+    for day, area in (("2020_03_07", 10), ("2020_03_14", 10.5)):
+        (tmp_path / "portal" / day).mkdir(parents=True)
+        columns = {"propertyCode": [1], "priceByArea": [area], "seenAt": pa.array([7], pa.timestamp("ns"))}
+        pq.write_table(pa.table(columns), tmp_path / "portal" / day / "part.parquet")
+    places = ["--landing", land_town(tmp_path, []), "--lake", str(tmp_path / "lake")]
+    cli.main(["run", "--stage", "format", *places, "--source", f"listings={tmp_path}/portal", "--keep-undeclared"])
+    assert_rows(lake.formatted.table("listings").read().select("priceByArea", "seenAt"), [(10.0, 7), (10.5, 7)])
+    reported = lake.formatted.table("listings_undeclared_columns").read()
+    assert_rows(reported.groupBy("column_name").count(), [("priceByArea", 2), ("seenAt", 2)])
+
+
 def test_refreshing_streaming_and_showing_through_the_command_line(spark, tmp_path, lake, capsys):
     landing = ["--landing", land_town(tmp_path, [home(123), home(456, "2021_01_02")])]
     in_lake = ["--lake", str(tmp_path / "lake")]

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from dwellmark.operators.joins import as_lookup
 from dwellmark.parallel import run_together
 from dwellmark.storage.files import Journal
-from dwellmark.storage.merges import replace_keys
+from dwellmark.storage.merges import LEAST_UPDATES_PER_FOLD, current_rows, fold_updates, replace_keys, start_keyed_table
 from dwellmark.storage.tables import TableNotReady
 from dwellmark.storage.workspace import shared_folder
 from tests.support import assert_rows, physical_plan, table
@@ -69,10 +69,20 @@ def test_compacting_keeps_rows_marks_and_layout(spark, zone):
 
 
 def test_replacing_keys_updates_removes_and_matches_null(spark, zone):
-    stored, schema = zone.table("t", partition_by="year"), "year int, k string, v int"
-    stored.overwrite(table(spark, schema, [(1, None, 0), (1, "gone", 0), (1, "kept", 0)]))
-    replace_keys(stored, table(spark, "k string", [(None,), ("gone",)]), table(spark, schema, [(1, None, 5)]), [1])
-    assert_rows(stored.read(), [(1, None, 5), (1, "kept", 0)])
+    stored, schema = zone.table("t"), "k string, v int"
+    start_keyed_table(stored, ["k"], table(spark, schema, [(None, 0), ("gone", 0), ("kept", 0), ("kept", 1)]))
+    replace_keys(stored, table(spark, "k string", [(None,), ("gone",)]), table(spark, schema, [(None, 5)]), {"done": 1})
+    assert_rows(current_rows(stored), [(None, 5), ("kept", 0), ("kept", 1)])
+    fold_updates(stored)
+    assert_rows(current_rows(stored), [(None, 5), ("kept", 0), ("kept", 1)])
+    assert (stored.read().count(), stored.marks()["done"], len(stored.unused_folders())) == (3, 1, 2)
+
+
+def test_updates_are_folded_once_they_outweigh_the_rest(spark, zone):
+    stored = zone.table("t")
+    for value in range(LEAST_UPDATES_PER_FOLD + 1):
+        replace_keys(stored, spark.range(3), spark.range(3).selectExpr("id", str(value) + " AS v"))
+    assert_rows(stored.read().select("id", "v"), [(key, LEAST_UPDATES_PER_FOLD) for key in range(3)])
 
 
 def test_a_journal_finds_its_end_and_refuses_a_taken_number(spark, tmp_path):

@@ -13,6 +13,7 @@ from dwellmark.plans.listing_state import read_listing_table
 from dwellmark.queries import landed
 from dwellmark.queries.sql import statement
 from dwellmark.sources.landing import Landing
+from dwellmark.storage.merges import current_rows
 from dwellmark.streaming import documents, incidents, listings
 from dwellmark.streaming.feeds import Feed
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, listing, tuples
@@ -59,7 +60,7 @@ def test_stream_equals_its_sql(zone, replay, query, source, follow, table):
     arrived = replay(source, follow, table)
     database = duckdb_over(arrived)
     columns = database.sql(statement(query)).columns
-    assert_matches_sql(zone.table(table).read().select(columns), statement(query), arrived)
+    assert_matches_sql(current_rows(zone.table(table)).select(columns), statement(query), arrived)
     if table == "listings":
         undated = database.sql(statement("dated_rows")).filter("snapshot_date IS NULL")
         assert zone.table("listings_rejects").read().count() == len(undated) > 0
@@ -104,18 +105,29 @@ def test_a_late_snapshot_folder_with_another_layout_unites_two_spells(spark, zon
     assert_rows(spells(), [(1, first, last, 3, 90.0)])
 
 
+def test_monthly_prices_follow_dated_folders(spark, zone, tmp_path):
+    # Dated far ahead, so that files written today are not overdue.
+    for day, price in (("2999_01_05", 100.0), ("2999_01_12", 500.0)):
+        (tmp_path / "listings" / day).mkdir(parents=True)
+        pq.write_table(pa.table({"price": [price], "size": [10]}), tmp_path / "listings" / day / "part.parquet")
+        listings.follow_monthly_prices(Feed(Landing(spark, str(tmp_path)), zone)).awaitTermination()
+    months = current_rows(zone.table(listings.MONTHLY_PRICES))
+    assert_rows(months.select("n_rows", "min_price", "max_price", "price_per_m2"), [(2, 100.0, 500.0, 30.0)])
+
+
 def test_a_running_stream_takes_in_csv_files_and_goes_on_after_a_broken_one(spark, zone, tmp_path):
     folder, header = tmp_path / "incident_files", "NK_Any,Nom_barri,Numero_incidents_GUB\n"
     folder.mkdir()
     stream = incidents.follow_incident_totals(Feed(Landing(spark, str(tmp_path)), zone, interval="100 milliseconds"))
-    # The second file is broken on purpose.
-    for number, lines in enumerate(["2020,,3\n2020,a,", "2020,a,1\nn/d,a,1", "2020,,3\n2020,,4"]):
-        (tmp_path / "upload").write_text(header + lines)
+    # The second file is broken on purpose, and the last is empty.
+    for number, lines in enumerate(["2020,,3\n2020,a,", "2020,a,1\nn/d,a,1", "2020,,3\n2020,,4", ""]):
+        (tmp_path / "upload").write_text(lines and header + lines)
         (tmp_path / "upload").rename(folder / f"{number}.csv")
         # The first wait can be ended by a batch that listed the folder just before the file arrived.
         stream.processAllAvailable()
         stream.processAllAvailable()
     stream.stop()
-    totals = zone.table(incidents.INCIDENT_TOTALS).read().drop("year_bucket")
+    totals = current_rows(zone.table(incidents.INCIDENT_TOTALS))
     assert_rows(totals, [(None, 2020, 2, 7), ("a", 2020, 1, None)])
-    assert_rows(zone.table("incident_files_skipped").read().select("entry", "reason"), [("1.csv", "year")])
+    skipped = zone.table("incident_files_skipped").read().select("entry", "reason")
+    assert_rows(skipped, [("1.csv", "year"), ("3.csv", "header")])

@@ -1,18 +1,25 @@
 """Incremental jobs end up where a single load would, whatever repeats, reorderings or stops occur."""
 
+import os
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from dwellmark.plans import listing_state, revisions
-from dwellmark.plans.features import feature_table
+from dwellmark.plans.features import build_feature_table, feature_table
 from dwellmark.plans.formatted_zone import build_formatted_zone
+from dwellmark.plans.formatting import LISTING_COLUMNS
 from dwellmark.plans.refresh import refresh_feature_table
+from dwellmark.plans.restatement import restate_feature_table
 from dwellmark.queries.sql import statement
 from dwellmark.queries.upkeep import feature_table_refresh
+from dwellmark.sources.deliveries import split_bodies
 from dwellmark.sources.landing import Landing
+from dwellmark.storage.files import size_in_bytes
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, listing, source
-from tests.town import calls, home, land_town, square
+from tests.town import EAST, calls, home, land_town, square
 
 LATE = datetime(2022, 6, 1)
 
@@ -37,7 +44,8 @@ def test_catching_up_resumes_and_takes_in_a_year_that_grew(spark, zone, small_di
         listing_state.catch_up_current_state(zone, listings)
     for _ in range(2):
         listing_state.catch_up_current_state(zone, listings)
-    assert zone.table(name).version() == 2 + 3
+    # Two years at first, three later, and one fold of the updates.
+    assert zone.table(name).version() == 2 + 3 + 1
     current = listing_state.read_listing_table(zone, name).drop("landed_at")
     assert_matches_sql(current, statement("listing_current_upsert"), small_dir)
 
@@ -46,7 +54,7 @@ def test_a_late_row_splits_a_price_period_and_other_listings_stay(spark, zone, f
     first = [listing(1, f"2020_03_{day:02d}", price=100.0) for day in (1, 8, 15)] + [listing(2**23, price=1.0)]
     late = source(spark, "listings", [listing(1, "2020_03_08", price=90.0, landed_at=LATE)])
     listing_state.update_price_history(zone, source(spark, "listings", first))
-    untouched = zone.table(listing_state.PRICE_HISTORY).read([2]).inputFiles()
+    untouched = set(zone.table(listing_state.PRICE_HISTORY).read().inputFiles())
     with failing_write(listing_state.PRICE_HISTORY):
         listing_state.update_price_history(zone, late)
     for _ in range(2):
@@ -55,7 +63,19 @@ def test_a_late_row_splits_a_price_period_and_other_listings_stay(spark, zone, f
     periods = [(1, start, dip, 100.0, None, 1), (1, dip, back, 90.0, 100.0, 1), (1, back, None, 100.0, 90.0, 1)]
     other = (2**23, date(2020, 3, 14), None, 1.0, None, 1)
     assert_rows(listing_state.read_listing_table(zone, listing_state.PRICE_HISTORY), [*periods, other])
-    assert untouched and zone.table(listing_state.PRICE_HISTORY).read([2]).inputFiles() == untouched
+    assert untouched and untouched < set(zone.table(listing_state.PRICE_HISTORY).read().inputFiles())
+
+
+@pytest.mark.parametrize("merge", [listing_state.merge_current_state, listing_state.update_price_history])
+def test_merging_ten_listings_into_many_writes_little(spark, zone, merge):
+    def snapshot(count, day):
+        known = (f"'{day}' AS folder", "TIMESTAMP_NTZ '2021-01-01' AS landed_at", "'good' AS status")
+        return spark.range(0, 200_000, 200_000 // count).selectExpr("id AS property_code", "rand(1) AS price", *known)
+
+    merge(zone, snapshot(200_000, "2020_03_07"))
+    before = size_in_bytes(spark, zone.root)
+    merge(zone, snapshot(10, "2020_03_14"))
+    assert size_in_bytes(spark, zone.root) - before < before / 100
 
 
 def test_incident_files_can_be_merged_twice_and_out_of_order(spark, zone, medium_dir, failing_write):
@@ -63,11 +83,11 @@ def test_incident_files_can_be_merged_twice_and_out_of_order(spark, zone, medium
     files = landing.read("incident_files")
     revisions.start_incident_counts(zone, landing.read("incidents"))
     with failing_write("incident_counts"):
-        revisions.merge_incident_files(zone, files)
+        revisions.merge_incident_files(zone, split_bodies(files))
     assert_rows(revisions.read_incident_counts(zone).select("action").distinct(), [("kept",)])
     set_aside = zone.table("incident_counts_rejects").read().count()
     for part in ("landed_at >= '2023-04-01'", "landed_at < '2023-05-01'"):
-        revisions.merge_incident_files(zone, files.where(part))
+        revisions.merge_incident_files(zone, split_bodies(files.where(part)))
     assert_matches_sql(revisions.read_incident_counts(zone), statement("incident_revisions_merge"), medium_dir)
     assert zone.table("incident_counts_rejects").read().count() == set_aside > 0
 
@@ -107,6 +127,54 @@ def test_a_refresh_appends_until_the_mean_floor_moves(spark, zone, tmp_path, fai
     assert (zone.table("listings").version(), features.version()) == (3, 3)
 
 
+def test_a_sparse_column_is_hidden_and_comes_back_complete(spark, zone, tmp_path):
+    landing = Landing(spark, land_town(tmp_path, [home(0, parking_price=5.0), *map(home, range(1, 6))]))
+    refresh_feature_table(landing, zone, zone)
+    assert set(zone.table("listings").read().columns) == set(LISTING_COLUMNS)
+    land(tmp_path, "listings", [home(6, "2020_01_04", parking_price=7.0)])
+    refresh_feature_table(landing, zone, zone)
+    assert_rows(zone.table("listings").read().select("property_code", "parking_price").dropna(), [(0, 5.0), (6, 7.0)])
+
+
+def test_a_refresh_takes_in_a_backdated_file_and_reports_a_broken_one(spark, zone, tmp_path):
+    folder = tmp_path / "portal" / "2020_03_14"
+    folder.mkdir(parents=True)
+    landing = Landing(spark, land_town(tmp_path, []), {"listings": str(folder.parent)})
+    # The file is broken on purpose.
+    (folder / "cut.parquet").write_bytes(b"PAR1")
+    for code, modified in ((1, 2_000_000_000), (2, 1_000_000_000)):
+        pq.write_table(pa.table({"propertyCode": [code]}), folder / f"{code}.parquet")
+        os.utime(folder / f"{code}.parquet", (modified, modified))
+        refresh_feature_table(landing, zone, zone)
+    assert_rows(zone.table("listings").read().select("property_code"), [(1,), (2,)])
+    assert_rows(zone.table("listings_skipped_files").read(), [("2020_03_14/cut.parquet", "unreadable_file")])
+    assert zone.table("listings_files").read().count() == 2
+
+
+def test_a_restatement_is_atomic_and_rewrites_only_changed_years(spark, zone, tmp_path, failing_write):
+    def deliver(file_id, line):
+        body = f"Codi_Incident,Codi_barri,NK_Any,Mes_any,Nom_barri,Numero_incidents_GUB\n{line}"
+        land(tmp_path, "incident_files", [{"file_id": file_id, "file_name": "a.csv", "landed_at": LATE, "body": body}])
+
+    def stored():
+        return feature_table(zone).read().select("property_code", "nof_incidents", "pop")
+
+    landing = Landing(spark, land_town(tmp_path, [home(1), home(2, **EAST), home(3, "2021_01_02")]))
+    land(tmp_path, "income_files", [])
+    build_formatted_zone(landing, zone)
+    build_feature_table(zone, zone)
+    deliver(2, "x,1,2020,1,west,7")
+    with failing_write("price_features"):
+        restate_feature_table(landing, zone, zone)
+    assert_rows(stored(), [(1, 10, 10), (2, None, 20), (2, None, 21), (3, 1, 11)])
+    restate_feature_table(landing, zone, zone)
+    files_of_2020 = feature_table(zone).read([2020]).inputFiles()
+    deliver(1, "x,1,2020,1,west,99\nx,1,2021,1,west,4")
+    restate_feature_table(landing, zone, zone)
+    assert_rows(stored(), [(1, 17, 10), (2, None, 21), (3, 5, 11)])
+    assert feature_table(zone).read([2020]).inputFiles() == files_of_2020
+
+
 def test_a_refresh_notices_new_incidents_and_redrawn_boundaries(spark, zone, tmp_path):
     landing = Landing(spark, land_town(tmp_path, [home(1)]))
 
