@@ -2,7 +2,7 @@
 
 Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means clustering finds
 the threshold between sparse and dense lines. The dense lines then vote for the page regions that hold
-them. A chosen region is kept with all its lines, so that headings and short paragraphs survive.
+them. The chosen region is kept with all its lines, so that headings and short paragraphs survive.
 Marked furniture and lists of links count as having no text.
 """
 
@@ -21,8 +21,10 @@ _RADIUS = 3
 _KERNEL = np.exp(-0.5 * np.arange(-_RADIUS, _RADIUS + 1) ** 2)
 # A line with this share of its text in links is a menu entry, unless it is a heading or a paragraph.
 _MENU_LINK_SHARE = 0.7
-# A region needs this share of the votes that the strongest one has.
+# A region is in the running with this share of the votes that the strongest one has.
 _LEAST_VOTE_SHARE = 0.25
+# A region with the title and so many lines in all is a whole article, and not just its lead.
+_WHOLE_ARTICLE_LINES = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -67,18 +69,23 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Each line's characters, or 0 for furniture and menu entries. An article's own header keeps its headings."""
+    """Each line's characters, or 0 for furniture, menu entries and what lies outside a declared main part.
+
+    An article's own header keeps its headings.
+    """
     chars = np.array([len(line.text) for line in lines], np.int64)
     chars_before = bounds_of(chars)
-    leads = np.zeros(len(lines) + 1, np.int64)
-    leads[[e.first_line for e in elements if e.tag in ("main", "h1") and e.first_line < e.end_line]] = 1
-    leads_before = bounds_of(leads)
+    starts = [e.first_line for e in elements if e.tag in ("main", "h1") and e.first_line < e.end_line]
+    leads_before = bounds_of(np.isin(np.arange(len(lines)), starts))
+
+    def leads(element: Element) -> bool:
+        """Whether the page's title or its main element starts within the element."""
+        return leads_before[element.end_line] > leads_before[element.first_line]
 
     def wraps_the_page(element: Element) -> bool:
         """Some sites put everything in one form, or in a layout that is named after its sidebar."""
-        first, end = element.first_line, element.end_line
-        holds_most = 2 * (chars_before[end] - chars_before[first]) > chars_before[-1]
-        return leads_before[end] > leads_before[first] and holds_most
+        held = chars_before[element.end_line] - chars_before[element.first_line]
+        return leads(element) and 2 * held > chars_before[-1]
 
     def within(wanted: Callable[[Element], bool]) -> np.ndarray:
         return _covered(len(lines), list(filter(wanted, elements)))
@@ -86,7 +93,9 @@ def _content_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
     is_title = within(lambda e: e.tag == "article") & within(lambda e: e.tag in HEADINGS)
     in_header = within(lambda e: e.tag == "header") & ~is_title
     in_furniture = within(lambda e: e.furniture and e.tag != "header" and not wraps_the_page(e))
-    return chars * ~(in_header | in_furniture | np.array([_is_menu_entry(line) for line in lines], bool))
+    content = chars * ~(in_header | in_furniture | np.array([_is_menu_entry(line) for line in lines], bool))
+    declared = content * within(lambda e: e.tag in ("main", "article") and leads(e))
+    return declared if declared.any() else content
 
 
 def _is_menu_entry(line: Line) -> bool:
@@ -95,24 +104,37 @@ def _is_menu_entry(line: Line) -> bool:
 
 
 def _chosen_regions(lines: list[Line], elements: list[Element], votes: np.ndarray) -> np.ndarray:
-    """Which lines lie in the regions with the most votes, in regions built like them, or head them."""
-    region_of = _regions(elements)
-    tally = Counter()
+    """Which lines lie in the leading region, in regions that continue it, or between it and its title."""
+    region_of, tally = _regions(elements), Counter()
     for index in np.flatnonzero(votes):
         tally[region_of[lines[index].element]] += votes[index]
     least = _LEAST_VOTE_SHARE * max(tally.values())
-    winners = [region for region, count in tally.items() if count >= least]
-    winners = [region for region in winners if region.tag == "article"] or winners
-    builds = {(region.parent, region.tag, region.classes) for region in winners if _is_repeatable(region)}
-    chosen = {*winners, *(e for e in elements if (e.parent, e.tag, e.classes) in builds)}
+    titled = {region_of[line.element] for line in lines if line.element.tag == "h1"}
+    own_lines = Counter(region_of[line.element] for line in lines)
+
+    def standing(region: Element) -> tuple[bool, bool, int]:
+        return region.tag == "article", region in titled and own_lines[region] >= _WHOLE_ARTICLE_LINES, tally[region]
+
+    leader = max((region for region in tally if tally[region] >= least), key=standing)
+    alike = (e for e in elements if (e.parent, e.tag, e.classes) == (leader.parent, leader.tag, leader.classes))
+    chosen = {region for region in alike if _is_repeatable(region) or tally[region] >= least}
     # The page as a whole is a region only for the lines that no other container holds.
     kept = _covered(len(lines), [region for region in chosen if region.parent])
     kept |= [region_of[line.element] in chosen for line in lines]
     first = kept.argmax()
+    kept[_opening_line(lines, first, leader) : first] = True
+    return kept
+
+
+def _opening_line(lines: list[Line], first: int, leader: Element) -> int:
+    """Where the text starts: at a title in the container around the region, else at the headings just before it."""
+    if leader.parent and leader.parent.parent:
+        for index in reversed(range(leader.parent.first_line, first + 1)):
+            if lines[index].element.tag == "h1":
+                return index
     while first and lines[first - 1].element.tag in HEADINGS:
         first -= 1
-        kept[first] = True
-    return kept
+    return first
 
 
 def _regions(elements: list[Element]) -> dict[Element, Element]:

@@ -30,6 +30,7 @@ RANGE_ROWS = 4096
 BLOCK_QUERIES = 256
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_RESULT = "query_id bigint, rank int, vec_id bigint, score double, window bigint"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def nearest_neighbours(
     rows, queries = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
     length = rows.selectExpr("mode() WITHIN GROUP (ORDER BY size(vector))").first()[0]
     if length is None:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double, window bigint")
+        return vectors.sparkSession.createDataFrame([], _RESULT)
     rows, queries = (_one_per_id(table.where(f"size(vector) = {length}")) for table in (rows, queries))
     sample = bounded_sample(rows, "id", search.sample_rows).toArrow().to_struct_array().combine_chunks()
     random = np.random.default_rng(search.seed)

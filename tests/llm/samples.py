@@ -5,7 +5,8 @@ import zlib
 
 from hypothesis import strategies as st
 
-_FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2009\u3000.,!?'<|1aAsΣéß\u0301漢🏠", " the", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
+_FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2009\u3000.,!?'<|1aAsΣéß\u0301漢🏠"]
+_FRAGMENTS += [" the", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
 
 LONG_TEXT = " ".join(f"the word{number % 5003} of line{number % 7}." for number in range(120_000))

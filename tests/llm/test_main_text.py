@@ -14,9 +14,11 @@ from dwellmark.llm.queries import page_main_texts
 from tests.support import assert_rows, table
 
 ONE, TWO, CHATTER = (" ".join([word] * 60) for word in ("first", "second", "chatter"))
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
+REST = f"<p>Short.</p><p>{TWO}</p><p>End.</p>"
+STORY = f"<h1>Title</h1><p>{ONE}</p>{REST}"
 STORY_TEXT = f"Title\n\n{ONE}\n\nShort.\n\n{TWO}\n\nEnd."
 LINKS = "<ul>" + '<li><a href="/x">Some other page</a></li>' * 8 + "</ul>"
+SOUP = "<p> </p> <h1> <div> </div> <nav> </html> <main> <article> <li> <![ <! <a &# ; > x <b hidden>".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>
@@ -26,6 +28,10 @@ LAYOUTS = {
         <div class="user_comments"><p>{CHATTER}</p></div><div role="complementary">{CHATTER}</div>""",
     "unnamed": f"""<div><div>{LINKS}</div><div>Buy our things now</div><div>{STORY}</div>
         <div><h3>More</h3>{LINKS}</div><div>All rights reserved by the owners of this site.</div></div>""",
+    "meaningless names": f"""<div class="k1"><p>{CHATTER}</p></div><div class="k2">{STORY}</div><div class="k3">
+        <div class="k4"><b>Ann</b><p>{CHATTER * 3}</p></div><div class="k4"><b>Bo</b><p>Yes.</p></div></div>""",
+    "title above the body": f"""<div><div><h1>Title</h1><div>{ONE}</div><div class="k1">{REST}</div>
+        </div><div class="k2"><p>Weather: fine</p><p>Tides: high</p></div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fine<tr><td>Write to us</table>",
     "flat": f"<div>Welcome</div>{LINKS}{STORY}<div>All rights reserved.</div>",
     "all in a form": f'<form><div class="menu">Home</div><div>{STORY}</div><input><button>Go</button></form>',
@@ -35,7 +41,7 @@ LAYOUTS = {
     ),
     "in sections": f"""<div><h1>Title</h1><section><p>{ONE}<p>Short.</section>
         <section><div>{TWO}</div></section><section><p>End.</p></section><div>Other things</div></div>""",
-    "headed article": f"<article><header><h1>Title</h1><p>Share this</p></header>{STORY[14:]}<footer>Tags</footer>",
+    "headed article": f"<article><header><h1>Title</h1><p>Share this</p></header>{ONE}{REST}<footer>Tags</footer>",
     "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{ONE}<br><br>Short.<br> <br>{TWO}<br/><br/>End.</div>",
 }
 
@@ -46,6 +52,10 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == STORY_TEXT
 
 
+def test_a_short_article_beats_a_long_unnamed_notice():
+    assert main_text(f"<div><p>{CHATTER}<p>{CHATTER}</div><article><h1>Hi</h1><p>Yes.</p></article>") == "Hi\n\nYes."
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b&nbsp;&#233;\n\t<b>bo</b>ld<br>next &lt;p&gt; <a href='x'>link</a><ul><li>one<li>two</ul>"
     assert main_text(page) == "a&b é bold next <p> link\n\none\n\ntwo"
@@ -57,7 +67,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> </html> <article> <li> <![ <! <a &# ; > x <b hidden>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n"))

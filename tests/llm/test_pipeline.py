@@ -21,7 +21,7 @@ def corpus_dir(spark, medium_dir, tmp_path):
     return write
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir, sample_documents, corpus_dir, monkeypatch):
+def test_every_stage_takes_effect_on_what_was_kept(spark, medium_dir, sample_documents, corpus_dir, monkeypatch):
     quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()}
     sample = [doc for doc in sample_documents if doc["doc_id"] >= 20]
     good, poor = ({doc["doc_id"] for doc in sample if quality.get(doc["doc_id"]) == label} for label in (1, 0))

@@ -86,7 +86,8 @@ def test_odd_rows_under_given_rules(odd_documents):
 
 
 @pytest.mark.parametrize(
-    ("labels", "odds"), [([], 1), ([(5, 1), (5, 1), (0, 1), (4, None), (3, 7), (99, 0), (None, 0)], 3), ([(5, 1), (6, 0)], 1)]
+    ("labels", "odds"),
+    [([], 1), ([(5, 1), (5, 1), (0, 1), (4, None), (3, 7), (99, 0), (None, 0)], 3), ([(5, 1), (6, 0)], 1)],
 )
 def test_labels_that_allow_no_rule(spark, odd_documents, labels, odds):
     assert fit_quality_rules(odd_documents, table(spark, LABELS, labels)) == RuleEnsemble(math.log(odds), {})
