@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dwellmark.llm import corpus
 from dwellmark.llm.jaccard_join import drop_near_duplicates
 from dwellmark.llm.language import UNDETERMINED
 from dwellmark.llm.mixing import mix_sources, word_count
+from dwellmark.session import session_builder
 from dwellmark.storage.workspace import staged
 
 # A document stays if its language is at least as likely as all others together.
@@ -62,6 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole row as ``document``, where its results cannot replace a column."""
     return docs.select(*inputs, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
