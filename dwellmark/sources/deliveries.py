@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql import assign, literal, named
 from dwellmark.operators.joins import as_lookup
 from dwellmark.storage.files import FILE_PATH, list_files
-from dwellmark.storage.workspace import staged
+from dwellmark.storage.workspace import checkpoint
 
 FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
@@ -40,7 +40,7 @@ class Source(NamedTuple):
 
 
 class TextLines(NamedTuple):
-    """Every file with its ``first_line``, and by ``file_id`` each ``line`` and ``line_no``. Empty lines are left out."""
+    """Every file with its ``first_line``, and by ``file_id`` each ``line`` that is not empty with its ``line_no``."""
 
     files: DataFrame
     lines: DataFrame
@@ -86,7 +86,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> TextLines:
     A line's number is its place in its block plus the lengths of the file's earlier blocks.
     """
     located = named(path=FILE_PATH, block="_metadata.file_block_start", serial="monotonically_increasing_id()")
-    text = staged(spark.read.text(list(paths), lineSep="\n").select("value", *located))
+    text = checkpoint(spark.read.text(list(paths), lineSep="\n").select("value", *located))
     blocks = text.groupBy("path", "block").agg(*named(length="count(*)", last="max(serial)"))
     through = F.sum("length").over(Window.partitionBy("path").orderBy("block"))
     shifts = as_lookup(blocks.select("path", "block", (through - F.col("last")).alias("shift")))

@@ -12,7 +12,7 @@ from dwellmark.functions.casts import parse_integer
 from dwellmark.functions.sql import assign, literal, named, once
 from dwellmark.operators.joins import as_lookup
 from dwellmark.sources.deliveries import FILE_COLUMNS, Delivery, Source, TextLines, has_extension, judged_files
-from dwellmark.storage.workspace import staged
+from dwellmark.storage.workspace import checkpoint, staged
 
 EXTENSION = ".csv"
 
@@ -51,7 +51,7 @@ def parse_incident_files(text: TextLines) -> Delivery:
     """
     files = _headers(text)
     values = named(**{name: _value(name) for name in CSV_COLUMNS})
-    lines = staged(_checked_lines(text, files).select("file_id", "landed_at", "line_no", "fault", *values))
+    lines = checkpoint(_checked_lines(text, files).select("file_id", "landed_at", "line_no", "fault", *values))
     first_fault = "min_by(fault, line_no) FILTER (WHERE fault != 'count')"
     totals = as_lookup(lines.groupBy("file_id").agg(*named(n_rows="count(*)", fault=first_fault)))
     judged = assign(files.join(totals, "file_id", "left"), n_rows="nvl(n_rows, 0)", problem="nvl(problem, fault)")

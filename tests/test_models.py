@@ -53,8 +53,8 @@ def test_a_split_by_row_parts_repeats_and_puts_each_row_on_one_side(features):
 
 
 def test_the_conformal_width_counts_the_new_row(spark):
-    widths = [model_studies.conformal_width(spark.range(1, n + 1).selectExpr("double(id) AS miss"), 90) for n in (8, 10)]
-    assert widths == [math.inf, 10]
+    for count, width in ((8, math.inf), (10, 10)):
+        assert model_studies.conformal_width(spark.range(1, count + 1).selectExpr("double(id) AS miss"), 90) == width
 
 
 def test_unseen_categories_are_scored_and_incomplete_rows_are_not(sides, forest):

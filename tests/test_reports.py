@@ -77,7 +77,8 @@ def test_the_rollup_counts_a_listing_that_moved_once(spark):
     features = table(spark, schema, [("a", 2020, 1, 10, 1), ("b", 2020, 1, 30, 3), ("c", 2020, 2, 50, 2)])
     districts = table(spark, "neighborhood string, district_id string", [("a", "d"), ("b", "d")])
     found = market.district_rollup(features, districts).where("level != 'neighborhood'").drop("year", "neighborhood")
-    assert_rows(found, [("district", "d", 2, 1, 20, 10), ("district", None, 1, 1, 50, 25), ("city", None, 3, 2, 30, 15)])
+    by_district = [("district", "d", 2, 1, 20, 10), ("district", None, 1, 1, 50, 25)]
+    assert_rows(found, [*by_district, ("city", None, 3, 2, 30, 15)])
 
 
 def test_commonest_incidents_unite_padded_kinds_and_look_back_one_year(spark):

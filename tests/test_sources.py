@@ -98,7 +98,8 @@ def test_a_folder_of_deliveries_reads_like_their_bodies(spark, csv_folder):
 
 def test_no_line_of_the_export_costs_its_file(csv_folder):
     rows, skipped, _ = csv_folder[0].load("incidents")
-    named = [('a, "b"', " 2015 "), (None, "2016"), *[(" None ", "2020")] * 2, ("fine", "2020"), ("x", "2020.0"), ("x", None)]
+    named = [('a, "b"', " 2015 "), (None, "2016"), *[(" None ", "2020")] * 2]
+    named += [("fine", "2020"), ("x", "2020.0"), ("x", None)]
     assert_rows(rows.select("nom_barri", "nk_any"), named + [(None, "2020")] * 600)
     lines = [(f"é +[{number}].csv:{line}", "field_count") for number, line in ((2, 4), (2, 7), (8, 1202))]
     assert_rows(skipped, lines + [(f"é +[{number}].csv", "header") for number in (3, 4, 5)])

@@ -73,8 +73,8 @@ def test_borders_holes_islands_and_unusable_positions(spark, locate):
 
 @BOTH_WAYS
 def test_points_on_edges_are_inside_and_a_tie_reports_the_winners_distance(spark, locate):
-    ring = np.array([[2.1701234, 41.3801234], [2.1702345, 41.3801234], [2.1702345, 41.3802111], [2.1701234, 41.3801234]])
-    on_edges = [(a + (b - a) * step / 100).tolist() for a, b in zip(ring, ring[1:], strict=False) for step in range(100)]
+    ring = np.array([[2.1701234, 41.3801234], [2.1702345, 41.3801234], [2.1702345, 41.3802111]])[[0, 1, 2, 0]]
+    on_edges = [(ring[i] + (ring[i + 1] - ring[i]) * step / 100).tolist() for i in range(3) for step in range(100)]
     shapes = [(1, None, [ring.tolist()]), (2, None, [box(-1, 0, 0, 1)]), (3, None, [box(0, 0, 1, 1)])]
     points = table(spark, "longitude double, latitude double", [*on_edges, (5e-13, 0.5)])
     found = locate(points, table(spark, LAYER, shapes)).select("shape_id", "shape_distance").distinct()
