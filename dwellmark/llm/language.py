@@ -104,6 +104,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, parsers: dict[str, PhraseParser], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the share of the odds that it holds. Needs no shuffle.
 
+    Spelling the text out byte by byte competes for the odds too, so a text that no language
+    compresses, such as one in an unknown script, scores near 0.
+
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
     language was learnt. A tie goes to the first language by code point and scores 0.5 at most.
     Repeated rows stay, and an empty table stays empty.
@@ -120,7 +123,8 @@ def letters_only(texts: pa.Array) -> pa.Array:
 def _identify(parsers: dict[str, PhraseParser], texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if not parsers:
         return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-    owners, steps = stretches(letters_only(texts))
+    words = letters_only(texts)
+    owners, steps = stretches(words)
     longest = max(parser.length for parser in parsers.values())
     costs = np.array(
         [
@@ -128,7 +132,10 @@ def _identify(parsers: dict[str, PhraseParser], texts: pa.Array) -> tuple[pa.Arr
             for parser in parsers.values()
         ]
     )
-    scores = 1 / (_ODDS_PER_PHRASE ** (costs.min(axis=0) - costs)).sum(axis=0)
+    spelled_out = pc.binary_length(words).to_numpy() * 8 / np.log2(longest)
+    rivals = np.vstack([costs, spelled_out])
+    odds = _ODDS_PER_PHRASE ** (rivals.min(axis=0) - rivals)
+    scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     winners = np.where(lettered, costs.argmin(axis=0), len(parsers))
     return pa.array([*parsers, UNDETERMINED]).take(winners), scores * lettered

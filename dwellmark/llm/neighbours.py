@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.functions.sql import assign, literal, named, quote
+from dwellmark.functions.sql import assign, is_among, literal, named, quote
 from dwellmark.llm.batches import add_columns, chunks
 from dwellmark.llm.hilbert import Curve
 from dwellmark.llm.sampling import bounded_sample
@@ -77,7 +77,7 @@ def nearest_neighbours(
     random = np.random.default_rng(search.seed)
     curves = [Curve.fit(_matrix(sample.field("vector")), search.axes, random) for _ in range(search.curves)]
     probes = sample[: search.probes]
-    probing = rows.where(F.col("id").isin(probes.field("id").to_pylist()))
+    probing = rows.where(is_among("id", probes.field("id").to_pylist()))
     ranked = _rank({"row": rows, "query": queries, "probe": probing}, curves)
     window = search.window or _measure_window(rows, ranked, probes, count, search.recall)
     window = max(window, count + 1)

@@ -40,7 +40,8 @@ WITH RECURSIVE sized AS (
     FROM sources
 ), drawn AS (
     SELECT doc_id, size, source_size, target, coalesce(target / nullif(source_size, 0), 0) AS rate,
-        floor(rate)::BIGINT + (('0x' || md5('0:' || doc_id)[:13])::BIGINT / pow(16, 13) < rate % 1)::BIGINT AS copies
+        ('0x' || md5(concat_ws(':', '0', doc_id))[:13])::BIGINT / pow(16, 13) AS draw,
+        floor(rate)::BIGINT + (draw < rate % 1)::BIGINT AS copies
     FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source
 )
 SELECT doc_id, size, source_size, target, copies * size AS taken, copies FROM drawn

@@ -46,12 +46,19 @@ def test_held_out_documents_are_identified_and_teach_nothing(spark, medium_dir,
 
 def test_other_scripts_and_ties(spark):
     # The sentences are made up. Two labels share one on purpose.
-    sentences = [("ru", "Кошка сидит на окне"), ("ja", "猫が窓に座っている"), ("b", "same text"), ("a", "same text")]
+    sentences = [("ru", "Кошка сидит на окне"), ("ja", "猫が窓に座っている")]
+    sentences += [("b", "same text"), ("a", "same text")]
     parsers = fit_languages(table(spark, "lang string, text string", sentences))
     found = identify_languages(table(spark, "text string", [("НА ОКНЕ",), ("窓に猫",), ("Same!",)]), parsers)
     assert_rows(found.selectExpr("lang_pred", "score > 0.5"), [("ru", True), ("ja", True), ("a", False)])
 
 
+def test_a_text_in_none_of_the_languages_scores_low(spark, small_dir):
+    parsers = fit_languages(corpus.read_table(spark, small_dir, "documents"))
+    strange = table(spark, "text string", [("αβγ δεζη θικ " * 300,), ("qxzj vkwq jjzx " * 300,)])
+    assert identify_languages(strange, parsers).selectExpr("max(score)").first()[0] < 0.01
+
+
 def test_the_model_stays_within_its_byte_budget(spark, small_dir):
     parsers = fit_languages(corpus.read_table(spark, small_dir, "documents"), total_bytes=4000)
     assert {name: parser.length for name, parser in parsers.items()} == dict.fromkeys(["de", "en", "es", "fr"], 1000)
@@ -60,8 +67,8 @@ def test_the_model_stays_within_its_byte_budget(spark, small_dir):
 def test_odd_rows_and_empty_tables(odd_documents):
     parsers, nothing = fit_languages(odd_documents), odd_documents.limit(0)
     found = identify_languages(odd_documents, parsers)
-    expected = [(row[0], "a.b", *(("und", 0.0) if row[0] in (0, 1, 2, 3) else ("en", 1.0))) for row in ODD_ROWS]
-    assert_rows(found.select("doc_id", "`a.b`", "lang_pred", "score"), expected)
+    expected = [(row[0], "a.b", *(("und", 0) if row[0] in (0, 1, 2, 3) else ("en", 1))) for row in ODD_ROWS]
+    assert_rows(found.selectExpr("doc_id", "`a.b`", "lang_pred", "ceil(score)"), expected)
     assert identify_languages(nothing, parsers).count() == 0
     unlearnt = identify_languages(odd_documents, fit_languages(nothing))
     assert_rows(unlearnt.select("lang_pred", "score").distinct(), [("und", 0.0)])

@@ -1,9 +1,11 @@
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from dwellmark.llm.queries import SOURCE_MIX_SQL
 from dwellmark.storage.workspace import staged
 from tests.llm.samples import EXTRA_COLUMNS, ODD_ROWS, ODD_SCHEMA
 from tests.support import table
@@ -47,7 +49,9 @@ def test_every_stage_takes_effect_on_what_was_kept(spark, medium_dir, sample_doc
     assert len(good - sound.keys()) <= 0.02 * len(good) and len(poor & sound.keys()) <= 0.1 * len(poor)
     assert 5003 in sound - known and (sound - known).total() <= 12
     assert single <= known <= sound and {5001, 5002} <= (known - single).keys() and set(single.values()) == {1}
-    assert mixed.keys() < single.keys() and set(mixed.values()) == {1, 2} and final == mixed
+    database = duckdb.connect()
+    database.register("documents", results[2].toArrow())
+    assert final == mixed == Counter({row[0]: row[-1] for row in database.sql(SOURCE_MIX_SQL).fetchall()}) != single
     assert encoded.where("n_tokens = 0 OR octet_length(ids) != 4 * n_tokens OR decoded = ''").count() == 0
 
 
