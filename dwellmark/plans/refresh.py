@@ -78,7 +78,9 @@ def _take_in_listings(landing: Landing, zone: Zone, landed_before: datetime) ->
     pending = checkpoint(_pending_files(landing, log, landed_before))
     parts, taken = [], pending
     for (start,) in pending.select("taken_before").distinct().collect() or [(datetime.min,)]:
-        rows, skipped, _ = landing.load_listing_files(pending.where(f"taken_before = {literal(start)}"))
+        # The first load takes whole folders, so that it need not name every file.
+        batch = pending.where(f"taken_before = {literal(start)}") if log.exists() else None
+        rows, skipped, _ = landing.load_listing_files(batch)
         parts.append(rows.where(f"landed_at >= {literal(start)} AND landed_at < {literal(landed_before)}"))
         if skipped is not None:
             add_new_rows(zone.table("listings_skipped_files"), skipped)

@@ -83,15 +83,16 @@ class Landing:
         search = {"recursiveFileLookup": True} if self.is_table("listings") else PARQUET_FILE_SEARCH
         return files.list_files(self.spark, [self.location("listings")], **search)
 
-    def load_listing_files(self, paths: DataFrame) -> Source:
-        """Like ``load("listings")``, for a batch of those files. The declared columns keep batches alike."""
+    def load_listing_files(self, paths: DataFrame | None) -> Source:
+        """Like ``load("listings")``, for a batch of those files or all. The declared columns keep batches alike."""
         root, schema = self.location("listings"), self.schema("listings")
         if not self.is_table("listings"):
             return self._accepted(read_snapshots(self.spark, root, schema, paths))
         reader = self.spark.read.schema(schema)
         if not files.is_file(self.spark, root):
             reader = reader.option("basePath", root)
-        return Source(reader.parquet(*(files.escape_glob(file.path) for file in paths.select("path").collect())))
+        chosen = [root] if paths is None else [files.escape_glob(file.path) for file in paths.select("path").collect()]
+        return Source(reader.parquet(*chosen))
 
     def read_lines(self, name: str) -> TextLines:
         """A source of delivered text files, line by line."""
