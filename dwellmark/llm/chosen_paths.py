@@ -5,6 +5,9 @@ share a slot's token as often as their Jaccard similarity says. A run starts wit
 bucket. A bucket draws ``1 / threshold`` slots on average and splits into the sets that share the token
 there, so a similar pair expects to stay together in one child while other pairs part. Small buckets are
 compared by brute force, large ones split again. All runs descend together, one level at a time.
+
+Most sets of a corpus resemble no other. They are screened out first, so that a passage which many of
+them happen to share does not drag them down every path.
 """
 
 import math
@@ -27,9 +30,14 @@ from dwellmark.operators.reshape import union_by_name
 from dwellmark.storage.workspace import staged
 
 SLOTS = 128
+# The screen looks at pairs of slots, whose 64 bits do not meet by chance even among billions of sets.
+_SCREENED_PAIRS = 32
+# The share of the allowed misses that each of the two tests on slots may cause.
+_MISSES_PER_TEST = 0.01
 # Splitting hardly thins out a bucket whose mean similarity reaches this share of the threshold.
 _DENSE_SHARE = 0.75
 _DENSITY_PROBES = 8
+_CHILDREN = "paths array<bigint>, bits bigint"
 
 
 @dataclass(frozen=True)
@@ -49,13 +57,13 @@ class PathSearch:
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-        if self._shared_slot_odds()[0] > (1 - self.recall) / 2:
+        if _binomial(SLOTS, self.threshold)[0] > (1 - self.recall) / 2:
             raise ValueError(f"{SLOTS} slots cannot reach this recall at so low a threshold")
 
-    @property
-    def least_shared_slots(self) -> int:
-        """Pairs that share fewer slots are not verified. That spends a hundredth of the misses allowed."""
-        return int(np.searchsorted(np.cumsum(self._shared_slot_odds()), (1 - self.recall) / 100))
+    def least_shared(self, trials: int, slots_each: int = 1) -> int:
+        """In how many of these trials a similar pair is all but certain to share all the trial's slots."""
+        odds = _binomial(trials, self.threshold**slots_each)
+        return int(np.searchsorted(np.cumsum(odds), (1 - self.recall) * _MISSES_PER_TEST))
 
     @property
     def runs(self) -> int:
@@ -66,17 +74,12 @@ class PathSearch:
         for _ in range(self.depth):
             child_lost = parting + (1 - parting) * lost
             lost = child_lost**sure * (1 - extra + extra * child_lost)
-        lost[: self.least_shared_slots] = 1
-        odds, runs = self._shared_slot_odds(), 1
-        while odds @ lost**runs > 1 - self.recall:
+        lost[: self.least_shared(SLOTS)] = 1
+        odds, runs = _binomial(SLOTS, self.threshold), 1
+        while odds @ lost**runs > (1 - self.recall) * (1 - _MISSES_PER_TEST):
             runs += 1
         return runs
 
-    def _shared_slot_odds(self) -> np.ndarray:
-        """The probability that a pair at the threshold shares 0, 1, ... slots."""
-        share = self.threshold
-        return np.array([math.comb(SLOTS, k) * share**k * (1 - share) ** (SLOTS - k) for k in range(SLOTS + 1)], float)
-
 
 def sample_tokens(tokens: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:
     """For each set of 64-bit hashes between the bounds, a 32-bit hash of its token in every slot."""
@@ -87,6 +90,15 @@ def sample_tokens(tokens: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarr
     return scramble(least).astype("<u4")
 
 
+def unmatched_sets(sets: DataFrame, search: PathSearch) -> DataFrame:
+    """From rows of ``key`` and packed ``slots``, the keys with too many tokens of their own to match another."""
+    token = "xxhash64(pair, substr(slots, 8 * pair + 1, 8))"
+    tokens = assign(sets, pair=f"explode(sequence(0, {_SCREENED_PAIRS - 1}))").select("key", *named(token=token))
+    holders = tokens.groupBy("token").agg(*named(key="min(key)", is_alone="min(key) = max(key)"))
+    most_own = _SCREENED_PAIRS - search.least_shared(_SCREENED_PAIRS, slots_each=2)
+    return holders.where("is_alone").groupBy("key").count().where(f"count > {most_own}").select("key")
+
+
 def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     """From rows of ``id`` and packed ``slots``, rows of ``(group, id)`` such that similar sets share a group.
 
@@ -96,7 +108,7 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     parents = sets.selectExpr("id", "slots", f"array({roots}) AS paths")
     small, crowded = [], []
     for level in range(1, search.depth + 1):
-        split = add_columns(parents, F.struct("slots", "paths"), partial(_split, search), "paths array<bigint>, bits bigint")
+        split = add_columns(parents, F.struct("slots", "paths"), partial(_split, search), _CHILDREN)
         members = staged(split).selectExpr("id", "slots", "bits", "explode(paths) AS path")
         large = as_lookup(_large_buckets(members, search, level))
         small.append(members.join(large, "path", "left_anti").select("path", "id"))
@@ -108,6 +120,11 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     return union_by_name([_brute_force(union_by_name(small), sets, search), *crowded])
 
 
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    """The probability of 0, 1, ... successes."""
+    return np.array([math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials + 1)], float)
+
+
 def _split(search: PathSearch, rows: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The child buckets that each set falls into, and one bit from each of 64 of its slots."""
     packed, paths = rows.flatten()
@@ -125,13 +142,13 @@ def _split(search: PathSearch, rows: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _large_buckets(members: DataFrame, search: PathSearch, level: int) -> DataFrame:
     """The ``path`` of each large bucket, and whether it is ``final``: too deep or too uniform to split.
 
-    Uniformity is judged from a few random members. The first level, where nearly every set is alone, skips that.
+    Uniformity is judged from a few random members.
     """
     probes = [f"min_by(bits, xxhash64(id, path, {probe}))" for probe in range(_DENSITY_PROBES)]
     distances = [f"bit_count({one} ^ {other})" for one, other in combinations(probes, 2)]
     # Different tokens still agree in half of the 64 bits.
     is_dense = f"1 - ({' + '.join(distances)}) / {32 * len(distances)} >= {literal(_DENSE_SHARE * search.threshold)}"
-    final = "true" if level == search.depth else "false" if level == 1 else is_dense
+    final = "true" if level == search.depth else is_dense
     buckets = members.groupBy("path").agg(*named(size="count(*)", final=final))
     return buckets.where(f"size > {search.small_bucket}").drop("size")
 
@@ -141,7 +158,7 @@ def _brute_force(members: DataFrame, sets: DataFrame, search: PathSearch) -> Dat
 
     Many runs end in the very same bucket, which is then compared once.
     """
-    least = search.least_shared_slots
+    least = search.least_shared(SLOTS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

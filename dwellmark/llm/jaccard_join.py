@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.functions.sql import assign, named, quote
 from dwellmark.llm.batches import add_columns, columns_except, pack_rows, spread, text_or_empty
-from dwellmark.llm.chosen_paths import PathSearch, candidate_groups, sample_tokens
+from dwellmark.llm.chosen_paths import PathSearch, candidate_groups, sample_tokens, unmatched_sets
 from dwellmark.llm.words import shingles, split_words, tally
 from dwellmark.operators.components import connected_components, lowest_connected
 from dwellmark.operators.joins import as_lookup
@@ -45,20 +45,23 @@ def similarity_classes(
     """
     search = search or PathSearch()
     texts = _keyed_texts(docs, doc_id, text).drop("row").where("id IS NOT NULL")
-    described = add_columns(texts, F.col("text"), partial(_describe, width, search.seed), "size bigint, digest binary, slots binary")
-    sketches = staged(described.drop("text"))
+    describe, sketch = partial(_describe, width, search.seed), "size bigint, digest binary, slots binary"
+    sketches = staged(add_columns(texts, F.col("text"), describe, sketch).drop("text"))
     chosen = sketches.groupBy("id").agg(*named(n_rows="count(*)", chosen="min(struct(variant, digest, size))"))
     documents = staged(chosen.select("id", "n_rows", "chosen.*"))
     by_digest = documents.where("size > 0").groupBy("digest", "size")
     sets = staged(by_digest.agg(*named(id="min(id)", variant="min_by(variant, id)", copies="count(*)")))
 
-    slots = sketches.join(sets, ["id", "variant"], "left_semi").dropDuplicates(["id", "variant"])
+    unmatched = unmatched_sets(assign(sketches, key="xxhash64(digest)"), search)
+    hopeful = assign(sets, key="xxhash64(digest)").join(unmatched, "key", "left_anti").select("id", "variant")
+    slots = sketches.join(as_lookup(hopeful), ["id", "variant"], "left_semi").dropDuplicates(["id", "variant"])
     groups = staged(candidate_groups(staged(slots.select("id", "slots")), search))
     links = staged(_verify(groups, sets, texts, width, search.threshold))
     roots = connected_components(links.where("id != root").selectExpr("id AS node", "root"))
     link_counts = links.groupBy(*named(node="id")).agg(*named(links="sum(links)"))
 
-    judged = sets.selectExpr("digest", "id AS node", "copies").join(roots, "node", "left").join(link_counts, "node", "left")
+    nodes = sets.selectExpr("digest", "id AS node", "copies")
+    judged = nodes.join(roots, "node", "left").join(link_counts, "node", "left")
     return documents.join(judged, "digest", "left").select(
         *named(doc_id="id", class_id="coalesce(root, node, id)", n_links="nvl(copies - 1, 0) + nvl(links, 0)"), "n_rows"
     )
@@ -73,11 +76,11 @@ def drop_near_duplicates(
     """
     classes = similarity_classes(docs, search, width, doc_id, text)
     affected = classes.where("doc_id != class_id OR n_rows > 1")
-    verdicts = as_lookup(affected.selectExpr("doc_id AS id", "doc_id = class_id AS stays"))
+    fates = as_lookup(affected.selectExpr("doc_id AS id", "doc_id = class_id AS stays"))
     keyed = _keyed_texts(docs, doc_id, text).drop("text")
-    repeated = keyed.join(verdicts.where("stays"), "id", "left_semi")
+    repeated = keyed.join(fates.where("stays"), "id", "left_semi")
     singled = top_per_group(repeated, ["id"], ["variant", F.xxhash64(F.to_json("row"))], 1)
-    return keyed.join(verdicts, "id", "left_anti").select("row.*").union(singled.select("row.*"))
+    return keyed.join(fates, "id", "left_anti").select("row.*").union(singled.select("row.*"))
 
 
 def shared_counts(owners: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
@@ -118,7 +121,7 @@ def _verify(groups: DataFrame, sets: DataFrame, texts: DataFrame, width: int, th
     meetings = present.join(present.withColumnRenamed("block", "other"), "group").select("block", "other").distinct()
     wanted = as_lookup(placed.join(meetings, "block"))
     sent = texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "other"])
-    tiles = sent.selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "block", "id", "copies", "text")
+    tiles = assign(sent, low="least(block, other)", high="greatest(block, other)").drop("other", "variant")
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")

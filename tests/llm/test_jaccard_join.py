@@ -69,8 +69,9 @@ def test_impossible_settings_are_refused():
 def test_odd_rows(spark):
     near_long, other_text = (9, LONG_TEXT + " end", *ODD_ROWS[1][2:]), (4, "other", *ODD_ROWS[4][2:])
     docs = table(spark, ODD_SCHEMA, [*ODD_ROWS, near_long, other_text])
-    alone = [(doc_id, doc_id, 0, 1) for doc_id in range(4)]
-    assert_rows(similarity_classes(docs), [*alone, (4, 4, 0, 2), (5, 5, 1, 2), (6, 5, 1, 1), (8, 8, 1, 1), (9, 8, 1, 1)])
+    alone = [(doc_id, doc_id, 0, 1) for doc_id in (0, 1, 2, 3, 7)]
+    linked = [(5, 5, 1, 2), (6, 5, 1, 1), (8, 8, 1, 1), (9, 8, 1, 1)]
+    assert_rows(similarity_classes(docs), [*alone, (4, 4, 0, 2), *linked])
     kept = drop_near_duplicates(table(spark, ODD_SCHEMA, [*ODD_ROWS, near_long]))
     assert kept.columns == docs.columns
     assert_rows(kept, {row for row in ODD_ROWS if row[0] != 6})
