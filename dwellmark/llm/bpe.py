@@ -119,19 +119,23 @@ class CompiledTokenizer:
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def encode_texts(docs: DataFrame, tokenizer: CompiledTokenizer, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: CompiledTokenizer, text: str = "text", decode: bool = False) -> DataFrame:
     """Add ``ids``, four little-endian bytes each, and their number ``n_tokens``. Needs no shuffle.
 
+    With ``decode``, the same pass adds what ``decode_ids`` would, which spares every task a second worker.
+
     A null or empty text has no ids. Time is linear in a text's length, even if it is one word.
     Repeated rows stay, and an empty table stays empty.
     """
     encoder = tokenizer.encoder()
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(texts: pa.Array) -> list[pa.Array | np.ndarray]:
         packed = encoder(texts)
-        return packed, np.diff(unpack(packed, ID_TYPE)[1])
+        columns = [packed, np.diff(unpack(packed, ID_TYPE)[1])]
+        return [*columns, tokenizer.decode(packed)] if decode else columns
 
-    return add_columns(docs, text_or_empty(text), encode, "ids binary, n_tokens bigint")
+    schema = "ids binary, n_tokens bigint"
+    return add_columns(docs, text_or_empty(text), encode, f"{schema}, decoded string" if decode else schema)
 
 
 def decode_ids(rows: DataFrame, tokenizer: CompiledTokenizer, ids: str = "ids") -> DataFrame:

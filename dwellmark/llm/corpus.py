@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dwellmark.llm.bpe import CompiledTokenizer, decode_ids, encode_texts
+from dwellmark.llm.bpe import CompiledTokenizer, encode_texts
 from dwellmark.llm.language import fit_languages, identify_languages
 from dwellmark.llm.mixing import capped_targets, cyclic_weights, source_sizes
 from dwellmark.llm.quality import fit_quality_rules, score_quality
@@ -51,7 +51,7 @@ def mix_targets(docs: DataFrame, size: Column) -> DataFrame:
 def with_word_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add the ``ids`` of the word tokenizer, ``n_tokens`` and the text ``decoded`` from them."""
     tokenizer = CompiledTokenizer.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    return encode_texts(docs, tokenizer, decode=True)
 
 
 def _training_fold(rows: DataFrame) -> DataFrame:
