@@ -1,5 +1,8 @@
 """Running NumPy and Arrow code over a column in pieces of bounded size."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +17,7 @@ from dwellmark.functions.sql import quote
 
 # A task's working memory is a small multiple of this, or of its longest single value.
 CHUNK_BYTES = 3 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
@@ -33,8 +37,11 @@ def add_columns(rows: DataFrame, source: Column, kernel: Kernel, schema: str) ->
     """Add the columns that ``kernel`` computes, row for row, from chunks of ``source``.
 
     Only ``source`` crosses into Python. Each task has its own copy of the kernel, which may
-    therefore remember things between chunks.
+    therefore remember things between chunks. Unless the session has its own limit on Arrow batches, it
+    is given one below a chunk: Spark's default of 64 MB is held several times over by every task.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 2 // 3)
     declared = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(declared))
 
@@ -44,9 +51,20 @@ def add_columns(rows: DataFrame, source: Column, kernel: Kernel, schema: str) ->
             for chunk in chunks(batch):
                 results = zip(kernel(chunk), fields, strict=True)
                 yield pa.StructArray.from_arrays([pc.cast(values, f.type) for values, f in results], fields=fields)
+        release_memory()
 
     # Behind a generator, a later filter on the result cannot make Spark call the function twice.
-    return rows.select(*columns_except(rows, declared.names), F.inline(F.array(over_chunks(source))))
+    added = rows.select(*columns_except(rows, declared.names), F.inline(F.array(over_chunks(source))))
+    release_memory()
+    return added
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes outlive a job, and would each keep their peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def chunks(values: pa.Array) -> Iterator[pa.Array]:

@@ -24,6 +24,7 @@ from dwellmark.llm.pieces import ID_TYPE, PieceEncoder, can_cut
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class CompiledTokenizer:
     @classmethod
     def from_json(cls, definition: str) -> "CompiledTokenizer":
         """Compile the content of such a file. Options that merges alone cannot express are refused."""
-        config, parts = json.loads(definition), Tokenizer.from_str(definition)
+        config = json.loads(definition)
         model, added = config["model"], config["added_tokens"]
         refused = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
         refused += [flag for flag in _UNSUPPORTED_TOKEN_FLAGS if any(token[flag] for token in added)]
@@ -65,6 +66,7 @@ class CompiledTokenizer:
         label_of = {token: label for label, token in (ids | added_tokens).items()}
         labels = pa.array([label_of.get(token) for token in range(max(label_of) + 1)], pa.string())
         automaton = MergeAutomaton.compile(len(labels), np.unique(symbols[symbols != NONE]).tolist(), merges)
+        parts = Tokenizer.from_str(json.dumps({**config, "added_tokens": [], "model": _NO_MODEL}))
         steps = parts.normalizer, parts.pre_tokenizer, parts.decoder
         return cls(automaton, labels, symbols, added_tokens, *steps, can_cut(config))
 
