@@ -2,14 +2,14 @@
 
 Copies are reduced to one representative. Chosen paths group the representatives that may be similar,
 and their whole shingle sets are then compared. Pairs never become rows: a task compares two bounded
-blocks and reports, per document, how many links it found and which documents they connect.
+blocks and reports, per document, how many links it found and which documents they connect. Where near
+copies fill more than a block, those that are provably all linked are counted instead of compared.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dwellmark.functions.sql import assign, named, quote
 from dwellmark.llm.batches import add_columns, columns_except, pack_rows, spread, text_or_empty
 from dwellmark.llm.chosen_paths import PathSearch, candidate_groups, sample_tokens, unmatched_sets
-from dwellmark.llm.words import shingles, split_words, tally
+from dwellmark.llm.cliques import central_members
+from dwellmark.llm.words import shingles, tally
 from dwellmark.operators.components import connected_components, lowest_connected
 from dwellmark.operators.joins import as_lookup
 from dwellmark.operators.ordering import top_per_group
@@ -106,27 +107,64 @@ def _keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _describe(width: int, seed: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    tokens, bounds = shingles(split_words(pc.utf8_lower(texts)), width)
+    tokens, bounds = shingles(texts, width)
     digests = [xxhash.xxh3_128_digest(tokens[first:end]) for first, end in zip(bounds, bounds[1:], strict=False)]
     return np.diff(bounds), pa.array(digests), pack_rows(sample_tokens(tokens, bounds, seed))
 
 
 def _verify(groups: DataFrame, sets: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Compare all blocks that share a group, giving rows of ``id``, ``links`` and a connected ``root``.
+    """Settle all pairs that share a group, giving rows of ``id``, ``links`` and a connected ``root``.
 
-    A set lies in one block only, so a pair is counted once however many groups hold it.
+    Sets gather at a ``home``, the lowest id that they meet. A set lies in one block only, and a
+    clique has blocks of its own, so a pair is counted once however many groups hold it.
     """
-    placed = staged(_blocks(groups, sets))
-    present = groups.join(placed, "id").select("group", "block").distinct()
-    meetings = present.join(present.withColumnRenamed("block", "other"), "group").select("block", "other").distinct()
-    wanted = as_lookup(placed.join(meetings, "block"))
-    sent = texts.join(wanted, ["id", "variant"]).dropDuplicates(["id", "other"])
-    tiles = assign(sent, low="least(block, other)", high="greatest(block, other)").drop("other", "variant")
+    anchors = staged(groups.groupBy("group").agg(*named(anchor="min(id)")))
+    homes = staged(groups.join(anchors, "group").groupBy("id").agg(*named(home="min(anchor)")).join(sets, "id"))
+    wanted = as_lookup(_dealt(homes, "home").select("id", "variant", "home", "part", "crowded"))
+    candidates = staged(texts.join(wanted, ["id", "variant"]).dropDuplicates(["id"]))
+    central = assign(central_members(candidates.where("crowded"), width, threshold), central="true")
+    sided = assign(homes.join(central, "id", "left"), clique="if(central, home, NULL)", side="xxhash64(home, central)")
+    dealt = _dealt(staged(sided.select("id", "size", "copies", "clique", "side")), "side")
+    placed = dealt.selectExpr("id", "copies", "clique", "xxhash64(side, part) AS block")
+
+    sent = candidates.select("id", "text").join(as_lookup(placed.join(_meetings(groups, placed), "block")), "id")
+    tiles = sent.selectExpr("id", "text", "copies", "block", "least(block, other) low", "greatest(block, other) high")
+    return _compared_links(tiles, width, threshold).unionByName(_clique_links(placed))
+
+
+def _dealt(sets: DataFrame, key: str) -> DataFrame:
+    """Add each set's ``part``. A key is ``crowded`` if its sets fill more than a block, and then has several."""
+    load = f"sum(greatest(size, {BLOCK_SHINGLES // BLOCK_DOCUMENTS}))"
+    crowds = sets.groupBy(key).agg(*named(parts=f"ceil({load} / {BLOCK_SHINGLES})")).where("parts > 1")
+    counted = sets.join(as_lookup(crowds), key, "left")
+    return assign(counted, part="pmod(xxhash64(id), nvl(parts, 1))", crowded="parts IS NOT NULL")
+
+
+def _meetings(groups: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each ``block`` with every ``other`` that shares a group with it, itself included, but none of its clique.
+
+    A block first picks the cliques to meet, null standing for the rest, so the pairs within a clique never arise.
+    """
+    present = staged(groups.join(placed, "id").select("group", "clique", "block").distinct())
+    hosts = present.selectExpr("group", "struct(clique) AS host", "block AS other")
+    visits = present.join(hosts.drop("other").distinct(), "group").where("(clique = host.clique) IS NOT TRUE")
+    return visits.join(hosts, ["group", "host"]).select("block", "other").distinct()
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """Link every set of a clique to all the others."""
+    members = placed.where("clique IS NOT NULL")
+    cliques = as_lookup(members.groupBy("clique").agg(*named(total="sum(copies)", root="min(id)")))
+    return members.join(cliques, "clique").selectExpr("id", "total - copies AS links", "root")
+
+
+def _compared_links(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Compare the whole sets of the blocks ``low`` and ``high`` of each tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, blocks, copies = (tile[name].to_numpy() for name in ("id", "block", "copies"))
-        tokens, bounds = shingles(split_words(pc.utf8_lower(tile["text"].combine_chunks())), width)
+        tokens, bounds = shingles(tile["text"].combine_chunks(), width)
         shared = shared_counts(spread(np.diff(bounds))[0], tokens, len(ids))
         sizes = shared.diagonal()
         linked = shared / (sizes[:, None] + sizes - shared) >= threshold
@@ -136,13 +174,3 @@ def _verify(groups: DataFrame, sets: DataFrame, texts: DataFrame, width: int, th
         return pa.table({"id": ids, "links": linked @ copies, "root": roots}).filter(linked.any(axis=1))
 
     return tiles.groupBy("low", "high").applyInArrow(compare, "id bigint, links bigint, root bigint")
-
-
-def _blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """A ``block`` for each grouped set. Sets gather around the lowest id that they meet, and crowds are dealt out."""
-    anchors = staged(groups.groupBy("group").agg(*named(anchor="min(id)")))
-    homes = groups.join(anchors, "group").groupBy("id").agg(*named(home="min(anchor)")).join(sets, "id")
-    load = f"sum(greatest(size, {BLOCK_SHINGLES // BLOCK_DOCUMENTS}))"
-    crowds = homes.groupBy("home").agg(*named(parts=f"ceil({load} / {BLOCK_SHINGLES})")).where("parts > 1")
-    dealt = homes.join(as_lookup(crowds), "home", "left")
-    return dealt.selectExpr("id", "variant", "copies", "xxhash64(home, pmod(xxhash64(id), nvl(parts, 1))) AS block")

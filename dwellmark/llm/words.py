@@ -66,11 +66,12 @@ def random_words(seed: int, count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN + np.uint64(seed))
 
 
-def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of ``width`` words, repeats included, and where each text's begin.
+def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``width`` lower-case words, repeats included, and where each text's begin.
 
     A shorter text is one shingle, and a text without words has none.
     """
+    words = split_words(pc.utf8_lower(texts))
     hashes, owners = text_hashes(words.distinct)[words.codes], words.owners
     combined = hashes.copy()
     for step in range(1, width):

@@ -1,10 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from dwellmark.llm import jaccard_join
 from dwellmark.llm.chosen_paths import PathSearch
+from dwellmark.llm.cliques import is_central
 from dwellmark.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from dwellmark.llm.queries import near_duplicate_classes
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, ODD_SCHEMA
@@ -51,6 +55,31 @@ def test_crowds_chains_and_ties_survive_tiny_buckets_and_blocks(spark, monkeypat
     assert_rows(found.drop("n_rows"), by_brute_force(texts))
 
 
+@given(st.lists(st.sets(st.integers(0, 59), max_size=6), min_size=2), st.sampled_from([0.5, 0.8, 0.9, 1.0]))
+def test_central_sets_are_always_linked(differences, threshold):
+    centre = set(range(40))
+    sets = [centre ^ difference for difference in differences]
+    central = [tokens for tokens in sets if is_central(np.array(sorted(tokens)), np.arange(40), threshold)]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(central, 2))
+
+
+def test_close_near_copies_are_counted_and_only_outsiders_are_compared(spark, monkeypatch):
+    # Made-up texts: one page with a changing stamp, copies of some, and a cut version that is linked to only half.
+    page = [f"w{number}" for number in range(104)]
+    texts = [[*page, f"stamp{number}"] if number % 2 else [*page[:-1], f"stamp{number}"] for number in range(600)]
+    texts = [" ".join(text) for text in [*texts, *texts[:30], page[:84]]]
+    compare, compared_rows = jaccard_join._compared_links, []
+
+    def counting(tiles, *settings):
+        compared_rows.append(tiles.count())
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard_join, "_compared_links", counting)
+    assert_rows(similarity_classes(table(spark, SCHEMA, enumerate(texts))).drop("n_rows"), by_brute_force(texts))
+    assert compared_rows[0] < 2 * len(texts)
+
+
 def test_the_recall_at_the_threshold_reaches_its_target(spark):
     texts = [" ".join(f"{pair}-{word}" for word in range(size)) for pair in range(1500) for size in (20, 40)]
     search = PathSearch(threshold=0.5, recall=0.9, depth=1)
