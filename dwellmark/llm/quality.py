@@ -11,13 +11,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.functions.sql import literal, named, quote
 from dwellmark.llm.batches import columns_except
+from dwellmark.llm.lasso import lasso_logistic
 from dwellmark.llm.sampling import bounded_sample
 from dwellmark.llm.text_statistics import STATISTICS, add_text_statistics
 from dwellmark.storage.workspace import checkpoint
@@ -111,14 +114,22 @@ def _grow_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[
 
 
 def _weigh_rules(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
-    """Fit the lasso. Examples in which the same rules hold are one weighted row."""
+    """Fit the lasso. Examples in which the same rules hold are one weighted row.
+
+    The sample bounds those rows, so one task takes all steps of the descent. Spark ML would start a job for each.
+    """
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        holds = rows["holding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        labels, counts = rows["label"].to_numpy(), rows["count"].to_numpy()
+        order = np.lexsort([labels, *holds.T])
+        intercept, weights = lasso_logistic(holds[order], labels[order], counts[order], penalty)
+        return pa.table({"intercept": [intercept], "weights": [weights]})
+
     holding = f"array({', '.join(_holds(rule, 'statistics') for rule in rules)})"
-    patterns = examples.groupBy("label", *named(holding=holding)).count().coalesce(1)
-    features = array_to_vector(F.col("holding").cast("array<double>"))
-    rows = patterns.sortWithinPartitions("label", "holding").withColumn("features", features)
-    fitted = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="count", maxIter=60).fit(rows)
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(float(fitted.intercept), {rule: weight for rule, weight in weights if weight})
+    patterns = examples.groupBy("label", *named(holding=holding)).count()
+    intercept, weights = patterns.groupBy().applyInArrow(weigh, "intercept double, weights array<double>").first()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 
 
 def _holds(rule: Rule, statistics: str) -> str:
