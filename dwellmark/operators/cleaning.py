@@ -1,6 +1,6 @@
 """Cleaning that works on any table: missing values, repeated rows, sparse columns, repeated keys."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -21,6 +21,13 @@ class Cleaned(NamedTuple):
     dropped_columns: list[str]
 
 
+class Cleaning(NamedTuple):
+    """Rows to write, and a function that afterwards names the columns too sparse to stay."""
+
+    rows: DataFrame
+    dropped_columns: Callable[[], list[str]]
+
+
 class Counted(NamedTuple):
     """Stored rows, their number, and how many values each column holds."""
 
@@ -86,11 +93,9 @@ def sparse_columns(n_rows: int, filled: Mapping[str, int], protected: Collection
 
 def stage_and_count(rows: DataFrame) -> Counted:
     """Store rows as Parquet and count them on the way. Spark counts a retried writing task only once."""
-    counts = {f"filled_{slot}": f"count({quote(name)})" for slot, name in enumerate(rows.columns)}
-    observed = Observation()
-    stored = staged(rows.observe(observed, *named(n_rows="count(*)", **counts)))
-    n_rows, *filled = map(observed.get.get, ["n_rows", *counts])
-    return Counted(stored, n_rows, dict(zip(rows.columns, filled, strict=True)))
+    observed, counts = _counting(rows)
+    stored = staged(observed)
+    return Counted(stored, *counts())
 
 
 def dedup_by_key(rows: DataFrame, key: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -114,3 +119,31 @@ def clean_table(
     dropped = sparse_columns(n_rows, filled, [key, *protected])
     kept = distinct.drop(*dropped)
     return Cleaned(dedup_by_key(kept, [key], count_as) if key in rows.columns else kept, dropped)
+
+
+def clean_while_writing(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], key: str = "_id", protected: Collection[str] = ()
+) -> Cleaning:
+    """``clean_table`` and then ``finish``, for rows that are about to be stored anyway.
+
+    That write also counts the values, which saves a whole intermediate copy. ``finish`` must keep
+    every row and change only protected columns. A table with the key does need the copy, because
+    the row that survives depends on the columns that stay.
+    """
+    if key in rows.columns:
+        cleaned, dropped = clean_table(rows, key, protected)
+        return Cleaning(finish(cleaned), lambda: dropped)
+    observed, counts = _counting(finish(normalize_missing(rows).distinct()))
+    return Cleaning(observed, lambda: sparse_columns(*counts(), protected))
+
+
+def _counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], tuple[int, dict[str, int]]]]:
+    """The rows, and a function that waits for their first action and gives their number and each column's values."""
+    counts = {f"filled_{slot}": f"count({quote(name)})" for slot, name in enumerate(rows.columns)}
+    observed = Observation()
+
+    def result() -> tuple[int, dict[str, int]]:
+        n_rows, *filled = map(observed.get.get, ["n_rows", *counts])
+        return n_rows, dict(zip(rows.columns, filled, strict=True))
+
+    return rows.observe(observed, *named(n_rows="count(*)", **counts)), result

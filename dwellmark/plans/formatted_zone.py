@@ -13,7 +13,7 @@ from dwellmark.operators.reshape import union_by_name
 from dwellmark.parallel import run_together
 from dwellmark.plans import formatting
 from dwellmark.sources.landing import Landing
-from dwellmark.storage.tables import TableNotReady, Zone
+from dwellmark.storage.tables import DROPPED_COLUMNS, ColumnChoice, TableNotReady, Zone
 from dwellmark.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ _CONTROL_TOTALS = {
 class _Formatted(NamedTuple):
     rows: DataFrame
     rows_read: int
-    dropped_columns: Sequence[str] = ()
+    dropped_columns: ColumnChoice = list
     partition_by: str | None = None
 
 
@@ -73,7 +73,7 @@ def zone_summary(zone: Zone) -> DataFrame:
                 table_name=literal(name),
                 rows_read=f"bigint({marks['rows_read']})",
                 rows_written="count(*)",
-                dropped_columns=literal(",".join(marks["dropped_columns"])),
+                dropped_columns=literal(",".join(marks[DROPPED_COLUMNS])),
             )
         )
 
@@ -96,8 +96,7 @@ def _build(landing: Landing, zone: Zone, name: str, run_id: str) -> None:
         log.info("formatted table %s is already finished", name)
         return
     rows, rows_read, dropped, partition_by = _FORMATTERS[name](landing, zone)
-    marks = {"run_id": run_id, "rows_read": rows_read, "dropped_columns": list(dropped)}
-    zone.table(name, partition_by).overwrite(rows, marks)
+    zone.table(name, partition_by).overwrite(rows, {"run_id": run_id, "rows_read": rows_read}, then_drop=dropped)
 
 
 def _take(landing: Landing, zone: Zone, name: str) -> DataFrame:
@@ -113,13 +112,12 @@ def _take(landing: Landing, zone: Zone, name: str) -> DataFrame:
 
 def _listings(landing: Landing, zone: Zone) -> _Formatted:
     listings = _take(landing, zone, "listings")
-    (cleaned, dropped), locate, rows_read = run_together(
+    locate, rows_read = run_together(
         zone.spark,
-        lambda: formatting.clean_listings(listings),
         lambda: formatting.neighborhood_locator(_take(landing, zone, "boundaries")),
         lambda: _account_for_folders(listings, zone),
     )
-    formatted = formatting.with_official_neighborhood(cleaned, locate)
+    formatted, dropped = formatting.clean_listings(listings, locate)
     return _Formatted(formatted, rows_read, dropped, partition_by="year")
 
 
@@ -152,7 +150,7 @@ def _incidents(landing: Landing, zone: Zone) -> _Formatted:
 def _lookups(landing: Landing, zone: Zone) -> _Formatted:
     lookups = [_take(landing, zone, name) for name in landing.lookup_sources()]
     rows, dropped = formatting.format_lookups(lookups)
-    return _Formatted(rows, union_by_name(lookups).count(), dropped)
+    return _Formatted(rows, union_by_name(lookups).count(), lambda: dropped)
 
 
 _FORMATTERS: dict[str, Callable[[Landing, Zone], _Formatted]] = {

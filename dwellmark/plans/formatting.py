@@ -1,6 +1,7 @@
 """How each landed source becomes its formatted table."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,9 @@ from dwellmark.functions.dates import snapshot_date
 from dwellmark.functions.sql import assign, literal, named
 from dwellmark.operators.cleaning import (
     Cleaned,
+    Cleaning,
     clean_table,
+    clean_while_writing,
     distinct_then_select,
     normalize_missing,
 )
@@ -91,9 +94,10 @@ def with_official_neighborhood(listings: DataFrame, locate: Locator) -> DataFram
     return assign(locate(listings), neighborhood="shape_name").drop(*SHAPE_COLUMNS)
 
 
-def clean_listings(listings: DataFrame) -> Cleaned:
-    """The distinct flat rows with real nulls, without the columns that are too sparse."""
-    return clean_table(flat_listings(listings), protected=LISTING_COLUMNS)
+def clean_listings(listings: DataFrame, locate: Locator) -> Cleaning:
+    """The distinct flat rows with real nulls and their official neighbourhood, and the sparse columns to come."""
+    label = partial(with_official_neighborhood, locate=locate)
+    return clean_while_writing(flat_listings(listings), label, protected=LISTING_COLUMNS)
 
 
 def format_listings(listings: DataFrame, locate: Locator, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:

@@ -10,7 +10,7 @@ A table has one writer at a time. Nothing is ever deleted; see ``Table.unused_fo
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 Marks = Mapping[str, Any]
 # The mark that lists stored columns which are for the writing job alone.
 HIDDEN_COLUMNS = "hidden_columns"
+# The mark that lists the columns which were taken out of the table's schema after they were written.
+DROPPED_COLUMNS = "dropped_columns"
+ColumnChoice = Callable[[], Sequence[str]]
 
 
 class TableNotReady(RuntimeError):
@@ -70,9 +73,13 @@ class Table:
         folders = self._state(self.version())["folders"]
         return self._scan(folders, "text", StructType().add("doc", "string"))
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Replace the rows, the columns and the marks."""
-        self._write(rows, self.version(), [], marks or {})
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None, then_drop: ColumnChoice | None = None) -> None:
+        """Replace the rows, the columns and the marks.
+
+        ``then_drop`` is called once the files are written, so it can use what was observed on the way.
+        The columns that it names stay in the files, but never become part of the table.
+        """
+        self._write(rows, self.version(), [], marks or {}, then_drop)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows with the table's columns, creating the table if need be."""
@@ -130,7 +137,9 @@ class Table:
         aligned = rows.selectExpr(*map(quote, stored))
         self._write(aligned, version, kept, {**state["marks"], **(marks or {})})
 
-    def _write(self, rows: DataFrame, version: int, kept: list[str], marks: Marks) -> None:
+    def _write(
+        self, rows: DataFrame, version: int, kept: list[str], marks: Marks, then_drop: ColumnChoice | None = None
+    ) -> None:
         folder = f"write=v{version + 1}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{folder}"
         rows.write.save(target, self.file_format, partitionBy=self.partition_by)
@@ -138,6 +147,9 @@ class Table:
             added = [f"{folder}/{name}" for name in list_names(self.spark, target) if "=" in name]
         else:
             added = [folder]
+        if then_drop:
+            dropped = list(then_drop())
+            rows, marks = rows.drop(*dropped), {**marks, DROPPED_COLUMNS: dropped}
         state = {
             "schema": rows.schema.jsonValue(),
             "format": self.file_format,
