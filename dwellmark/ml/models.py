@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from dwellmark.functions.sql import assign, named, quote
 from dwellmark.ml.dataset import FEATURES, LABEL, SEED
 from dwellmark.ml.encoding import encoder, fit_indexer
-from dwellmark.parallel import run_together
+from dwellmark.parallel import MAX_CONCURRENT_JOBS, run_together
 from dwellmark.reports import report_table
 from dwellmark.storage.workspace import checkpoint
 
@@ -24,6 +24,8 @@ MIN_BINS = 53
 # Every task builds and ships a histogram for every open node, so few large tasks beat many small.
 # Spark seeds a forest's bootstrap per task, so their number follows from the data and never from the cluster.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK, _FEW_TASKS = 5_000, 2_000_000, 8
+# Every running fit caches its own binned copy of the examples, with the nodes that they have reached.
+_EXAMPLES_AT_ONCE, _LEAST_FITS_AT_ONCE = 12_000_000, 2
 # The fold of the weightless examples, which is never held out.
 PADDING_FOLD = -1
 
@@ -107,12 +109,20 @@ class TrainingSet:
             "maxBins": self.bins,
             "minWeightFractionPerNode": 0.1 / self.n_rows,
             "seed": SEED,
+            # Each example remembers its node, instead of walking down from the root again for every level.
+            "cacheNodeIds": True,
+            "checkpointInterval": -1,
         }
         if candidate.model == FOREST:
             return RandomForestRegressor(numTrees=candidate.num_trees, **settings).fit(vectors)
         return DecisionTreeRegressor(**settings).fit(vectors)
 
 
+def fits_at_once(n_examples: int) -> int:
+    """How many fits on up to so many examples should run side by side, so that their caches stay in memory."""
+    return min(max(_EXAMPLES_AT_ONCE // max(n_examples, 1), _LEAST_FITS_AT_ONCE), MAX_CONCURRENT_JOBS)
+
+
 def _weighted_examples(train: DataFrame) -> tuple[DataFrame, int, float]:
     """The stored examples, the number of rows that they stand for, and the mean price."""
     columns = [name for name in (*FEATURES, LABEL, "fold") if name in train.columns]

@@ -7,13 +7,13 @@ from itertools import chain
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import literal, named
 from dwellmark.ml.dataset import FOLDS, LABEL
 from dwellmark.ml.encoding import encoder
-from dwellmark.ml.models import FOREST, PADDING_FOLD, TREE, Candidate, TrainingSet
+from dwellmark.ml.models import FOREST, PADDING_FOLD, TREE, Candidate, TrainingSet, fits_at_once
+from dwellmark.ml.pruning import pruned_predictions
 from dwellmark.parallel import run_together
 from dwellmark.storage.workspace import checkpoint
 
@@ -40,8 +40,7 @@ def cross_validate(training: TrainingSet, grid: Sequence[Candidate] = GRID) -> l
 
     Spark's ``CrossValidator`` reports only means and works through the folds one after another.
     Here all fits share one encoded copy of the data and run side by side, the longest first. A
-    forest's trees are grown independently, so its first ten trees are a forest of ten: candidates
-    that differ only in size need one fit per fold between them.
+    family needs one fit per fold, as its smaller candidates are parts of its largest; see ``pruning``.
     """
     encoded = encoder(training.indexer).transform(training.examples)
     vectors = checkpoint(encoded.select("features", LABEL, "weight", "fold")).persist()
@@ -52,7 +51,8 @@ def cross_validate(training: TrainingSet, grid: Sequence[Candidate] = GRID) -> l
 
 
 def _score_folds(training: TrainingSet, vectors: DataFrame, grid: Sequence[Candidate]) -> list[FoldScore]:
-    sums = vectors.groupBy("fold").agg(*named(n="bigint(sum(weight))", total=f"sum(weight * {LABEL})"))
+    sizes = named(examples="count(*)", n="bigint(sum(weight))", total=f"sum(weight * {LABEL})")
+    sums = vectors.groupBy("fold").agg(*sizes)
     folds = {row.fold: row for row in sums.collect() if row.fold != PADDING_FOLD}
     if len(folds) < FOLDS:
         raise ValueError(f"too few training listings to fill {FOLDS} folds")
@@ -60,8 +60,9 @@ def _score_folds(training: TrainingSet, vectors: DataFrame, grid: Sequence[Candi
     def score(alike: list[Candidate], fold: int) -> list[FoldScore]:
         fit_rows = training.n_rows - folds[fold].n
         mean = sum(row.total for row in folds.values() if row.fold != fold) / fit_rows
-        regressor = training.fit_vectors(max(alike), vectors.where(f"fold != {fold}"))
-        held, predictions = _predictions(regressor, vectors.where(f"fold = {fold}"), alike)
+        largest = max(alike)._replace(max_depth=max(candidate.max_depth for candidate in alike))
+        regressor = training.fit_vectors(largest, vectors.where(f"fold != {fold}"))
+        held, predictions = pruned_predictions(regressor, vectors.where(f"fold = {fold}"), alike)
         baseline, *errors = held.selectExpr(*map(_rmse, [literal(mean), *predictions])).first()
         return [
             FoldScore(candidate, fold, fit_rows, folds[fold].n, baseline, error)
@@ -70,9 +71,10 @@ def _score_folds(training: TrainingSet, vectors: DataFrame, grid: Sequence[Candi
 
     sharing_a_fit = defaultdict(list)
     for candidate in sorted(grid, key=lambda c: (c.max_depth, c.num_trees), reverse=True):
-        sharing_a_fit[candidate.model, candidate.max_depth].append(candidate)
+        sharing_a_fit[candidate.model].append(candidate)
     fits = (partial(score, alike, fold) for alike in sharing_a_fit.values() for fold in folds)
-    return sorted(chain.from_iterable(run_together(vectors.sparkSession, *fits)))
+    at_once = fits_at_once(sum(row.examples for row in folds.values()))
+    return sorted(chain.from_iterable(run_together(vectors.sparkSession, *fits, at_once=at_once)))
 
 
 def mean_errors(scores: Sequence[FoldScore]) -> dict[Candidate, float]:
@@ -89,18 +91,5 @@ def best_per_family(means: dict[Candidate, float]) -> list[Candidate]:
     return list(best.values())
 
 
-def _predictions(regressor: Transformer, held: DataFrame, alike: list[Candidate]) -> tuple[DataFrame, list[str]]:
-    """Score rows with the largest candidate's fit, and give each candidate's prediction as SQL."""
-    *smaller, largest = sorted(alike)
-    scored, predictions = regressor.transform(held), {largest: "prediction"}
-    if smaller:
-        for number, tree in enumerate(regressor.trees[: smaller[-1].num_trees]):
-            scored = tree.setPredictionCol(f"tree_{number}").transform(scored)
-    for candidate in smaller:
-        total = " + ".join(f"tree_{number}" for number in range(candidate.num_trees))
-        predictions[candidate] = f"({total}) / {candidate.num_trees}"
-    return scored, [predictions[candidate] for candidate in alike]
-
-
 def _rmse(prediction: str) -> str:
     return f"sqrt(sum(weight * pow({prediction} - {LABEL}, 2)) / sum(weight))"

@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list[Any]:
     """Run the jobs in threads and return their results in order.
 
     The threads inherit the caller's job group and scheduler pool. A failure is raised only after
     the other jobs have ended, so nothing is still writing when the caller sees it.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inherit(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from dwellmark.functions.sql import assign, literal, named
 from dwellmark.ml.dataset import FEATURES, SPLIT_RULES, Sides, hash_bucket, sides_of, with_split
 from dwellmark.ml.encoding import slot_names
 from dwellmark.ml.evaluation import errors
-from dwellmark.ml.models import DEEP_TREE, LARGE_FOREST, Candidate, TrainingSet
+from dwellmark.ml.models import DEEP_TREE, LARGE_FOREST, Candidate, TrainingSet, fits_at_once
 from dwellmark.ml.tuning import best_per_family, cross_validate, mean_errors
 from dwellmark.operators.cleaning import drop_missing_rows
 from dwellmark.operators.joins import as_lookup
@@ -85,7 +85,8 @@ def ablation_report(sides: Sides, candidate: Candidate = LARGE_FOREST) -> DataFr
         }
 
     spark = sides.train.sparkSession
-    variants = run_together(spark, *(partial(variant, name) for name in _LEFT_OUT))
+    fits = (partial(variant, name) for name in _LEFT_OUT)
+    variants = run_together(spark, *fits, at_once=fits_at_once(training.n_rows))
     rows = [{**row, "gain": variants[0]["test_rmse"] - row["test_rmse"]} for row in variants]
     schema = """
         feature_set string, n_features int, train_rows bigint, test_rows bigint,
@@ -206,7 +207,7 @@ def cross_fitted_values(
         return model.score(held.drop("day", "cheapness"))
 
     parts = (partial(valued, part) for part in range(folds))
-    return union_by_name(run_together(features.sparkSession, *parts))
+    return union_by_name(run_together(features.sparkSession, *parts, at_once=fits_at_once(rows.count())))
 
 
 def bargains(values: DataFrame, count: int = 10, suspect_above: float = 0.6) -> DataFrame:

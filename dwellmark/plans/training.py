@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from dwellmark.functions.sql import assign, literal
-from dwellmark.ml.dataset import BY_LISTING, sides_of, with_split
+from dwellmark.ml.dataset import BY_LISTING, FEATURES, LABEL, sides_of, with_split
 from dwellmark.ml.evaluation import errors
 from dwellmark.ml.models import TREE, Candidate, PriceModel, TrainingSet
 from dwellmark.ml.registry import ModelVersions
@@ -18,6 +18,7 @@ from dwellmark.plans.features import feature_table
 from dwellmark.plans.formatted_zone import new_run_id
 from dwellmark.reports import report_table
 from dwellmark.storage.tables import Table, Zone
+from dwellmark.storage.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,8 @@ def train_price_model(
     run_id = run_id or new_run_id()
     table = feature_table(exploitation)
     features = table.read()
-    train, test = sides_of(with_split(features, rule=split_rule))
+    split = with_split(features, rule=split_rule).select(*FEATURES, LABEL, "side", "fold")
+    train, test = sides_of(staged(split))
     training = TrainingSet.of(train)
     means = mean_errors(cross_validate(training, grid))
 

@@ -5,11 +5,12 @@ import math
 import pytest
 
 from dwellmark.functions.sql import assign
-from dwellmark.ml.dataset import BY_ROW, Sides, sides_of, with_split
+from dwellmark.ml.dataset import BY_ROW, FOLDS, Sides, sides_of, with_split
+from dwellmark.ml.encoding import encoder
 from dwellmark.ml.evaluation import compare_price_rules
 from dwellmark.ml.models import DEEP_TREE, SHALLOW_TREE, SMALL_FOREST, TrainingSet
 from dwellmark.ml.registry import ModelVersions, UnknownModel
-from dwellmark.ml.tuning import GRID, best_per_family
+from dwellmark.ml.tuning import GRID, best_per_family, cross_validate
 from dwellmark.plans import model_studies, training
 from dwellmark.queries import landed
 from dwellmark.sources.landing import Landing
@@ -115,3 +116,20 @@ def test_planted_discounts_are_found_and_do_not_move_the_value(features):
     values = after.toPandas().eval("discount = 1 - price / prediction").query("discount > 0").sort_values("discount")
     best = values.groupby(["neighborhood", values.discount > 0.6]).tail(2)
     assert_rows(model_studies.bargains(after, 2).select("property_code"), zip(best.property_code.tolist()))
+
+
+def test_one_fit_per_family_and_fold_scores_candidates_as_their_own_fits_do(sides, monkeypatch):
+    prepared, fit_vectors, fitted = TrainingSet.of(sides.train), TrainingSet.fit_vectors, []
+
+    def counted(self, candidate, vectors):
+        fitted.append(candidate)
+        return fit_vectors(self, candidate, vectors)
+
+    monkeypatch.setattr(TrainingSet, "fit_vectors", counted)
+    errors = {score.candidate: score.rmse for score in cross_validate(prepared) if score.fold == 0}
+    assert len(fitted) == 2 * FOLDS and set(errors) == set(GRID)
+    vectors = encoder(prepared.indexer).transform(prepared.examples)
+    for candidate in (SHALLOW_TREE, DEEP_TREE, SMALL_FOREST._replace(num_trees=20)):
+        held = fit_vectors(prepared, candidate, vectors.where("fold != 0")).transform(vectors.where("fold = 0"))
+        [alone] = held.selectExpr("sqrt(sum(weight * pow(prediction - price, 2)) / sum(weight))").first()
+        assert errors[candidate] == pytest.approx(alone, rel=1e-12)
