@@ -89,10 +89,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> TextLines:
     text = checkpoint(spark.read.text(list(paths), lineSep="\n").select("value", *located))
     blocks = text.groupBy("path", "block").agg(*named(length="count(*)", last="max(serial)"))
     through = F.sum("length").over(Window.partitionBy("path").orderBy("block"))
-    shifts = as_lookup(blocks.select("path", "block", (through - F.col("last")).alias("shift")))
+    file_id = named(file_id=_FILE_IDENTITY["file_id"])
+    shifts = as_lookup(blocks.select("path", "block", *file_id, (through - F.col("last")).alias("shift")))
     numbered = text.join(shifts, ["path", "block"]).select(
+        "file_id",
         *named(
-            file_id=_FILE_IDENTITY["file_id"],
             line_no="serial + shift",
             line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )

@@ -34,8 +34,10 @@ UNDATED = "undated_folder"
 UNREADABLE = "unreadable_file"
 PARQUET_FILE_SEARCH = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
+# This runs for every row. Unlike ``split_part``, it needs no regular expression and builds no array.
+_FOLDER_AND_FILE = f"substring_index({FILE_PATH}, '/', -2)"
 _FROM_PATH = {
-    "folder": f"split_part({FILE_PATH}, '/', -2)",
+    "folder": f"substring_index({_FOLDER_AND_FILE}, '/', 1)",
     "landed_at": "cast(_metadata.file_modification_time AS timestamp_ntz)",
 }
 
@@ -118,7 +120,7 @@ def _damaged_files(session: SparkSession, files: DataFrame, scans: Sequence[Layo
 
 def _conformed(session: SparkSession, scan: Layout, wanted: StructType, root: str, excluded: list[str]) -> DataFrame:
     """Conditions on the path alone prune the files before any is opened."""
-    is_one_down = f"size(split(substr({FILE_PATH}, {len(root) + 2}), '/')) = 2"
+    is_one_down = f"substr({FILE_PATH}, {len(root) + 2}) = {_FOLDER_AND_FILE}"
     rows = session.read.schema(scan.schema).parquet(*scan.patterns)
     columns = {field.name: _FROM_PATH.get(field.name) or member(None, scan.schema, field) for field in wanted}
     return rows.where(f"{is_one_down} AND NOT {is_among(FILE_PATH, excluded)}").select(*named(**columns))

@@ -13,7 +13,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def _decoded(uri: str) -> str:
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+    """Scans evaluate this for every row, so a path without escapes is passed on as it is."""
+    return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
 # The path of the file that a row comes from. Spark gives it percent-encoded.
