@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, MapType, StringType, StructType
 
 from dwellmark.functions.sql import literal
 
@@ -34,6 +34,9 @@ def to_int(value: str, data_type: DataType) -> str:
     """A 32-bit integer from text, a number or a flag. Fractions are cut off toward zero."""
     if isinstance(data_type, StringType):
         return parse_truncated(value)
+    if isinstance(data_type, DoubleType):
+        # A failing ``try_cast`` raises and catches an exception, which is slow for every NaN or huge number.
+        return f"if(abs({value}) < {2**31 + 1}D, try_cast({value} AS int), NULL)"
     return f"try_cast({value} AS int)"
 
 

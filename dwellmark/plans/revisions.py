@@ -97,11 +97,22 @@ def _keyless(rows: DataFrame, has_key: str) -> DataFrame:
 
 
 def _counts_per_delivery(lines: DataFrame) -> DataFrame:
-    """Each key's count in each delivery, and ``by_name`` its parts under each spelling of the neighbourhood."""
-    delivery, total = [*INCIDENT_KEY, "landed_at", "file_id"], named(numero_incidents_gub="sum(numero_incidents_gub)")
-    names = lines.where(_HAS_INCIDENT_KEY).groupBy(*delivery, "nom_barri").agg(*total)
-    parts = named(by_name="collect_list(struct(nom_barri, numero_incidents_gub))", in_export="file_id IS NULL")
-    return names.groupBy(*delivery).agg(*parts, *total)
+    """Each key's count in each delivery, and ``by_name`` its parts under each spelling of the neighbourhood.
+
+    A key has about one line per delivery, so nothing is gained by combining before a shuffle. Both
+    levels share one, and the window sorts once, in the order of keys that merging and storing need.
+    """
+    delivery, total = [*INCIDENT_KEY, "landed_at", "file_id"], "sum(numero_incidents_gub)"
+    placed = lines.where(_HAS_INCIDENT_KEY).repartition(*delivery)
+    names = placed.groupBy(*delivery, "nom_barri").agg(*named(numero_incidents_gub=total))
+    in_order = f"PARTITION BY {', '.join(delivery)} ORDER BY nom_barri"
+    whole = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    parts = named(
+        by_name=f"collect_list(struct(nom_barri, numero_incidents_gub)) {whole}",
+        in_export="file_id IS NULL",
+        numero_incidents_gub=f"{total} {whole}",
+    )
+    return names.select(*delivery, "nom_barri", *parts).where("nom_barri <=> by_name[0].nom_barri").drop("nom_barri")
 
 
 def _newest_count(counts: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from dwellmark.queries.upkeep import feature_table_refresh
 from dwellmark.sources.deliveries import split_bodies
 from dwellmark.sources.landing import Landing
 from dwellmark.storage.files import size_in_bytes
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, listing, source
+from dwellmark.storage.tables import Table
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, listing, physical_plan, source
 from tests.town import EAST, calls, home, land_town, square
 
 LATE = datetime(2022, 6, 1)
@@ -209,3 +210,21 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, rough_dir):
             USING (neighborhood, year)
         GROUP BY ALL""")
     assert_rows(feature_table_refresh(spark, rough_dir), expected.fetchall())
+
+
+def test_incident_counts_keep_every_spelling_with_one_shuffle_and_one_sort(spark, zone, monkeypatch):
+    overwrite, plans = Table.overwrite, {}
+
+    def noted(table, rows, marks=None):
+        plans[table.path] = physical_plan(rows)
+        overwrite(table, rows, marks)
+
+    monkeypatch.setattr(Table, "overwrite", noted)
+    parts = [("west", 1, 5), ("west", 1, 2), ("wset", 1, 1), (None, 1, 4), ("west", 2, None)]
+    lines = [{**calls(name, "2020", month, n), "codi_incident": "1", "codi_barri": 7} for name, month, n in parts]
+    revisions.start_incident_counts(zone, source(spark, "incidents", lines))
+    assert_rows(revisions.read_incident_counts(zone).select("mes_any", "numero_incidents_gub"), [(1, 12), (2, None)])
+    by_name = [(2020, "west", 7), (2020, "wset", 1), (2020, None, 4), (2020, "west", None)]
+    assert_rows(revisions.read_revised_incidents(zone), by_name)
+    plan = plans[zone.table("incident_counts").path]
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
