@@ -29,6 +29,9 @@ HIDDEN_COLUMNS = "hidden_columns"
 DROPPED_COLUMNS = "dropped_columns"
 ColumnChoice = Callable[[], Sequence[str]]
 
+# JSON lines repeat every field name, so they are compressed. One task reads such a file, so its rows are bounded.
+_WRITE_OPTIONS = {"json": {"compression": "snappy", "maxRecordsPerFile": 100_000}}
+
 
 class TableNotReady(RuntimeError):
     """A job needs a table that has not been written, or not by the expected run."""
@@ -142,7 +145,8 @@ class Table:
     ) -> None:
         folder = f"write=v{version + 1}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{folder}"
-        rows.write.save(target, self.file_format, partitionBy=self.partition_by)
+        options = _WRITE_OPTIONS.get(self.file_format, {})
+        rows.write.save(target, self.file_format, partitionBy=self.partition_by, **options)
         if self.partition_by:
             added = [f"{folder}/{name}" for name in list_names(self.spark, target) if "=" in name]
         else:

@@ -17,6 +17,7 @@ from dwellmark.sources.documents import typed_documents, unreadable_documents
 from dwellmark.sources.incident_csv import faulty_lines, parse_incident_files
 from dwellmark.sources.income_json import parse_income_files
 from dwellmark.sources.landing import Landing
+from dwellmark.storage.files import size_in_bytes
 from tests.support import assert_rows, source, table, tuples
 
 CSV_BODIES = [
@@ -299,3 +300,13 @@ def test_unreadable_geometries_are_reported_and_never_used(spark):
     rows = [{"unit_id": i, "tipus_ua": "BARRI", "geometry": text} for i, text in enumerate(geometries)]
     units = source(spark, "boundaries", rows)
     assert (boundaries.polygon_layer(units).count(), boundaries.units_without_polygon(units).count()) == (0, 5)
+
+
+def test_a_collection_takes_a_fraction_of_its_text_in_files_of_bounded_size(spark, zone):
+    rows = spark.range(0, 150_000, numPartitions=1).selectExpr("id", "repeat('a bright flat ', id % 20) AS description")
+    collections.export_collection(rows, zone, "c")
+    stored = collections.read_collection_with_text(zone, "c")
+    count, text_bytes = stored.selectExpr("count(*)", "sum(octet_length(doc))").first()
+    assert size_in_bytes(spark, zone.table("c").path) < text_bytes / 3
+    assert len(stored.inputFiles()) == 2
+    assert count == 150_000 and rows.exceptAll(stored.select("row.*")).isEmpty()
